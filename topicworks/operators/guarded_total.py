@@ -1,0 +1,122 @@
+"""A total per key that declines any amount that would take it below zero.
+
+Each decision depends on all earlier ones, so this is no aggregate. A key that fits a task is
+folded in one go. A busy key is cut into segments, and all of them are summarised in parallel by
+their sum and their lowest running sum. A segment whose opening total covers that low has no
+decline and is passed over on its summary. Only around a decline are rows folded one by one, a
+bounded block at a time.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from topicworks.operators.segments import SEGMENT, Segments
+from topicworks.sources.scratch import materialize
+
+SEGMENTS_PER_BLOCK = 8
+
+_COUNTERS = ("accepted", "declined", "declined_amount")
+
+
+def guarded_total(rows: DataFrame, key: str, amount: str, order: Sequence[str]) -> DataFrame:
+    """Per key: the final `total`, rows `accepted` and `declined`, and the `declined_amount`."""
+    segments = Segments.measure(rows, [key], order)
+    entry = F.struct(*order, F.col(amount).alias("amount")).alias("_entry")
+    quiet = rows.where(~segments.is_busy()).select(key, entry, F.lit(0.0).alias("total"))
+    totals = _fold(quiet, [key])
+    if not segments.any_busy:
+        return totals
+    busy = segments.assign(rows.where(segments.is_busy())).select(key, SEGMENT, entry)
+    return totals.unionByName(_fold_in_blocks(busy, key))
+
+
+def _fold(entries: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Fold each group's entries in order, starting from its `total`."""
+
+    def step(state: Column, amount: Column) -> Column:
+        total, accepted, declined, declined_amount = (state[n] for n in ("total", *_COUNTERS))
+        return F.when(
+            total + amount < 0, _state(total, accepted, declined + 1, declined_amount + amount)
+        ).otherwise(_state(total + amount, accepted + 1, declined, declined_amount))
+
+    amounts = F.sort_array(F.collect_list("_entry"))["amount"]
+    return (
+        entries.groupBy(*groups, "total")
+        .agg(amounts.alias("_amounts"))
+        .select(*groups, F.aggregate("_amounts", _opening(F.col("total")), step).alias("_state"))
+        .select(*groups, "_state.*")
+    )
+
+
+def _fold_in_blocks(entries: DataFrame, key: str) -> DataFrame:
+    """Fold busy keys. Summaries and progress have at most one row per segment, so are bounded."""
+    in_order = Window.partitionBy(SEGMENT, key).orderBy("_entry")
+    running = F.sum("_entry.amount").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    entries = materialize(entries.withColumns({"_running": running, "_block": _block(SEGMENT)}))
+    summaries = materialize(
+        entries.groupBy(key, SEGMENT).agg(
+            F.count("*").alias("_rows"),
+            F.max_by("_running", "_entry").alias("_sum"),
+            F.min("_running").alias("_low"),
+        )
+    )
+    last_segments = summaries.groupBy(key).agg(F.max(SEGMENT).alias("_last"))
+    progress = last_segments.select(
+        key, F.lit(0).alias("_next"), F.inline(F.array(_opening(F.lit(0.0))))
+    )
+    while True:
+        progress = _advance(progress, _safe_segments(summaries, progress, key), key)
+        halted = (
+            progress.join(last_segments, key)
+            .where(F.col("_next") <= F.col("_last"))
+            .select(key, "total", "_next", _block("_next").alias("_block"))
+        )
+        blocks = halted.agg(F.collect_set("_block")).first()[0]
+        if not blocks:
+            return progress.drop("_next")
+        due = entries.where(F.col("_block").isin(blocks)).join(F.broadcast(halted), [key, "_block"])
+        folded = _fold(due.where(F.col(SEGMENT) >= F.col("_next")), [key, "_block"])
+        after_block = (F.col("_block") + 1) * SEGMENTS_PER_BLOCK
+        progress = _advance(progress, folded.withColumn("_next", after_block), key)
+
+
+def _safe_segments(summaries: DataFrame, progress: DataFrame, key: str) -> DataFrame:
+    """One step of progress for each segment from a key's `_next` up to its next decline."""
+    in_order = Window.partitionBy(key).orderBy(SEGMENT)
+    earlier = F.sum("_sum").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    closing = _state(F.col("_open") + F.col("_sum"), F.col("_rows"), F.lit(0), F.lit(0.0))
+    return (
+        summaries.join(F.broadcast(progress), key)
+        .where(F.col(SEGMENT) >= F.col("_next"))
+        .withColumn("_open", F.col("total") + F.zeroifnull(earlier))
+        .withColumn("_safe", F.bool_and(F.col("_open") + F.col("_low") >= 0).over(in_order))
+        .where("_safe")
+        .select(key, (F.col(SEGMENT) + 1).alias("_next"), F.inline(F.array(closing)))
+    )
+
+
+def _advance(progress: DataFrame, steps: DataFrame, key: str) -> DataFrame:
+    return materialize(
+        progress.union(steps.select(*progress.columns))
+        .groupBy(key)
+        .agg(
+            F.max("_next").alias("_next"),
+            F.max_by("total", "_next").alias("total"),
+            *[F.sum(name).alias(name) for name in _COUNTERS],
+        )
+    )
+
+
+def _block(segment: str) -> Column:
+    return F.floor(F.col(segment) / SEGMENTS_PER_BLOCK)
+
+
+def _opening(total: Column) -> Column:
+    no_rows = F.lit(0).cast("bigint")
+    return _state(total, no_rows, no_rows, F.lit(0.0))
+
+
+def _state(*values: Column) -> Column:
+    return F.struct(*[v.alias(name) for v, name in zip(values, ("total", *_COUNTERS), strict=True)])
