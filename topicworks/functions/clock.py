@@ -29,19 +29,24 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL {interval_text(span)}")
 
 
-def period_number(instant: Column | str, length: timedelta) -> Column:
+def instant(epoch_millis: int) -> Column:
+    """Epoch milliseconds as a timestamp literal."""
+    return F.timestamp_millis(F.lit(epoch_millis))
+
+
+def period_number(time: Column | str, length: timedelta) -> Column:
     """Which period of the given length, counted from the epoch, holds an instant."""
-    return F.floor(F.unix_millis(instant) / millis(length))
+    return F.floor(F.unix_millis(time) / millis(length))
 
 
-def period_start(instant: Column | str, length: timedelta) -> Column:
+def period_start(time: Column | str, length: timedelta) -> Column:
     """The start of the period of the given length that holds an instant."""
-    return F.timestamp_millis(period_number(instant, length) * millis(length))
+    return F.timestamp_millis(period_number(time, length) * millis(length))
 
 
-def utc_day(instant: Column | str) -> Column:
+def utc_day(time: Column | str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
 def millis_between(start: Column | str, end: Column | str) -> Column:
@@ -49,9 +54,9 @@ def millis_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_millis(end) - F.unix_millis(start)
 
 
-def cut_to_millis(instant: Column | str) -> Column:
+def cut_to_millis(time: Column | str) -> Column:
     """An instant without its microseconds, as record times are kept."""
-    return F.timestamp_millis(F.unix_millis(instant))
+    return F.timestamp_millis(F.unix_millis(time))
 
 
 def from_utc_clock(reading: Column | str) -> Column:

@@ -20,27 +20,28 @@ DATE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 @dataclass(frozen=True)
 class FieldType:
-    """`read` turns a variant into a typed value or null; `allows` judges the typed value."""
+    """`read` takes a typed value, or null, from a document and a path; `allows` judges it."""
 
-    read: Callable[[Column], Column]
+    read: Callable[[Column, str], Column]
     allows: Callable[[Column], Column] = F.isnotnull
 
 
-def _read_text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _read_text(document: Column, path: str) -> Column:
+    # Any JSON value converts to a string, but only a JSON string converts to binary.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
-def _read_number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def _read_text_list(document: Column, path: str) -> Column:
+    return F.try_variant_get(document, path, "array<binary>").cast("array<string>")
 
 
-def _read_text_list(value: Column) -> Column:
-    is_list = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(is_list, value.try_cast("array<string>"))
+def _read_number(document: Column, path: str) -> Column:
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(document, path, "double"))
 
 
-def _read_date_time(value: Column) -> Column:
-    text = F.regexp_extract(value.try_cast("string"), DATE_TIME_PATTERN, 0)
+def _read_date_time(document: Column, path: str) -> Column:
+    text = F.regexp_extract(F.try_variant_get(document, path, "string"), DATE_TIME_PATTERN, 0)
     return text.try_cast("timestamp_ntz")
 
 
@@ -49,7 +50,8 @@ def _is_finite(number: Column) -> Column:
 
 
 def _has_no_nulls(items: Column) -> Column:
-    return items.isNotNull() & (F.size(F.array_compact(items)) == F.size(items))
+    # A list is written out the same with and without a mark for nulls only if it has none.
+    return items.isNotNull() & (F.array_join(items, "") == F.array_join(items, "", "null"))
 
 
 TEXT = FieldType(_read_text)
@@ -66,6 +68,18 @@ class Field:
     column: str
     type: FieldType
 
+    @property
+    def path(self) -> str:
+        return f'$["{self.name}"]'
+
+    def read(self, document: Column) -> Column:
+        """The field as its typed column; null if it is absent or of another type."""
+        return self.type.read(document, self.path).alias(self.column)
+
+    def raw(self, document: Column) -> Column:
+        """The field as a variant of whatever type it has; null only if it is absent."""
+        return F.try_variant_get(document, self.path, "variant")
+
 
 class Payload:
     """The JSON object that a topic's records carry. Fields not listed are ignored."""
@@ -75,19 +89,14 @@ class Payload:
         self.names = [field.name for field in fields]
         self.columns = [field.column for field in fields]
 
-    def parse(self, text: Column) -> Column:
-        """A struct with one variant per field; null unless the text is a standard JSON object."""
-        members = ", ".join(f"`{name}`: variant" for name in self.names)
-        return F.try_parse_json(text).try_cast(f"struct<{members}>")
-
-    def read(self, parsed: Column) -> Column:
-        """The typed columns of a parsed payload, as a struct. A field of another type is null."""
-        return F.struct(*[f.type.read(parsed[f.name]).alias(f.column) for f in self.fields])
+    def read(self, document: Column) -> Column:
+        """The typed columns of a parsed document, as a struct."""
+        return F.struct(*[field.read(document) for field in self.fields])
 
-    def lacks_field(self, parsed: Column) -> Column:
-        """Whether a field of a parsed payload is absent or a JSON null."""
-        absent = [parsed[name].isNull() | F.is_variant_null(parsed[name]) for name in self.names]
-        return reduce(operator.or_, absent)
+    def lacks_field(self, document: Column) -> Column:
+        """Whether a field of a parsed document is absent or a JSON null."""
+        values = [field.raw(document) for field in self.fields]
+        return reduce(operator.or_, [v.isNull() | F.is_variant_null(v) for v in values])
 
     def is_complete(self) -> Column:
         """Whether a row's typed columns make a valid payload. Never null."""
@@ -99,16 +108,19 @@ class Payload:
         return F.to_json(members, {"timestampNTZFormat": DATE_TIME_FORMAT})
 
 
-def json_members(text: Column) -> Column:
-    """The top-level fields of any JSON object, as a map of variants; null for other text."""
-    return F.try_parse_json(text).try_cast("map<string, variant>")
+def json_members(document: Column) -> Column:
+    """The top-level fields of a parsed document, as a map of variants; null if it is no object."""
+    return document.try_cast("map<string, variant>")
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, array, object or null."""
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    kind = F.schema_of_variant(value)
     return (
-        F.when(spark_type.isin("string", "boolean", "array", "object"), spark_type)
-        .when(F.is_variant_null(value), "null")
+        F.when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
         .otherwise("number")
     )

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicworks.functions.json_codec import NUMBER, Field, Payload
+from topicworks.functions.json_codec import NUMBER, Field, Payload, json_members
 from topicworks.sources.scratch import cached
 
 
@@ -66,15 +66,15 @@ def extract_number(records: DataFrame, name: str, *, strict: bool = False) -> Da
     Where there is no such number, `problem` says why: not_object, missing or not_number. With
     `strict`, any problem fails the job.
     """
-    payload = Payload(Field(name, name, NUMBER))
-    parsed = payload.parse(F.col("msg_value"))
-    decoded = decode_lenient(records, payload)
+    field = Field(name, name, NUMBER)
+    document = F.try_parse_json("msg_value")
+    decoded = decode_lenient(records, Payload(field))
     if strict:
         decoded = require_decoded(decoded, F.col("is_valid"))
     problem = (
         F.when(F.col("is_valid"), None)
-        .when(parsed.isNull(), "not_object")
-        .when(parsed[name].isNull(), "missing")
+        .when(json_members(document).isNull(), "not_object")
+        .when(field.raw(document).isNull(), "missing")
         .otherwise("not_number")
     )
     return decoded.withColumn("problem", problem).drop("is_valid")
@@ -83,6 +83,6 @@ def extract_number(records: DataFrame, name: str, *, strict: bool = False) -> Da
 def _with_fields(records: DataFrame, payload: Payload) -> DataFrame:
     # Exploding a one-element array evaluates it once per row. A plain column would be copied
     # into every filter that mentions it, and the payload parsed again for each copy.
-    parsed = F.explode(F.array(payload.parse(F.col("msg_value")))).alias("_parsed")
-    fields = F.inline(F.array(payload.read(F.col("_parsed"))))
-    return records.select("*", parsed).select(*records.columns, fields)
+    fields = F.inline(F.array(payload.read(F.col("_document"))))
+    parsed = records.withColumn("_document", F.try_parse_json("msg_value"))
+    return parsed.select(*records.columns, fields)

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.envelope import POSITION
-from topicworks.functions.clock import interval, millis, period_number
-from topicworks.operators.scan import running_sum, scan
+from topicworks.functions.clock import interval, millis, millis_between, period_number
+from topicworks.operators.as_of import scan_alongside
+from topicworks.operators.scan import last_value, next_value, running_sum, scan
 from topicworks.operators.segments import Segments
+from topicworks.sources.scratch import materialize
 
 # Longer time slots copy fewer rows into a second slot, but compare more rows of a busy key.
 WINDOWS_PER_SLOT = 4
@@ -41,6 +43,17 @@ def interval_join(
     return slotted_left.join(slotted_right, matches).drop("_slot", "_right_slot", "_right_key")
 
 
+def nearest_gap(facts: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """Add `gap_ms`: how far each fact is from the nearest event of its key; null if there is none."""
+    times = events.select(key, "msg_ts", *POSITION, F.col("msg_ts").alias("_event_ts"))
+    event_ts = F.col("_event_ts")
+    flanked = scan_alongside(
+        facts, times, key, _before=last_value(event_ts), _after=next_value(event_ts)
+    )
+    gap = F.least(millis_between("_before", "msg_ts"), millis_between("msg_ts", "_after"))
+    return flanked.select(*facts.columns, gap.alias("gap_ms"))
+
+
 @dataclass(frozen=True)
 class Span:
     """The events from `first` to `last`, both inclusive and relative to a fact; None is endless.
@@ -83,9 +96,12 @@ def count_in_spans(facts: DataFrame, events: DataFrame, key: str, /, **spans: Sp
         .withColumn("_ms", F.unix_millis("msg_ts"))
     )
     segments = Segments.measure(timeline, [key], ["_ms", *POSITION])
-    counted = _count_by_window(timeline.where(~segments.is_busy()), key, edges)
     if segments.any_busy:
-        counted = counted.union(_count_by_scan(timeline.where(segments.is_busy()), key, edges))
+        timeline = materialize(timeline)
+        quiet, busy = timeline.where(~segments.is_busy()), timeline.where(segments.is_busy())
+        counted = _count_by_window(quiet, key, edges).union(_count_by_scan(busy, key, edges))
+    else:
+        counted = _count_by_window(timeline, key, edges)
 
     counts = [
         (F.col(edges[end]) - (F.col(edges[start]) if start else 0)).alias(name)
@@ -133,7 +149,7 @@ def _count_by_scan(timeline: DataFrame, key: str, edges: dict[_Edge, str]) -> Da
         **running,
     )
     readings = [
-        F.zeroifnull(F.max(F.when(F.col("_edge") == number, F.col(f"_seen_{edge.flag}")))).alias(name)
+        F.max(F.when(F.col("_edge") == number, F.zeroifnull(f"_seen_{edge.flag}"))).alias(name)
         for number, (edge, name) in enumerate(edges.items())
     ]
     return (

@@ -27,6 +27,15 @@ def lookup_join(
     return splittable_join(facts, table, on, how)
 
 
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key is not wanted, if that takes no shuffle; otherwise keep them all.
+
+    This spares a large table from being shuffled for the sake of a small micro-batch.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def splittable_join(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicworks.operators.lookup import splittable_join
+from topicworks.operators.lookup import fits_broadcast, splittable_join
 from topicworks.sources.scratch import materialize
 
 STEPS_PER_TABLE = 5
@@ -15,16 +15,19 @@ def project_shares(shares: DataFrame, moves: DataFrame, steps: int) -> DataFrame
     `moves` has `state`, `next_state` and `chance`. A state without moves keeps its share. States
     may be free text, so the matrix stays a table and each step is a join.
     """
-    stays = shares.join(moves, "state", "left_anti").select(
+    stays = shares.join(moves.select("state").distinct(), "state", "left_anti").select(
         "state", F.col("state").alias("next_state"), F.lit(1.0).alias("chance")
     )
     matrix = materialize(moves.select(*stays.columns).union(stays))
+    is_small = fits_broadcast(matrix)
     current = shares
     for step in range(1, steps + 1):
-        current = (
-            splittable_join(matrix, current, "state")
-            .groupBy(F.col("next_state").alias("state"))
-            .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+        if is_small:
+            flows = current.join(F.broadcast(matrix), "state")
+        else:
+            flows = splittable_join(matrix, current, "state")
+        current = flows.groupBy(F.col("next_state").alias("state")).agg(
+            F.sum(F.col("share") * F.col("chance")).alias("share")
         )
         if step % STEPS_PER_TABLE == 0:
             current = materialize(current)

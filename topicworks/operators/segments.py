@@ -6,6 +6,7 @@ a thin probe of the rows. They decide only where work runs: every row is process
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ SEGMENT = "_segment"
 # Segments grow once there would be more cuts than this, which bounds all that is broadcast.
 MAX_CUTS = 1 << 17
 PROBES_PER_SEGMENT = 32
+FIRST_LOOK_PROBES = 4096
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,11 @@ class Segments:
         points = rows.where(_one_in(spacing, F.xxhash64(*POSITION))).select(
             F.struct(*keys).alias(KEY), F.struct(*order).alias("_point")
         )
+        step = segment_rows // spacing
         with cached(points) as probes:
-            total = probes.count()
-            step = max(segment_rows // spacing, math.ceil(total / MAX_CUTS))
-            cuts = _every_nth(probes, step).toArrow() if total > step else None
+            if _is_small_and_even(probes, step):
+                return cls(keys, order)
+            cuts = _every_nth(probes, max(step, math.ceil(probes.count() / MAX_CUTS))).toArrow()
         if not cuts:
             return cls(keys, order)
         return cls(
@@ -96,6 +99,12 @@ def _one_in(count: int, row_hash: Column) -> Column:
     return F.pmod(row_hash, F.lit(count)) == 0
 
 
+def _is_small_and_even(probes: DataFrame, step: int) -> bool:
+    """A first look, which settles in one job that a small input, like a micro-batch, is even."""
+    keys = probes.select(F.xxhash64(KEY)).limit(FIRST_LOOK_PROBES).toArrow()[0].to_pylist()
+    return len(keys) < FIRST_LOOK_PROBES and max(Counter(keys).values(), default=0) < step
+
+
 def _every_nth(probes: DataFrame, step: int) -> DataFrame:
     """Every `step`-th point of each key, as a sorted list. Keys with fewer points have no row."""
     # On very large inputs the probes are thinned first, to bound the rows that one task ranks.

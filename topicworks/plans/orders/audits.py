@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicworks.envelope import POSITION, TIME_ORDER
-from topicworks.functions.clock import millis, millis_between
-from topicworks.operators.as_of import scan_alongside
+from topicworks.functions.clock import millis
 from topicworks.operators.decode import decode_lenient
-from topicworks.operators.intervals import Span, count_in_spans
+from topicworks.operators.intervals import Span, count_in_spans, nearest_gap
 from topicworks.operators.records import first_match
-from topicworks.operators.scan import last_value, next_value
 from topicworks.payloads import ORDER
 from topicworks.plans.orders.matching import PAYMENT_WINDOW, count_matches
 from topicworks.plans.orders.pricing import look_up_discount, look_up_profile
@@ -62,19 +60,12 @@ def order_outcomes(
 
 def payments_without_order(paid: DataFrame, orders: DataFrame) -> DataFrame:
     """The reports that no order matches, with the reason and the distance to the nearest order."""
-    placed = orders.select(*POSITION, "msg_ts", "order_id", F.col("msg_ts").alias("placed"))
-    flanked = scan_alongside(
-        paid,
-        placed,
-        "order_id",
-        before=last_value(F.col("placed")),
-        after=next_value(F.col("placed")),
-    )
-    gap = F.least(millis_between("before", "msg_ts"), millis_between("msg_ts", "after"))
+    gap = F.col("gap_ms")
     reason = first_match(
         [(F.isnull("order_id"), "null_key"), (gap.isNull(), "unknown_order")], "outside_window"
     )
-    return flanked.where(gap.isNull() | (gap > millis(PAYMENT_WINDOW))).select(
+    measured = nearest_gap(paid, orders, "order_id")
+    return measured.where(gap.isNull() | (gap > millis(PAYMENT_WINDOW))).select(
         *POSITION,
         F.col("order_id").alias("msg_key"),
         "msg_ts",

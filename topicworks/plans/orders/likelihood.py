@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicworks.functions.clock import HOUR, period_number
-from topicworks.plans.orders.matching import count_matches
+from topicworks.plans.orders.matching import mark_paid
 from topicworks.plans.orders.pricing import look_up_profile
 from topicworks.plans.orders.records import HEADER
 from topicworks.sources.scratch import materialize
@@ -26,8 +26,7 @@ def order_features(orders: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def with_outcome(features: DataFrame, paid: DataFrame) -> DataFrame:
     """Add `paid`: whether the order was in fact paid in time."""
-    counted = count_matches(materialize(features), paid)
-    return materialize(counted.withColumn("paid", F.col("matches") > 0).drop("matches"))
+    return materialize(mark_paid(materialize(features), paid))
 
 
 def train(examples: DataFrame) -> PipelineModel:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicworks.envelope import POSITION, TIME_ORDER
-from topicworks.functions.clock import watermark_delay
+from topicworks.functions.clock import millis, watermark_delay
 from topicworks.operators.decode import decode_strict
-from topicworks.operators.intervals import Span, count_in_spans, interval_join
+from topicworks.operators.intervals import Span, count_in_spans, interval_join, nearest_gap
 from topicworks.operators.tables import latest_by_key
 from topicworks.payloads import ORDER
 
@@ -67,14 +67,20 @@ def count_matches(records: DataFrame, others: DataFrame) -> DataFrame:
     return count_in_spans(records, others, "order_id", matches=Span.around(PAYMENT_WINDOW))
 
 
+def mark_paid(orders: DataFrame, paid: DataFrame) -> DataFrame:
+    """Add `paid`: whether any of the reports lies within an order's window."""
+    in_time = F.coalesce(F.col("gap_ms") <= millis(PAYMENT_WINDOW), F.lit(False))
+    return nearest_gap(orders, paid, "order_id").withColumn("paid", in_time).drop("gap_ms")
+
+
 def last_paid_versions(orders: DataFrame, paid: DataFrame) -> DataFrame:
     """Per order id, the last of its records that was paid in time, so that it counts once."""
-    settled = count_matches(orders, paid).where(F.col("matches") > 0).drop("matches")
+    settled = mark_paid(orders, paid).where("paid").drop("paid")
     return latest_by_key(settled, "order_id", TIME_ORDER)
 
 
 def _side(records: DataFrame, name: str, grace: timedelta | None) -> DataFrame:
     renamed = records.withColumnsRenamed(
-        {"msg_partition": f"{name}_partition", "msg_offset": f"{name}_offset", "msg_ts": f"{name}_ts"}
+        {f"msg_{part}": f"{name}_{part}" for part in ("partition", "offset", "ts")}
     )
     return renamed if grace is None else renamed.withWatermark(f"{name}_ts", watermark_delay(grace))

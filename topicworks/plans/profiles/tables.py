@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicworks.envelope import LOG_ORDER
-from topicworks.functions.clock import millis
+from topicworks.functions.clock import instant, millis
 from topicworks.operators.scan import last_value, next_value, scan_segments
 from topicworks.operators.segments import Segments
 from topicworks.operators.tables import count_members, last_records, latest, without_deletes
@@ -67,5 +67,5 @@ def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def compacted(changelog: DataFrame, history: timedelta) -> DataFrame:
     """Each key's last record, and all keyed records within `history` of the topic's newest."""
     newest = changelog.agg(F.max(F.unix_millis("msg_ts"))).first()[0] or 0
-    is_recent = F.col("msg_ts") >= F.timestamp_millis(F.lit(newest - millis(history)))
+    is_recent = F.col("msg_ts") >= instant(newest - millis(history))
     return keyed(changelog).where(is_recent).union(last_records(changelog).where(~is_recent))

@@ -17,12 +17,12 @@ def dead_letters(records: DataFrame, payload: Payload, *, null_deletes: bool = F
     key, value = F.col("msg_key"), F.col("msg_value")
     if null_deletes:
         records = records.where(key.isNull() | value.isNotNull())
-    parsed = payload.parse(value)
+    document = F.try_parse_json(value)
     reason = (
         F.when(F.col("is_valid"), "null_key")
         .when(value.isNull(), "null_value")
-        .when(parsed.isNull(), "not_object")
-        .when(payload.lacks_field(parsed), "missing_field")
+        .when(json_members(document).isNull(), "not_object")
+        .when(payload.lacks_field(document), "missing_field")
         .otherwise("bad_field")
     )
     unusable = decode_lenient(records, payload).where(~F.col("is_valid") | key.isNull())
@@ -45,7 +45,7 @@ def key_mismatches(records: DataFrame, payload: Payload, id_column: str) -> Data
 
 def field_usage(records: DataFrame, payload: Payload) -> DataFrame:
     """Each top-level field name and JSON type that occurs, how often and from when to when."""
-    members = F.explode(json_members(F.col("msg_value"))).alias("field_name", "value")
+    members = F.explode(json_members(F.try_parse_json("msg_value"))).alias("field_name", "value")
     return (
         records.select("msg_ts", members)
         .groupBy("field_name", json_type(F.col("value")).alias("json_type"))

@@ -33,9 +33,11 @@ class Folder:
         """The numbers of the subfolders named `<label>=<number>`, ascending."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        matches = (re.fullmatch(rf"{label}=(\d+)", name) for name in names)
-        return sorted(int(match[1]) for match in matches if match)
+        # The listing crosses from the JVM as one text, since a long-running job has many batches.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{label}=(\d+)[,}}]", listing)))
 
     def temporary(self, purpose: str) -> "Folder":
         """Make a subfolder with a new name, which goes away when the application ends."""
@@ -52,6 +54,9 @@ class Folder:
         target = self / name
         if target.exists():
             return False
+        if partition_by:
+            # Gives each partition value a few large files, and a large value several tasks.
+            rows = rows.hint("rebalance", *partition_by)
         staging = self / f"_staging-{uuid.uuid4().hex}"
         try:
             rows.write.partitionBy(*partition_by).parquet(staging.location)

@@ -1,9 +1,9 @@
-"""Joining facts to a second stream only once that stream is complete up to their time.
+"""Joining facts to a second stream, their context, once that stream is complete up to their time.
 
-Each fact waits in Spark's state store until the watermark of both streams has passed its due
-time. It waits under its own position, not under its key, so no key can overload a state
-partition. The second stream, the context, goes straight into a stored table. Released facts are
-then joined to that table by ordinary batch operators.
+Spark's stream-stream join does not fit here. It cannot pick the last of several matches, it drops
+a late fact without a trace, and it never releases the newest facts of an input that has ended. So
+both streams go into stored tables, and each micro-batch joins the facts that have waited long
+enough by ordinary batch operators, which also spread a busy key over many tasks.
 """
 
 from collections.abc import Callable
@@ -13,69 +13,87 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicworks.functions.clock import watermark_delay
-from topicworks.sources.folder import Folder
-from topicworks.sources.scratch import cached
-from topicworks.sources.stored import BatchLog, MergedTable
+from topicworks.functions.clock import instant, millis
+from topicworks.operators.lookup import narrow_to_keys
+from topicworks.sources.stored import BatchLog, MergedTable, Transform
+from topicworks.sources.topics import one_topic, union_topics
+from topicworks.streaming.clocks import clock_table, slowest_clock
 from topicworks.streaming.job import StreamJob
 
+# How long context is kept after the facts of its time were decided, for facts that come later.
+RETENTION = timedelta(days=30)
 # The batch number of the facts that are decided when the input ends.
 CLOSING_BATCH = 2**31 - 1
 
-_STAGE = "wait"
-
 
 @dataclass(frozen=True)
-class DeferredJoin:
-    """Two streams that share `key`, and what to do with a fact once its `due` time has passed."""
+class JoinRule:
+    """What a deferred join computes. Typed facts and context have `key`, a position and a time."""
 
-    facts: DataFrame
-    context: DataFrame
     key: str
-    due: str
-    # Released facts and the context of their keys, to output rows.
+    read_facts: Transform
+    read_context: Transform
+    # How far beyond a fact's own time context still matters to it.
+    reach: timedelta
+    # Context and a time, to the context that facts from that time on may need.
+    needed_from: Callable[[DataFrame, Column], DataFrame]
+    # Facts and their context, to output rows.
     decide: Callable[[DataFrame, DataFrame], DataFrame]
-    # Context and a time, to the context that facts due from that time on may still need.
-    retain: Callable[[DataFrame, Column], DataFrame]
-
-    def job(self, output: BatchLog, progress: str, grace: timedelta) -> StreamJob:
-        spark = self.facts.sparkSession
-        history = MergedTable(spark, f"{progress}/context", self.context.schema)
-
-        def publish(released: DataFrame, batch_id: int) -> None:
-            relevant = history.read().join(released, self.key, "left_semi")
-            output.append(self.decide(released, relevant), batch_id)
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                first_due = batch.agg(F.min(F.unix_micros(f"fact.{self.due}"))).first()[0]
-                context = _unpack(batch, "context")
-                if first_due is None:
-                    history.apply(context, batch_id)
-                    return
-                horizon = F.timestamp_micros(F.lit(first_due))
-                history.apply(context, batch_id, lambda rows: self.retain(rows, horizon))
-                publish(_unpack(batch, "fact"), batch_id)
-
-        def conclude() -> None:
-            checkpoint = Folder(spark, progress) / _STAGE
-            if (checkpoint / "state").exists():
-                state = spark.read.format("statestore").load(checkpoint.location)
-                with cached(state.select("key.*")) as waiting:
-                    publish(waiting, CLOSING_BATCH)
-
-        writer = self._released_with_context(grace).writeStream.foreachBatch(process)
-        return StreamJob(spark, progress, {_STAGE: writer}, conclude)
-
-    def _released_with_context(self, grace: timedelta) -> DataFrame:
-        # In append mode, an aggregation emits a group when the watermark passes its event time.
-        delay = watermark_delay(grace)
-        released = self.facts.withWatermark(self.due, delay).groupBy(*self.facts.columns).count()
-        context = self.context.withWatermark("msg_ts", delay)
-        return released.select(F.struct(*self.facts.columns).alias("fact")).unionByName(
-            context.select(F.struct("*").alias("context")), allowMissingColumns=True
+
+
+def deferred_join(
+    facts: DataFrame,
+    context: DataFrame,
+    rule: JoinRule,
+    *,
+    output: BatchLog,
+    progress: str,
+    grace: timedelta,
+    retention: timedelta,
+) -> StreamJob:
+    """Decide each fact of a raw stream once both streams are more than `grace` past its reach.
+
+    A fact that arrives later than that is decided at once. Only if its context is no longer
+    retained does it go, undecided, to `<output>-too-late`.
+    """
+    spark = facts.sparkSession
+    fact_schema = rule.read_facts(facts).schema
+    too_late = BatchLog(spark, f"{output.folder.location}-too-late", fact_schema)
+    waiting = MergedTable(spark, f"{progress}/waiting", fact_schema)
+    history = MergedTable(spark, f"{progress}/context", rule.read_context(context).schema)
+    clocks = clock_table(spark, progress)
+    time = F.col("msg_ts")
+
+    def horizon(before: int) -> int:
+        """The time before which all facts were due, as it stood before a batch."""
+        return slowest_clock(clocks.read(before), 2, "topic") - millis(grace + rule.reach)
+
+    def publish(due: DataFrame, batch_id: int) -> None:
+        output.append(rule.decide(due, narrow_to_keys(history.read(), due, rule.key)), batch_id)
+
+    def process(records: DataFrame, batch_id: int) -> None:
+        decided_until = horizon(before=batch_id)
+        undecided = time >= instant(decided_until)
+        retained_from = instant(decided_until - millis(retention))
+        waiting.apply(
+            rule.read_facts(one_topic(records, "facts")),
+            batch_id,
+            retain=lambda rows: rows.where(undecided),
         )
+        history.apply(
+            rule.read_context(one_topic(records, "context")),
+            batch_id,
+            retain=lambda rows: rule.needed_from(rows, retained_from),
+        )
+        clocks.apply(records, batch_id)
+
+        earlier, arrived = waiting.read(before=batch_id), waiting.changes.read([batch_id])
+        too_late.append(arrived.where(time < retained_from), batch_id)
+        pending = earlier.where(undecided).union(arrived.where(time >= retained_from))
+        publish(pending.where(time < instant(horizon(before=batch_id + 1))), batch_id)
 
+    def conclude() -> None:
+        publish(waiting.read().where(time >= instant(horizon(CLOSING_BATCH))), CLOSING_BATCH)
 
-def _unpack(batch: DataFrame, side: str) -> DataFrame:
-    return batch.where(F.col(side).isNotNull()).select(f"{side}.*")
+    inputs = union_topics({"facts": facts, "context": context})
+    return StreamJob(spark, progress, {"join": inputs.writeStream.foreachBatch(process)}, conclude)

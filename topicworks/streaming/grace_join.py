@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import DEFAULT_PARTITIONS, ENVELOPE_SCHEMA, POSITION
-from topicworks.functions.clock import millis, millis_between
+from topicworks.functions.clock import instant, millis, millis_between
 from topicworks.operators.lookup import lookup_join
 from topicworks.operators.scan import running_max, scan
 from topicworks.plans.orders.matching import PAYMENT_WINDOW, pair_up
@@ -21,6 +21,7 @@ from topicworks.plans.orders.records import valid_orders, valid_payments
 from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import keyed, one_topic, stream_topic, union_topics
+from topicworks.streaming.clocks import CLOCK_SCHEMA, clock_table, slowest_clock
 from topicworks.streaming.job import GRACE, StreamJob
 
 PAIRS = "order-payment-pairs"
@@ -31,8 +32,7 @@ PAIR_SCHEMA = (
 TOO_LATE = "too-late"
 TOO_LATE_SCHEMA = f"topic string, {ENVELOPE_SCHEMA}"
 
-_CLOCK_SCHEMA = "topic string, msg_partition int, msg_offset bigint, msg_ts timestamp"
-_WAITING_SCHEMA = f"{_CLOCK_SCHEMA}, order_id string, status string"
+_WAITING_SCHEMA = f"{CLOCK_SCHEMA}, order_id string, status string"
 
 
 def stream_grace_join(
@@ -52,7 +52,7 @@ def stream_grace_join(
     """
     pairs = BatchLog(spark, f"{output}/{PAIRS}", PAIR_SCHEMA)
     too_late = BatchLog(spark, f"{output}/{TOO_LATE}", TOO_LATE_SCHEMA)
-    clocks = MergedTable(spark, f"{progress}/clocks", _CLOCK_SCHEMA, _partition_clocks)
+    clocks = clock_table(spark, progress)
     waiting = MergedTable(spark, f"{progress}/waiting", _WAITING_SCHEMA)
 
     def match(records: DataFrame, batch_id: int) -> None:
@@ -76,12 +76,6 @@ def stream_grace_join(
     return StreamJob(spark, progress, {"match": inputs.writeStream.foreachBatch(match)})
 
 
-def _partition_clocks(records: DataFrame) -> DataFrame:
-    return records.groupBy("topic", "msg_partition").agg(
-        F.max("msg_offset").alias("msg_offset"), F.max("msg_ts").alias("msg_ts")
-    )
-
-
 def _late_positions(records: DataFrame, clocks: DataFrame, grace: timedelta) -> DataFrame:
     """A partition's stored clock goes ahead of its new records, in place of all earlier ones."""
     times = records.select(*clocks.columns).union(clocks)
@@ -107,7 +101,5 @@ def _matchable(
     waiting: DataFrame, clocks: DataFrame, grace: timedelta, partitions: int
 ) -> DataFrame:
     """The records that even the slowest partition could still send a partner for."""
-    heard, slowest = clocks.agg(F.count("*"), F.min(F.unix_millis("msg_ts"))).first()
-    if heard < partitions:
-        return waiting
-    return waiting.where(F.unix_millis("msg_ts") >= slowest - millis(grace + PAYMENT_WINDOW))
+    slowest = slowest_clock(clocks, partitions, "topic", "msg_partition")
+    return waiting.where(F.col("msg_ts") >= instant(slowest - millis(grace + PAYMENT_WINDOW)))

@@ -11,17 +11,11 @@ from topicworks.operators.as_of import changes_since
 from topicworks.operators.tables import sum_by
 from topicworks.payloads import ORDER
 from topicworks.plans.orders.pricing import with_profile
-from topicworks.plans.orders.records import (
-    HEADER,
-    expensive,
-    product_lists,
-    single_products,
-    valid_orders,
-)
+from topicworks.plans.orders.records import expensive, product_lists, single_products, valid_orders
 from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import keyed, stream_topic
-from topicworks.streaming.deferred import DeferredJoin
+from topicworks.streaming.deferred import RETENTION, JoinRule, deferred_join
 from topicworks.streaming.job import GRACE, StreamJob
 from topicworks.streaming.sinks import to_table
 
@@ -64,21 +58,29 @@ def stream_orders_with_profile(
     output: str,
     progress: str,
     grace: timedelta = GRACE,
+    retention: timedelta = RETENTION,
 ) -> StreamJob:
     """Append each order, with the profile in force at its time, to `<output>/orders-with-profile`.
 
     An order waits out the grace, because a change that precedes it may still be on its way.
     """
-    join = DeferredJoin(
-        facts=valid_orders(keyed(stream_topic(spark, orders))).select(*HEADER, "order_id", "amount"),
-        context=keyed(stream_topic(spark, profiles)),
+    rule = JoinRule(
         key="msg_key",
-        due="msg_ts",
+        read_facts=lambda records: valid_orders(keyed(records)).drop("user_id", "products"),
+        read_context=keyed,
+        reach=timedelta(0),
+        needed_from=lambda changes, time: changes_since(changes, "msg_key", time),
         decide=with_profile,
-        retain=lambda changes, horizon: changes_since(changes, "msg_key", horizon),
     )
-    topic = BatchLog(spark, f"{output}/{PROFILED_ORDERS}", PROFILED_ORDER_SCHEMA)
-    return join.job(topic, progress, grace)
+    return deferred_join(
+        stream_topic(spark, orders),
+        stream_topic(spark, profiles),
+        rule,
+        output=BatchLog(spark, f"{output}/{PROFILED_ORDERS}", PROFILED_ORDER_SCHEMA),
+        progress=progress,
+        grace=grace,
+        retention=retention,
+    )
 
 
 def demand_table(spark: SparkSession, output: str) -> MergedTable:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicworks.envelope import ENVELOPE_SCHEMA
 from topicworks.functions.clock import interval
 from topicworks.operators.as_of import changes_since
+from topicworks.operators.lookup import narrow_to_keys
 from topicworks.operators.tables import last_records
 from topicworks.plans.orders.jobs import PAID_ORDERS_TOPIC
 from topicworks.plans.orders.matching import paid_order_records, with_payload
@@ -101,7 +102,7 @@ def _discounted_topic(spark: SparkSession, progress: str) -> BatchLog:
 
 
 def _discounted_records(records: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
-    of_buyers = profiles.join(records.select("msg_key").distinct(), "msg_key", "left_semi")
+    of_buyers = narrow_to_keys(profiles, records, "msg_key")
     orders = with_payload(priced(valid_orders(records), of_buyers, discounts))
     return orders.withColumnRenamed("order_id", "msg_key")
 

@@ -5,15 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicworks.envelope import ENVELOPE, LOG_ORDER, POSITION
+from topicworks.envelope import ENVELOPE, LOG_ORDER
 from topicworks.functions.clock import interval, watermark_delay
 from topicworks.operators.decode import decode_valid
 from topicworks.payloads import PAYMENT
-from topicworks.plans.orders.matching import PAYMENT_WINDOW, count_matches
-from topicworks.plans.orders.records import is_paid, valid_orders, valid_payments
+from topicworks.plans.orders.matching import PAYMENT_WINDOW, mark_paid
+from topicworks.plans.orders.records import paid_reports, valid_orders
 from topicworks.sources.stored import BatchLog
 from topicworks.sources.topics import keyed, stream_topic
-from topicworks.streaming.deferred import DeferredJoin
+from topicworks.streaming.deferred import RETENTION, JoinRule, deferred_join
 from topicworks.streaming.job import GRACE, StreamJob
 from topicworks.streaming.sinks import updates_to_log
 
@@ -55,30 +55,36 @@ def stream_payment_timeouts(
     output: str,
     progress: str,
     grace: timedelta = GRACE,
+    retention: timedelta = RETENTION,
 ) -> StreamJob:
     """Append each order with no PAID report within five minutes to `<output>/payment-timeouts`.
 
     An order is judged once the grace has passed after its deadline. Reports of every status move
     time on, so timeouts keep coming when every payment fails.
     """
-    deadline = (F.col("msg_ts") + interval(PAYMENT_WINDOW)).alias("deadline_ts")
-    join = DeferredJoin(
-        facts=valid_orders(stream_topic(spark, orders)).select(
-            *POSITION, "msg_ts", "order_id", "user_id", "amount", deadline
-        ),
-        context=valid_payments(keyed(stream_topic(spark, payments))),
+    rule = JoinRule(
         key="order_id",
-        due="deadline_ts",
-        decide=_unpaid,
-        retain=_could_settle,
+        read_facts=lambda records: valid_orders(records).drop("msg_key", "products"),
+        read_context=lambda records: paid_reports(keyed(records)).drop("status"),
+        reach=PAYMENT_WINDOW,
+        needed_from=_could_settle,
+        decide=_timeouts,
+    )
+    return deferred_join(
+        stream_topic(spark, orders),
+        stream_topic(spark, payments),
+        rule,
+        output=BatchLog(spark, f"{output}/{TIMEOUTS}", TIMEOUT_SCHEMA),
+        progress=progress,
+        grace=grace,
+        retention=retention,
     )
-    return join.job(BatchLog(spark, f"{output}/{TIMEOUTS}", TIMEOUT_SCHEMA), progress, grace)
 
 
-def _unpaid(orders: DataFrame, reports: DataFrame) -> DataFrame:
-    return count_matches(orders, reports.where(is_paid())).where(F.col("matches") == 0)
+def _timeouts(orders: DataFrame, paid: DataFrame) -> DataFrame:
+    deadline = F.col("msg_ts") + interval(PAYMENT_WINDOW)
+    return mark_paid(orders, paid).where(~F.col("paid")).withColumn("deadline_ts", deadline)
 
 
-def _could_settle(reports: DataFrame, next_deadline: Column) -> DataFrame:
-    in_reach = F.col("msg_ts") >= next_deadline - interval(2 * PAYMENT_WINDOW)
-    return reports.where(is_paid() & in_reach)
+def _could_settle(paid: DataFrame, first_order: Column) -> DataFrame:
+    return paid.where(F.col("msg_ts") >= first_order - interval(PAYMENT_WINDOW))

@@ -111,7 +111,7 @@ def order_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output = _run(spark, data_dir, orders.stream_order_fanout, "orders")
     value = F.col("msg_value")
     units = {
-        "expensive": F.size(ORDER.read(ORDER.parse(value))["products"]),
+        "expensive": F.size(ORDER.read(F.parse_json(value))["products"]),
         "lists": F.json_array_length(value),
         "products": F.lit(1),
     }
