@@ -18,7 +18,7 @@ TIME_ORDER = ("msg_ts", "msg_partition", "msg_offset")
 DEFAULT_PARTITIONS = 12
 
 
-def partition_for(key: Column, partitions: int = DEFAULT_PARTITIONS) -> Column:
+def partition_for(key: Column, partitions: Column | int = DEFAULT_PARTITIONS) -> Column:
     """The topic partition of a text key. Topics with equal partition counts agree on it."""
     return F.pmod(F.crc32(key.cast("binary")), F.lit(partitions)).cast("int")
 

@@ -63,3 +63,9 @@ def from_utc_clock(reading: Column | str) -> Column:
     """The instant at which a UTC wall clock showed a zoneless timestamp."""
     fields = [part(reading) for part in (F.year, F.month, F.day, F.hour, F.minute)]
     return F.make_timestamp(*fields, F.extract(F.lit("SECOND"), reading), F.lit("UTC"))
+
+
+def to_utc_clock(time: Column | str) -> Column:
+    """What a UTC wall clock showed at an instant, as a zoneless timestamp."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)

@@ -21,3 +21,8 @@ def number_text(number: Column) -> Column:
     million on (1.25E7).
     """
     return number.cast("string")
+
+
+def digest(text: Column | str) -> Column:
+    """The SHA-256 of a text, to group equal payloads without shuffling them."""
+    return F.unhex(F.sha2(text, 256))

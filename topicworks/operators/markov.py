@@ -1,14 +1,45 @@
-"""Carrying shares forward along observed moves between states."""
+"""Counting the moves of keys between states, and carrying shares forward along such moves."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicworks.envelope import TIME_ORDER
+from topicworks.functions.clock import millis_between
 from topicworks.operators.lookup import fits_broadcast, splittable_join
+from topicworks.operators.tables import with_previous
 from topicworks.sources.scratch import materialize
 
 STEPS_PER_TABLE = 5
 
 
+def count_transitions(changes: DataFrame, key: str, state: str) -> DataFrame:
+    """Count each key's neighbouring changes, in time order, by `state` and `next_state`.
+
+    Gives the `moves`, the distinct `keys` that made them, their `chance` among all moves from the
+    state, and `mean_gap_seconds`.
+    """
+    moves = with_previous(changes, key, TIME_ORDER, [state, "msg_ts"]).select(
+        key,
+        F.col("previous")[state].alias("state"),
+        F.col(state).alias("next_state"),
+        millis_between("previous.msg_ts", "msg_ts").alias("gap_ms"),
+    )
+    pairs = materialize(
+        moves.where(F.col("state").isNotNull())
+        .groupBy("state", "next_state")
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct(key).alias("keys"),
+            (F.avg("gap_ms") / 1000).alias("mean_gap_seconds"),
+        )
+    )
+    departures = pairs.groupBy("state").agg(F.sum("moves").alias("departures"))
+    chance = (F.col("moves") / F.col("departures")).alias("chance")
+    return splittable_join(pairs, departures, "state").select(
+        "state", "next_state", "moves", "keys", chance, "mean_gap_seconds"
+    )
+
+
 def project_shares(shares: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
     """Add `projected` to each `state` and `share`: its share after the given number of steps.
 

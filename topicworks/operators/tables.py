@@ -19,7 +19,7 @@ def latest(columns: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def latest_by_key(
-    rows: DataFrame, key: str, order: Sequence[str], /, **aggregates: Column
+    rows: DataFrame, key: str, order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Each key's last row, and any further aggregates over all of its rows."""
     others = [name for name in rows.columns if name != key]

@@ -15,6 +15,7 @@ from topicworks.plans.bank.balances import (
     balance_changes,
     running_balances,
 )
+from topicworks.plans.bank.corrections import repaired
 from topicworks.plans.bank.movements import as_movements, valid_movements
 from topicworks.sources.stored import BatchLog, MergedTable, write_version
 from topicworks.sources.topics import keyed, read_topic
@@ -88,3 +89,14 @@ def build_activity_sketches(spark: SparkSession, *, movements: str, output: str)
     """Write one mergeable summary of active accounts per day to `<output>/activity-sketches`."""
     sketches = daily_sketches(valid_movements(read_topic(spark, movements)))
     return write_version(sketches, f"{output}/activity-sketches")
+
+
+def repair_movements(spark: SparkSession, *, movements: str, output: str) -> DataFrame:
+    """Add the invalid movements whose meaning is plain, made valid, to `<output>/repaired-records`.
+
+    `movements` may be the topic or a quarantine. The result can be merged into the balances.
+    """
+    records = repaired(read_topic(spark, movements))
+    stored = BatchLog(spark, f"{output}/repaired-records", records.schema)
+    stored.append_unseen(records.hint("rebalance"), POSITION)
+    return stored.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicworks.envelope import POSITION, source_position
 from topicworks.operators.decode import decode_strict, extract_number
 from topicworks.payloads import MOVEMENT
-from topicworks.plans.bank import activity, balances, jobs, publishing
+from topicworks.plans.bank import activity, balances, corrections, jobs, publishing
 from topicworks.plans.bank.movements import valid_movements, validation_report
 from topicworks.plans.bank.segmentation import segment_accounts
 from topicworks.sources.scratch import scratch_folder
@@ -95,6 +95,21 @@ def daily_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.daily_statements(_movements(spark, data_dir))
 
 
+def restated_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily statements that backdated movements changed after their day had ended."""
+    return corrections.restatements(_movements(spark, data_dir))
+
+
+def resend_balance_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose balance counts a resent record again, and what that amounts to."""
+    return corrections.resend_impact(topic_in(spark, data_dir, "bank_topic"))
+
+
+def repaired_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid movements that can be saved without guessing, each before and after."""
+    return jobs.repair_movements(spark, **_locations(spark, data_dir))
+
+
 def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch in which an account's running balance stayed below zero."""
     return balances.overdrafts(_movements(spark, data_dir))

@@ -3,36 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicworks.envelope import TIME_ORDER
-from topicworks.functions.clock import millis_between
-from topicworks.operators.lookup import splittable_join
-from topicworks.operators.markov import project_shares
-from topicworks.operators.tables import with_previous
+from topicworks.operators.markov import count_transitions, project_shares
 from topicworks.plans.colours.counts import users_per_colour
 from topicworks.sources.scratch import materialize
 
 
 def transitions(choices: DataFrame) -> DataFrame:
     """Per pair of colours: moves, users, share of the moves from the first, and mean time taken."""
-    moves = with_previous(choices, "user_id", TIME_ORDER, ["colour", "msg_ts"]).select(
-        "user_id",
-        F.col("previous.colour").alias("from_colour"),
-        F.col("colour").alias("to_colour"),
-        millis_between("previous.msg_ts", "msg_ts").alias("gap_ms"),
-    )
-    pairs = materialize(
-        moves.where(F.col("from_colour").isNotNull())
-        .groupBy("from_colour", "to_colour")
-        .agg(
-            F.count("*").alias("moves"),
-            F.count_distinct("user_id").alias("users"),
-            (F.avg("gap_ms") / 1000).alias("mean_gap_seconds"),
-        )
-    )
-    departures = pairs.groupBy("from_colour").agg(F.sum("moves").alias("departures"))
-    share = (F.col("moves") / F.col("departures")).alias("share")
-    return splittable_join(pairs, departures, "from_colour").select(
-        "from_colour", "to_colour", "moves", "users", share, "mean_gap_seconds"
+    return count_transitions(choices, "user_id", "colour").withColumnsRenamed(
+        {"state": "from_colour", "next_state": "to_colour", "keys": "users", "chance": "share"}
     )
 
 
@@ -41,6 +20,5 @@ def share_projection(choices: DataFrame, steps: int) -> DataFrame:
     counts = materialize(users_per_colour(choices))
     all_users = counts.agg(F.sum("users")).first()[0]
     shares = counts.select("colour", F.col("users") / F.lit(all_users)).toDF("state", "share")
-    chances = transitions(choices).select("from_colour", "to_colour", "share")
-    projected = project_shares(shares, chances.toDF("state", "next_state", "chance"), steps)
+    projected = project_shares(shares, count_transitions(choices, "user_id", "colour"), steps)
     return projected.toDF("colour", "share_now", "share_projected")

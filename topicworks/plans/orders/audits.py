@@ -1,8 +1,5 @@
 """Why orders and payments do or do not meet. These count matches without listing the pairs."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,24 +101,3 @@ def orders_published_twice(priced: DataFrame, paid: DataFrame) -> DataFrame:
         "published_amount",
         "single_amount",
     )
-
-
-def matches_by_window(orders: DataFrame, paid: DataFrame, seconds: Sequence[int]) -> DataFrame:
-    """For each candidate window, the pairs and the orders that it would match."""
-    spans = {}
-    for length in seconds:
-        window = timedelta(seconds=length)
-        spans[f"within_{length}"] = Span.around(window)
-        spans[f"early_{length}"] = Span(-window, timedelta(milliseconds=-1))
-    counted = count_in_spans(orders.select(*POSITION, "msg_ts", "order_id"), paid, "order_id", **spans)
-    rows = [
-        F.struct(
-            F.lit(length).alias("window_seconds"),
-            F.zeroifnull(F.sum(f"within_{length}")).alias("pairs"),
-            F.count_if(F.col(f"within_{length}") > 0).alias("matched_orders"),
-            F.zeroifnull(F.sum(f"early_{length}")).alias("early_pairs"),
-            F.count("*").alias("all_orders"),
-        )
-        for length in seconds
-    ]
-    return counted.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

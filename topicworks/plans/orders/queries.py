@@ -14,13 +14,24 @@ from topicworks.operators.decode import decode_lenient, decode_strict
 from topicworks.operators.itemsets import frequent_sets
 from topicworks.operators.tables import latest_by_key
 from topicworks.payloads import ORDER
-from topicworks.plans.orders import audits, jobs, likelihood, matching, pricing, records, reports
+from topicworks.plans.orders import (
+    audits,
+    changes,
+    jobs,
+    likelihood,
+    matching,
+    pricing,
+    records,
+    reports,
+    sizing,
+)
 from topicworks.sources.scratch import scratch_folder
 from topicworks.sources.topics import keyed, table_in, topic_in, topics_in
 
 # Models learn from the orders before this instant and are judged on the rest.
 TRAINING_END = datetime(2025, 3, 24, tzinfo=UTC)
 CANDIDATE_WINDOW_SECONDS = (30, 60, 300, 900, 3600, 86400)
+CANDIDATE_GRACE_SECONDS = (0, 300, 3600, 21600, 86400, 604800)
 
 
 def decode_orders_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +140,31 @@ def join_window_sizing(
     spark: SparkSession, data_dir: str, seconds: Sequence[int] = CANDIDATE_WINDOW_SECONDS
 ) -> DataFrame:
     """How many orders would match a payment under shorter and longer windows."""
-    return audits.matches_by_window(_orders(spark, data_dir), _paid(spark, data_dir), seconds)
+    return sizing.matches_by_window(_orders(spark, data_dir), _paid(spark, data_dir), seconds)
+
+
+def grace_period_sizing(
+    spark: SparkSession, data_dir: str, seconds: Sequence[int] = CANDIDATE_GRACE_SECONDS
+) -> DataFrame:
+    """How many paid pairs a streaming join would lose under shorter and longer grace periods."""
+    topics = topics_in(spark, data_dir, "order_topic", "payment_topic")
+    return sizing.matches_by_grace(*topics, seconds)
+
+
+def order_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change to an order's amount or products, with what was added and removed."""
+    return changes.amendments(_orders(spark, data_dir))
+
+
+def reversed_paid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in the paid-orders topic that were refunded or cancelled in the end."""
+    reports = _paid(spark, data_dir), _payments(spark, data_dir)
+    return changes.reversals(_priced(spark, data_dir), *reports)
+
+
+def payment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payment status follows which, to see where payments stall or go backwards."""
+    return changes.status_transitions(_payments(spark, data_dir))
 
 
 def order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:

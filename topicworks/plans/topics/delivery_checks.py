@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.envelope import LOG_ORDER, POSITION
-from topicworks.functions.clock import millis, millis_between
+from topicworks.functions.clock import millis
+from topicworks.functions.text import digest
+from topicworks.operators.lateness import with_lateness
 from topicworks.operators.records import first_match
-from topicworks.operators.scan import running_count, running_max, running_min, scan
+from topicworks.operators.scan import running_count, running_min, scan
 from topicworks.sources.topics import keyed
 
 # The greatest lateness of each band.
@@ -55,26 +57,21 @@ def partition_health(records: DataFrame) -> DataFrame:
 
 def lateness_bands(records: DataFrame) -> DataFrame:
     """How far records lag behind the newest one before them in their partition."""
-    clocked = scan(
-        records, ["topic", "msg_partition"], ["msg_offset"], clock=running_max(F.col("msg_ts"))
-    )
-    lateness = millis_between("msg_ts", "clock")
+    lateness = F.col("lateness_ms")
     bands = [(lateness <= millis(limit), name) for name, limit in LATENESS_BANDS.items()]
     share = F.col("records") / F.sum("records").over(Window.partitionBy("topic"))
     return (
-        clocked.groupBy("topic", first_match(bands, "beyond_grace").alias("band"))
+        with_lateness(records.select("topic", *POSITION, "msg_ts"))
+        .groupBy("topic", first_match(bands, "beyond_grace").alias("band"))
         .agg(F.count("*").alias("records"), F.max(lateness).alias("max_lateness_ms"))
         .select("topic", "band", "records", share.alias("share"), "max_lateness_ms")
     )
 
 
 def resends(records: DataFrame) -> DataFrame:
-    """Each record that repeats an earlier one's key, value and time, with the original's position.
-
-    Values are compared by SHA-256 digest, so that no payload is shuffled.
-    """
+    """Each record that repeats an earlier one's key, value and time, with that one's position."""
     digests = records.select(
-        "topic", *POSITION, "msg_ts", "msg_key", F.unhex(F.sha2("msg_value", 256)).alias("digest")
+        "topic", *POSITION, "msg_ts", "msg_key", digest("msg_value").alias("digest")
     )
     numbered = scan(
         digests,

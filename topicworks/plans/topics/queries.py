@@ -1,9 +1,11 @@
 """Checks on the topics of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicworks.payloads import DISCOUNT, MOVEMENT, ORDER, PAYMENT
-from topicworks.plans.topics import delivery_checks, jobs, payload_checks
+from topicworks.plans.topics import delivery_checks, jobs, payload_checks, planning
 from topicworks.sources.scratch import scratch_folder
 from topicworks.sources.topics import table_in, topic_in, topics_in, union_topics
 
@@ -15,6 +17,8 @@ JSON_TOPICS = {
     "discount_topic": (DISCOUNT, "payload_profile"),
 }
 ALL_TOPICS = (*JSON_TOPICS, "profile_topic", "colour_topic")
+LARGE_KEYED_TOPICS = ("bank_topic", "order_topic", "payment_topic", "profile_topic")
+CANDIDATE_PARTITION_COUNTS = (3, 6, 12, 24, 48, 96)
 
 
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +70,7 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The keys that dominate the large keyed topics, found without a count for every key."""
-    names = ("bank_topic", "order_topic", "payment_topic", "profile_topic")
-    return delivery_checks.hot_keys(_records(spark, data_dir, *names), share)
+    return delivery_checks.hot_keys(_records(spark, data_dir, *LARGE_KEYED_TOPICS), share)
 
 
 def copartition_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +78,17 @@ def copartition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_checks.split_keys(*topics_in(spark, data_dir, "order_topic", "profile_topic"))
 
 
+def partition_count_sizing(
+    spark: SparkSession, data_dir: str, counts: Sequence[int] = CANDIDATE_PARTITION_COUNTS
+) -> DataFrame:
+    """How much more partitions would speed up each topic's consumers, given its busy keys."""
+    return planning.load_by_partition_count(_records(spark, data_dir, *LARGE_KEYED_TOPICS), counts)
+
+
+def replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets to rewind a consumer to, in order to process a topic again from a given day."""
+    return planning.start_offsets(_records(spark, data_dir, *ALL_TOPICS))
+
+
 def _records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return union_topics({name: topic_in(spark, data_dir, name) for name in names})

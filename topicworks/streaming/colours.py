@@ -3,22 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicworks.envelope import ENVELOPE_SCHEMA, TIME_ORDER
-from topicworks.operators.records import text_updates
-from topicworks.operators.tables import latest_by_key, sum_by
 from topicworks.plans.colours.jobs import CHOICES_TOPIC, COUNTS_TOPIC
 from topicworks.plans.colours.lines import (
     BLOCKLIST,
     choices_to_records,
     parse_lines,
-    records_to_choices,
     without_colours,
 )
-from topicworks.sources.stored import BatchLog, MergedTable
+from topicworks.sources.stored import BatchLog
 from topicworks.sources.topics import stream_topic
 from topicworks.streaming.job import StreamJob
+from topicworks.streaming.members import member_counter
 
 
 def stream_colour_counts(
@@ -32,39 +29,14 @@ def stream_colour_counts(
     """Keep the number of users of each colour current in the changelog `<output>/colour-counts`.
 
     Parsed lines go to `<output>/colours-by-user`. A change takes one from the user's old colour
-    and adds one to the new. Streaming aggregations cannot retract, so each user's colour is kept
-    in a stored table, where a micro-batch can see the value that it replaces.
+    and adds one to the new. A line that arrives after a newer one of its user changes nothing.
     """
     choices = without_colours(parse_lines(stream_topic(spark, lines)), blocklist)
     parsed = BatchLog(spark, f"{output}/{CHOICES_TOPIC}", ENVELOPE_SCHEMA)
-    changelog = BatchLog(spark, f"{output}/{COUNTS_TOPIC}", ENVELOPE_SCHEMA)
-    users = MergedTable(spark, f"{progress}/users", choices.schema, _last_choices)
-    counts = MergedTable(spark, f"{progress}/counts", "colour string, users bigint", sum_by("colour"))
+    count = member_counter(spark, f"{output}/{COUNTS_TOPIC}", progress, TIME_ORDER)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         parsed.append(choices_to_records(batch), batch_id)
-        arrived = records_to_choices(parsed.read([batch_id]))
-        users.apply(arrived, batch_id)
-        changes = count_changes(users.read(before=batch_id), users.changes.read([batch_id]))
-        # A colour is listed from its first mention, even if nobody holds it by the batch's end.
-        counts.apply(changes.union(arrived.select("colour", F.lit(0))), batch_id)
-        touched = counts.read().join(counts.changes.read([batch_id]), "colour", "left_semi")
-        as_of = arrived.agg(F.max("msg_ts")).scalar()
-        updates = text_updates("colour", "users", offset=F.lit(batch_id), time=as_of)
-        changelog.append(touched.select(updates), batch_id)
+        count(parsed.read([batch_id]), batch_id)
 
-    return StreamJob(spark, progress, {"count": choices.writeStream.foreachBatch(count)})
-
-
-def count_changes(held: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each user with a new choice: -1 for the colour held before, +1 for the one held now.
-
-    A choice that is older than the one held wins nothing, and the two rows cancel.
-    """
-    before = held.join(arrived, "user_id", "left_semi")
-    after = _last_choices(before.unionByName(arrived))
-    return before.select("colour", F.lit(-1).alias("users")).union(after.select("colour", F.lit(1)))
-
-
-def _last_choices(choices: DataFrame) -> DataFrame:
-    return latest_by_key(choices, "user_id", TIME_ORDER)
+    return StreamJob(spark, progress, {"count": choices.writeStream.foreachBatch(process)})

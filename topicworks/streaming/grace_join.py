@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import DEFAULT_PARTITIONS, ENVELOPE_SCHEMA, POSITION
-from topicworks.functions.clock import instant, millis, millis_between
+from topicworks.functions.clock import instant, millis
+from topicworks.operators.lateness import with_lateness
 from topicworks.operators.lookup import lookup_join
-from topicworks.operators.scan import running_max, scan
 from topicworks.plans.orders.matching import PAYMENT_WINDOW, pair_up
 from topicworks.plans.orders.records import valid_orders, valid_payments
 from topicworks.sources.scratch import cached
@@ -79,10 +79,7 @@ def stream_grace_join(
 def _late_positions(records: DataFrame, clocks: DataFrame, grace: timedelta) -> DataFrame:
     """A partition's stored clock goes ahead of its new records, in place of all earlier ones."""
     times = records.select(*clocks.columns).union(clocks)
-    clocked = scan(
-        times, ["topic", "msg_partition"], ["msg_offset"], clock=running_max(F.col("msg_ts"))
-    )
-    late = clocked.where(millis_between("msg_ts", "clock") > millis(grace))
+    late = with_lateness(times).where(F.col("lateness_ms") > millis(grace))
     return late.select("topic", *POSITION, F.lit(True).alias("is_late"))
 
 

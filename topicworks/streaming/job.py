@@ -15,6 +15,7 @@ from topicworks.sources.folder import Folder
 
 # How far behind the newest record another may arrive and still count.
 GRACE = timedelta(hours=24)
+TRIGGER_INTERVAL = timedelta(minutes=1)
 # How long a shutdown waits for the micro-batches under way.
 SHUTDOWN_WAIT = timedelta(seconds=10)
 
@@ -58,7 +59,7 @@ class StreamJob:
             self._finished().create()
             self.conclude()
 
-    def run(self, shutdown: threading.Event, every: timedelta = timedelta(minutes=1)) -> None:
+    def run(self, shutdown: threading.Event, every: timedelta = TRIGGER_INTERVAL) -> None:
         """Run until `shutdown` is set. If one query fails, stop the others and raise its error."""
         queries = []
         try:

@@ -14,13 +14,21 @@ from topicworks.plans.bank.jobs import BALANCES_TOPIC, read_balances
 from topicworks.plans.colours.jobs import COUNTS_TOPIC, read_counts
 from topicworks.plans.orders.jobs import PAID_ORDERS_TOPIC
 from topicworks.plans.orders.matching import PAID_ORDER_SCHEMA, read_paid_orders
-from topicworks.plans.profiles.jobs import profile_snapshot
 from topicworks.plans.profiles.tables import live_profiles
 from topicworks.sources.replay import Replay, split_by_offset, split_by_time
 from topicworks.sources.scratch import scratch_folder
 from topicworks.sources.stored import read_table
 from topicworks.sources.topics import read_topic, table_in, union_topics
-from topicworks.streaming import bank, colours, grace_join, orders, paid_orders, payments, topics
+from topicworks.streaming import (
+    bank,
+    colours,
+    grace_join,
+    orders,
+    paid_orders,
+    payments,
+    profiles,
+    topics,
+)
 from topicworks.streaming.job import StreamJob
 
 # The table of a data folder that feeds each input of a job.
@@ -167,10 +175,17 @@ def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current profiles that the streaming job keeps."""
-    table = scratch_folder(spark, "stream")
-    inputs = _locations(data_dir, "profiles")
-    topics.stream_profile_table(spark, **inputs, table=table, progress=f"{table}/progress").finish()
-    return live_profiles(profile_snapshot(spark, table).read()).drop("msg_ts")
+    output = _run(spark, data_dir, profiles.stream_profile_table, "profiles")
+    return live_profiles(profiles.profile_table(spark, output).read()).drop("msg_ts")
+
+
+def users_per_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last published number of users of each profile, from a job restarted halfway."""
+    output = _replay(spark, profiles.stream_profile_counts, _halves(spark, data_dir, "profiles"))
+    last_updates = changelog_table(read_topic(spark, f"{output}/{profiles.PROFILE_COUNTS}"))
+    return last_updates.select(
+        F.col("msg_key").alias("profile"), F.col("msg_value").cast("bigint").alias("users")
+    )
 
 
 def _locations(data_dir: str, *inputs: str) -> dict[str, str]:
