@@ -1,0 +1,33 @@
+from random import Random
+
+import pytest
+
+from tests.support import frame, rows
+from topicworks.operators.guarded_total import guarded_total
+
+
+def fold(amounts):
+    total, declined = 0.0, []
+    for amount in amounts:
+        if total + amount < 0:
+            declined.append(amount)
+        else:
+            total += amount
+    return total, len(amounts) - len(declined), len(declined), sum(declined)
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_declines_match_a_loop(spark):
+    random = Random(5)
+    accounts = {
+        "always declined": [-1.0] * 40,
+        "declined at the end": [1.0] * 60 + [-61.0, -60.0],
+        "never declined": [2.0, -1.0] * 30,
+        "often declined": [random.randrange(-40, 20) / 4 for _ in range(150)],
+        "rounded below zero": [0.3, -0.1, -0.2],
+    }
+    entries = [(key, *entry) for key, amounts in accounts.items() for entry in enumerate(amounts)]
+    random.shuffle(entries)
+    movements = frame(spark, "account string, place int, amount double", entries)
+    totals = guarded_total(movements, "account", "amount", ["place"])
+    assert rows(totals) == [(key, *fold(amounts)) for key, amounts in accounts.items()]

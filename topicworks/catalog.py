@@ -30,6 +30,7 @@ BATCH_JOBS = (
     order_jobs.train_payment_model,
     order_jobs.score_orders,
     publishing.publish_bank_outbox,
+    bank_jobs.validate_movements,
     bank_jobs.backfill_balances,
     bank_jobs.build_balance_changelog,
     bank_jobs.load_movements,

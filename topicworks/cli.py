@@ -28,17 +28,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds, as `run`, the function that takes the other options."""
-    parser = argparse.ArgumentParser(prog="topicworks", description="Spark jobs for message topics.")
+    parser = argparse.ArgumentParser(prog="topicworks", description="Spark jobs for topics.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     for job in BATCH_JOBS:
         command = commands.add_parser(_dashed(job.__name__), **_described(job))
-        _add_job_options(command, job)
+        _add_options(command, job)
         command.set_defaults(run=job)
 
     for job in STREAM_JOBS:
         command = commands.add_parser(_dashed(job.__name__), **_described(job))
-        _add_job_options(command, job)
+        _add_options(command, job)
         _add_stream_options(command)
         command.set_defaults(run=partial(run_stream, job))
 
@@ -46,8 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     names = query_command.add_subparsers(required=True, metavar="NAME")
     for name, query in QUERIES.items():
         command = names.add_parser(name, **_described(query))
-        command.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
-        command.add_argument("--output", help="where to store the result; without it, show a few rows")
+        _add_options(command, query)
+        command.add_argument("--output", metavar="LOCATION", help="default: show the first rows")
         command.set_defaults(run=partial(run_query, query))
     return parser
 
@@ -66,9 +66,9 @@ def run_stream(
             job.run(shutdown, every)
 
 
-def run_query(query: Callable, spark: SparkSession, *, data: str, output: str | None) -> None:
-    """Run a query over the tables of a data folder."""
-    result = query(spark, data)
+def run_query(query: Callable, spark: SparkSession, *, output: str | None, **options) -> None:
+    """Run a query over a data folder, which holds one NAME.parquet per table."""
+    result = query(spark, **options)
     if output:
         write_version(result, output)
     else:
@@ -91,22 +91,26 @@ def moment(text: str) -> datetime:
 _OPTION_KINDS = {
     str: {"metavar": "LOCATION"},
     int: {"type": int, "metavar": "N"},
+    float: {"type": float, "metavar": "X"},
     bool: {"action": argparse.BooleanOptionalAction},
     timedelta: {"type": duration, "metavar": "SPAN"},
+    datetime: {"type": moment, "metavar": "TIME"},
     datetime | None: {"type": moment, "metavar": "TIME"},
     Sequence[str]: {"nargs": "*", "metavar": "TEXT"},
+    Sequence[int]: {"nargs": "+", "type": int, "metavar": "N"},
 }
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is not parameter.KEYWORD_ONLY:
-            continue
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    """One option for each parameter after the session."""
+    _, *parameters = inspect.signature(function).parameters.values()
+    for parameter in parameters:
         if parameter.default is parameter.empty:
             presence = {"required": True}
         else:
             presence = {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument(f"--{_dashed(name)}", **_OPTION_KINDS[parameter.annotation], **presence)
+        kind = _OPTION_KINDS[parameter.annotation]
+        command.add_argument(f"--{_dashed(parameter.name)}", **kind, **presence)
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:

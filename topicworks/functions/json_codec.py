@@ -50,7 +50,7 @@ def _is_finite(number: Column) -> Column:
 
 
 def _has_no_nulls(items: Column) -> Column:
-    # A list is written out the same with and without a mark for nulls only if it has none.
+    # A mark for nulls changes the joined text only if there are any. Unlike `exists`, this compiles.
     return items.isNotNull() & (F.array_join(items, "") == F.array_join(items, "", "null"))
 
 

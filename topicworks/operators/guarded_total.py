@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from topicworks.operators.segments import SEGMENT, Segments
 from topicworks.sources.scratch import materialize
 
-SEGMENTS_PER_BLOCK = 8
+# Blocks start at one segment and grow by this factor while declines keep coming, up to a size.
+BLOCK_GROWTH = 4
+MAX_BLOCK_ROWS = 1_000_000
 
 _COUNTERS = ("accepted", "declined", "declined_amount")
 
@@ -29,11 +31,12 @@ def guarded_total(rows: DataFrame, key: str, amount: str, order: Sequence[str])
     if not segments.any_busy:
         return totals
     busy = segments.assign(rows.where(segments.is_busy())).select(key, SEGMENT, entry)
-    return totals.unionByName(_fold_in_blocks(busy, key))
+    widest = max(1, MAX_BLOCK_ROWS // segments.size)
+    return totals.unionByName(_fold_in_blocks(busy, key, widest))
 
 
 def _fold(entries: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Fold each group's entries in order, starting from its `total`."""
+    """Fold each group's entries in order, starting from its `total`. A group is one block."""
 
     def step(state: Column, amount: Column) -> Column:
         total, accepted, declined, declined_amount = (state[n] for n in ("total", *_COUNTERS))
@@ -50,11 +53,11 @@ def _fold(entries: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _fold_in_blocks(entries: DataFrame, key: str) -> DataFrame:
+def _fold_in_blocks(entries: DataFrame, key: str, widest: int) -> DataFrame:
     """Fold busy keys. Summaries and progress have at most one row per segment, so are bounded."""
     in_order = Window.partitionBy(SEGMENT, key).orderBy("_entry")
     running = F.sum("_entry.amount").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    entries = materialize(entries.withColumns({"_running": running, "_block": _block(SEGMENT)}))
+    entries = materialize(entries.withColumn("_running", running))
     summaries = materialize(
         entries.groupBy(key, SEGMENT).agg(
             F.count("*").alias("_rows"),
@@ -66,20 +69,21 @@ def _fold_in_blocks(entries: DataFrame, key: str) -> DataFrame:
     progress = last_segments.select(
         key, F.lit(0).alias("_next"), F.inline(F.array(_opening(F.lit(0.0))))
     )
+    segment, start, width = F.col(SEGMENT), F.col("_next"), 1
     while True:
         progress = _advance(progress, _safe_segments(summaries, progress, key), key)
-        halted = (
-            progress.join(last_segments, key)
-            .where(F.col("_next") <= F.col("_last"))
-            .select(key, "total", "_next", _block("_next").alias("_block"))
-        )
-        blocks = halted.agg(F.collect_set("_block")).first()[0]
-        if not blocks:
+        halted = progress.join(last_segments, key).where(start <= F.col("_last"))
+        first, last = halted.agg(F.min(start), F.max(start)).first()
+        if first is None:
             return progress.drop("_next")
-        due = entries.where(F.col("_block").isin(blocks)).join(F.broadcast(halted), [key, "_block"])
-        folded = _fold(due.where(F.col(SEGMENT) >= F.col("_next")), [key, "_block"])
-        after_block = (F.col("_block") + 1) * SEGMENTS_PER_BLOCK
-        progress = _advance(progress, folded.withColumn("_next", after_block), key)
+        blocks = (
+            entries.where(segment.between(first, last + width - 1))
+            .join(F.broadcast(halted.select(key, "total", "_next")), key)
+            .where(segment.between(start, start + width - 1))
+        )
+        folded = _fold(blocks, [key, "_next"]).withColumn("_next", start + width)
+        progress = _advance(progress, folded, key)
+        width = min(width * BLOCK_GROWTH, widest)
 
 
 def _safe_segments(summaries: DataFrame, progress: DataFrame, key: str) -> DataFrame:
@@ -109,10 +113,6 @@ def _advance(progress: DataFrame, steps: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _block(segment: str) -> Column:
-    return F.floor(F.col(segment) / SEGMENTS_PER_BLOCK)
-
-
 def _opening(total: Column) -> Column:
     no_rows = F.lit(0).cast("bigint")
     return _state(total, no_rows, no_rows, F.lit(0.0))

@@ -32,35 +32,40 @@ class Segments:
 
     keys: Sequence[str]
     order: Sequence[str]
+    # About how many rows a segment has at most.
+    size: int
     busy_hashes: Sequence[int] = ()
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Segments":
-        """Probe rows, which must have a position and a non-null order without ties.
+        """Probe rows, whose order must have no nulls and, within a key, no ties.
 
-        Probes are picked by position, so Spark picks them before it decodes any payload. Rows
+        Records are picked by position, so Spark picks them before it decodes any payload. Rows
         that come out of a join or a window should be materialized first.
         """
         spark = rows.sparkSession
-        segment_rows = SEGMENT_ROWS.get(spark)
-        spacing = max(1, segment_rows // PROBES_PER_SEGMENT)
-        points = rows.where(_one_in(spacing, F.xxhash64(*POSITION))).select(
+        size = SEGMENT_ROWS.get(spark)
+        spacing = max(1, size // PROBES_PER_SEGMENT)
+        identity = POSITION if set(POSITION) <= set(rows.columns) else order
+        points = rows.where(_one_in(spacing, F.xxhash64(*identity))).select(
             F.struct(*keys).alias(KEY), F.struct(*order).alias("_point")
         )
-        step = segment_rows // spacing
         with cached(points) as probes:
-            if _is_small_and_even(probes, step):
-                return cls(keys, order)
-            cuts = _every_nth(probes, max(step, math.ceil(probes.count() / MAX_CUTS))).toArrow()
+            if _is_small_and_even(probes, size // spacing):
+                return cls(keys, order, size)
+            step = max(size // spacing, math.ceil(probes.count() / MAX_CUTS))
+            chosen = _every_nth(probes, step)
+            cuts = chosen.toArrow()
         if not cuts:
-            return cls(keys, order)
+            return cls(keys, order, step * spacing)
         return cls(
             keys,
             order,
+            step * spacing,
             busy_hashes=cuts["_hash"].to_pylist(),
-            cuts=spark.createDataFrame(cuts).select(KEY, "_cuts"),
+            cuts=spark.createDataFrame(cuts, chosen.schema).select(KEY, "_cuts"),
             most_cuts=max(map(len, cuts["_cuts"])),
         )
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicworks.functions.clock import utc_day
@@ -25,13 +25,14 @@ def daily_sketches(movements: DataFrame) -> DataFrame:
 
 def active_accounts(sketches: DataFrame) -> DataFrame:
     """Estimated active accounts of each day, and of the seven days that end with it."""
-    week = Window.orderBy(F.unix_date("activity_day")).rangeBetween(-6, 0)
-    return sketches.select(
-        "activity_day",
-        "movements",
-        F.hll_sketch_estimate("accounts").alias("accounts_day"),
-        F.hll_sketch_estimate(F.hll_union_agg("accounts").over(week)).alias("accounts_week"),
+    week_ends = F.array(*[F.date_add("activity_day", days) for days in range(7)])
+    weeks = (
+        sketches.withColumn("activity_day", F.explode(week_ends))
+        .groupBy("activity_day")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("accounts_week"))
     )
+    day = F.hll_sketch_estimate("accounts").alias("accounts_day")
+    return sketches.select("activity_day", "movements", day).join(weeks, "activity_day")
 
 
 def accounts_between(sketches: DataFrame, first_day: date, last_day: date) -> int:

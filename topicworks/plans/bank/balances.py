@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from topicworks.envelope import LOG_ORDER, POSITION
 from topicworks.operators.guarded_total import guarded_total
-from topicworks.operators.lookup import splittable_join
+from topicworks.operators.lookup import narrow_to_keys
 from topicworks.operators.scan import running_count, running_sum, scan, scan_segments
 from topicworks.operators.segments import Segments
 
 BALANCE_SCHEMA = "account string, balance double, movements bigint"
 
+_BEFORE_ANY_OFFSET = -(2**63)
+
 
 def account_balances(movements: DataFrame, **aggregates: Column) -> DataFrame:
     """Each account's total, number of movements and further aggregates, of a batch or a stream."""
@@ -24,9 +26,8 @@ def account_balances(movements: DataFrame, **aggregates: Column) -> DataFrame:
 
 def running_balances(movements: DataFrame) -> DataFrame:
     """Add each movement's place in its account's log, `seq`, and the `balance` after it."""
-    return scan(
-        movements, ["account"], LOG_ORDER, seq=running_count(), balance=running_sum(F.col("movement"))
-    )
+    total = running_sum(F.col("movement"))
+    return scan(movements, ["account"], LOG_ORDER, seq=running_count(), balance=total)
 
 
 def turnover(movements: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
@@ -56,7 +57,7 @@ def overdrafts(movements: DataFrame) -> DataFrame:
     segments = Segments.measure(movements, ["account"], LOG_ORDER)
     was_below, is_below = F.col("was_below"), F.col("is_below")
     starts = is_below & ~was_below
-    involved = _with_signs(movements, segments, F.lit(0.0)).where(was_below | is_below)
+    involved = _with_signs(movements, segments).where(was_below | is_below)
     return (
         scan_segments(involved, segments, episode=running_sum(starts.cast("int")))
         .groupBy("account", "episode")
@@ -69,16 +70,28 @@ def overdrafts(movements: DataFrame) -> DataFrame:
     )
 
 
-def overdraft_alerts(movements: DataFrame, opening_balances: DataFrame) -> DataFrame:
-    """The movements that take an account below zero or back, starting from given balances."""
+def continue_balances(movements: DataFrame, openings: DataFrame) -> DataFrame:
+    """Add the `balance` after each movement, `was_below` and `is_below`, going on from `openings`.
+
+    An opening balance is added first, like a movement, so that the rounding of a balance near zero
+    does not depend on where a batch began.
+    """
+    brought_forward = narrow_to_keys(openings, movements, "account").select(
+        "account",
+        F.col("balance").alias("movement"),
+        F.lit(_BEFORE_ANY_OFFSET).alias("msg_offset"),
+        F.lit(0).alias("msg_partition"),
+    )
+    entries = movements.unionByName(brought_forward, allowMissingColumns=True)
     segments = Segments.measure(movements, ["account"], LOG_ORDER)
-    openings = opening_balances.select("account", F.col("balance").alias("opening"))
-    opened = splittable_join(movements, openings, "account", "left")
+    return _with_signs(entries, segments).where(F.col("msg_offset") > _BEFORE_ANY_OFFSET)
+
+
+def overdraft_alerts(balances: DataFrame) -> DataFrame:
+    """The rows of `continue_balances` that take an account below zero or back."""
     alert = F.when(F.col("is_below"), "overdrawn").otherwise("recovered")
-    return (
-        _with_signs(opened, segments, F.zeroifnull("opening"))
-        .where(F.col("was_below") != F.col("is_below"))
-        .select(*POSITION, "msg_ts", "account", alert.alias("alert"), "balance")
+    return balances.where(F.col("was_below") != F.col("is_below")).select(
+        *POSITION, "msg_ts", "account", alert.alias("alert"), "balance"
     )
 
 
@@ -101,19 +114,14 @@ def balance_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _with_signs(movements: DataFrame, segments: Segments, opening: Column) -> DataFrame:
+def _with_signs(movements: DataFrame, segments: Segments) -> DataFrame:
     """Add the `balance` after each movement, and whether it `was_below` and `is_below` zero."""
     summed = scan_segments(
         segments.assign(movements),
         segments,
         before=running_sum(F.col("movement"), include_current=False),
-        after=running_sum(F.col("movement")),
+        balance=running_sum(F.col("movement")),
     )
-    balance = opening + F.col("after")
     return summed.withColumns(
-        {
-            "balance": balance,
-            "was_below": opening + F.zeroifnull("before") < 0,
-            "is_below": balance < 0,
-        }
+        {"was_below": F.zeroifnull("before") < 0, "is_below": F.col("balance") < 0}
     )

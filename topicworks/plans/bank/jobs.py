@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import ENVELOPE_SCHEMA, POSITION, position_as
-from topicworks.operators.decode import split_invalid
+from topicworks.operators.decode import decode_strict, split_invalid
 from topicworks.operators.records import text_updates
 from topicworks.operators.tables import sum_by
 from topicworks.payloads import MOVEMENT
@@ -29,6 +29,11 @@ TABLE_SCHEMA = (
 )
 
 
+def validate_movements(spark: SparkSession, *, movements: str) -> int:
+    """Read a topic strictly: fail on an invalid movement, or return the number of records."""
+    return decode_strict(read_topic(spark, movements), MOVEMENT).count()
+
+
 def backfill_balances(spark: SparkSession, *, movements: str, output: str) -> DataFrame:
     """Rebuild `<output>/aggregated-balances`; invalid records go to `<output>/quarantine`."""
     with split_invalid(read_topic(spark, movements), MOVEMENT) as (valid, invalid):

@@ -9,6 +9,8 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicworks.envelope import LOG_ORDER
+
 
 def is_kafka(location: str) -> bool:
     return urlsplit(location).scheme == "kafka"
@@ -49,8 +51,13 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Topic records as the connector's rows. The broker assigns position and time."""
-    return records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """A batch of records as the connector's rows. The broker assigns position and time.
+
+    One task sends all of a key's records, in log order, or an older value could end up as the last.
+    """
+    sender = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
+    ordered = records.repartition(sender).sortWithinPartitions(*LOG_ORDER)
+    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 def _parse(location: str) -> tuple[str, str, dict[str, str]]:

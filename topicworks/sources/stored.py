@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicworks.settings import COMPACT_EVERY
 from topicworks.sources.folder import Folder
 
 Schema = StructType | str
@@ -87,21 +88,16 @@ class MergedTable:
     `merge` folds rows into the table's rows, such as the sum or the latest per key. It must
     accept its own output, because it is applied to each batch and again when batches are read
     together. Without it the table is simply all its rows. Version N of the table holds every
-    batch below N, so a read never opens more than `compact_every` batches.
+    batch below N, so a read never opens more than `COMPACT_EVERY` batches.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: Schema,
-        merge: Transform | None = None,
-        compact_every: int = 16,
+        self, spark: SparkSession, location: str, schema: Schema, merge: Transform | None = None
     ):
         self.changes = BatchLog(spark, f"{location}/changes", schema)
         self._versions = Folder(spark, f"{location}/table")
         self._merge = merge or _unchanged
-        self._compact_every = compact_every
+        self._compact_every = COMPACT_EVERY.get(spark)
 
     def apply(self, changes: DataFrame, batch_id: int, retain: Transform | None = None) -> bool:
         """Merge a batch in. Numbers must rise: one that does not is a repeat, and is ignored.

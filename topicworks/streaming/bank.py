@@ -6,14 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicworks.envelope import ENVELOPE_SCHEMA
+from topicworks.envelope import ENVELOPE_SCHEMA, LOG_ORDER
 from topicworks.functions.clock import HOUR, period_start
 from topicworks.operators.decode import decode_strict, decode_valid, split_invalid
 from topicworks.operators.sessions import merge_sessions
-from topicworks.operators.tables import sum_by
+from topicworks.operators.tables import latest_by_key, sum_by
 from topicworks.payloads import MOVEMENT
-from topicworks.plans.bank.balances import account_balances, overdraft_alerts, turnover
-from topicworks.plans.bank.jobs import BALANCES_TOPIC, QUARANTINE, balance_table
+from topicworks.plans.bank.balances import (
+    account_balances,
+    continue_balances,
+    overdraft_alerts,
+    turnover,
+)
+from topicworks.plans.bank.jobs import BALANCES_TOPIC, QUARANTINE
 from topicworks.plans.bank.movements import as_movements, receipts, valid_movements
 from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog, MergedTable
@@ -40,6 +45,10 @@ SESSION_SCHEMA = (
 )
 SESSION_GAP = timedelta(minutes=30)
 
+_CLOSING_SCHEMA = (
+    "account string, balance double, batch_id int, msg_offset bigint, msg_partition int"
+)
+
 
 def stream_balances(
     spark: SparkSession, *, movements: str, output: str, progress: str, quarantine: bool = True
@@ -91,15 +100,19 @@ def stream_overdraft_alerts(
     whose records lie in several partitions is therefore in log order only if they arrive so.
     """
     alerts = BatchLog(spark, f"{output}/{ALERTS}", ALERT_SCHEMA)
-    balances = balance_table(spark, f"{progress}/balances")
-
-    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            alerts.append(overdraft_alerts(batch, balances.read(before=batch_id)), batch_id)
-            balances.apply(account_balances(batch), batch_id)
-
-    typed = valid_movements(stream_topic(spark, movements)).drop("user_id", "booked_at")
-    return StreamJob(spark, progress, {"alert": typed.writeStream.foreachBatch(raise_alerts)})
+    newest = partial(latest_by_key, key="account", order=["batch_id", *LOG_ORDER])
+    closings = MergedTable(spark, f"{progress}/balances", _CLOSING_SCHEMA, newest)
+
+    def raise_alerts(records: DataFrame, batch_id: int) -> None:
+        arrived = valid_movements(records).drop("user_id", "booked_at")
+        with cached(arrived):
+            continued = continue_balances(arrived, closings.read(before=batch_id))
+            with cached(continued) as balances:
+                alerts.append(overdraft_alerts(balances), batch_id)
+                closings.apply(balances.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    writer = stream_topic(spark, movements).writeStream.foreachBatch(raise_alerts)
+    return StreamJob(spark, progress, {"alert": writer})
 
 
 def hourly_totals_table(spark: SparkSession, output: str) -> MergedTable:

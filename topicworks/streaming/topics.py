@@ -1,6 +1,6 @@
 """Streaming jobs that copy topics without decoding them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from topicworks.envelope import ENVELOPE_SCHEMA
 from topicworks.functions.clock import utc_day
@@ -27,5 +27,10 @@ def stream_archive(
 
 def stream_to_kafka(spark: SparkSession, *, topic: str, target: str, progress: str) -> StreamJob:
     """Forward a topic folder to `kafka://host:port/topic`, each record at least once."""
-    writer = kafka.to_kafka(stream_topic(spark, topic)).writeStream.format("kafka")
-    return StreamJob(spark, progress, {"forward": writer.options(**kafka.writer_options(target))})
+    options = kafka.writer_options(target)
+
+    def forward(records: DataFrame, _batch_id: int) -> None:
+        kafka.to_kafka(records).write.format("kafka").options(**options).save()
+
+    writer = stream_topic(spark, topic).writeStream.foreachBatch(forward)
+    return StreamJob(spark, progress, {"forward": writer})
