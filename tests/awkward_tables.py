@@ -27,6 +27,7 @@ STATUSES = ["PAID"] * 5 + ["paid", "PAID ", "PENDING", "REFUNDED", "CANCELLED"]
 COLOURS = ["red", "red", "Red", "blue", "BlueG", "blueg", "Écru", " red", "red\n", "", ",", "a,b"]
 GAPS_MS = [0, 0, 1, -1, 30_000, 300_000, -300_000, 300_001, -300_001, 1_800_000, 1_800_001]
 DELAYS_HOURS = [0] * 12 + [0.01, 1, 24, 48]
+WRONG_VALUES = [None, True, "12.5", 12.5, ["a", None], {}, "2025-02-30T10:00"]
 BROKEN = [None, "", "null", "[]", "{}", "7", '{"a":NaN}', "{'user':'ann'}", '{"user":"an']
 
 
@@ -77,7 +78,7 @@ def _json(random: Random, **fields: object) -> str | None:
     if flaw == 1:
         del fields[name]
     elif flaw == 2:
-        fields[name] = random.choice([None, True, "12.5", 12.5, ["a", None], {}, "2025-02-30T10:00"])
+        fields[name] = random.choice(WRONG_VALUES)
     elif flaw == 3:
         fields = {"extra": {name: 1}, **dict(reversed(fields.items()))}
     return json.dumps(fields, ensure_ascii=flaw % 2 == 0, indent=1 if flaw == 4 else None)
@@ -88,7 +89,8 @@ def _movement(random: Random) -> Record:
     named = {"ann": "bob", "bob": "cy", "dee": "eve"}.get(account, account or "")
     booked = (time - timedelta(days=random.choice([0, 0, 0, 2]))).replace(tzinfo=None)
     spelt = booked.isoformat(timespec=random.choice(["minutes", "seconds", "microseconds"]))
-    return Record(account, _json(random, user=named, balance=_amount(random), timestamp=spelt), time)
+    value = _json(random, user=named, balance=_amount(random), timestamp=spelt)
+    return Record(account, value, time)
 
 
 def _order(random: Random) -> Record:

@@ -78,7 +78,7 @@ def payloads(spark, *values):
 def test_only_complete_well_typed_objects_are_valid(spark, ansi):
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         decoded = decode_lenient(payloads(spark, *VALID, *INVALID), MOVEMENT)
-        found = {row[0]: row[1:] for row in rows(decoded, "msg_value", "is_valid", *MOVEMENT.columns)}
+        found = {r[0]: r[1:] for r in rows(decoded, "msg_value", "is_valid", *MOVEMENT.columns)}
     assert found == {
         **{text: (True, *fields) for text, fields in VALID.items()},
         **{text: (False, None, None, None) for text in INVALID},

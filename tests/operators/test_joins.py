@@ -83,7 +83,8 @@ def test_an_interval_join_gives_each_pair_within_the_window_once(facts, events):
 
 def test_the_nearest_event_may_lie_on_either_side(facts, events):
     def gap(fact):
-        return min((abs(e.msg_ts - fact.msg_ts) // MILLISECOND for e in events_of(fact)), default=None)
+        gaps = [abs(event.msg_ts - fact.msg_ts) // MILLISECOND for event in events_of(fact)]
+        return min(gaps, default=None)
 
     assert_same_rows(rows(nearest_gap(facts, events, "msg_key")), [(*f, gap(f)) for f in FACTS])
 

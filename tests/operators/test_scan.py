@@ -25,7 +25,8 @@ def test_running_values_match_a_loop(spark):
     random = Random(3)
     # Whole segments of the busy key have no value, so values must be handed across them.
     values = [None if 60 < n < 160 else random.choice([None, *range(-5, 6)]) for n in range(240)]
-    data = [(random.choice(["busy", "busy", None, f"k{n % 30}"]), n, v) for n, v in enumerate(values)]
+    keys = [random.choice(["busy", "busy", None, f"k{n % 30}"]) for n in range(240)]
+    data = list(zip(keys, range(240), values))
     value = F.col("value")
     scanned = scan(
         frame(spark, "key string, place int, value int", data),

@@ -26,7 +26,8 @@ def published(spark, location, *more):
 
 
 def test_paid_orders_are_rebuilt_the_same_by_every_run(spark, topic, output):
-    inputs = {name: topic(name, *sent).location for name, sent in examples.PAID_ORDER_INPUTS.items()}
+    sent = examples.PAID_ORDER_INPUTS
+    inputs = {name: topic(name, *records).location for name, records in sent.items()}
     for _ in range(2):
         backfill_paid_orders(spark, **inputs, output=output)
         assert published(spark, f"{output}/paid-orders", "msg_ts") == examples.PAID_ORDERS
@@ -89,7 +90,7 @@ def test_an_increment_submitted_twice_counts_once(spark, topic, output):
 
 def test_a_stale_record_undoes_neither_a_stored_value_nor_a_delete(spark, topic, output):
     def batch(name, offset, **profiles):
-        records = [Record(*change, msg_offset=n) for n, change in enumerate(profiles.items(), offset)]
+        records = [Record(*pair, msg_offset=n) for n, pair in enumerate(profiles.items(), offset)]
         return topic(name, *records).location
 
     merge_profiles(spark, profiles=batch("new", 10, a="gold", b=None), table=output, batch_id=0)

@@ -73,7 +73,8 @@ def test_hot_keys_stand_out_among_far_more_keys_than_the_sketch_holds(spark):
     place = F.col("id") % 1000
     key = F.when(place < 10, "hot").when(place < 14, "warm").otherwise(F.col("id").cast("string"))
     records = spark.range(1_000_000).select(F.lit("t").alias("topic"), key.alias("msg_key"))
-    assert rows(hot_keys(records, 0.01)) == [("t", "hot", 1_000_000, pytest.approx(10_000, abs=500))]
+    estimate = pytest.approx(10_000, abs=500)
+    assert rows(hot_keys(records, 0.01)) == [("t", "hot", 1_000_000, estimate)]
 
 
 def test_partition_loads_match_placing_every_record(spark, data_dir):

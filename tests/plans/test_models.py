@@ -23,7 +23,8 @@ PURCHASES = """
 
 
 def checked_scores(spark, data_dir):
-    scores, outcomes = payment_likelihood(spark, data_dir).toArrow(), run_sql(data_dir, LATER_OUTCOMES)
+    scores = payment_likelihood(spark, data_dir).toArrow()
+    outcomes = run_sql(data_dir, LATER_OUTCOMES)
     assert rows(scores, *outcomes.column_names) == rows(outcomes)
     return scores["probability"].to_numpy(), scores["paid"].to_numpy()
 
@@ -70,7 +71,7 @@ def test_segments_explain_much_of_the_spread(spark, sample_data):
 
 
 def test_accounts_with_equal_habits_share_a_segment(spark):
-    sent = [movement("", -4), movement("", 2), movement("b", 4), movement("b", -2), movement("c", 0)]
+    sent = [movement(*entry) for entry in [("", -4), ("", 2), ("b", 4), ("b", -2), ("c", 0)]]
     found = segment_accounts(valid_movements(records_frame(spark, *sent, movement(None, 1))), 4)
     first, second, third = rows(found)
     assert [first[:4], second[:4], third[:4]] == [("", 2, 3, 0.5), ("b", 2, 3, 0.5), ("c", 1, 0, 0)]

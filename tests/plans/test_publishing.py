@@ -52,13 +52,14 @@ def test_movements_are_published_once_and_decode_to_their_rows(spark, awkward_da
         assert list(json.loads(record["msg_value"]).items()) == fields
         assert record["msg_value"].count(" ") == user.count(" ")
         assert (record["msg_key"], record["msg_ts"]) == (user, in_millis(time))
-        assert [record[f"payload_{n}"] for n in ("user", "balance", "time")] == [user, balance, time]
+        decoded = record["payload_user"], record["payload_balance"], record["payload_time"]
+        assert decoded == (user, balance, time)
 
 
 def test_orders_are_published_once_and_decode_to_their_rows(spark, awkward_data):
     sent = outbox(awkward_data, "order_outbox", "entry_id")
     records = publish_orders(spark, awkward_data).toArrow().to_pylist()
-    columns = {"orderId": "order_id", "userId": "user_id", "products": "products", "amount": "amount"}
+    columns = dict(orderId="order_id", userId="user_id", products="products", amount="amount")
 
     assert sorted(record["entry_id"] for record in records) == [
         number
@@ -70,7 +71,8 @@ def test_orders_are_published_once_and_decode_to_their_rows(spark, awkward_data)
         fields = [(name, row[column]) for name, column in columns.items()]
         assert list(json.loads(record["msg_value"]).items()) == fields
         assert all(record[column] == row[column] for column in columns.values())
-        assert (record["msg_key"], record["msg_ts"]) == (row["user_id"], in_millis(row["created_at"]))
+        assert record["msg_key"] == row["user_id"]
+        assert record["msg_ts"] == in_millis(row["created_at"])
 
 
 def test_publishing_again_adds_only_new_rows_and_sets_rejects_aside(spark, output):
@@ -120,7 +122,8 @@ def test_only_movements_with_one_meaning_are_repaired(spark):
         valid.replace("T10:00:00.000000", ""),
         valid.replace("03-08", "02-30"),
     ]
-    records = records_frame(spark, *(Record("ann", text) for text in [valid, *forgivable, *hopeless]))
+    texts = [valid, *forgivable, *hopeless]
+    records = records_frame(spark, *(Record("ann", text) for text in texts))
     assert dict(rows(repaired(records), "original_value", "msg_value")) == dict.fromkeys(
         forgivable, valid
     )

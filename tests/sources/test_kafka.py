@@ -24,7 +24,9 @@ def test_an_address_needs_a_broker_and_a_topic(location):
 
 
 def test_connector_rows_become_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     received = frame(spark, schema, [("é".encode(), None, "t", 3, 7, START)])
     assert rows(kafka.from_kafka(received)) == [(3, 7, START, "é", None)]
 

@@ -13,7 +13,8 @@ def test_a_new_colour_retracts_the_old_but_a_stale_line_does_not(spark, topic, o
 
     def counts_after(*records):
         lines.send(*records)
-        stream_colour_counts(spark, lines=lines.location, output=output, progress=progress).catch_up()
+        locations = {"lines": lines.location, "output": output, "progress": progress}
+        stream_colour_counts(spark, **locations).catch_up()
         counts = changelog_table(read_topic(spark, f"{output}/colour-counts"))
         return rows(counts, "msg_key", "msg_value")
 

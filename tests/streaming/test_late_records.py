@@ -98,7 +98,7 @@ def test_the_grace_join_judges_lateness_within_a_partition(spark, topic, output,
     assert still_waiting == ["clock", "on the edge", "slow partition", "too late"]
 
 
-def test_no_copy_gets_through_whether_its_report_is_remembered_or_not(spark, topic, output, progress):
+def test_no_copy_gets_through_even_once_its_report_is_forgotten(spark, topic, output, progress):
     reports = [payment("old"), payment("new", time=at(days=5)), payment("new", "paid", at(days=5))]
     payments = topic("payments")
     for _ in range(2):

@@ -43,7 +43,7 @@ def test_orders_wait_for_the_grace_and_are_then_forgotten(spark, topic, output,
     assert [key for key, _, _ in shop.paid_orders()] == ["in grace", "new"]
 
 
-def test_with_live_tables_an_order_keeps_the_price_that_it_first_got(spark, topic, output, progress):
+def test_with_live_tables_an_order_keeps_its_first_price(spark, topic, output, progress):
     shop = Shop(spark, stream_paid_orders_live, topic, output, progress)
     shop.receive(
         profiles=[Record("ann", "gold")],

@@ -57,7 +57,8 @@ def discount(profile, amount, time=START) -> Record:
 
 
 def movement(account, amount, time=START, user=None, partition=0) -> Record:
-    value = {"user": user or account or "", "balance": amount, "timestamp": f"{time:%Y-%m-%dT%H:%M}"}
+    booked = f"{time:%Y-%m-%dT%H:%M}"
+    value = {"user": user or account or "", "balance": amount, "timestamp": booked}
     return Record(account, json.dumps(value), time, partition)
 
 

@@ -29,9 +29,9 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL {interval_text(span)}")
 
 
-def instant(epoch_millis: int) -> Column:
+def instant(epoch_millis: int | None) -> Column:
     """Epoch milliseconds as a timestamp literal."""
-    return F.timestamp_millis(F.lit(epoch_millis))
+    return F.timestamp_millis(F.lit(epoch_millis).cast("bigint"))
 
 
 def period_number(time: Column | str, length: timedelta) -> Column:

@@ -50,7 +50,7 @@ def _is_finite(number: Column) -> Column:
 
 
 def _has_no_nulls(items: Column) -> Column:
-    # A mark for nulls changes the joined text only if there are any. Unlike `exists`, this compiles.
+    # A mark for nulls changes the text only if there are any. Unlike `exists`, this is compiled.
     return items.isNotNull() & (F.array_join(items, "") == F.array_join(items, "", "null"))
 
 

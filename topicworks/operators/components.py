@@ -13,7 +13,7 @@ from topicworks.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Each `node` with the least node of its `component`. The least nodes themselves have no row."""
+    """Each `node` with the least node of its `component`, which itself has no row."""
     edges = materialize(
         links.where(F.col(one_end) != F.col(other_end))
         .select(

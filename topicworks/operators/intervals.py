@@ -44,7 +44,7 @@ def interval_join(
 
 
 def nearest_gap(facts: DataFrame, events: DataFrame, key: str) -> DataFrame:
-    """Add `gap_ms`: how far each fact is from the nearest event of its key; null if there is none."""
+    """Add `gap_ms`: how far each fact is from the nearest event of its key, if it has any."""
     times = events.select(key, "msg_ts", *POSITION, F.col("msg_ts").alias("_event_ts"))
     event_ts = F.col("_event_ts")
     flanked = scan_alongside(

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from topicworks.settings import BROADCAST_BYTES
 
@@ -13,7 +14,7 @@ ROW_OVERHEAD_BYTES = 64
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the broadcast limit. This computes it."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    row_bytes = sum(map(_bytes_of, table.schema), F.lit(ROW_OVERHEAD_BYTES))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= BROADCAST_BYTES.get(table.sparkSession)
 
@@ -45,3 +46,9 @@ def splittable_join(
     just aggregated by the join key does not, so it is given a shuffle of its own.
     """
     return facts.join(table.hint("rebalance"), on, how)
+
+
+def _bytes_of(field: StructField) -> Column:
+    if isinstance(field.dataType, NumericType):
+        return F.lit(8)
+    return F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))

@@ -84,7 +84,7 @@ def with_previous(
 
 
 def membership_deltas(changes: DataFrame, key: str, group: str, order: Sequence[str]) -> DataFrame:
-    """Each change as a `delta` of -1 for the group its key leaves and of +1 for the one it joins."""
+    """Each change as a `delta` of -1 for the group its key leaves and +1 for the one it joins."""
     moves = F.array(
         F.struct(F.col("previous")[group].alias(group), F.lit(-1).alias("delta")),
         F.struct(F.col(group), F.lit(1).alias("delta")),

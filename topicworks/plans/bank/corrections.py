@@ -14,6 +14,9 @@ from topicworks.sources.topics import keyed
 NUMBER_PATTERN = r"\A-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?\z"
 ZONED_PATTERN = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d{1,9})?)?(Z|[-+]\d\d:\d\d)?\z"
 
+# `from_json` reads a lone object as an array of one, and any value as a string.
+_LOOSE_SCHEMA = "array<struct<user string, balance string, timestamp string>>"
+
 
 def resend_impact(records: DataFrame) -> DataFrame:
     """Per account with resent records: its balance, and its balance if each counted once."""
@@ -55,7 +58,7 @@ def repaired(records: DataFrame) -> DataFrame:
     that the key does. The value as received is kept in `original_value`.
     """
     invalid = decode_lenient(keyed(records), MOVEMENT).where(~F.col("is_valid")).select(*ENVELOPE)
-    objects = F.from_json("msg_value", "array<struct<user string, balance string, timestamp string>>")
+    objects = F.from_json("msg_value", _LOOSE_SCHEMA)
     fields = invalid.select("*", F.inline(F.when(F.size(objects) == 1, objects))).withColumns(
         {
             "user_id": F.col("user"),

@@ -62,7 +62,7 @@ def read_balances(records: DataFrame) -> DataFrame:
 
 
 def load_movements(spark: SparkSession, *, movements: str, output: str) -> DataFrame:
-    """Add new records to `<output>/movements`, split by booking day, or to `<output>/quarantine`."""
+    """Add new records to `<output>/movements`, by booking day, or to `<output>/quarantine`."""
     table = BatchLog(spark, f"{output}/movements", TABLE_SCHEMA, partition_by=["booking_day"])
     quarantine = BatchLog(spark, f"{output}/{QUARANTINE}", ENVELOPE_SCHEMA)
     fresh = table.unseen(quarantine.unseen(read_topic(spark, movements), POSITION), POSITION)

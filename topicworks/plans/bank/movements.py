@@ -34,7 +34,7 @@ def receipts(movements: DataFrame) -> DataFrame:
 
 
 def validation_report(records: DataFrame) -> DataFrame:
-    """Per partition: where a strict consumer would stop, after how many records, and saying what."""
+    """Per partition: where a strict consumer stops, after how many records, and saying what."""
     bad_offset = F.when(~F.col("is_valid"), F.col("msg_offset"))
     partitions = materialize(
         decode_lenient(records, MOVEMENT)

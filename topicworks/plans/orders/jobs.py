@@ -37,7 +37,8 @@ def backfill_paid_orders(
         read_topic(spark, profiles),
         read_topic(spark, discounts),
     )
-    records = paid_order_records(with_payload(discounted), paid_reports(read_topic(spark, payments)))
+    paid = paid_reports(read_topic(spark, payments))
+    records = paid_order_records(with_payload(discounted), paid)
     return write_version(records, f"{output}/{PAID_ORDERS_TOPIC}")
 
 
@@ -61,7 +62,9 @@ def rekey_order_topic(
     return write_version(records, f"{output}/orders-by-id")
 
 
-def build_order_status(spark: SparkSession, *, orders: str, payments: str, output: str) -> DataFrame:
+def build_order_status(
+    spark: SparkSession, *, orders: str, payments: str, output: str
+) -> DataFrame:
     """Write each order's latest version and payment status to `<output>/order-status`."""
     status = order_status(
         valid_orders(read_topic(spark, orders)), valid_payments(read_topic(spark, payments))
@@ -98,4 +101,5 @@ def score_orders(
         valid_orders(read_topic(spark, orders)), read_topic(spark, profiles)
     )
     scores = likelihood.score(PipelineModel.load(model), features)
-    return write_version(scores.select(*POSITION, "order_id", "probability"), f"{output}/order-scores")
+    columns = (*POSITION, "order_id", "probability")
+    return write_version(scores.select(*columns), f"{output}/order-scores")

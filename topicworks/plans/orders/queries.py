@@ -196,7 +196,9 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs and triples of products in at least five orders and one order in 500."""
     lists = _orders(spark, data_dir).select("order_id", *TIME_ORDER, "products")
     baskets = latest_by_key(lists, "order_id", TIME_ORDER)
-    return frequent_sets(baskets, "order_id", "products", min_baskets=5, min_support=Fraction(1, 500))
+    return frequent_sets(
+        baskets, "order_id", "products", min_baskets=5, min_support=Fraction(1, 500)
+    )
 
 
 def payment_likelihood(

@@ -1,22 +1,22 @@
-"""Product suggestions from taste groups.
+"""Product suggestions from users with the same favourite.
 
-Each of the most popular products seeds a group. Users then lean toward the groups that buy what
-they buy, and products toward the groups whose users buy them, for a few passes. A user is offered
-what sells best in their strongest group. Every step is a join and a sum over purchases: no pairs
-of products are formed, and users are never scored against the whole catalogue.
+A user's favourite is the product that they order most, leaning toward those with many buyers.
+Each favourite gets a chart of everything that its fans order, and a user is offered the best of
+that chart that is new to them, then the overall best sellers. A purchase votes in one chart only,
+so the work grows with the purchases: no pairs of products are formed, and no user is scored
+against the whole catalogue.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.operators.lookup import lookup_join, splittable_join
+from topicworks.operators.scan import running_count, scan
 from topicworks.sources.scratch import materialize
 from topicworks.sources.topics import keyed
 
-TASTE_GROUPS = 48
-PASSES = 3
-# How strongly a user's leaning favours their strongest groups.
-SHARPNESS = 4
+# Added to a place among the best sellers, to put it behind every place in a favourite's chart.
+_SECOND_CHOICE = 1 << 32
 
 
 def suggest_products(orders: DataFrame, count: int) -> DataFrame:
@@ -25,107 +25,59 @@ def suggest_products(orders: DataFrame, count: int) -> DataFrame:
         keyed(orders)
         .select(F.col("msg_key").alias("user_id"), F.explode("products").alias("product"))
         .groupBy("user_id", "product")
-        .agg(F.sqrt(F.count("*")).alias("interest"))
+        .agg(F.count("*").alias("units"))
     )
     products = materialize(purchases.groupBy("product").agg(F.count("*").alias("buyers")))
-    users = _taste_groups(purchases, products)
-    return _best_unowned(users, purchases, products, count)
+    users = materialize(_favourites(purchases, products))
 
+    # A user who owns n products finds `count` new ones within the first n + `count` places.
+    reach = F.sequence(F.lit(1), F.col("owned") + count)
+    places = users.withColumn("place", F.explode(reach))
+    from_fans = lookup_join(places, _fan_charts(purchases, users, products), ["favourite", "place"])
+    from_all = lookup_join(places, _best_sellers(products), "place")
+    offers = from_fans.unionByName(from_all.withColumn("place", F.col("place") + _SECOND_CHOICE))
 
-def _taste_groups(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Each user's strongest group, `taste`, and the number of products that they have `owned`."""
-    by_popularity = [F.desc("buyers"), "product"]
-    seeds = (
-        products.orderBy(*by_popularity)
-        .limit(TASTE_GROUPS)
-        .select("product", (F.row_number().over(Window.orderBy(*by_popularity)) - 1).alias("seed"))
-    )
-    owned_seeds = F.array(*[F.count_if(F.col("seed") == group) for group in range(TASTE_GROUPS)])
-    users = _users(purchases.join(F.broadcast(seeds), "product", "left"), owned_seeds)
-    for _ in range(PASSES):
-        affinities = _affinities(purchases, users)
-        pull = _weighted_sum("affinity", F.col("interest"))
-        users = _users(lookup_join(purchases, affinities, "product"), pull)
-    strongest = F.array_position("leaning", F.array_max("leaning"))
-    return users.select("user_id", "owned", strongest.alias("taste"))
-
-
-def _users(purchases: DataFrame, pull: Column) -> DataFrame:
-    """Turn each group's summed pull on a user into shares, `leaning`."""
-    sharpened = F.transform("pull", lambda value: F.pow(value, SHARPNESS))
-    return materialize(
-        purchases.groupBy("user_id")
-        .agg(F.count("*").alias("owned"), pull.alias("pull"))
-        .withColumn("pull", sharpened)
-        .withColumn("total", _total("pull"))
-        .select("user_id", "owned", _divided("pull", F.col("total")).alias("leaning"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    return (
+        offers.groupBy("user_id", "product")
+        .agg(F.min("place").alias("place"))
+        .join(purchases, ["user_id", "product"], "left_anti")
+        .select("user_id", rank.alias("suggestion_rank"), "product")
+        .where(F.col("suggestion_rank") <= count)
     )
 
 
-def _affinities(purchases: DataFrame, users: DataFrame) -> DataFrame:
-    """How much each product says about each group, whatever the groups' sizes."""
-    sales = materialize(
-        splittable_join(purchases, users, "user_id")
-        .groupBy("product")
-        .agg(F.count("*").alias("buyers"), _weighted_sum("leaning", _voice()).alias("sales"))
-    )
-    group_sales = sales.agg(_weighted_sum("sales", F.lit(1.0))).first()[0]
-    shares = F.zip_with("sales", F.lit([total or 1.0 for total in group_sales]), lambda a, b: a / b)
-    # A product with one buyer would only echo that buyer's leaning, so it gets no weight.
-    damping = F.try_divide(_total("shares"), F.log("buyers"))
+def _favourites(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Each user's `favourite`, and the number of products that they have `owned`."""
+    liking = F.sqrt("units") * F.log1p("buyers")
     return (
-        sales.withColumn("shares", shares)
-        .withColumn("damping", damping)
-        .select("product", _divided("shares", F.col("damping")).alias("affinity"))
+        lookup_join(purchases, products, "product")
+        .groupBy("user_id")
+        .agg(
+            F.max_by("product", F.struct(liking, "product")).alias("favourite"),
+            F.count("*").alias("owned"),
+        )
     )
 
 
-def _best_unowned(
-    users: DataFrame, purchases: DataFrame, products: DataFrame, count: int
-) -> DataFrame:
-    """Walk down each user's chart, then the overall one, past the products that they own.
-
-    A user who owns n products finds `count` new ones within the first n + `count` places of a
-    chart, so exactly those places are looked at.
-    """
-    overall = F.lit(0).alias("taste")
+def _fan_charts(purchases: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    # Users who buy everything say little about any one product. Whole votes add up the same in
+    # any order, so that every run gives the same charts.
+    votes = F.ceil(1000 / F.sqrt("owned"))
     standings = (
         splittable_join(purchases, users, "user_id")
-        .groupBy("taste", "product")
-        .agg(F.round(F.sum(_voice()), 6).alias("votes"))
-        .join(products, "product")
-        .unionByName(products.select("*", overall, F.lit(0.0).alias("votes")))
-    )
-    by_votes = Window.partitionBy("taste").orderBy(F.desc("votes"), F.desc("buyers"), "product")
-    charts = materialize(
-        standings.select("taste", "product", F.row_number().over(by_votes).alias("place"))
-    )
-    places = users.withColumn("taste", F.explode(F.array("taste", overall))).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.col("owned").cast("int") + count))
+        .groupBy("favourite", "product")
+        .agg(F.sum(votes).alias("votes"))
     )
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("taste"), "place")
-    return (
-        lookup_join(places, charts, ["taste", "place"])
-        .groupBy("user_id", "product")
-        .agg(F.max("taste").alias("taste"), F.max_by("place", "taste").alias("place"))
-        .join(purchases, ["user_id", "product"], "left_anti")
-        .select("user_id", F.row_number().over(best_first).alias("suggestion_rank"), "product")
-        .where(F.col("suggestion_rank") <= count)
-    )
-
-
-def _voice() -> Column:
-    """The weight of one purchase. Users who buy everything say little about any one product."""
-    return 1 / F.sqrt("owned")
-
-
-def _weighted_sum(vector: str, weight: Column) -> Column:
-    return F.array(*[F.sum(F.col(vector)[group] * weight) for group in range(TASTE_GROUPS)])
+    return _charts(materialize(lookup_join(standings, products, "product")), "votes", "buyers")
 
 
-def _total(vector: str) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)
+def _best_sellers(products: DataFrame) -> DataFrame:
+    return _charts(products.withColumn("favourite", F.lit("")), "buyers").drop("favourite")
 
 
-def _divided(vector: str, divisor: Column) -> Column:
-    return F.transform(vector, lambda value: F.zeroifnull(F.try_divide(value, divisor)))
+def _charts(standings: DataFrame, *merits: str) -> DataFrame:
+    """Each product's `place` in the chart of a favourite, from 1 for the highest merits."""
+    highest_first = standings.withColumns({merit: -F.col(merit) for merit in merits})
+    placed = scan(highest_first, ["favourite"], [*merits, "product"], place=running_count())
+    return materialize(placed.select("favourite", "place", "product"))

@@ -68,7 +68,7 @@ def best_sellers(orders: DataFrame, paid: DataFrame, top: int) -> DataFrame:
 
 
 def delay_quantiles(orders: DataFrame, paid: DataFrame) -> DataFrame:
-    """Per day, estimated quantiles of the time from an order's first record to its first payment."""
+    """Per day, estimated quantiles of the time from an order's first record to its first PAID."""
     placed = orders.groupBy("order_id").agg(F.min("msg_ts").alias("placed"))
     settled = paid.groupBy("order_id").agg(F.min("msg_ts").alias("settled"))
     delays = F.percentile_approx(

@@ -117,7 +117,7 @@ def split_keys(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     per_partition = (
         keyed(placed)
         .groupBy("msg_key", "msg_partition")
-        .agg(F.count_if("is_order").alias("orders"), F.bool_or(~F.col("is_order")).alias("profiled"))
+        .agg(F.count_if("is_order").alias("orders"), (~F.bool_and("is_order")).alias("profiled"))
     )
     return (
         per_partition.groupBy("msg_key")

@@ -39,7 +39,8 @@ def key_mismatches(records: DataFrame, payload: Payload, id_column: str) -> Data
     return (
         decode_valid(keyed(records), payload)
         .where(key != payload_id)
-        .select(*POSITION, key, payload_id.alias("payload_id"), spelling_only.alias("spelling_only"))
+        .withColumns({"payload_id": payload_id, "spelling_only": spelling_only})
+        .select(*POSITION, key, "payload_id", "spelling_only")
     )
 
 

@@ -1,7 +1,7 @@
 SELECT topic, msg_partition, msg_offset, msg_ts, msg_key, msg_value,
        CASE WHEN msg_value IS NULL THEN 'null_value'
             WHEN doc IS NULL THEN 'not_object'
-            WHEN list_bool_or([coalesce(json_type(doc, '$.' || f), 'NULL') = 'NULL' FOR f IN fields])
+            WHEN 'NULL' IN [coalesce(json_type(doc, '$.' || f), 'NULL') FOR f IN fields]
                 THEN 'missing_field'
             WHEN NOT is_valid THEN 'bad_field'
             ELSE 'null_key' END AS reason

@@ -1,7 +1,7 @@
 """Tuning settings, read from the Spark session so that `--conf` sets them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,6 +29,18 @@ COMPACT_EVERY = Setting("spark.topicworks.compactEvery", 16)
 FILES_PER_BATCH = Setting("spark.topicworks.filesPerBatch")
 RECORDS_PER_BATCH = Setting("spark.topicworks.recordsPerBatch")
 
+# Spark's default Parquet timestamps carry no statistics, so a filter on time could skip no file.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# For the short stay of cached rows, compressing them costs more than it saves.
+CACHE_DEFAULTS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+# Streaming state lives on disk, and only its changes are uploaded.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -44,3 +56,14 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def by_default(spark: SparkSession, values: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like `configured`, but only for the settings that the session has not set itself."""
+    unset = {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+    return configured(spark, unset)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

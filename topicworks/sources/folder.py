@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicworks.settings import PARQUET_DEFAULTS, by_default
+
 
 class Folder:
     """A path and the few file operations that the jobs need."""
@@ -31,11 +33,10 @@ class Folder:
 
     def numbered(self, label: str) -> list[int]:
         """The numbers of the subfolders named `<label>=<number>`, ascending."""
-        if not self.exists():
-            return []
+        found = self._files.globStatus((self / f"{label}=*")._path)
         # The listing crosses from the JVM as one text, since a long-running job has many batches.
         jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
         listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(map(int, re.findall(rf"/{label}=(\d+)[,}}]", listing)))
 
@@ -59,7 +60,8 @@ class Folder:
             rows = rows.hint("rebalance", *partition_by)
         staging = self / f"_staging-{uuid.uuid4().hex}"
         try:
-            rows.write.partitionBy(*partition_by).parquet(staging.location)
+            with by_default(rows.sparkSession, PARQUET_DEFAULTS):
+                rows.write.partitionBy(*partition_by).parquet(staging.location)
             if target.exists() or not self._files.rename(staging._path, target._path):
                 raise OSError(f"Could not commit {target.location}; is another writer running?")
         finally:

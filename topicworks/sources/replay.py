@@ -1,4 +1,4 @@
-"""Handing a stored topic to a streaming job in parts, to rehearse a restart or a change of tables."""
+"""Handing stored topics to a streaming job in parts, to rehearse a restart or a table change."""
 
 from collections.abc import Iterator, Mapping, Sequence
 

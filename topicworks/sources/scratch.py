@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicworks.settings import CACHE_DEFAULTS, PARQUET_DEFAULTS, by_default, is_local
 from topicworks.sources.folder import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="topicworks-"))
         shared = context.getCheckpointDir()
@@ -26,15 +27,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them from there, which cuts their lineage."""
     location = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(location)
+    with by_default(rows.sparkSession, PARQUET_DEFAULTS):
+        rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of one block. Lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with by_default(rows.sparkSession, CACHE_DEFAULTS):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -153,4 +153,5 @@ def stream_sessions(
         F.lit(1).alias("movements"),
         F.col("movement").alias("net"),
     )
-    return StreamJob(spark, progress, {"merge": to_table(spans, sessions_table(spark, output, gap))})
+    writer = to_table(spans, sessions_table(spark, output, gap))
+    return StreamJob(spark, progress, {"merge": writer})

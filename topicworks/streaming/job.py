@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicworks.functions.clock import interval_text
-from topicworks.settings import configured
+from topicworks.settings import PARQUET_DEFAULTS, STATE_DEFAULTS, by_default, is_local
 from topicworks.sources.folder import Folder
 
 # How far behind the newest record another may arrive and still count.
@@ -19,14 +19,6 @@ TRIGGER_INTERVAL = timedelta(minutes=1)
 # How long a shutdown waits for the micro-batches under way.
 SHUTDOWN_WAIT = timedelta(seconds=10)
 
-# Used where the session says nothing else: state lives on disk, and only its changes are uploaded.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -80,8 +72,11 @@ class StreamJob:
         if self._finished().exists():
             raise RuntimeError(f"The job at {self.progress} was finished and takes no more input")
         writer = self.stages[name].option("checkpointLocation", f"{self.progress}/{name}")
-        unset = {k: v for k, v in STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with configured(self.spark, unset):
+        defaults = PARQUET_DEFAULTS | STATE_DEFAULTS
+        if is_local(self.spark):
+            # Each partition opens its own state stores, and Spark's 200 would swamp one machine.
+            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with by_default(self.spark, defaults):
             return writer.trigger(**trigger).start()
 
 

@@ -92,7 +92,10 @@ def demand_table(spark: SparkSession, output: str) -> MergedTable:
 def stream_product_demand(
     spark: SparkSession, *, orders: str, output: str, progress: str
 ) -> StreamJob:
-    """Keep each product's demand in the hour from every quarter hour in `<output>/product-demand`."""
+    """Keep each product's demand per hour in `<output>/product-demand`.
+
+    An hour starts every fifteen minutes, so each order counts in four of them.
+    """
     lists = valid_orders(stream_topic(spark, orders)).select("msg_ts", "products")
     writer = to_table(lists, demand_table(spark, output), product_demand)
     return StreamJob(spark, progress, {"count": writer})

@@ -109,6 +109,7 @@ def _discounted_records(records: DataFrame, profiles: DataFrame, discounts: Data
 
 def _match(discounted: BatchLog, payments: str, output: str, grace: timedelta) -> DataStreamWriter:
     spark = discounted.folder.spark
-    orders = stream_topic(spark, discounted.folder.location).withColumnRenamed("msg_key", "order_id")
+    by_order_id = stream_topic(spark, discounted.folder.location)
+    orders = by_order_id.withColumnRenamed("msg_key", "order_id")
     records = paid_order_records(orders, paid_reports(stream_topic(spark, payments)), grace)
     return to_folder(records, f"{output}/{PAID_ORDERS_TOPIC}")

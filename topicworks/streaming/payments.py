@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import ENVELOPE, LOG_ORDER
-from topicworks.functions.clock import interval, watermark_delay
+from topicworks.functions.clock import instant, interval, watermark_delay
 from topicworks.operators.decode import decode_valid
 from topicworks.payloads import PAYMENT
 from topicworks.plans.orders.matching import PAYMENT_WINDOW, mark_paid
@@ -82,8 +82,11 @@ def stream_payment_timeouts(
 
 
 def _timeouts(orders: DataFrame, paid: DataFrame) -> DataFrame:
+    # A literal bound lets the scan skip the files of older reports.
+    first_order = orders.agg(F.min(F.unix_millis("msg_ts"))).first()[0]
+    recent = _could_settle(paid, instant(first_order))
     deadline = F.col("msg_ts") + interval(PAYMENT_WINDOW)
-    return mark_paid(orders, paid).where(~F.col("paid")).withColumn("deadline_ts", deadline)
+    return mark_paid(orders, recent).where(~F.col("paid")).withColumn("deadline_ts", deadline)
 
 
 def _could_settle(paid: DataFrame, first_order: Column) -> DataFrame:

@@ -5,6 +5,7 @@ FROM (
     UNION ALL
     SELECT 'lists', msg_partition, len(products) FROM valid_orders
     UNION ALL
-    SELECT 'products', msg_partition, 1 FROM (SELECT msg_partition, unnest(products) FROM valid_orders)
+    SELECT 'products', msg_partition, 1
+    FROM (SELECT msg_partition, unnest(products) FROM valid_orders)
 )
 GROUP BY branch, msg_partition

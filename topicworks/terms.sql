@@ -92,12 +92,14 @@ discount_changes AS (
 ),
 live_discounts AS (
     SELECT * FROM discount_changes
-    QUALIFY row_number() OVER (PARTITION BY profile ORDER BY msg_offset DESC, msg_partition DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY profile ORDER BY msg_offset DESC, msg_partition DESC) = 1
         AND discount IS NOT NULL
 ),
 last_profile_records AS (
     SELECT * FROM profile_topic WHERE msg_key IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_offset DESC, msg_partition DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY msg_key ORDER BY msg_offset DESC, msg_partition DESC) = 1
 ),
 profile_instants AS (
     SELECT * FROM profile_topic WHERE msg_key IS NOT NULL
