@@ -11,6 +11,8 @@ from topicworks.plans.bank.queries import account_segments
 from topicworks.plans.bank.segmentation import segment_accounts
 from topicworks.plans.orders.jobs import score_orders, train_payment_model
 from topicworks.plans.orders.queries import payment_likelihood, product_recommendations
+from topicworks.plans.orders.recommendations import suggest_products
+from topicworks.plans.orders.records import valid_orders
 
 LATER_OUTCOMES = """
     SELECT msg_partition, msg_offset, order_id,
@@ -95,6 +97,21 @@ def checked_suggestions(spark, data_dir):
     return suggested, owned, later
 
 
+def test_what_fellow_fans_order_comes_before_the_best_sellers(spark):
+    baskets = {
+        "new camper": ["tent", "tent"],
+        "camper": ["tent", "tent", "stove"],
+        "": ["tea", ""],
+        "drinker": ["tea"],
+        "browser": [],
+        None: ["only unkeyed"],
+    }
+    records = [order(user, "o", products=products) for user, products in baskets.items()]
+    suggestions = rows(suggest_products(valid_orders(records_frame(spark, *records)), 5))
+    assert [p for user, _, p in suggestions if user == "new camper"] == ["stove", "tea", ""]
+    assert {user for user, _, _ in suggestions} == {"new camper", "camper", "", "drinker"}
+
+
 def test_suggestions_beat_the_best_sellers(spark, sample_data):
     suggested, owned, later = checked_suggestions(spark, sample_data)
     buyers = Counter(product for products in owned.values() for product in products)

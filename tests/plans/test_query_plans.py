@@ -1,12 +1,17 @@
 """Properties of the physical plans that keep the jobs fast on large topics."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from topicworks.functions.clock import HOUR
+from topicworks.operators.intervals import interval_join
+from topicworks.operators.lookup import lookup_join
 from topicworks.plans.bank.queries import daily_account_statements
 from topicworks.plans.orders.queries import discounted_orders, expensive_orders
 from topicworks.plans.profiles.queries import current_profiles
 from topicworks.plans.topics.queries import copartition_check, hot_keys_approx, replay_offsets
 from topicworks.settings import BROADCAST_BYTES, configured
+from topicworks.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -25,7 +30,7 @@ def test_a_payload_is_parsed_once_in_the_jvm_without_a_shuffle(plan_of):
     assert "Python" not in plan and "Exchange" not in plan
 
 
-def test_pricing_shuffles_orders_once_and_broadcasts_measured_discounts(spark, plan_of):
+def test_discounts_are_broadcast_only_if_they_measure_small(spark, plan_of):
     plan = plan_of(discounted_orders)
     assert "BroadcastHashJoin" in plan and "hashpartitioning(profile" not in plan
     with configured(spark, {BROADCAST_BYTES.name: 100}):
@@ -42,3 +47,24 @@ def test_busy_keys_are_reduced_before_the_first_shuffle(plan_of, query):
 @pytest.mark.parametrize("query", [copartition_check, hot_keys_approx, replay_offsets])
 def test_checks_of_keys_and_offsets_read_no_payload(plan_of, query):
     assert "msg_value" not in plan_of(query)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("by_time", [False, True], ids=["lookup", "interval"])
+def test_copies_of_one_record_are_split_over_tasks_in_a_shuffled_join(spark, capsys, by_time):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    facts = spark.range(60_000).select("id", key, F.timestamp_seconds(key).alias("time"))
+    table = facts.groupBy("key").agg(F.max("time").alias("other_time"))
+    if by_time:
+        joined = interval_join(facts, materialize(table), "key", "time", "other_time", HOUR)
+    else:
+        joined = lookup_join(facts, table, "key")
+    sizes_as_if_large = {
+        "spark.sql.shuffle.partitions": 100,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with configured(spark, sizes_as_if_large):
+        assert joined.toArrow().num_rows == 60_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

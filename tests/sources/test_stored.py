@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows
 from topicworks.operators.tables import sum_by
 from topicworks.settings import COMPACT_EVERY, configured
+from topicworks.sources import stored
 from topicworks.sources.stored import BatchLog, MergedTable, read_table, write_version
 
 SCHEMA = "key string, total bigint"
@@ -60,6 +61,24 @@ def test_a_merged_table_ignores_repeats_across_compactions(spark, output):
     assert all("=4" in name for name in table.read().inputFiles())
 
 
+def test_a_skipped_batch_is_refused_rather_than_lost(spark, output):
+    table = MergedTable(spark, output, SCHEMA, sum_by("key"))
+    table.apply(totals(spark, a=1), 5)
+    with pytest.raises(ValueError, match="already past batch 4"):
+        table.apply(totals(spark, a=1), 4)
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, output, monkeypatch):
+    monkeypatch.setattr(stored, "MIN_BATCH_BYTES", 0)
+    with configured(spark, {COMPACT_EVERY.name: 1}):
+        table = MergedTable(spark, output, SCHEMA, sum_by("key"))
+    many = totals(spark, **{f"key {number}": number for number in range(20_000)})
+    for batch_id, changes in enumerate([many, *[totals(spark, a=1)] * 3, many, totals(spark, a=1)]):
+        table.apply(changes, batch_id)
+    assert sorted(os.listdir(f"{output}/table")) == ["version=1", "version=5"]
+    assert rows(table.read().where("key IN ('a', 'key 7')")) == [("a", 4), ("key 7", 14)]
+
+
 def test_an_interrupted_merge_leaves_the_table_and_can_be_retried(spark, output):
     table = MergedTable(spark, output, SCHEMA, sum_by("key"))
     table.apply(totals(spark, a=1), 0)

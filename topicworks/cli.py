@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 import signal
 import threading
@@ -22,6 +23,8 @@ DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the session that `spark-submit` configures, or in a local one."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("topicworks").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"topicworks {options.pop('command')}").getOrCreate()
     options.pop("run")(spark, **options)
 

@@ -11,6 +11,7 @@ from topicworks.functions.clock import cut_to_millis
 from topicworks.functions.json_codec import Payload
 from topicworks.functions.text import number_text
 from topicworks.operators.scan import running_count, scan
+from topicworks.sources.scratch import materialize
 
 
 def first_match(rules: Sequence[tuple[Column, str]], default: str) -> Column:
@@ -63,9 +64,8 @@ def rekey(records: DataFrame, key: Column, partitions: int = DEFAULT_PARTITIONS)
     `source_partition` and `source_offset` keep a record's old position, and `key_seq` is its
     place, from 1, among the records of its new key.
     """
-    moved = records.select(
-        *TIME_ORDER, key.alias("msg_key"), "msg_value", partition_for(key, partitions).alias("_to")
-    )
+    target = partition_for(key, partitions).alias("_to")
+    moved = materialize(records.select(*TIME_ORDER, key.alias("msg_key"), "msg_value", target))
     in_key = scan(moved, ["msg_key"], TIME_ORDER, key_seq=running_count())
     return scan(in_key, ["_to"], TIME_ORDER, _place=running_count()).select(
         *position_as("source"),

@@ -53,9 +53,10 @@ class Segments:
             F.struct(*keys).alias(KEY), F.struct(*order).alias("_point")
         )
         with cached(points) as probes:
-            if _is_small_and_even(probes, size // spacing):
+            total, largest = _sizes(probes)
+            step = max(size // spacing, math.ceil(total / MAX_CUTS))
+            if largest < step:
                 return cls(keys, order, size)
-            step = max(size // spacing, math.ceil(probes.count() / MAX_CUTS))
             chosen = _every_nth(probes, step)
             cuts = chosen.toArrow()
         if not cuts:
@@ -104,10 +105,16 @@ def _one_in(count: int, row_hash: Column) -> Column:
     return F.pmod(row_hash, F.lit(count)) == 0
 
 
-def _is_small_and_even(probes: DataFrame, step: int) -> bool:
-    """A first look, which settles in one job that a small input, like a micro-batch, is even."""
+def _sizes(probes: DataFrame) -> tuple[int, int]:
+    """The number of probes, and how many one key has at most.
+
+    For a small input, such as most micro-batches, a first look gives both in a single job.
+    """
     keys = probes.select(F.xxhash64(KEY)).limit(FIRST_LOOK_PROBES).toArrow()[0].to_pylist()
-    return len(keys) < FIRST_LOOK_PROBES and max(Counter(keys).values(), default=0) < step
+    if len(keys) < FIRST_LOOK_PROBES:
+        return len(keys), max(Counter(keys).values(), default=0)
+    total = probes.count()
+    return total, total
 
 
 def _every_nth(probes: DataFrame, step: int) -> DataFrame:

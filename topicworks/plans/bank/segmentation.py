@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from topicworks.sources.scratch import materialize
 
-SEED = 7
+# K-means can settle on a poor split, so the best of a few seeded starts is taken.
+SEEDS = (1, 2, 3)
 
 
 def account_habits(movements: DataFrame) -> DataFrame:
@@ -30,5 +31,7 @@ def segment_accounts(movements: DataFrame, segments: int) -> DataFrame:
     points = assembler.transform(habits.withColumns(axes))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     standardised = scaler.fit(points).transform(points)
-    clusters = KMeans(k=segments, seed=SEED, tol=1e-2, predictionCol="segment").fit(standardised)
-    return clusters.transform(standardised).select(*habits.columns, "segment")
+    means = KMeans(k=segments, tol=1e-2, predictionCol="segment")
+    fits = [means.setSeed(seed).fit(standardised) for seed in SEEDS]
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(standardised).select(*habits.columns, "segment")

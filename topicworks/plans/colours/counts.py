@@ -42,6 +42,7 @@ def count_updates(choices: DataFrame) -> DataFrame:
 def daily_counts(choices: DataFrame) -> DataFrame:
     """Users and share per colour at the end of each day on which anybody chose."""
     changes = materialize(_daily_changes(choices))
+    # The calendar has one row per day, so its windows need no partitions.
     by_day = Window.orderBy("report_day")
     calendar = (
         changes.groupBy("report_day")

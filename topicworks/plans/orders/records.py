@@ -7,6 +7,7 @@ from topicworks.envelope import POSITION
 from topicworks.operators.decode import decode_valid
 from topicworks.payloads import ORDER, PAYMENT
 
+# The amount above which an order is expensive, and the one status that settles an order.
 EXPENSIVE_ABOVE = 1000
 PAID = "PAID"
 

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.envelope import LOG_ORDER, POSITION
-from topicworks.functions.clock import millis
+from topicworks.functions.clock import millis, millis_between
 from topicworks.functions.text import digest
 from topicworks.operators.lateness import with_lateness
 from topicworks.operators.records import first_match
-from topicworks.operators.scan import running_count, running_min, scan
+from topicworks.operators.scan import last_value, running_count, running_min, scan
+from topicworks.operators.tables import latest
 from topicworks.sources.topics import keyed
 
 # The greatest lateness of each band.
@@ -68,6 +69,42 @@ def lateness_bands(records: DataFrame) -> DataFrame:
     )
 
 
+def gaps(records: DataFrame) -> DataFrame:
+    """Per partition: how often offsets are skipped, how many in all, and the longest such run."""
+    before = last_value(F.col("msg_offset"), include_current=False)
+    neighbours = scan(
+        records.select("topic", *POSITION), ["topic", "msg_partition"], ["msg_offset"], last=before
+    )
+    skipped = F.zeroifnull(F.col("msg_offset") - F.col("last") - 1)
+    return neighbours.groupBy("topic", "msg_partition").agg(
+        F.count("*").alias("records"),
+        F.count_if(skipped > 0).alias("gaps"),
+        F.sum(skipped).alias("missing_offsets"),
+        F.max(skipped).alias("longest_gap"),
+    )
+
+
+def stale_keys(changelogs: DataFrame) -> DataFrame:
+    """The keys whose last value in log order is not the one that was sent last."""
+    record = ["msg_value", "msg_ts"]
+    return (
+        keyed(changelogs)
+        .groupBy("topic", "msg_key")
+        .agg(
+            latest(record, LOG_ORDER).alias("held"),
+            latest(record, ["msg_ts", *LOG_ORDER]).alias("newest"),
+        )
+        .select(
+            "topic",
+            "msg_key",
+            F.col("held.msg_value").alias("table_value"),
+            F.col("newest.msg_value").alias("newest_value"),
+            millis_between("held.msg_ts", "newest.msg_ts").alias("behind_ms"),
+        )
+        .where(~F.col("table_value").eqNullSafe(F.col("newest_value")))
+    )
+
+
 def resends(records: DataFrame) -> DataFrame:
     """Each record that repeats an earlier one's key, value and time, with that one's position."""
     digests = records.select(

@@ -63,6 +63,16 @@ def record_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_checks.lateness_bands(_records(spark, data_dir, *ALL_TOPICS))
 
 
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets missing from each partition. Transactions leave short gaps, losses long ones."""
+    return delivery_checks.gaps(_records(spark, data_dir, *ALL_TOPICS))
+
+
+def stale_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles and discounts whose newest value a late record has overwritten or revived."""
+    return delivery_checks.stale_keys(_records(spark, data_dir, "profile_topic", "discount_topic"))
+
+
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that senders delivered more than once."""
     return delivery_checks.resends(_records(spark, data_dir, *ALL_TOPICS))

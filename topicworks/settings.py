@@ -23,7 +23,7 @@ class Setting:
 SEGMENT_ROWS = Setting("spark.topicworks.segmentRows", 50_000)
 # The largest lookup table, in measured bytes, that is copied to every executor.
 BROADCAST_BYTES = Setting("spark.topicworks.broadcastBytes", 32 << 20)
-# How many batches of changes a stored table collects before it is rewritten.
+# The fewest batches of changes that a stored table collects before it is rewritten.
 COMPACT_EVERY = Setting("spark.topicworks.compactEvery", 16)
 # The most that one micro-batch takes from each folder or Kafka topic. Unset takes all there is.
 FILES_PER_BATCH = Setting("spark.topicworks.filesPerBatch")

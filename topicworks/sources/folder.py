@@ -1,5 +1,6 @@
 """A location on any file system that Spark can reach."""
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicworks.settings import PARQUET_DEFAULTS, by_default
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A path and the few file operations that the jobs need."""
@@ -27,6 +30,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> "Folder":
         self._files.mkdirs(self._path)
         return self
@@ -54,6 +61,7 @@ class Folder:
         """
         target = self / name
         if target.exists():
+            log.info("Kept %s, which was written before", target.location)
             return False
         if partition_by:
             # Gives each partition value a few large files, and a large value several tasks.
@@ -66,4 +74,5 @@ class Folder:
                 raise OSError(f"Could not commit {target.location}; is another writer running?")
         finally:
             self._files.delete(staging._path, True)
+        log.info("Committed %s", target.location)
         return True

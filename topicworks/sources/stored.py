@@ -19,6 +19,11 @@ from topicworks.sources.folder import Folder
 Schema = StructType | str
 Transform = Callable[[DataFrame], DataFrame]
 
+# A merged table is rewritten once its changes amount to this share of it, so the cost of rewrites
+# follows the changes and not the table. Even a tiny batch costs a reader some time to open.
+REWRITE_SHARE = 0.25
+MIN_BATCH_BYTES = 16 << 20
+
 
 def write_version(rows: DataFrame, location: str) -> DataFrame:
     """Store rows as the newest version at a location, and return them read back."""
@@ -50,6 +55,9 @@ class BatchLog:
         self.schema = _struct(schema)
         self.partition_by = partition_by
 
+    def batch(self, batch_id: int) -> Folder:
+        return self.folder / f"batch={batch_id}"
+
     def batch_ids(self) -> list[int]:
         return self.folder.numbered("batch")
 
@@ -88,7 +96,7 @@ class MergedTable:
     `merge` folds rows into the table's rows, such as the sum or the latest per key. It must
     accept its own output, because it is applied to each batch and again when batches are read
     together. Without it the table is simply all its rows. Version N of the table holds every
-    batch below N, so a read never opens more than `COMPACT_EVERY` batches.
+    batch below N; a read opens the newest version and the batches since.
     """
 
     def __init__(
@@ -100,14 +108,16 @@ class MergedTable:
         self._compact_every = COMPACT_EVERY.get(spark)
 
     def apply(self, changes: DataFrame, batch_id: int, retain: Transform | None = None) -> bool:
-        """Merge a batch in. Numbers must rise: one that does not is a repeat, and is ignored.
+        """Merge a batch in. False for a repeat, which is ignored; new numbers must rise.
 
         `retain` picks, from the rows of earlier batches, those that are still needed.
         """
-        version, pending = self._parts()
-        if batch_id < version or (pending and batch_id <= pending[-1]):
+        if self.changes.batch(batch_id).exists():
             return False
-        if len(pending) >= self._compact_every:
+        version, pending = self._parts()
+        if batch_id < max(pending, default=version):
+            raise ValueError(f"{self.changes.folder.location} is already past batch {batch_id}")
+        if self._is_worth_rewriting(version, pending):
             self.compact(retain)
         return self.changes.append(self._merge(changes), batch_id)
 
@@ -128,6 +138,13 @@ class MergedTable:
             return rows
         return self._merge(rows).select(*self.changes.schema.names)
 
+    def _is_worth_rewriting(self, version: int, pending: Sequence[int]) -> bool:
+        if not pending or len(pending) % self._compact_every:
+            return False
+        changed = sum(max(self.changes.batch(n).size(), MIN_BATCH_BYTES) for n in pending)
+        stored = (self._versions / f"version={version}").size() if version else 0
+        return changed >= REWRITE_SHARE * stored
+
     def _parts(self, before: int | None = None) -> tuple[int, list[int]]:
         """The version to start from, 0 for none, and the batches to add to it."""
         end = float("inf") if before is None else before

@@ -16,8 +16,8 @@ from topicworks.sources.stored import Schema, newest_version, read_table
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
     """All the records that a topic holds now."""
     if kafka.is_kafka(location):
-        options = kafka.reader_options(location)
-        return kafka.from_kafka(spark.read.format("kafka").options(**options).load())
+        reader = spark.read.format("kafka").options(**_kafka_options(spark, location))
+        return kafka.from_kafka(reader.load())
     return read_table(spark, location, ENVELOPE_SCHEMA)
 
 
@@ -25,7 +25,7 @@ def stream_topic(spark: SparkSession, location: str) -> DataFrame:
     """A topic's records from its start, and those that arrive later."""
     if not kafka.is_kafka(location):
         return stream_table(spark, location, ENVELOPE_SCHEMA)
-    reader = spark.readStream.format("kafka").options(**kafka.reader_options(location))
+    reader = spark.readStream.format("kafka").options(**_kafka_options(spark, location))
     if limit := RECORDS_PER_BATCH.get(spark):
         reader = reader.option("maxOffsetsPerTrigger", limit)
     return kafka.from_kafka(reader.load())
@@ -72,3 +72,9 @@ def topics_in(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame
 def topic_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One topic of a data folder."""
     return read_topic(spark, table_in(data_dir, name))
+
+
+def _kafka_options(spark: SparkSession, location: str) -> dict[str, str]:
+    # Without a minimum, a topic of twelve partitions would be decoded by twelve tasks.
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    return {"minPartitions": tasks, **kafka.reader_options(location)}

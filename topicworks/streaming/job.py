@@ -1,5 +1,6 @@
 """Starting, stopping and finishing the streaming queries that make up a job."""
 
+import logging
 import threading
 import time
 from collections.abc import Callable, Mapping
@@ -13,6 +14,8 @@ from topicworks.functions.clock import interval_text
 from topicworks.settings import PARQUET_DEFAULTS, STATE_DEFAULTS, by_default, is_local
 from topicworks.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 # How far behind the newest record another may arrive and still count.
 GRACE = timedelta(hours=24)
 TRIGGER_INTERVAL = timedelta(minutes=1)
@@ -76,6 +79,7 @@ class StreamJob:
         if is_local(self.spark):
             # Each partition opens its own state stores, and Spark's 200 would swamp one machine.
             defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        log.info("Starting the query at %s/%s", self.progress, name)
         with by_default(self.spark, defaults):
             return writer.trigger(**trigger).start()
 
