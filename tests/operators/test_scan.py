@@ -18,6 +18,7 @@ from topicworks.operators.scan import (
     scan,
 )
 from topicworks.operators.segments import SEGMENT, Segments
+from topicworks.settings import SEGMENT_ROWS, configured
 
 
 @pytest.mark.usefixtures("at_any_size")
@@ -69,8 +70,8 @@ def skewed_records(spark, count):
 def test_a_busy_key_is_cut_evenly_even_when_its_times_are_equal(spark):
     records = skewed_records(spark, 3_000_000)
     segments = Segments.measure(records, ["key"], ["time", "msg_offset"])
-    busy = segments.assign(records.where(segments.is_busy()))
-    sizes = [size for (size,) in rows(busy.groupBy("key", SEGMENT).count(), "count")]
+    busy = records.where(segments.is_busy())
+    sizes = [size for _, size in rows(segments.assign(busy).groupBy(SEGMENT).count())]
     assert sum(sizes) == 1_000_000
     assert max(sizes) < 2 * segments.size
 
@@ -80,3 +81,12 @@ def test_segments_grow_so_that_the_cuts_stay_few(spark, monkeypatch):
     segments = Segments.measure(skewed_records(spark, 30_000_000), ["key"], ["msg_offset"])
     assert 1 < segments.most_cuts <= 16
     assert segments.size == pytest.approx(30_000_000 / 16, rel=0.1)
+
+
+def test_a_scan_copes_with_as_many_cuts_and_busy_keys_as_the_largest_inputs_have(spark):
+    key = F.when(F.col("key") < 0, -1).otherwise(F.col("key") % 50_000)
+    records = skewed_records(spark, 300_000).withColumn("key", key)
+    with configured(spark, {SEGMENT_ROWS.name: 1}):
+        scanned = scan(records, ["key"], ["time", "msg_offset"], place=running_count())
+    of_busiest = rows(scanned.where("key < 0"), "msg_offset", "place")
+    assert of_busiest == [(3 * number, number + 1) for number in range(100_000)]

@@ -10,7 +10,8 @@ from topicworks.plans.bank.queries import daily_account_statements
 from topicworks.plans.orders.queries import discounted_orders, expensive_orders
 from topicworks.plans.profiles.queries import current_profiles
 from topicworks.plans.topics.queries import copartition_check, hot_keys_approx, replay_offsets
-from topicworks.settings import BROADCAST_BYTES, configured
+from topicworks.plans.users.queries import orders_with_balance
+from topicworks.settings import BROADCAST_BYTES, SEGMENT_ROWS, configured
 from topicworks.sources.scratch import materialize
 
 
@@ -30,6 +31,14 @@ def test_a_payload_is_parsed_once_in_the_jvm_without_a_shuffle(plan_of):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_summarising_busy_keys_decodes_only_their_own_events(spark, plan_of):
+    with configured(spark, {SEGMENT_ROWS.name: 320}):
+        plan = plan_of(orders_with_balance)
+    # Orders and movements are parsed once each, and the busy keys' movements once more.
+    assert plan.count("parseJson") == 3
+    assert "xxhash64(msg_key" in plan.rpartition("parseJson")[2]
+
+
 def test_discounts_are_broadcast_only_if_they_measure_small(spark, plan_of):
     plan = plan_of(discounted_orders)
     assert "BroadcastHashJoin" in plan and "hashpartitioning(profile" not in plan

@@ -80,7 +80,11 @@ class Segments:
 
     def is_busy(self) -> Column:
         """True for every row of a key that is cut, in a form that Spark pushes toward the scan."""
-        return F.xxhash64(*self.keys).isin(*self.busy_hashes) if self.any_busy else F.lit(False)
+        if not self.any_busy:
+            return F.lit(False)
+        # As text, since `isin` would call into the JVM once for each of many thousand keys.
+        columns = ", ".join(f"`{name}`" for name in self.keys)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, self.busy_hashes))})")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's segment number: how many of its key's cuts lie at or before it."""
@@ -88,11 +92,13 @@ class Segments:
         if not self.any_busy:
             return rows
         found = rows.select("*", self.key()).join(F.broadcast(self.cuts), KEY, "left")
-        # A binary search, unrolled into one projection per step so that it compiles.
+        # A binary search, unrolled so that it compiles. Each step explodes a one-element array,
+        # or the optimizer would write out every step in terms of all those before it.
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col(SEGMENT) + (1 << bit)
             reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
-            found = found.withColumn(SEGMENT, F.when(reached, further).otherwise(F.col(SEGMENT)))
+            step = F.when(reached, further).otherwise(F.col(SEGMENT))
+            found = found.withColumn(SEGMENT, F.explode(F.array(step)))
         return found.select(*rows.columns)
 
     def busy_segments(self) -> DataFrame:

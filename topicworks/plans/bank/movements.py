@@ -35,23 +35,27 @@ def receipts(movements: DataFrame) -> DataFrame:
 
 def validation_report(records: DataFrame) -> DataFrame:
     """Per partition: where a strict consumer stops, after how many records, and saying what."""
-    bad_offset = F.when(~F.col("is_valid"), F.col("msg_offset"))
+    fault = F.struct(
+        F.col("msg_offset").alias("first_bad_offset"), failure_message().alias("message")
+    )
+    # Valid records collapse into one row per partition before the least fault is looked for.
     partitions = materialize(
         decode_lenient(records, MOVEMENT)
+        .groupBy("msg_partition", F.when(~F.col("is_valid"), fault).alias("fault"))
+        .count()
         .groupBy("msg_partition")
         .agg(
-            F.count("*").alias("records"),
-            F.count(bad_offset).alias("invalid_records"),
-            F.min(bad_offset).alias("first_bad_offset"),
+            F.sum("count").alias("records"),
+            F.count("fault").alias("invalid_records"),
+            F.min("fault").alias("first"),
         )
     )
-    # The second pass decodes nothing: it only compares offsets with the one found above.
+    # The second pass reads only positions, to compare them with the offset found above.
+    stops = partitions.select("msg_partition", "first.first_bad_offset")
     is_before = F.coalesce(F.col("msg_offset") < F.col("first_bad_offset"), F.lit(True))
-    message = F.when(F.col("msg_offset") == F.col("first_bad_offset"), failure_message())
-    return (
-        lookup_join(records, partitions, "msg_partition")
-        .groupBy(*partitions.columns, message.alias("message"))
+    consumed = (
+        lookup_join(records.select(*POSITION), stops, "msg_partition")
+        .groupBy("msg_partition", "first_bad_offset")
         .agg(F.count_if(is_before).alias("records_before"))
-        .groupBy(*partitions.columns)
-        .agg(F.sum("records_before").alias("records_before"), F.max("message").alias("message"))
     )
+    return partitions.join(consumed, "msg_partition").select("*", "first.message").drop("first")

@@ -25,6 +25,8 @@ LATENESS_BANDS = {
     "hour": timedelta(hours=1),
     "day": timedelta(days=1),
 }
+# The tasks' sketches are first merged in this many groups, so that no one task reads them all.
+SKETCH_GROUPS = 512
 
 
 def partition_health(records: DataFrame) -> DataFrame:
@@ -131,15 +133,19 @@ def hot_keys(records: DataFrame, share: float) -> DataFrame:
     """Every key with at least `share` of its topic's keyed records, and none with under half that.
 
     Each task keeps one frequent-items sketch per topic. With m counters its error is below 3.5/m
-    of the records, here under a twentieth of `share`; the cut is made halfway between the bounds.
+    of the records, here under a tenth of `share`; the cut is made halfway between the bounds.
     """
-    top = F.call_function(
-        "approx_top_k", F.col("msg_key"), F.lit(round(2 / share)), F.lit(round(80 / share))
-    )
+    counters, most_keys = F.lit(round(60 / share)), F.lit(round(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("msg_key"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, most_keys)
     return (
         keyed(records)
+        .select("topic", "msg_key", (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
+        .groupBy("topic", "group")
+        .agg(F.count("*").alias("records"), sketch.alias("sketch"))
         .groupBy("topic")
-        .agg(F.count("*").alias("keyed_records"), top.alias("top"))
+        .agg(F.sum("records").alias("keyed_records"), top.alias("top"))
         .select("topic", "keyed_records", F.inline("top").alias("msg_key", "records_estimate"))
         .where(F.col("records_estimate") >= F.col("keyed_records") * (0.75 * share))
         .select("topic", "msg_key", "keyed_records", "records_estimate")
