@@ -31,6 +31,13 @@ def test_everything_runnable_says_what_it_does():
     assert all(map(inspect.getdoc, [*BATCH_JOBS, *STREAM_JOBS, *QUERIES.values()]))
 
 
+def test_the_documents_list_everything_runnable():
+    root = Path(__file__).parents[1]
+    text = "".join((root / name).read_text("utf-8") for name in ("README.md", "docs/queries.md"))
+    commands = [job.__name__.replace("_", "-") for job in (*BATCH_JOBS, *STREAM_JOBS)]
+    assert [name for name in (*commands, *QUERIES) if f"`{name}`" not in text] == []
+
+
 def test_options_are_typed_and_checked():
     parse = build_parser().parse_args
     sessions = ["stream-sessions", "--movements=m", "--output=o", "--progress=p"]
