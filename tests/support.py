@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from topicworks.definitions import sql_definition, with_terms
 
 START = datetime(2025, 3, 8, tzinfo=UTC)
+# Columns with numbers as text, which the SQL definitions leave out.
+SPELT_BY_THE_JVM = ("balance_text", "receipt")
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -125,7 +127,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 def assert_matches_definition(spark: SparkSession, query: Callable, data_dir: str) -> int:
     """Compare a query with its SQL definition, and return the number of rows."""
     expected = _connect(data_dir).sql(sql_definition(query)).to_arrow_table()
-    assert_same_rows(rows(query(spark, data_dir), *expected.column_names), rows(expected))
+    result = query(spark, data_dir).drop(*SPELT_BY_THE_JVM)
+    assert result.columns == expected.column_names
+    assert_same_rows(rows(result), rows(expected))
     return expected.num_rows
 
 

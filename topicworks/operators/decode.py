@@ -41,10 +41,9 @@ def split_invalid(records: DataFrame, payload: Payload) -> Iterator[tuple[DataFr
     """The valid records, decoded, and the invalid ones, raw, from a single pass over the input."""
     raw_if_invalid = F.when(~F.col("is_valid"), F.col("msg_value"))
     with cached(decode_lenient(records, payload).withColumn("msg_value", raw_if_invalid)) as rows:
-        yield (
-            rows.where("is_valid").drop("is_valid", "msg_value"),
-            rows.where(~F.col("is_valid")).select(*records.columns),
-        )
+        # The few invalid records are gathered, or every task would write a tiny file of them.
+        invalid = rows.where(~F.col("is_valid")).select(*records.columns).hint("rebalance")
+        yield rows.where("is_valid").drop("is_valid", "msg_value"), invalid
 
 
 def require_decoded(records: DataFrame, is_valid: Column) -> DataFrame:

@@ -37,6 +37,7 @@ def frequent_sets(
         .agg(F.count("*").alias("baskets"))
     )
     pairs = materialize(_count_sets(shapes, 2).where(is_frequent))
+    # The least support bounds the number of frequent items, and so the length of these lists.
     partners = pairs.groupBy(F.col("_set")[0].alias("_item")).agg(
         F.collect_list(F.col("_set")[1]).alias("_partners")
     )

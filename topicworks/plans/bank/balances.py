@@ -16,10 +16,10 @@ BALANCE_SCHEMA = "account string, balance double, movements bigint"
 _BEFORE_ANY_OFFSET = -(2**63)
 
 
-def account_balances(movements: DataFrame, **aggregates: Column) -> DataFrame:
+def account_balances(movements: DataFrame, *also_by: str, **aggregates: Column) -> DataFrame:
     """Each account's total, number of movements and further aggregates, of a batch or a stream."""
     extra = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return movements.groupBy("account").agg(
+    return movements.groupBy("account", *also_by).agg(
         F.sum("movement").alias("balance"), F.count("*").alias("movements"), *extra
     )
 

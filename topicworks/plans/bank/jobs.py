@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicworks.envelope import ENVELOPE_SCHEMA, POSITION, position_as
-from topicworks.operators.decode import decode_strict, split_invalid
+from topicworks.envelope import ENVELOPE, ENVELOPE_SCHEMA, POSITION, position_as
+from topicworks.operators.decode import decode_lenient, decode_strict, split_invalid
 from topicworks.operators.records import text_updates
 from topicworks.operators.tables import sum_by
 from topicworks.payloads import MOVEMENT
@@ -17,8 +17,9 @@ from topicworks.plans.bank.balances import (
 )
 from topicworks.plans.bank.corrections import repaired
 from topicworks.plans.bank.movements import as_movements, valid_movements
+from topicworks.sources.scratch import materialize
 from topicworks.sources.stored import BatchLog, MergedTable, write_version
-from topicworks.sources.topics import keyed, read_topic
+from topicworks.sources.topics import read_topic
 
 BALANCES_TOPIC = "aggregated-balances"
 QUARANTINE = "quarantine"
@@ -36,11 +37,17 @@ def validate_movements(spark: SparkSession, *, movements: str) -> int:
 
 def backfill_balances(spark: SparkSession, *, movements: str, output: str) -> DataFrame:
     """Rebuild `<output>/aggregated-balances`; invalid records go to `<output>/quarantine`."""
-    with split_invalid(read_topic(spark, movements), MOVEMENT) as (valid, invalid):
-        write_version(invalid, f"{output}/{QUARANTINE}")
-        totals = account_balances(as_movements(keyed(valid)), as_of=F.max("msg_ts"))
-        update = text_updates("account", "balance", offset=F.lit(0), time=F.col("as_of"))
-        return write_version(totals.select(*update, "movements"), f"{output}/{BALANCES_TOPIC}")
+    # Each invalid record is a group of its own, so a single pass over the topic gives both outputs.
+    checked = decode_lenient(read_topic(spark, movements), MOVEMENT).withColumns(
+        {"account": F.col("msg_key"), "invalid": F.when(~F.col("is_valid"), F.struct(*ENVELOPE))}
+    )
+    groups = materialize(account_balances(checked, "invalid", as_of=F.max("msg_ts")))
+    invalid = groups.where(F.isnotnull("invalid")).select("invalid.*")
+    write_version(invalid, f"{output}/{QUARANTINE}")
+
+    totals = groups.where(F.isnull("invalid") & F.isnotnull("account"))
+    update = text_updates("account", "balance", offset=F.lit(0), time=F.col("as_of"))
+    return write_version(totals.select(*update, "movements"), f"{output}/{BALANCES_TOPIC}")
 
 
 def build_balance_changelog(spark: SparkSession, *, movements: str, output: str) -> DataFrame:
