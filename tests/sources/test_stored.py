@@ -43,6 +43,15 @@ def test_a_batch_number_is_written_once(spark, output):
     assert rows(log.read()) == [("a", 1), ("a", 1)]
 
 
+def test_rebuilds_and_appends_do_not_share_a_folder(spark, output):
+    write_version(totals(spark, a=1), f"{output}/rebuilt")
+    BatchLog(spark, f"{output}/appended", SCHEMA).append(totals(spark, a=1), 0)
+    with pytest.raises(ValueError, match="holds a rebuild"):
+        BatchLog(spark, f"{output}/rebuilt", SCHEMA)
+    with pytest.raises(ValueError, match="holds appended records"):
+        write_version(totals(spark, a=1), f"{output}/appended")
+
+
 def test_only_unseen_rows_are_appended(spark, output):
     log = BatchLog(spark, output, SCHEMA, partition_by=["key"])
     assert log.append_unseen(totals(spark, a=1), ["key"])

@@ -1,5 +1,7 @@
 from tests import examples
+from tests.streaming.faults import crash_after_every_write
 from tests.support import Record, at, discount, order, payment, rows
+from topicworks.settings import COMPACT_EVERY, configured
 from topicworks.sources.topics import read_topic
 from topicworks.streaming.paid_orders import stream_paid_orders, stream_paid_orders_live
 
@@ -60,3 +62,17 @@ def test_with_live_tables_an_order_keeps_its_first_price(spark, topic, output, p
         examples.paid_order("first", "ann", 90.0, at()),
         examples.paid_order("second", "ann", 70.0, at()),
     ]
+
+
+def test_live_tables_survive_crashes_and_forgetting(spark, topic, output, progress):
+    shop = Shop(spark, stream_paid_orders_live, topic, output, progress)
+    history = [Record("ann", "trial"), Record("ann", "gold", at(days=1))]
+    shop.receive(profiles=history, discounts=[discount("gold", 10)])
+
+    shop.topics["profiles"].send(Record("ann", None, at(days=9, minutes=1)))
+    shop.topics["orders"].send(order("ann", "only", time=at(days=9)))
+    shop.topics["payments"].send(payment("only", time=at(days=9)))
+    with configured(spark, {COMPACT_EVERY.name: 1}):
+        crash_after_every_write(shop.receive)
+    assert shop.paid_orders() == [examples.paid_order("only", "ann", 90.0, at(days=9))]
+    assert rows(read_topic(spark, f"{progress}/profiles/table"), "msg_value") == [("gold",)]

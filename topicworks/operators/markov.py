@@ -54,7 +54,8 @@ def project_shares(shares: DataFrame, moves: DataFrame, steps: int) -> DataFrame
     current = shares
     for step in range(1, steps + 1):
         if is_small:
-            flows = current.join(F.broadcast(matrix), "state")
+            # There are no more states than rows in the matrix, so the steps need no shuffle.
+            flows = current.coalesce(1).join(F.broadcast(matrix), "state")
         else:
             flows = splittable_join(matrix, current, "state")
         current = flows.groupBy(F.col("next_state").alias("state")).agg(

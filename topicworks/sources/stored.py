@@ -28,6 +28,8 @@ MIN_BATCH_BYTES = 16 << 20
 def write_version(rows: DataFrame, location: str) -> DataFrame:
     """Store rows as the newest version at a location, and return them read back."""
     folder = Folder(rows.sparkSession, location)
+    if folder.numbered("batch") or (folder / "_spark_metadata").exists():
+        raise ValueError(f"{location} holds appended records, which a rebuild would hide")
     name = f"version={max(folder.numbered('version'), default=0) + 1}"
     folder.commit(name, rows)
     return _read(folder, [name], rows.schema)
@@ -39,6 +41,14 @@ def newest_version(spark: SparkSession, location: str) -> str:
     return f"{location}/version={versions[-1]}" if versions else location
 
 
+def appendable(spark: SparkSession, location: str) -> Folder:
+    """A folder to append to, made if it is not there."""
+    folder = Folder(spark, location)
+    if folder.numbered("version"):
+        raise ValueError(f"{location} holds a rebuild, which would hide appended records")
+    return folder.create()
+
+
 def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """Read the declared columns of a Parquet file or folder, a batch log or a newest version."""
     rows = spark.read.schema(schema).parquet(newest_version(spark, location))
@@ -51,7 +61,7 @@ class BatchLog:
     def __init__(
         self, spark: SparkSession, location: str, schema: Schema, partition_by: Sequence[str] = ()
     ):
-        self.folder = Folder(spark, location).create()
+        self.folder = appendable(spark, location)
         self.schema = _struct(schema)
         self.partition_by = partition_by
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicworks.operators.records import text_updates
-from topicworks.sources.stored import BatchLog, MergedTable, Transform
+from topicworks.sources.stored import BatchLog, MergedTable, Transform, appendable
 
 
 def to_folder(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append a stream to a Parquet folder, through Spark's file sink and its commit log."""
-    return rows.writeStream.format("parquet").option("path", location).partitionBy(*partition_by)
+    path = appendable(rows.sparkSession, location).location
+    return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
 def to_table(
