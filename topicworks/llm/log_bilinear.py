@@ -19,6 +19,7 @@ GROUP_TOKENS = 32
 BATCH_TOKENS = 8192
 
 _CONTEXTS_AT_ONCE = 128
+# The L2 penalty on the vectors that a full batch uses.
 _SHRINKAGE = 0.5
 
 
@@ -51,7 +52,7 @@ class LogBilinear:
             groups = -(-len(batch) // GROUP_TOKENS)
             noise = np.searchsorted(cumulative, rng.random((groups, NOISE_SAMPLES)))
             gradient = self.gradient(np.resize(batch, (groups * GROUP_TOKENS, 3)), noise)
-            gradient += _SHRINKAGE * len(batch) / BATCH_TOKENS * self.parameters
+            gradient += _SHRINKAGE * len(batch) / BATCH_TOKENS * self.parameters * (gradient != 0)
             squares += gradient * gradient
             self.parameters[:] -= LEARNING_RATE * gradient / np.sqrt(squares)
 
@@ -93,12 +94,13 @@ class LogBilinear:
 
     def _normalise(self, contexts: np.ndarray) -> None:
         outputs, priors = self._split(self.parameters)[2].T.copy(), self.frequencies.astype("f4")
+        predictions = self._predict(*np.divmod(contexts, len(priors) + 1))
         for first in range(0, len(contexts), _CONTEXTS_AT_ONCE):
-            some = contexts[first : first + _CONTEXTS_AT_ONCE]
-            scores = self._predict(*np.divmod(some, len(priors) + 1)) @ outputs
+            some = slice(first, first + _CONTEXTS_AT_ONCE)
+            scores = predictions[some] @ outputs
             highest = scores.max(axis=1)
             scores -= highest[:, None]
-            self._log_totals[some] = np.log(np.exp(scores, out=scores) @ priors) + highest
+            self._log_totals[contexts[some]] = np.log(np.exp(scores, out=scores) @ priors) + highest
 
     def _predict(self, second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
         inputs, mixing, _ = self._split(self.parameters)
