@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from topicworks.llm.apportionment import capped_shares, sainte_lague
 from topicworks.llm.frames import ROW, carry, unpack
-from topicworks.llm.tasks import reach_workers, text_function
+from topicworks.llm.tasks import text_function
 from topicworks.llm.texts import Texts
 from topicworks.operators.lookup import lookup_join
 from topicworks.sources.scratch import materialize
+from topicworks.workers import reach_workers
 
 # All sources by code point, null last, to their weights.
 Weigh = Callable[[Sequence[str | None]], Sequence[float]]

@@ -1,7 +1,6 @@
 """Running numpy code over Arrow batches inside Spark tasks, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicworks.workers import reach_workers
+
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_BYTES = 1 << 20
 
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from the same place as the caller, if they see it.
-
-    That serves a checkout on one machine. On a cluster, install the package or use `--py-files`.
-    """
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
-
-
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that each part has at most `limit` bytes and one more text."""
     for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.llm.arrays import ranges
-from topicworks.llm.tasks import reach_workers
+from topicworks.workers import reach_workers
 
 # The leading directions are the fewest that hold this share of a block's squared length.
 LEADING_ENERGY = 0.8
