@@ -12,8 +12,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from topicworks.operators.lookup import lookup_join
 from topicworks.operators.segments import KEY, SEGMENT, Segments
+from topicworks.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class Running:
 
 
 def running_sum(value: Column, *, include_current: bool = True) -> Running:
-    """The sum so far. For a busy key, doubles are added segment by segment, then in order."""
+    """The sum so far. Where the last digits of doubles matter, use `ordered_totals`."""
     return Running(value, F.sum, lambda v, _: F.sum(v), _add, include_current)
 
 
@@ -41,9 +44,9 @@ def running_count() -> Running:
     return running_sum(F.lit(1))
 
 
-def running_max(value: Column) -> Running:
+def running_max(value: Column, *, include_current: bool = True) -> Running:
     """The greatest value so far."""
-    return Running(value, F.max, lambda v, _: F.max(v), F.greatest)
+    return Running(value, F.max, lambda v, _: F.max(v), F.greatest, include_current)
 
 
 def running_min(value: Column) -> Running:
@@ -71,10 +74,9 @@ def scan(
 
 def scan_segments(rows: DataFrame, segments: Segments, /, **columns: Running) -> DataFrame:
     """Scan rows that have their segment numbers. Scans chained this way share one shuffle."""
-    groups = [*segments.keys, SEGMENT] if segments.any_busy else segments.keys
     results = {
         name: running.accumulate(running.value).over(
-            _frame(groups, segments.order, running.backwards, running.include_current)
+            _frame(segments.groups, segments.order, running.backwards, running.include_current)
         )
         for name, running in columns.items()
     }
@@ -85,16 +87,18 @@ def scan_segments(rows: DataFrame, segments: Segments, /, **columns: Running) ->
         name: running.combine(F.col("_handed")[name], results[name])
         for name, running in columns.items()
     }
-    return (
-        rows.select("*", segments.key())
-        .join(F.broadcast(_handover(rows, segments, columns)), [KEY, SEGMENT], "left")
-        .withColumns(combined)
-        .drop(KEY, "_handed")
-    )
+    keyed, handover = rows.select("*", segments.key()), _handover(rows, segments, columns)
+    handed_types = [field.dataType for field in handover.schema["_handed"].dataType]
+    if all(isinstance(kind, NumericType) for kind in handed_types):
+        opened = keyed.join(F.broadcast(handover), [KEY, SEGMENT], "left")
+    else:
+        # Texts and lists can be of any size, so these are measured.
+        opened = lookup_join(keyed, materialize(handover), [KEY, SEGMENT], "left")
+    return opened.withColumns(combined).drop(KEY, "_handed")
 
 
 def _handover(rows: DataFrame, segments: Segments, columns: dict[str, Running]) -> DataFrame:
-    """What each segment of a busy key starts from. The number of cuts bounds its size."""
+    """What each segment of a busy key starts from. The number of cuts bounds its rows."""
     place = F.struct(*segments.order)
     has_value = reduce(operator.or_, [running.value.isNotNull() for running in columns.values()])
     summaries = (
@@ -110,7 +114,7 @@ def _handover(rows: DataFrame, segments: Segments, columns: dict[str, Running])
     ]
     return (
         segments.busy_segments()
-        .join(F.broadcast(summaries), [KEY, SEGMENT], "left")
+        .join(summaries, [KEY, SEGMENT], "left")
         .select(KEY, SEGMENT, F.struct(*handed).alias("_handed"))
     )
 

@@ -74,6 +74,11 @@ class Segments:
     def any_busy(self) -> bool:
         return self.cuts is not None
 
+    @property
+    def groups(self) -> Sequence[str]:
+        """The columns that tell one segment from another."""
+        return [*self.keys, SEGMENT] if self.any_busy else self.keys
+
     def key(self) -> Column:
         """The key columns as one value, in which a null equals a null."""
         return F.struct(*self.keys).alias(KEY)

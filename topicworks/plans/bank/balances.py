@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.envelope import LOG_ORDER, POSITION
-from topicworks.operators.guarded_total import guarded_total
-from topicworks.operators.lookup import narrow_to_keys
-from topicworks.operators.scan import running_count, running_sum, scan, scan_segments
+from topicworks.operators.ordered_totals import guarded_total, running_total
+from topicworks.operators.scan import running_count, running_sum, scan_segments
 from topicworks.operators.segments import Segments
 
 BALANCE_SCHEMA = "account string, balance double, movements bigint"
@@ -26,8 +25,10 @@ def account_balances(movements: DataFrame, *also_by: str, **aggregates: Column)
 
 def running_balances(movements: DataFrame) -> DataFrame:
     """Add each movement's place in its account's log, `seq`, and the `balance` after it."""
-    total = running_sum(F.col("movement"))
-    return scan(movements, ["account"], LOG_ORDER, seq=running_count(), balance=total)
+    segments = Segments.measure(movements, ["account"], LOG_ORDER)
+    numbered = scan_segments(segments.assign(movements), segments, seq=running_count())
+    summed = running_total(numbered, segments, "movement")
+    return summed.select(*movements.columns, "seq", F.col("total_after").alias("balance"))
 
 
 def turnover(movements: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
@@ -57,7 +58,7 @@ def overdrafts(movements: DataFrame) -> DataFrame:
     segments = Segments.measure(movements, ["account"], LOG_ORDER)
     was_below, is_below = F.col("was_below"), F.col("is_below")
     starts = is_below & ~was_below
-    involved = _with_signs(movements, segments).where(was_below | is_below)
+    involved = _with_balances(movements, segments).where(was_below | is_below)
     return (
         scan_segments(involved, segments, episode=running_sum(starts.cast("int")))
         .groupBy("account", "episode")
@@ -76,7 +77,7 @@ def continue_balances(movements: DataFrame, openings: DataFrame) -> DataFrame:
     An opening balance is added first, like a movement, so that the rounding of a balance near zero
     does not depend on where a batch began.
     """
-    brought_forward = narrow_to_keys(openings, movements, "account").select(
+    brought_forward = openings.select(
         "account",
         F.col("balance").alias("movement"),
         F.lit(_BEFORE_ANY_OFFSET).alias("msg_offset"),
@@ -84,7 +85,7 @@ def continue_balances(movements: DataFrame, openings: DataFrame) -> DataFrame:
     )
     entries = movements.unionByName(brought_forward, allowMissingColumns=True)
     segments = Segments.measure(movements, ["account"], LOG_ORDER)
-    return _with_signs(entries, segments).where(F.col("msg_offset") > _BEFORE_ANY_OFFSET)
+    return _with_balances(entries, segments).where(F.col("msg_offset") > _BEFORE_ANY_OFFSET)
 
 
 def overdraft_alerts(balances: DataFrame) -> DataFrame:
@@ -114,14 +115,9 @@ def balance_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _with_signs(movements: DataFrame, segments: Segments) -> DataFrame:
+def _with_balances(movements: DataFrame, segments: Segments) -> DataFrame:
     """Add the `balance` after each movement, and whether it `was_below` and `is_below` zero."""
-    summed = scan_segments(
-        segments.assign(movements),
-        segments,
-        before=running_sum(F.col("movement"), include_current=False),
-        balance=running_sum(F.col("movement")),
-    )
-    return summed.withColumns(
-        {"was_below": F.zeroifnull("before") < 0, "is_below": F.col("balance") < 0}
+    summed = running_total(segments.assign(movements), segments, "movement")
+    return summed.withColumnRenamed("total_after", "balance").withColumns(
+        {"was_below": F.col("total_before") < 0, "is_below": F.col("balance") < 0}
     )
