@@ -44,6 +44,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "bank_outbox": _bank_outbox(random),
         "order_outbox": _order_outbox(random),
     }
+    for subject in ("order", "payment", "profile", "discount"):
+        tables[f"{subject}_arrivals"] = _arrivals(random, tables[f"{subject}_topic"])
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
 
@@ -61,6 +63,14 @@ def _topic(random: Random, count: int, make: Callable[[Random], Record]) -> list
     ]
 
 
+def _arrivals(random: Random, records: pa.Table) -> pa.Table:
+    """Arrivals that tie, precede their record, fall as offsets rise, or are missing."""
+    listed = records.filter([random.random() < 0.9 for _ in range(len(records))])
+    delays = [timedelta(hours=hours) for hours in (-1, 99, *DELAYS_HOURS)]
+    times = [time + random.choice(delays) for time in listed["msg_ts"].to_pylist()]
+    return listed.select(["msg_partition", "msg_offset"]).append_column("arrived_ts", [times])
+
+
 def _time(random: Random) -> datetime:
     return at(hours=random.randrange(40) * 12, milliseconds=random.choice(GAPS_MS))
 

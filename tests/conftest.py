@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tests.support import TopicFolder
-from topicworks.settings import BROADCAST_BYTES, SEGMENT_ROWS, configured
+from topicworks.settings import BROADCAST_BYTES, SEGMENT_ROWS, SESSION_DEFAULTS, configured
 
 # Settings under which a few dozen rows take the paths meant for busy keys and large tables.
 AS_IF_LARGE = {
@@ -23,6 +23,7 @@ def spark():
     """A session far from UTC, so that any result that depends on the time zone is wrong."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -5,7 +5,7 @@ from datetime import date
 from pathlib import Path
 
 from tests import examples
-from tests.support import Record, at, discount, movement, order, payment, rows
+from tests.support import Record, at, by_offset, discount, frame, movement, order, payment, rows
 from topicworks.plans.bank.activity import accounts_between
 from topicworks.plans.bank.jobs import (
     backfill_balances,
@@ -18,11 +18,14 @@ from topicworks.plans.colours.jobs import backfill_colour_counts, build_colour_c
 from topicworks.plans.orders.jobs import backfill_paid_orders
 from topicworks.plans.profiles.jobs import compact_changelog, merge_profiles
 from topicworks.plans.topics.jobs import collect_dead_letters
+from topicworks.plans.users.erasure import erase_users
 from topicworks.sources.topics import read_topic
 
 
 def published(spark, location, *more):
-    return rows(read_topic(spark, location), "msg_key", "msg_value", *more)
+    records = read_topic(spark, location)
+    by_offset(records)
+    return rows(records, "msg_key", "msg_value", *more)
 
 
 def test_paid_orders_are_rebuilt_the_same_by_every_run(spark, topic, output):
@@ -44,8 +47,7 @@ def test_balances_are_published_as_text_and_bad_records_quarantined(spark, topic
 def test_the_balance_changelog_holds_every_value_in_offset_order(spark, topic, output):
     movements = topic("movements", *examples.MOVEMENTS)
     updates = build_balance_changelog(spark, movements=movements.location, output=output)
-    of_one_account = rows(updates.where("msg_key = 'a'"), "msg_offset", "msg_value")
-    assert of_one_account == [(1, "10.5"), (2, "10.0"), (3, "15.0")]
+    assert by_offset(updates)["a"] == ["10.5", "10.0", "15.0"]
 
 
 def test_colours_are_counted_by_way_of_the_parsed_lines(spark, topic, output):
@@ -60,8 +62,8 @@ def test_colours_are_counted_by_way_of_the_parsed_lines(spark, topic, output):
 
 def test_the_colour_changelog_retracts_down_to_zero(spark, topic, output):
     lines = topic("lines", *examples.LINES).location
-    red = build_colour_changelog(spark, lines=lines, output=output).where("msg_key = 'red'")
-    assert rows(red, "msg_offset", "msg_value") == [(1, "1"), (2, "2"), (3, "1"), (4, "0")]
+    updates = build_colour_changelog(spark, lines=lines, output=output)
+    assert by_offset(updates)["red"] == ["1", "2", "1", "0"]
 
 
 def test_a_load_stores_or_quarantines_each_record_once(spark, topic, output):
@@ -139,3 +141,20 @@ def test_daily_sketches_answer_for_any_range_of_days(spark, topic, output):
     sketches = build_activity_sketches(spark, movements=movements.location, output=output)
     assert accounts_between(sketches, date(2025, 3, 8), date(2025, 3, 9)) == 3
     assert accounts_between(sketches, date(2025, 3, 10), date(2025, 3, 12)) == 0
+
+
+def test_erasure_follows_orders_into_payments_and_has_nothing_to_do_again(spark, topic, output):
+    sent = {
+        "profiles": [Record("Ann", "gold"), Record("ann", "gold")],
+        "movements": [movement("shared", 1, user="Ann"), Record(None, '{"user":"Ann"}')],
+        "orders": [order("Ann", "erased"), order("bob", "kept"), Record("Ann", None)],
+        "payments": [payment("erased"), payment("kept")],
+        "lines": [Record(None, "ANN,red"), Record(None, "ann,")],
+    }
+    frame(spark, "user_id string", [("Ann",), ("Ann",), (None,)]).write.parquet(f"{output}/users")
+    inputs = {name: topic(name, *records).location for name, records in sent.items()}
+    tables = ["profile_topic", "bank_topic", "order_topic", "payment_topic", "colour_topic"]
+    for folder in (f"{output}/once", f"{output}/twice"):
+        kept = erase_users(spark, users=f"{output}/users", **inputs, output=folder)
+        assert rows(kept, "topic", "msg_offset") == [(table, 1) for table in sorted(tables)]
+        inputs = {name: f"{folder}/{table}" for name, table in zip(sent, tables)}

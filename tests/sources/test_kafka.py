@@ -35,3 +35,11 @@ def test_a_keys_records_are_sent_in_log_order(spark):
     updates = [Record("ann", str(offset), msg_offset=offset) for offset in (5, 1, 4, 2, 3)]
     sent = kafka.to_kafka(records_frame(spark, *updates)).collect()
     assert [row.value for row in sent] == ["1", "2", "3", "4", "5"]
+
+
+def test_a_busy_key_needs_no_single_sender_if_only_its_last_value_or_no_order_matters(spark):
+    updates = [Record("ann", str(offset), msg_offset=offset) for offset in (5, 1, 4, 2, 3)]
+    records = records_frame(spark, *updates).repartition(3)
+    assert rows(kafka.to_kafka(records, changelog=True)) == [("ann", "5")]
+    senders = kafka.to_kafka(records, ordered=False).selectExpr("spark_partition_id()")
+    assert len(set(rows(senders))) > 1

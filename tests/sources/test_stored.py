@@ -24,6 +24,13 @@ def failing(spark):
     return spark.range(4, numPartitions=2).select(F.lit("a").alias("key"), total.alias("total"))
 
 
+def rows_scanned(executed):
+    """The rows that the sources of a finished query handed to it."""
+    leaves = executed._jdf.queryExecution().executedPlan().collectLeaves()
+    counters = [leaves.apply(n).metrics().get("numOutputRows") for n in range(leaves.size())]
+    return sum(counter.get().value() for counter in counters if counter.isDefined())
+
+
 def test_the_newest_whole_version_counts(spark, output):
     write_version(totals(spark, a=1), output)
     write_version(totals(spark, b=2), output)
@@ -96,3 +103,17 @@ def test_an_interrupted_merge_leaves_the_table_and_can_be_retried(spark, output)
     assert rows(table.read()) == [("a", 1)]
     table.apply(totals(spark, a=2), 1)
     assert rows(table.read()) == [("a", 3)]
+
+
+@pytest.mark.parametrize("keys", [3, 20])
+def test_a_look_up_reads_a_small_share_of_a_large_table(spark, output, keys):
+    size = 400_000
+    table = MergedTable(spark, output, SCHEMA, sum_by("key"), key="key")
+    with configured(spark, {"parquet.block.size": 32 << 10}):
+        table.apply(spark.range(size).selectExpr("string(id) AS key", "id AS total"), 0)
+    wanted = totals(spark, **{str(number): 1 for number in range(keys)})
+    table.apply(wanted, 1)
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.look_up(wanted)
+        assert dict(found.collect()) == {str(number): number + 1 for number in range(keys)}
+    assert keys < rows_scanned(found) < size / 8

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import examples
 from tests.streaming.faults import crash_after_every_write, forget_last_batches
-from tests.support import at, frame, movement, rows
+from tests.support import at, by_offset, frame, movement, rows
 from topicworks.operators.tables import changelog_table
 from topicworks.plans.bank.publishing import OUTBOX_SCHEMA, publish_movements
 from topicworks.sources.topics import read_topic
@@ -31,6 +31,7 @@ def test_each_movement_counts_once_through_crashes_and_retries(spark, topic, out
 
     updates = balance_updates(spark, output)
     assert rows(updates, "msg_key", "msg_value") == sorted([("a", "10.5"), *examples.BALANCES])
+    assert by_offset(updates)["a"] == ["10.5", "15.0"]
     assert rows(changelog_table(updates), "msg_key", "msg_value") == examples.BALANCES
     quarantined = rows(read_topic(spark, f"{output}/quarantine"), "msg_key", "msg_value")
     assert quarantined == [examples.BAD_MOVEMENT[:2]]

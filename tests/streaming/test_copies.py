@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from tests.support import Record, at, order, rows
+from tests.support import Record, at, by_offset, order, rows
 from topicworks.sources.topics import read_topic
 from topicworks.streaming.orders import stream_order_fanout
 from topicworks.streaming.topics import stream_archive
@@ -24,6 +24,7 @@ def test_each_branch_keeps_the_orders_key_and_time(spark, topic, output, progres
     assert branch("expensive") == [("ann", later, dear)]
     assert branch("lists") == [(None, at(), "[]"), ("ann", later, '["jam","jam"]')]
     assert branch("products") == [("ann", later, "jam")] * 2
+    assert by_offset(read_topic(spark, f"{output}/products")) == {"ann": ["jam", "jam"]}
 
 
 def test_the_archive_is_split_by_topic_and_utc_day(spark, topic, output, progress):

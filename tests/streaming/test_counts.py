@@ -1,11 +1,13 @@
-"""Counts that follow updates and deletes."""
+"""Counts, totals and discounts that follow updates and deletes."""
 
 from tests import examples
-from tests.support import Record, at, rows
+from tests.streaming.faults import crash_after_every_write
+from tests.support import Record, at, by_offset, discount, rows
 from topicworks.operators.tables import changelog_table
 from topicworks.sources.topics import read_topic
 from topicworks.streaming.colours import stream_colour_counts
-from topicworks.streaming.profiles import stream_profile_counts
+from topicworks.streaming.holdings import balance_by_profile, stream_balance_by_profile
+from topicworks.streaming.profiles import stream_discount_changes, stream_profile_counts
 
 
 def test_a_new_colour_retracts_the_old_but_a_stale_line_does_not(spark, topic, output, progress):
@@ -32,8 +34,37 @@ def test_only_touched_profiles_get_an_update(spark, topic, output, progress):
         locations = {"profiles": profiles.location, "output": output, "progress": progress}
         stream_profile_counts(spark, **locations).catch_up()
     updates = read_topic(spark, f"{output}/profile-counts")
-    assert rows(updates, "msg_offset", "msg_key", "msg_value") == [
-        (0, "gold", "1"),
-        (0, "silver", "1"),
-        (1, "gold", "0"),
-    ]
+    assert by_offset(updates) == {"gold": ["1", "0"], "silver": ["1"]}
+
+
+def test_money_follows_its_account_from_profile_to_profile(spark, topic, output, progress):
+    balances = topic("balances", Record("ann", "1E300"), Record("bob", "0.1"), Record("cy", "7.0"))
+    profiles = topic("profiles", Record("ann", "gold"), Record("bob", "gold"))
+
+    def totals():
+        inputs = {"balances": balances.location, "profiles": profiles.location}
+        stream_balance_by_profile(spark, **inputs, output=output, progress=progress).catch_up()
+        return rows(balance_by_profile(spark, output))
+
+    assert totals() == [("gold", 2, 1e300)]
+    profiles.send(Record("ann", None), Record("cy", ""))
+    balances.send(Record("cy", "-2.5"))
+    assert crash_after_every_write(totals) == [("", 1, -2.5), ("gold", 1, 0.1)]
+
+
+def test_a_new_discount_reaches_members_from_earlier_batches(spark, topic, output, progress):
+    profiles = topic("profiles", Record("ann", "gold"), Record("bob", "gold"))
+    discounts = topic("discounts", discount("gold", 5), discount("twin", 5))
+    inputs = {"profiles": profiles.location, "discounts": discounts.location}
+
+    def catch_up():
+        stream_discount_changes(spark, **inputs, output=output, progress=progress).catch_up()
+
+    catch_up()
+    profiles.send(Record("bob", "twin", at(hours=1)))
+    discounts.send(Record("gold", None, at(hours=1)))
+    crash_after_every_write(catch_up)
+    joined = '{"profile":"gold","old_discount":null,"new_discount":5.0}'
+    lost = '{"profile":"gold","old_discount":5.0,"new_discount":null}'
+    changes = read_topic(spark, f"{output}/discount-changes")
+    assert by_offset(changes) == {"ann": [joined, lost], "bob": [joined]}

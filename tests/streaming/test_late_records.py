@@ -1,11 +1,12 @@
 """When the jobs that wait decide, what they forget, and what becomes of records that come later."""
 
-from datetime import timedelta
+import threading
+from dataclasses import replace
 
 import pytest
 
 from tests.support import Record, at, order, payment, rows
-from topicworks.settings import COMPACT_EVERY, configured
+from topicworks.settings import COMPACT_EVERY, IDLE_SECONDS, configured
 from topicworks.sources.stored import read_table
 from topicworks.sources.topics import read_topic
 from topicworks.streaming.grace_join import stream_grace_join
@@ -49,28 +50,52 @@ def test_an_order_waits_for_a_profile_change_that_is_on_its_way(spark, topic, ou
         job().catch_up()
 
 
-def test_a_late_order_is_judged_while_its_payments_are_retained(spark, topic, output, progress):
-    orders = topic("orders", order("a", "unpaid"), order("a", "waiting", time=at(days=10)))
-    payments = topic(
-        "payments",
-        payment("beyond retention"),
-        payment("late but paid", time=at(days=7)),
-        payment("waiting", "FAILED", at(days=10)),
-    )
-    options = {"orders": orders.location, "payments": payments.location, "retention": timedelta(3)}
+def test_an_order_is_judged_however_late_it_comes(spark, topic, output, progress):
+    orders = topic("orders", order("a", "unpaid"), order("a", "waiting", time=at(days=40)))
+    payments = topic("payments", payment("late but paid"), Record(None, None, at(days=40)))
+    options = {"orders": orders.location, "payments": payments.location}
 
     stream_payment_timeouts(spark, **options, output=output, progress=progress).catch_up()
-    orders.send(
-        order("a", "beyond retention"),
-        order("a", "late but paid", time=at(days=7)),
-        order("a", "late and unpaid", time=at(days=7)),
-    )
+    orders.send(order("a", "late but paid"), order("a", "late and unpaid"))
     stream_payment_timeouts(spark, **options, output=output, progress=progress).catch_up()
 
     assert order_ids(spark, f"{output}/payment-timeouts") == ["late and unpaid", "unpaid"]
-    assert order_ids(spark, f"{output}/payment-timeouts-too-late") == ["beyond retention"]
     assert order_ids(spark, f"{progress}/waiting/table") == ["waiting"]
-    assert order_ids(spark, f"{progress}/context/table") == ["late but paid"]
+
+
+@pytest.mark.parametrize(("idle_seconds", "decided"), [(3600, []), (0, ["unpaid"])])
+def test_the_clock_waits_for_the_slowest_partition_unless_it_is_idle(
+    spark, topic, output, progress, idle_seconds, decided
+):
+    orders, payments = topic("orders"), topic("payments", payment("other", partition=1))
+    options = {"orders": orders.location, "payments": payments.location}
+    with configured(spark, {IDLE_SECONDS.name: idle_seconds}):
+        stream_payment_timeouts(spark, **options, output=output, progress=progress).catch_up()
+        orders.send(order("a", "unpaid"), order("a", "newest", time=at(days=9)))
+        payments.send(payment("newest", time=at(days=9)))
+        stream_payment_timeouts(spark, **options, output=output, progress=progress).catch_up()
+    assert order_ids(spark, f"{output}/payment-timeouts") == decided
+
+
+def test_a_partition_that_never_sends_does_not_stop_the_forgetting(spark, topic, output, progress):
+    orders = topic("orders", order("a", "old"), order("a", "new", time=at(days=9)))
+    options = {"orders": orders.location, "payments": topic("payments").location}
+    with configured(spark, {IDLE_SECONDS.name: 0}):
+        for _ in range(2):
+            stream_grace_join(spark, **options, output=output, progress=progress).catch_up()
+            orders.send(Record(None, None, at(days=9)))
+    assert order_ids(spark, f"{progress}/waiting/table") == ["new"]
+
+
+def test_a_running_job_settles_after_each_pass(spark, topic, output, progress):
+    inputs = {
+        "orders": topic("orders", order("a", "unpaid"), Record(None, None, at(days=2))).location,
+        "payments": topic("payments", Record(None, None, at(days=2))).location,
+    }
+    job = stream_payment_timeouts(spark, **inputs, output=output, progress=progress)
+    shutdown = threading.Event()
+    replace(job, settle=lambda: (job.settle(), shutdown.set())).run(shutdown)
+    assert order_ids(spark, f"{output}/payment-timeouts") == ["unpaid"]
 
 
 def test_the_grace_join_judges_lateness_within_a_partition(spark, topic, output, progress):
@@ -104,7 +129,8 @@ def test_no_copy_gets_through_even_once_its_report_is_forgotten(spark, topic, ou
     for _ in range(2):
         payments.send(*reports, *reports)
         locations = {"payments": payments.location, "output": output, "progress": progress}
-        ended = stream_clean_payments(spark, **locations).catch_up()
+        stream_clean_payments(spark, **locations).catch_up()
         clean = read_topic(spark, f"{output}/clean-payments")
         assert rows(clean, "msg_offset") == [(0,), (1,), (2,)]
-        assert ended["deduplicate"].lastProgress.stateOperators[0].numRowsTotal == 2
+    assert rows(read_topic(spark, f"{progress}/seen/table"), "msg_key") == [("new",)] * 2
+    assert rows(read_topic(spark, f"{output}/clean-payments-too-late"), "msg_key") == [("old",)] * 2

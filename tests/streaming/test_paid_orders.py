@@ -1,18 +1,31 @@
+from functools import partial
+
+import pytest
+from pyspark.sql import functions as F
+
 from tests import examples
 from tests.streaming.faults import crash_after_every_write
-from tests.support import Record, at, discount, order, payment, rows
+from tests.support import Record, at, by_offset, discount, order, payment, rows
+from topicworks.plans.orders.jobs import publish_paid_orders
 from topicworks.settings import COMPACT_EVERY, configured
+from topicworks.sources.stored import read_table
 from topicworks.sources.topics import read_topic
-from topicworks.streaming.paid_orders import stream_paid_orders, stream_paid_orders_live
+from topicworks.streaming.paid_orders import (
+    paid_order_table,
+    stream_paid_order_table,
+    stream_paid_orders,
+)
+from topicworks.streaming.waiting import WaitingRecords
 
 
 class Shop:
     """The four input topics of a paid-orders job, which is started anew for each step."""
 
-    def __init__(self, spark, define, topic, output, progress):
+    def __init__(self, spark, topic, output, progress):
         self.topics = {name: topic(name) for name in examples.PAID_ORDER_INPUTS}
         inputs = {name: folder.location for name, folder in self.topics.items()}
-        self._restart = lambda: define(spark, **inputs, output=output, progress=progress)
+        locations = inputs | {"output": output, "progress": progress}
+        self._restart = partial(stream_paid_orders, spark, **locations)
         self._read = lambda: read_topic(spark, f"{output}/paid-orders")
 
     def receive(self, **records):
@@ -21,32 +34,35 @@ class Shop:
         return self._restart().catch_up()
 
     def paid_orders(self):
+        by_offset(self._read())
         return rows(self._read(), "msg_key", "msg_value", "msg_ts")
 
 
 def test_the_stream_publishes_what_the_backfill_does(spark, topic, output, progress):
-    shop = Shop(spark, stream_paid_orders, topic, output, progress)
+    shop = Shop(spark, topic, output, progress)
     shop.receive(**examples.PAID_ORDER_INPUTS)
     assert shop.paid_orders() == examples.PAID_ORDERS
 
 
 def test_orders_wait_for_the_grace_and_are_then_forgotten(spark, topic, output, progress):
-    shop = Shop(spark, stream_paid_orders, topic, output, progress)
+    shop = Shop(spark, topic, output, progress)
     times = {"old": at(hours=23), "in grace": at(hours=24), "new": at(hours=48)}
-    ended = shop.receive(
+    shop.receive(
         profiles=[Record("ann", "gold")],
         discounts=[discount("gold", 1)],
         orders=[order("ann", name, time=time) for name, time in times.items()],
         payments=[payment("new", time=times["new"])],
     )
-    assert ended["match"].lastProgress.stateOperators[0].numRowsRemoved == 1
-
-    shop.receive(payments=[payment(name, time=times[name]) for name in ("old", "in grace")])
+    with configured(spark, {COMPACT_EVERY.name: 1}):
+        shop.receive(payments=[payment(name, time=times[name]) for name in ("old", "in grace")])
     assert [key for key, _, _ in shop.paid_orders()] == ["in grace", "new"]
+    assert rows(read_topic(spark, f"{output}/paid-orders-too-late"), "msg_key") == [("old",)]
+    remembered = read_table(spark, f"{progress}/waiting/table", "order_id string")
+    assert rows(remembered) == [("in grace",), ("new",), ("new",)]
 
 
 def test_with_live_tables_an_order_keeps_its_first_price(spark, topic, output, progress):
-    shop = Shop(spark, stream_paid_orders_live, topic, output, progress)
+    shop = Shop(spark, topic, output, progress)
     shop.receive(
         profiles=[Record("ann", "gold")],
         discounts=[discount("gold", 10)],
@@ -64,15 +80,68 @@ def test_with_live_tables_an_order_keeps_its_first_price(spark, topic, output, p
     ]
 
 
-def test_live_tables_survive_crashes_and_forgetting(spark, topic, output, progress):
-    shop = Shop(spark, stream_paid_orders_live, topic, output, progress)
-    history = [Record("ann", "trial"), Record("ann", "gold", at(days=1))]
-    shop.receive(profiles=history, discounts=[discount("gold", 10)])
-
-    shop.topics["profiles"].send(Record("ann", None, at(days=9, minutes=1)))
-    shop.topics["orders"].send(order("ann", "only", time=at(days=9)))
-    shop.topics["payments"].send(payment("only", time=at(days=9)))
-    with configured(spark, {COMPACT_EVERY.name: 1}):
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_an_old_order_finds_its_profile_through_crashes_and_rewrites(
+    spark, topic, output, progress, compact_every
+):
+    shop = Shop(spark, topic, output, progress)
+    with configured(spark, {COMPACT_EVERY.name: compact_every}):
+        shop.receive(
+            profiles=[Record("ann", "trial"), Record("ann", "gold", at(days=1))],
+            discounts=[discount("trial", 1), discount("gold", 10)],
+            orders=[order("ann", "new", time=at(days=40))],
+        )
+        shop.topics["profiles"].send(Record("ann", None, at(days=40, minutes=1)))
+        shop.topics["orders"].send(order("ann", "old"))
+        shop.topics["payments"].send(payment("old"), payment("new", time=at(days=40)))
         crash_after_every_write(shop.receive)
-    assert shop.paid_orders() == [examples.paid_order("only", "ann", 90.0, at(days=9))]
-    assert rows(read_topic(spark, f"{progress}/profiles/table"), "msg_value") == [("gold",)]
+    assert shop.paid_orders() == [
+        examples.paid_order("new", "ann", 90.0, at(days=40)),
+        examples.paid_order("old", "ann", 99.0, at()),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_third_of_the_orders_on_one_id_and_instant_are_matched_by_several_tasks(spark, progress):
+    def records(count, order_id):
+        return spark.range(count, numPartitions=4).select(
+            F.lit(0).alias("msg_partition"),
+            F.col("id").alias("msg_offset"),
+            F.lit(at()).alias("msg_ts"),
+            order_id.cast("string").alias("order_id"),
+        )
+
+    orders = records(60_000, F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    reports = records(60_000, F.col("id")).withColumn("status", F.lit("PAID"))
+    sizes_as_if_large = {
+        "spark.sql.shuffle.partitions": 50,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.files.maxPartitionBytes": "1m",
+    }
+    with configured(spark, sizes_as_if_large):
+        pairs = WaitingRecords(spark, progress).match(orders, reports, 0, oldest_admitted=0)
+        found = rows(pairs.select("order_offset", "order_id", F.spark_partition_id()))
+    assert [offset for offset, _, _ in found] == list(range(60_000))
+    assert len({task for _, order_id, task in found if order_id == "0"}) > 1
+
+
+def test_a_consumer_follows_the_topic_as_it_is_published_again(spark, topic, output, progress):
+    topics = {name: topic(name, *sent) for name, sent in examples.PAID_ORDER_INPUTS.items()}
+    locations = {"paid_orders": f"{output}/paid-orders", "output": output, "progress": progress}
+
+    def publish_and_consume():
+        inputs = {name: folder.location for name, folder in topics.items()}
+        records = rows(publish_paid_orders(spark, **inputs, output=output))
+        job = stream_paid_order_table(spark, **locations)
+        return records, sum(batch.numInputRows for batch in job.catch_up()["upsert"].recentProgress)
+
+    first, read = publish_and_consume()
+    assert (read, publish_and_consume()) == (4, (first, 0))
+    topics["orders"].send(order("ann", "paid twice", 60, at(seconds=50)))
+    later, read = publish_and_consume()
+    assert read == 1 and set(first) < set(later)
+    table = paid_order_table(spark, output).read().where("msg_key = 'paid twice'")
+    assert rows(table, "msg_key", "msg_value", "msg_ts", "records") == [
+        (*examples.paid_order("paid twice", "ann", 10.0, at(seconds=100)), 3)
+    ]

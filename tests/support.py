@@ -19,6 +19,8 @@ from topicworks.definitions import sql_definition, with_terms
 START = datetime(2025, 3, 8, tzinfo=UTC)
 # Columns with numbers as text, which the SQL definitions leave out.
 SPELT_BY_THE_JVM = ("balance_text", "receipt")
+# Columns whose values a query is free to choose, and which other tests check by their properties.
+FREELY_CHOSEN = {"paid_orders_handover": ("msg_partition", "msg_offset")}
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -119,15 +121,33 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def by_offset(records: DataFrame) -> dict[str, list[str]]:
+    """Each key's values as a consumer gets them, once the positions are found to be sound."""
+    placed = rows(records, "msg_partition", "msg_offset", "msg_key", "msg_value")
+    assert all(partition >= 0 and offset >= 0 for partition, offset, _, _ in placed)
+    assert len({record[:2] for record in placed}) == len(placed)
+    values = {}
+    for _, _, key, value in placed:
+        values.setdefault(key, []).append(value)
+    assert len({(partition, key) for partition, _, key, _ in placed}) == len(values)
+    return values
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a SELECT, which may use the shared terms, over the tables of a data folder."""
     return _connect(data_dir).sql(with_terms(statement)).to_arrow_table()
 
 
+def defined_rows(query: Callable, data_dir: str) -> pa.Table:
+    """What a query's SQL definition gives."""
+    return _connect(data_dir).sql(sql_definition(query)).to_arrow_table()
+
+
 def assert_matches_definition(spark: SparkSession, query: Callable, data_dir: str) -> int:
     """Compare a query with its SQL definition, and return the number of rows."""
-    expected = _connect(data_dir).sql(sql_definition(query)).to_arrow_table()
+    expected = defined_rows(query, data_dir)
     result = query(spark, data_dir).drop(*SPELT_BY_THE_JVM)
+    result = result.drop(*FREELY_CHOSEN.get(query.__name__, ()))
     assert result.columns == expected.column_names
     assert_same_rows(rows(result), rows(expected))
     return expected.num_rows

@@ -15,14 +15,26 @@ from topicworks.plans.profiles import jobs as profile_jobs
 from topicworks.plans.profiles import queries as profile_queries
 from topicworks.plans.topics import jobs as topic_jobs
 from topicworks.plans.topics import queries as topic_queries
+from topicworks.plans.users import erasure
 from topicworks.plans.users import queries as user_queries
-from topicworks.streaming import bank, colours, grace_join, orders, paid_orders, payments, profiles
+from topicworks.streaming import (
+    bank,
+    colours,
+    grace_join,
+    holdings,
+    orders,
+    paid_orders,
+    payments,
+    profiles,
+)
 from topicworks.streaming import queries as stream_queries
 from topicworks.streaming import topics
 
 # Each takes a session and keyword arguments, and does its work when called.
 BATCH_JOBS = (
     order_jobs.backfill_paid_orders,
+    order_jobs.publish_paid_orders,
+    order_jobs.correct_paid_orders,
     order_jobs.publish_order_outbox,
     order_jobs.rekey_order_topic,
     order_jobs.build_order_status,
@@ -44,12 +56,13 @@ BATCH_JOBS = (
     profile_jobs.build_profile_history,
     profile_jobs.compact_changelog,
     topic_jobs.collect_dead_letters,
+    erasure.erase_users,
 )
 
 # Each takes a session and keyword arguments, and returns a `StreamJob` that is not yet started.
 STREAM_JOBS = (
     paid_orders.stream_paid_orders,
-    paid_orders.stream_paid_orders_live,
+    paid_orders.stream_paid_order_table,
     orders.stream_order_fanout,
     orders.stream_orders_with_profile,
     orders.stream_product_demand,
@@ -64,6 +77,8 @@ STREAM_JOBS = (
     colours.stream_colour_counts,
     profiles.stream_profile_table,
     profiles.stream_profile_counts,
+    profiles.stream_discount_changes,
+    holdings.stream_balance_by_profile,
     topics.stream_archive,
     topics.stream_to_kafka,
 )

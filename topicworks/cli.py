@@ -11,9 +11,11 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 from topicworks.catalog import BATCH_JOBS, QUERIES, STREAM_JOBS
+from topicworks.settings import SESSION_DEFAULTS
 from topicworks.sources.stored import write_version
 from topicworks.streaming.job import TRIGGER_INTERVAL, StreamJob
 
@@ -25,10 +27,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("topicworks").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"topicworks {options.pop('command')}").getOrCreate()
+    spark = start_session(f"topicworks {options.pop('command')}")
     options.pop("run")(spark, **options)
 
 
+def start_session(name: str) -> SparkSession:
+    """The running session, or a new one with the defaults that `spark-submit` has not set."""
+    if running := SparkSession.getActiveSession():
+        return running
+    given = SparkContext.getOrCreate(SparkConf().setAppName(name)).getConf()
+    defaults = {key: given.get(key, value) for key, value in SESSION_DEFAULTS.items()}
+    return SparkSession.builder.config(map=defaults).getOrCreate()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds, as `run`, the function that takes the other options."""
     parser = argparse.ArgumentParser(prog="topicworks", description="Spark jobs for topics.")

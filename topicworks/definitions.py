@@ -4,18 +4,21 @@ A query's definition is the file of its name in the `sql` folder beside it. Defi
 to be obviously right, not fast, and may use the named subqueries of `terms.sql`.
 """
 
+import inspect
+import re
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def sql_definition(query: Callable) -> str | None:
     """One statement over the tables of a data folder; None if the result has no fixed form."""
-    package = query.__module__.rpartition(".")[0]
-    definition = files(package) / "sql" / f"{query.__name__}.sql"
+    definition = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_terms(definition.read_text("utf-8")) if definition.is_file() else None
 
 
 def with_terms(statement: str) -> str:
-    """A SELECT statement preceded by the shared terms."""
-    terms = (files("topicworks") / "terms.sql").read_text("utf-8")
+    """A SELECT statement, preceded by the shared terms if it uses any."""
+    terms = Path(__file__).with_name("terms.sql").read_text("utf-8")
+    if not any(name in statement for name in re.findall(r"^(\w+) .*AS \($", terms, re.MULTILINE)):
+        return statement
     return f"{terms}SELECT * FROM (\n{statement}\n)"

@@ -8,6 +8,9 @@ ENVELOPE_SCHEMA = (
     "msg_partition int, msg_offset bigint, msg_ts timestamp, msg_key string, msg_value string"
 )
 
+# When consumers could first read each record, on one clock for all topics.
+ARRIVAL_SCHEMA = "msg_partition int, msg_offset bigint, arrived_ts timestamp"
+
 # Identifies a record within its topic.
 POSITION = ("msg_partition", "msg_offset")
 # Order of arrival. It means something for a key that stays in one partition.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+# How far behind a job's clock a record may arrive and still count.
+GRACE = timedelta(hours=24)
 
 
 def millis(span: timedelta) -> int:
@@ -19,11 +21,6 @@ def interval_text(span: timedelta) -> str:
     return f"{millis(span)} milliseconds"
 
 
-def watermark_delay(grace: timedelta) -> str:
-    """The watermark delay that still admits a record exactly `grace` late."""
-    return interval_text(grace + timedelta(milliseconds=1))
-
-
 def interval(span: timedelta) -> Column:
     """A span as a literal to add to a timestamp."""
     return F.expr(f"INTERVAL {interval_text(span)}")

@@ -25,8 +25,8 @@ def interval_join(
     """Pair rows of equal key whose times differ by at most `window`, either way.
 
     The sides may share no column but the key. The join is on the key and a time slot, so a busy
-    key spreads over tasks, and a row meets only its neighbours in time. Streams need watermarks
-    on both time columns; Spark then drops state once it can no longer match.
+    key spreads over tasks, and a row meets only its neighbours in time. Adaptive execution splits
+    a slot that is still too large.
     """
     slot, reach = window * WINDOWS_PER_SLOT, interval(window)
     earliest, latest = F.col(right_time) - reach, F.col(right_time) + reach

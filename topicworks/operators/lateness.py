@@ -1,5 +1,7 @@
 """How late a record is, judged by its own partition alone, so that every replay agrees."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,7 @@ from topicworks.functions.clock import millis_between
 from topicworks.operators.scan import running_max, scan
 
 
-def with_lateness(records: DataFrame) -> DataFrame:
+def with_lateness(records: DataFrame, order: Sequence[str] = ("msg_offset",)) -> DataFrame:
     """Add `lateness_ms`: the lag behind the newest record so far in the `topic` and partition."""
-    clocked = scan(
-        records, ["topic", "msg_partition"], ["msg_offset"], _clock=running_max(F.col("msg_ts"))
-    )
+    clocked = scan(records, ["topic", "msg_partition"], order, _clock=running_max(F.col("msg_ts")))
     return clocked.select(*records.columns, millis_between("msg_ts", "_clock").alias("lateness_ms"))

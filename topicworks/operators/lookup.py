@@ -33,7 +33,7 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     This spares a large table from being shuffled for the sake of a small micro-batch.
     """
-    keys = wanted.select(key)
+    keys = wanted.select(key).distinct()
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 

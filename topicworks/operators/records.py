@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.envelope import DEFAULT_PARTITIONS, TIME_ORDER, partition_for, position_as
@@ -13,6 +13,11 @@ from topicworks.functions.text import number_text
 from topicworks.operators.scan import running_count, scan
 from topicworks.sources.scratch import materialize
 
+# Each batch of a written topic has a range of offsets of its own, so topics have gaps.
+OFFSETS_PER_BATCH = 1 << 40
+
+_LANES = 1 << 16
+
 
 def first_match(rules: Sequence[tuple[Column, str]], default: str) -> Column:
     """The label of the first rule whose condition holds."""
@@ -44,18 +49,35 @@ def encode_records(
     )
 
 
-def text_updates(key: str, value: str, *, offset: Column, time: Column) -> list[Column]:
-    """The envelope of a changelog record that sets a key to a number, both as text.
+def text_record(key: str, value: str) -> list[Column]:
+    """The key and value of a changelog record that sets a key to a number, both as text."""
+    return [F.col(key).alias("msg_key"), number_text(F.col(value)).alias("msg_value")]
+
+
+def with_positions(
+    records: DataFrame, order: Sequence[str], batch_id: int = 0, partition: Column | None = None
+) -> DataFrame:
+    """Give a batch of records their key's partition, and offsets that rise there in `order`.
 
-    `offset` must rise over one key's updates; different keys may share an offset.
+    The order must have no ties. Offsets lie above those of all batches with lower numbers, and a
+    repeat of the batch gives the same ones.
     """
-    return [
-        partition_for(F.col(key)).alias("msg_partition"),
-        offset.cast("bigint").alias("msg_offset"),
-        time.alias("msg_ts"),
-        F.col(key).alias("msg_key"),
-        number_text(F.col(value)).alias("msg_value"),
-    ]
+    target = partition_for(F.col("msg_key")) if partition is None else partition
+    placed = materialize(records.withColumn("msg_partition", target))
+    numbered = scan(placed, ["msg_partition"], order, _place=running_count())
+    return numbered.withColumn("msg_offset", _offset(batch_id, F.col("_place"))).drop("_place")
+
+
+def as_updates(records: DataFrame, batch_id: int = 0) -> DataFrame:
+    """`with_positions` for one record per key. No key is busy, so a single window will do."""
+    lane = F.pmod(F.xxhash64("msg_key"), F.lit(_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy("msg_key")).cast("bigint")
+    return records.withColumns(
+        {
+            "msg_partition": partition_for(F.col("msg_key")),
+            "msg_offset": _offset(batch_id, place * _LANES + lane),
+        }
+    )
 
 
 def rekey(records: DataFrame, key: Column, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
@@ -76,3 +98,7 @@ def rekey(records: DataFrame, key: Column, partitions: int = DEFAULT_PARTITIONS)
         F.col("_to").alias("msg_partition"),
         (F.col("_place") - 1).alias("msg_offset"),
     )
+
+
+def _offset(batch_id: int, place: Column) -> Column:
+    return place + batch_id * OFFSETS_PER_BATCH

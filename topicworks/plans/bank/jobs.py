@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicworks.envelope import ENVELOPE, ENVELOPE_SCHEMA, POSITION, position_as
 from topicworks.operators.decode import decode_lenient, decode_strict, split_invalid
-from topicworks.operators.records import text_updates
+from topicworks.operators.records import as_updates, text_record, with_positions
 from topicworks.operators.tables import sum_by
 from topicworks.payloads import MOVEMENT
 from topicworks.plans.bank.activity import daily_sketches
@@ -41,23 +41,22 @@ def backfill_balances(spark: SparkSession, *, movements: str, output: str) -> Da
     checked = decode_lenient(read_topic(spark, movements), MOVEMENT).withColumns(
         {"account": F.col("msg_key"), "invalid": F.when(~F.col("is_valid"), F.struct(*ENVELOPE))}
     )
-    groups = materialize(account_balances(checked, "invalid", as_of=F.max("msg_ts")))
+    groups = materialize(account_balances(checked, "invalid", msg_ts=F.max("msg_ts")))
     invalid = groups.where(F.isnotnull("invalid")).select("invalid.*")
     write_version(invalid, f"{output}/{QUARANTINE}")
 
     totals = groups.where(F.isnull("invalid") & F.isnotnull("account"))
-    update = text_updates("account", "balance", offset=F.lit(0), time=F.col("as_of"))
-    return write_version(totals.select(*update, "movements"), f"{output}/{BALANCES_TOPIC}")
+    records = totals.select(*text_record("account", "balance"), "msg_ts", "movements")
+    return write_version(as_updates(records), f"{output}/{BALANCES_TOPIC}")
 
 
 def build_balance_changelog(spark: SparkSession, *, movements: str, output: str) -> DataFrame:
     """Write every successive balance of every account to `<output>/balance-updates`."""
     records = running_balances(valid_movements(read_topic(spark, movements))).select(
-        *text_updates("account", "balance", offset=F.col("seq"), time=F.col("msg_ts")),
-        *position_as("source"),
-        "movement",
+        *text_record("account", "balance"), "msg_ts", *position_as("source"), "movement", "seq"
     )
-    return write_version(records, f"{output}/balance-updates")
+    updates = with_positions(records, ["source_offset", "source_partition"])
+    return write_version(updates, f"{output}/balance-updates")
 
 
 def read_balances(records: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def load_movements(spark: SparkSession, *, movements: str, output: str) -> DataF
     """Add new records to `<output>/movements`, by booking day, or to `<output>/quarantine`."""
     table = BatchLog(spark, f"{output}/movements", TABLE_SCHEMA, partition_by=["booking_day"])
     quarantine = BatchLog(spark, f"{output}/{QUARANTINE}", ENVELOPE_SCHEMA)
-    fresh = table.unseen(quarantine.unseen(read_topic(spark, movements), POSITION), POSITION)
+    fresh = quarantine.unseen(table.unseen(read_topic(spark, movements), POSITION), POSITION)
     if not fresh.isEmpty():
         with split_invalid(fresh, MOVEMENT) as (valid, invalid):
             quarantine.append(invalid, quarantine.next_batch_id())

@@ -71,7 +71,7 @@ def running_balance_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movement with its account's balance after it, read back from the changelog."""
     records = jobs.build_balance_changelog(spark, **_locations(spark, data_dir))
     return jobs.read_balances(records).select(
-        *source_position(), "account", "movement", F.col("msg_offset").alias("seq"), "balance"
+        *source_position(), "account", "movement", "seq", "balance"
     )
 
 

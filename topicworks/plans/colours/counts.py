@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from topicworks.envelope import TIME_ORDER
 from topicworks.functions.clock import utc_day
 from topicworks.operators.lookup import lookup_join
-from topicworks.operators.scan import running_count, running_sum, scan
+from topicworks.operators.scan import running_sum, scan
 from topicworks.operators.tables import count_members, latest_by_key, membership_deltas
 from topicworks.sources.scratch import materialize
 
@@ -28,15 +28,9 @@ def users_per_colour(choices: DataFrame) -> DataFrame:
 
 
 def count_updates(choices: DataFrame) -> DataFrame:
-    """Every retraction and addition, with the colour's `users` after it and its `update` number."""
+    """Every retraction and addition, with the colour's `users` after it."""
     deltas = materialize(membership_deltas(choices, "user_id", "colour", TIME_ORDER))
-    return scan(
-        deltas,
-        ["colour"],
-        [*TIME_ORDER, "delta"],
-        users=running_sum(F.col("delta")),
-        update=running_count(),
-    )
+    return scan(deltas, ["colour"], [*TIME_ORDER, "delta"], users=running_sum(F.col("delta")))
 
 
 def daily_counts(choices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import position_as
-from topicworks.operators.records import text_updates
+from topicworks.operators.records import as_updates, text_record, with_positions
 from topicworks.plans.colours.counts import count_updates, users_per_colour
 from topicworks.plans.colours.lines import (
     BLOCKLIST,
@@ -36,22 +36,18 @@ def backfill_colour_counts(
     """Rebuild `<output>/colour-counts`, by way of the topic of parsed lines."""
     parsed = rekey_colour_lines(spark, lines=lines, output=output, blocklist=blocklist)
     choices = records_to_choices(parsed)
-    as_of = choices.agg(F.max("msg_ts")).scalar()
-    records = users_per_colour(choices).select(
-        text_updates("colour", "users", offset=F.lit(0), time=as_of)
-    )
-    return write_version(records, f"{output}/{COUNTS_TOPIC}")
+    as_of = choices.agg(F.max("msg_ts")).scalar().alias("msg_ts")
+    records = users_per_colour(choices).select(*text_record("colour", "users"), as_of)
+    return write_version(as_updates(records), f"{output}/{COUNTS_TOPIC}")
 
 
 def build_colour_changelog(spark: SparkSession, *, lines: str, output: str) -> DataFrame:
     """Write every change of every colour's count to `<output>/colour-count-updates`."""
     records = count_updates(parse_lines(read_topic(spark, lines))).select(
-        *text_updates("colour", "users", offset=F.col("update"), time=F.col("msg_ts")),
-        *position_as("source"),
-        "delta",
-        "user_id",
+        *text_record("colour", "users"), "msg_ts", *position_as("source"), "delta", "user_id"
     )
-    return write_version(records, f"{output}/colour-count-updates")
+    updates = with_positions(records, ["msg_ts", "source_partition", "source_offset", "delta"])
+    return write_version(updates, f"{output}/colour-count-updates")
 
 
 def read_counts(records: DataFrame) -> DataFrame:

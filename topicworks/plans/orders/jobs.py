@@ -1,26 +1,36 @@
 """Batch jobs that store order topics, tables and models."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import DEFAULT_PARTITIONS, POSITION
+from topicworks.functions.clock import GRACE
 from topicworks.operators.decode import decode_valid
 from topicworks.operators.records import rekey
 from topicworks.payloads import ORDER
 from topicworks.plans.orders import likelihood
-from topicworks.plans.orders.matching import paid_order_records, with_payload
+from topicworks.plans.orders.matching import (
+    PAID_ORDER_SCHEMA,
+    PAIR_POSITION,
+    in_pair_order,
+    paid_order_records,
+    pair_records,
+    pair_up,
+)
 from topicworks.plans.orders.pricing import priced
 from topicworks.plans.orders.recommendations import suggest_products
+from topicworks.plans.orders.reconciliation import corrections
 from topicworks.plans.orders.records import paid_reports, valid_orders, valid_payments
 from topicworks.plans.orders.reports import order_status
 from topicworks.sources.outbox import publish
-from topicworks.sources.stored import read_table, write_version
-from topicworks.sources.topics import read_topic
+from topicworks.sources.stored import BatchLog, read_table, write_version
+from topicworks.sources.topics import read_topic, with_arrival
 
 PAID_ORDERS_TOPIC = "paid-orders"
+CORRECTION_VALUE = "published_amount double, correct_amount double, correction string"
 
 OUTBOX_SCHEMA = (
     "entry_id bigint, order_id string, user_id string, products array<string>, amount double, "
@@ -32,14 +42,43 @@ def backfill_paid_orders(
     spark: SparkSession, *, orders: str, profiles: str, discounts: str, payments: str, output: str
 ) -> DataFrame:
     """Rebuild `<output>/paid-orders`: the discounted orders paid within five minutes."""
-    discounted = priced(
-        valid_orders(read_topic(spark, orders)),
-        read_topic(spark, profiles),
-        read_topic(spark, discounts),
+    records = _paid_orders(spark, orders, profiles, discounts, payments)
+    return write_version(in_pair_order(records), f"{output}/{PAID_ORDERS_TOPIC}")
+
+
+def publish_paid_orders(
+    spark: SparkSession, *, orders: str, profiles: str, discounts: str, payments: str, output: str
+) -> DataFrame:
+    """Append the paid orders that `<output>/paid-orders` lacks. No published record moves."""
+    records = _paid_orders(spark, orders, profiles, discounts, payments)
+    return _publish_new_pairs(records, f"{output}/{PAID_ORDERS_TOPIC}")
+
+
+def correct_paid_orders(
+    spark: SparkSession,
+    *,
+    orders: str,
+    profiles: str,
+    discounts: str,
+    payments: str,
+    order_arrivals: str,
+    profile_arrivals: str,
+    discount_arrivals: str,
+    payment_arrivals: str,
+    output: str,
+    grace: timedelta = GRACE,
+) -> DataFrame:
+    """Append to `<output>/paid-order-corrections` what late records change, once for each pair."""
+    pairs = corrections(
+        with_arrival(read_topic(spark, orders), order_arrivals),
+        with_arrival(read_topic(spark, profiles), profile_arrivals),
+        with_arrival(read_topic(spark, discounts), discount_arrivals),
+        with_arrival(read_topic(spark, payments), payment_arrivals),
+        grace,
     )
-    paid = paid_reports(read_topic(spark, payments))
-    records = paid_order_records(with_payload(discounted), paid)
-    return write_version(records, f"{output}/{PAID_ORDERS_TOPIC}")
+    value = F.struct("published_amount", "correct_amount", "correction")
+    records = pair_records(pairs, F.to_json(value, {"ignoreNullFields": "false"}))
+    return _publish_new_pairs(records, f"{output}/paid-order-corrections")
 
 
 def publish_order_outbox(spark: SparkSession, *, outbox: str, output: str) -> DataFrame:
@@ -103,3 +142,19 @@ def score_orders(
     scores = likelihood.score(PipelineModel.load(model), features)
     columns = (*POSITION, "order_id", "probability")
     return write_version(scores.select(*columns), f"{output}/order-scores")
+
+
+def _paid_orders(
+    spark: SparkSession, orders: str, profiles: str, discounts: str, payments: str
+) -> DataFrame:
+    changelogs = read_topic(spark, profiles), read_topic(spark, discounts)
+    discounted = priced(valid_orders(read_topic(spark, orders)), *changelogs)
+    return paid_order_records(pair_up(discounted, paid_reports(read_topic(spark, payments))))
+
+
+def _publish_new_pairs(records: DataFrame, location: str) -> DataFrame:
+    topic = BatchLog(records.sparkSession, location, PAID_ORDER_SCHEMA)
+    batch_id, fresh = topic.next_batch_id(), topic.unseen(records, PAIR_POSITION)
+    if batch_id == 0 or not fresh.isEmpty():
+        topic.append(in_pair_order(fresh, batch_id), batch_id)
+    return topic.read()

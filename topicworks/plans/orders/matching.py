@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicworks.envelope import POSITION, TIME_ORDER
-from topicworks.functions.clock import millis, watermark_delay
+from topicworks.envelope import ENVELOPE, ENVELOPE_SCHEMA, TIME_ORDER
+from topicworks.functions.clock import instant, interval, millis
 from topicworks.operators.decode import decode_strict
 from topicworks.operators.intervals import Span, count_in_spans, interval_join, nearest_gap
+from topicworks.operators.records import with_positions
 from topicworks.operators.tables import latest_by_key
 from topicworks.payloads import ORDER
 
@@ -17,44 +18,48 @@ PAYMENT_WINDOW = timedelta(minutes=5)
 
 PAIR_POSITION = ("order_partition", "order_offset", "payment_partition", "payment_offset")
 PAID_ORDER_SCHEMA = (
-    "order_partition int, order_offset bigint, payment_partition int, payment_offset bigint, "
-    "msg_ts timestamp, msg_key string, msg_value string"
+    f"{ENVELOPE_SCHEMA}, "
+    "order_partition int, order_offset bigint, payment_partition int, payment_offset bigint"
 )
 
+# By the orders' time order, then by the reports'.
+_PAIR_ORDER = ("order_ts", *PAIR_POSITION[:2], "payment_ts", *PAIR_POSITION[2:])
 
-def pair_up(orders: DataFrame, payments: DataFrame, grace: timedelta | None = None) -> DataFrame:
-    """One row per order and report within the window; `joined_ts` is the later of their times.
 
-    Streams need a `grace`: how far behind the newest record one may arrive and still match.
-    """
-    pairs = interval_join(
-        _side(orders, "order", grace),
-        _side(payments, "payment", grace),
-        "order_id",
-        "order_ts",
-        "payment_ts",
-        PAYMENT_WINDOW,
-    )
+def pair_up(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per order and report within the window; `joined_ts` is the later of their times."""
+    sides = _side(orders, "order"), _side(payments, "payment")
+    pairs = interval_join(*sides, "order_id", "order_ts", "payment_ts", PAYMENT_WINDOW)
     return pairs.withColumn("joined_ts", F.greatest("order_ts", "payment_ts"))
 
 
-def with_payload(orders: DataFrame) -> DataFrame:
-    """Orders cut down to what a match needs, with their JSON as `msg_value`."""
-    return orders.select(*POSITION, "msg_ts", "order_id", ORDER.encode().alias("msg_value"))
+def in_reach_of(records: DataFrame) -> Column:
+    """A filter for the times that could match any of the records, in literals that skip files."""
+    time, window = F.col("msg_ts"), interval(PAYMENT_WINDOW)
+    first, last = records.agg(F.unix_millis(F.min(time)), F.unix_millis(F.max(time))).first()
+    return time.between(instant(first) - window, instant(last) + window)
 
 
-def paid_order_records(
-    orders: DataFrame, paid: DataFrame, grace: timedelta | None = None
-) -> DataFrame:
-    """The paid-orders topic: an order's `msg_value` under its id, once per matching report."""
-    return pair_up(orders, paid.drop("status"), grace).select(
-        *PAIR_POSITION,
+def pair_records(pairs: DataFrame, value: Column) -> DataFrame:
+    """Pairs as records under their order's id, still without positions."""
+    return pairs.select(
+        *_PAIR_ORDER,
         F.col("joined_ts").alias("msg_ts"),
         F.col("order_id").alias("msg_key"),
-        "msg_value",
+        value.alias("msg_value"),
     )
 
 
+def paid_order_records(pairs: DataFrame) -> DataFrame:
+    """The records of the paid-orders topic: the order as JSON, once per matching report."""
+    return pair_records(pairs, ORDER.encode())
+
+
+def in_pair_order(records: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Give a batch of pair records offsets that rise with their orders' and reports' times."""
+    return with_positions(records, _PAIR_ORDER, batch_id).select(*ENVELOPE, *PAIR_POSITION)
+
+
 def read_paid_orders(records: DataFrame) -> DataFrame:
     """The records of the paid-orders topic as typed rows."""
     return decode_strict(records, ORDER).select(
@@ -79,8 +84,7 @@ def last_paid_versions(orders: DataFrame, paid: DataFrame) -> DataFrame:
     return latest_by_key(settled, "order_id", TIME_ORDER)
 
 
-def _side(records: DataFrame, name: str, grace: timedelta | None) -> DataFrame:
-    renamed = records.withColumnsRenamed(
+def _side(records: DataFrame, name: str) -> DataFrame:
+    return records.withColumnsRenamed(
         {f"msg_{part}": f"{name}_{part}" for part in ("partition", "offset", "ts")}
     )
-    return renamed if grace is None else renamed.withWatermark(f"{name}_ts", watermark_delay(grace))

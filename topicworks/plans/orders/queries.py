@@ -120,6 +120,19 @@ def paid_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.read_paid_orders(published)
 
 
+def late_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid orders to add, withdraw or reprice because records arrived out of order."""
+    subjects = ("order", "profile", "discount", "payment")
+    published = jobs.correct_paid_orders(
+        spark,
+        **{f"{name}s": table_in(data_dir, f"{name}_topic") for name in subjects},
+        **{f"{name}_arrivals": table_in(data_dir, f"{name}_arrivals") for name in subjects},
+        output=scratch_folder(spark, "orders"),
+    )
+    value = F.inline(F.array(F.from_json("msg_value", jobs.CORRECTION_VALUE)))
+    return published.select(*matching.PAIR_POSITION, F.col("msg_key").alias("order_id"), value)
+
+
 def order_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each order record did or did not reach the paid-orders topic."""
     topics = topics_in(spark, data_dir, "order_topic", "profile_topic", "discount_topic")

@@ -1,6 +1,7 @@
 """User queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicworks.envelope import POSITION
 from topicworks.operators.tables import last_records
@@ -10,8 +11,11 @@ from topicworks.plans.colours.counts import user_colours
 from topicworks.plans.colours.lines import parse_lines
 from topicworks.plans.orders.records import valid_orders
 from topicworks.plans.profiles.tables import live_profiles
+from topicworks.plans.users.erasure import erase_users
 from topicworks.plans.users.views import overview, with_balance
-from topicworks.sources.topics import keyed, topic_in
+from topicworks.sources.scratch import scratch_folder
+from topicworks.sources.stored import write_version
+from topicworks.sources.topics import keyed, table_in, topic_in
 
 
 def orders_with_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +35,20 @@ def user_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         account_balances(valid_movements(topic_in(spark, data_dir, "bank_topic"))),
         valid_orders(keyed(topic_in(spark, data_dir, "order_topic"))),
     )
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five topics rewritten without the users whose profile ends deleted."""
+    folder = scratch_folder(spark, "erasure")
+    deleted = last_records(topic_in(spark, data_dir, "profile_topic")).where(F.isnull("msg_value"))
+    write_version(deleted.select(F.col("msg_key").alias("user_id")), f"{folder}/users")
+    return erase_users(
+        spark,
+        users=f"{folder}/users",
+        profiles=table_in(data_dir, "profile_topic"),
+        movements=table_in(data_dir, "bank_topic"),
+        orders=table_in(data_dir, "order_topic"),
+        payments=table_in(data_dir, "payment_topic"),
+        lines=table_in(data_dir, "colour_topic"),
+        output=f"{folder}/cleaned",
+    )

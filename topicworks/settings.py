@@ -28,9 +28,19 @@ COMPACT_EVERY = Setting("spark.topicworks.compactEvery", 16)
 # The most that one micro-batch takes from each folder or Kafka topic. Unset takes all there is.
 FILES_PER_BATCH = Setting("spark.topicworks.filesPerBatch")
 RECORDS_PER_BATCH = Setting("spark.topicworks.recordsPerBatch")
+# How long a job's clock waits, by the wall clock, for a partition that sends nothing.
+IDLE_SECONDS = Setting("spark.topicworks.idleSeconds", 3600)
 
+# For a new session. Jobs run many short queries of the same shapes, one set for each micro-batch,
+# and with these their generated code is compiled once and not for each of them.
+SESSION_DEFAULTS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 # Spark's default Parquet timestamps carry no statistics, so a filter on time could skip no file.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A row group is the least that a look-up by key can read.
+KEYED_TABLE_DEFAULTS = {"parquet.block.size": 4 << 20}
 # For the short stay of cached rows, compressing them costs more than it saves.
 CACHE_DEFAULTS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 # Streaming state lives on disk, and only its changes are uploaded.

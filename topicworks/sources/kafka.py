@@ -50,14 +50,19 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(records: DataFrame) -> DataFrame:
+def to_kafka(records: DataFrame, *, changelog: bool = False, ordered: bool = True) -> DataFrame:
     """A batch of records as the connector's rows. The broker assigns position and time.
 
-    One task sends all of a key's records, in log order, or an older value could end up as the last.
+    Of a `changelog` only each key's last record is sent. Otherwise one task sends all of a key's
+    records, in log order; a topic that need not be `ordered` is sent by the tasks that read it.
     """
-    sender = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
-    ordered = records.repartition(sender).sortWithinPartitions(*LOG_ORDER)
-    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    if changelog:
+        last = F.max_by("msg_value", F.struct(*LOG_ORDER)).alias("msg_value")
+        records = records.where(F.isnotnull("msg_key")).groupBy("msg_key").agg(last)
+    elif ordered:
+        sender = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
+        records = records.repartition(sender).sortWithinPartitions(*LOG_ORDER)
+    return records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 def _parse(location: str) -> tuple[str, str, dict[str, str]]:

@@ -5,7 +5,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicworks.envelope import ENVELOPE_SCHEMA
 from topicworks.sources.stored import BatchLog
 
 
@@ -17,7 +16,9 @@ class Replay:
 
     def __init__(self, spark: SparkSession, folder: str, parts: Mapping[str, Sequence[DataFrame]]):
         self.locations = {name: f"{folder}/{name}" for name in parts}
-        self._logs = [BatchLog(spark, path, ENVELOPE_SCHEMA) for path in self.locations.values()]
+        self._logs = [
+            BatchLog(spark, path, parts[name][0].schema) for name, path in self.locations.items()
+        ]
         self._deliveries = list(zip(*parts.values(), strict=True))
 
     def deliveries(self) -> Iterator[int]:
@@ -35,15 +36,16 @@ def split_by_offset(records: DataFrame, count: int) -> list[DataFrame]:
     )
     part = _part_of(F.col("msg_offset"), F.col("_first"), F.col("_last"), count)
     # One row per partition of the topic, however many records it holds.
-    ranged = records.join(F.broadcast(ranges), "msg_partition")
+    measured = records.sparkSession.createDataFrame(ranges.toArrow())
+    ranged = records.join(F.broadcast(measured), "msg_partition")
     return [ranged.where(part == number).select(*records.columns) for number in range(count)]
 
 
 def split_by_time(
-    topics: Mapping[str, DataFrame], pace: DataFrame, count: int
+    topics: Mapping[str, DataFrame], pace: DataFrame, count: int, by: str = "msg_ts"
 ) -> dict[str, list[DataFrame]]:
     """Topics in parts that cover the same periods: equal shares of the time that `pace` spans."""
-    time = F.unix_millis("msg_ts")
+    time = F.unix_millis(by)
     first, last = pace.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
     part = _part_of(time, F.lit(first), F.lit(last), count)
     return {

@@ -8,13 +8,17 @@ Nothing here overwrites or deletes what was committed, so a failed write harms n
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicworks.operators.lookup import narrow_to_keys
 from topicworks.settings import COMPACT_EVERY
+from topicworks.sources.buckets import BUCKET, commit_by_bucket, in_buckets_of
 from topicworks.sources.folder import Folder
+from topicworks.sources.scratch import materialize
 
 Schema = StructType | str
 Transform = Callable[[DataFrame], DataFrame]
@@ -88,10 +92,16 @@ class BatchLog:
         return self.append(fresh, batch_id)
 
     def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """The rows whose identity the log does not hold."""
+        """The rows whose identity the log does not hold.
+
+        The last column of the identity should be an offset: files beyond its range are skipped.
+        """
         if not self.batch_ids():
             return rows
-        return rows.join(self.read().select(*identity), list(identity), "left_anti")
+        offset = F.col(identity[-1])
+        first, last = rows.agg(F.min(offset), F.max(offset)).first()
+        held = self.read().where(offset.between(first, last)).select(*identity)
+        return materialize(rows.join(held, list(identity), "left_anti"))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -106,12 +116,20 @@ class MergedTable:
     `merge` folds rows into the table's rows, such as the sum or the latest per key. It must
     accept its own output, because it is applied to each batch and again when batches are read
     together. Without it the table is simply all its rows. Version N of the table holds every
-    batch below N; a read opens the newest version and the batches since.
+    batch below N; a read opens the newest version and the batches since. A table with a `key` is
+    stored by that column's hash, so that `look_up` reads little more than it is asked for.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: Schema, merge: Transform | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        merge: Transform | None = None,
+        *,
+        key: str | None = None,
     ):
+        self._key = key
         self.changes = BatchLog(spark, f"{location}/changes", schema)
         self._versions = Folder(spark, f"{location}/table")
         self._merge = merge or _unchanged
@@ -129,24 +147,43 @@ class MergedTable:
             raise ValueError(f"{self.changes.folder.location} is already past batch {batch_id}")
         if self._is_worth_rewriting(version, pending):
             self.compact(retain)
-        return self.changes.append(self._merge(changes), batch_id)
+        return self._commit(self.changes.folder, f"batch={batch_id}", self._merge(changes))
 
     def compact(self, retain: Transform | None = None) -> None:
         """Write the table as a new version. Reads no longer need the folders numbered below it."""
         _, pending = self._parts()
         if pending:
-            rows = (retain or _unchanged)(self.read()).select(*self.changes.schema.names)
-            self._versions.commit(f"version={pending[-1] + 1}", rows)
+            rows = (retain or _unchanged)(self.read())
+            self._commit(self._versions, f"version={pending[-1] + 1}", rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch; a retried batch starts from the latter."""
-        version, pending = self._parts(before)
-        rows = self.changes.read(pending)
+        return self._read_some(before)
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, for the keys that occur in `wanted`. If they are very many, for all keys."""
+        if self._parts(before) == (0, []):
+            return self.read(before)
+        narrow = partial(narrow_to_keys, wanted=wanted, key=self._key)
+        return self._read_some(before, in_buckets_of(wanted, self._key), narrow)
+
+    def _read_some(
+        self, before: int | None, buckets: Column | None = None, narrow: Transform | None = None
+    ) -> DataFrame:
+        (version, pending), schema = self._parts(before), self.changes.schema
+        rows = _read(self.changes.folder, [f"batch={n}" for n in pending], schema, buckets)
         if version:
-            rows = rows.union(_read(self._versions, [f"version={version}"], self.changes.schema))
-        if len(pending) + bool(version) <= 1:
-            return rows
-        return self._merge(rows).select(*self.changes.schema.names)
+            rows = rows.union(_read(self._versions, [f"version={version}"], schema, buckets))
+        rows = (narrow or _unchanged)(rows)
+        if len(pending) + bool(version) > 1:
+            rows = self._merge(rows)
+        return rows.select(*schema.names)
+
+    def _commit(self, folder: Folder, name: str, rows: DataFrame) -> bool:
+        rows = rows.select(*self.changes.schema.names)
+        if self._key:
+            return commit_by_bucket(folder, name, rows, self._key)
+        return folder.commit(name, rows)
 
     def _is_worth_rewriting(self, version: int, pending: Sequence[int]) -> bool:
         if not pending or len(pending) % self._compact_every:
@@ -162,12 +199,16 @@ class MergedTable:
         return version, [n for n in self.changes.batch_ids() if version <= n < end]
 
 
-def _read(folder: Folder, names: Sequence[str], schema: StructType) -> DataFrame:
+def _read(
+    folder: Folder, names: Sequence[str], schema: StructType, buckets: Column | None = None
+) -> DataFrame:
     if not names:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return folder.spark.range(0).select(*nulls).where(F.lit(False))
-    reader = folder.spark.read.schema(schema).option("basePath", folder.location)
-    return reader.parquet(*[f"{folder.location}/{name}" for name in names]).select(*schema.names)
+    stored = schema if buckets is None else StructType([*schema]).add(BUCKET, "integer")
+    reader = folder.spark.read.schema(stored).option("basePath", folder.location)
+    rows = reader.parquet(*[f"{folder.location}/{name}" for name in names])
+    return (rows if buckets is None else rows.where(buckets)).select(*schema.names)
 
 
 def _struct(schema: Schema) -> StructType:

@@ -1,12 +1,12 @@
 """Topics as batches and as streams. A location is a Parquet file, a folder or a Kafka address."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicworks.envelope import ENVELOPE_SCHEMA
+from topicworks.envelope import ARRIVAL_SCHEMA, ENVELOPE_SCHEMA, POSITION
 from topicworks.settings import FILES_PER_BATCH, RECORDS_PER_BATCH
 from topicworks.sources import kafka
 from topicworks.sources.folder import Folder
@@ -31,6 +31,11 @@ def stream_topic(spark: SparkSession, location: str) -> DataFrame:
     return kafka.from_kafka(reader.load())
 
 
+def stream_topics(spark: SparkSession, **locations: str) -> DataFrame:
+    """Several topics as one stream, each record with its topic's name in `topic`."""
+    return union_topics({name: stream_topic(spark, path) for name, path in locations.items()})
+
+
 def stream_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The rows of a Parquet file, or of the files that appear anywhere below a folder."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -48,10 +53,17 @@ def keyed(records: DataFrame) -> DataFrame:
     return records.where(F.col("msg_key").isNotNull())
 
 
+def with_arrival(records: DataFrame, arrivals: str) -> DataFrame:
+    """Add `arrived_ts` from a table of arrivals by position; `msg_ts` where that has no row."""
+    times = read_table(records.sparkSession, arrivals, ARRIVAL_SCHEMA)
+    joined = records.join(times, list(POSITION), "left")
+    return joined.withColumn("arrived_ts", F.coalesce("arrived_ts", "msg_ts"))
+
+
 def union_topics(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several topics, each with its topic's name in `topic`."""
+    """The rows of several topics, with its name in `topic`. Columns that one lacks are null."""
     named = [rows.select(F.lit(name).alias("topic"), "*") for name, rows in topics.items()]
-    return reduce(DataFrame.unionByName, named)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def one_topic(records: DataFrame, name: str) -> DataFrame:

@@ -101,12 +101,12 @@ def stream_overdraft_alerts(
     """
     alerts = BatchLog(spark, f"{output}/{ALERTS}", ALERT_SCHEMA)
     newest = partial(latest_by_key, key="account", order=["batch_id", *LOG_ORDER])
-    closings = MergedTable(spark, f"{progress}/balances", _CLOSING_SCHEMA, newest)
+    closings = MergedTable(spark, f"{progress}/balances", _CLOSING_SCHEMA, newest, key="account")
 
     def raise_alerts(records: DataFrame, batch_id: int) -> None:
         arrived = valid_movements(records).drop("user_id", "booked_at")
         with cached(arrived):
-            continued = continue_balances(arrived, closings.read(before=batch_id))
+            continued = continue_balances(arrived, closings.look_up(arrived, before=batch_id))
             with cached(continued) as balances:
                 alerts.append(overdraft_alerts(balances), batch_id)
                 closings.apply(balances.withColumn("batch_id", F.lit(batch_id)), batch_id)

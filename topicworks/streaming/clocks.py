@@ -1,9 +1,18 @@
-"""How far a job's input topics have advanced, kept per partition and per micro-batch."""
+"""The time up to which a job's input is taken to be complete.
+
+Spark's watermark follows the fastest partition and moves after every micro-batch, so the size of
+the batches would decide which stored records are late. This clock follows the slowest partition,
+and moves only when the job has consumed all the input that was there when it began a pass.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicworks.sources.stored import MergedTable
+from topicworks.functions.clock import millis
+from topicworks.settings import IDLE_SECONDS
+from topicworks.sources.stored import BatchLog, MergedTable
 
 CLOCK_SCHEMA = "topic string, msg_partition int, msg_offset bigint, msg_ts timestamp"
 
@@ -11,23 +20,59 @@ CLOCK_SCHEMA = "topic string, msg_partition int, msg_offset bigint, msg_ts times
 NOT_STARTED = -(2**52)
 
 
-def clock_table(spark: SparkSession, progress: str) -> MergedTable:
-    """The greatest offset and time of each partition. It takes raw records with their `topic`."""
-    return MergedTable(spark, f"{progress}/clocks", CLOCK_SCHEMA, _newest_per_partition)
+class JobClock:
+    """The record time that every partition has reached. It never goes back.
 
+    The clock starts once `topics` topics have sent something, with `partitions` each. It does not
+    wait for one that has been silent, by the wall clock, for longer than the `idleSeconds` setting.
+    """
 
-def slowest_clock(clocks: DataFrame, inputs: int, *per: str) -> int:
-    """The epoch milliseconds that all `inputs` have reached; `per` says what tells them apart."""
-    heard, slowest = (
-        clocks.groupBy(*per)
-        .agg(F.max("msg_ts").alias("msg_ts"))
-        .agg(F.count("*"), F.min(F.unix_millis("msg_ts")))
-        .first()
-    )
-    return slowest if heard >= inputs else NOT_STARTED
+    def __init__(self, spark: SparkSession, progress: str, topics: int, partitions: int = 1):
+        schema = f"{CLOCK_SCHEMA}, first_heard bigint, last_heard bigint"
+        self._newest = MergedTable(spark, f"{progress}/clocks", schema, _newest_per_partition)
+        self._readings = BatchLog(spark, f"{progress}/time", "epoch_millis bigint")
+        self._topics, self._partitions = topics, topics * partitions
+        self._patience = millis(timedelta(seconds=IDLE_SECONDS.get(spark)))
+
+    def note(self, records: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch of raw records with their `topic`."""
+        now = F.unix_millis(F.current_timestamp())
+        self._newest.apply(records.withColumns({"first_heard": now, "last_heard": now}), batch_id)
+
+    def partitions(self, before: int) -> DataFrame:
+        """The greatest offset and time of each partition, as they were before a batch."""
+        return self._newest.read(before).drop("first_heard", "last_heard")
+
+    def advance(self) -> None:
+        """End a pass. Its number is that of the next micro-batch."""
+        number = self._newest.changes.next_batch_id()
+        if number and not self._readings.batch(number).exists():
+            time = F.lit(max(self.time(), self._slowest())).cast("bigint").alias("epoch_millis")
+            reading = self._readings.folder.spark.range(1, numPartitions=1).select(time)
+            self._readings.append(reading, number)
+
+    def passes(self) -> list[int]:
+        """The numbers of the passes that have ended, after a 0 for the job's start."""
+        return [0, *self._readings.batch_ids()]
+
+    def time(self, after_pass: int | None = None) -> int:
+        """Epoch milliseconds after the given pass, or now."""
+        number = self.passes()[-1] if after_pass is None else after_pass
+        return self._readings.read([number]).first()[0] if number else NOT_STARTED
+
+    def _slowest(self) -> int:
+        # One row for each partition of the input topics.
+        heard = self._newest.read().withColumn("msg_ts", F.unix_millis("msg_ts")).collect()
+        recently = max(row.last_heard for row in heard) - self._patience
+        topics = {row.topic for row in heard}
+        some_unheard = len(topics) < self._topics or len(heard) < self._partitions
+        if some_unheard and min(row.first_heard for row in heard) >= recently:
+            return NOT_STARTED
+        return min(row.msg_ts for row in heard if row.last_heard >= recently)
 
 
 def _newest_per_partition(records: DataFrame) -> DataFrame:
+    greatest = [F.max(name).alias(name) for name in ("msg_offset", "msg_ts", "last_heard")]
     return records.groupBy("topic", "msg_partition").agg(
-        F.max("msg_offset").alias("msg_offset"), F.max("msg_ts").alias("msg_ts")
+        *greatest, F.min("first_heard").alias("first_heard")
     )

@@ -2,26 +2,24 @@
 
 Spark's stream-stream join does not fit here. It cannot pick the last of several matches, it drops
 a late fact without a trace, and it never releases the newest facts of an input that has ended. So
-both streams go into stored tables, and each micro-batch joins the facts that have waited long
-enough by ordinary batch operators, which also spread a busy key over many tasks.
+both streams go into stored tables, and the facts that have waited long enough are joined by
+ordinary batch operators, which also spread a busy key over many tasks.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicworks.functions.clock import instant, millis
-from topicworks.operators.lookup import narrow_to_keys
 from topicworks.sources.stored import BatchLog, MergedTable, Transform
 from topicworks.sources.topics import one_topic, union_topics
-from topicworks.streaming.clocks import clock_table, slowest_clock
+from topicworks.streaming.clocks import JobClock
 from topicworks.streaming.job import StreamJob
 
-# How long context is kept after the facts of its time were decided, for facts that come later.
-RETENTION = timedelta(days=30)
 # The batch number of the facts that are decided when the input ends.
 CLOSING_BATCH = 2**31 - 1
 
@@ -35,8 +33,6 @@ class JoinRule:
     read_context: Transform
     # How far beyond a fact's own time context still matters to it.
     reach: timedelta
-    # Context and a time, to the context that facts from that time on may need.
-    needed_from: Callable[[DataFrame, Column], DataFrame]
     # Facts and their context, to output rows.
     decide: Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -49,51 +45,47 @@ def deferred_join(
     output: BatchLog,
     progress: str,
     grace: timedelta,
-    retention: timedelta,
 ) -> StreamJob:
-    """Decide each fact of a raw stream once both streams are more than `grace` past its reach.
+    """Decide each fact of a raw stream once the job's clock is more than `grace` past its reach.
 
-    A fact that arrives later than that is decided at once. Only if its context is no longer
-    retained does it go, undecided, to `<output>-too-late`.
+    A decided fact is forgotten. Context never is, so a fact is decided however late it arrives.
     """
     spark = facts.sparkSession
-    fact_schema = rule.read_facts(facts).schema
-    too_late = BatchLog(spark, f"{output.folder.location}-too-late", fact_schema)
+    fact_schema = rule.read_facts(facts).schema.add("batch_id", "integer")
+    context_schema = rule.read_context(context).schema
     waiting = MergedTable(spark, f"{progress}/waiting", fact_schema)
-    history = MergedTable(spark, f"{progress}/context", rule.read_context(context).schema)
-    clocks = clock_table(spark, progress)
-    time = F.col("msg_ts")
-
-    def horizon(before: int) -> int:
-        """The time before which all facts were due, as it stood before a batch."""
-        return slowest_clock(clocks.read(before), 2, "topic") - millis(grace + rule.reach)
-
-    def publish(due: DataFrame, batch_id: int) -> None:
-        output.append(rule.decide(due, narrow_to_keys(history.read(), due, rule.key)), batch_id)
-
-    def process(records: DataFrame, batch_id: int) -> None:
-        decided_until = horizon(before=batch_id)
-        undecided = time >= instant(decided_until)
-        retained_from = instant(decided_until - millis(retention))
-        waiting.apply(
-            rule.read_facts(one_topic(records, "facts")),
-            batch_id,
-            retain=lambda rows: rows.where(undecided),
-        )
-        history.apply(
-            rule.read_context(one_topic(records, "context")),
-            batch_id,
-            retain=lambda rows: rule.needed_from(rows, retained_from),
-        )
-        clocks.apply(records, batch_id)
-
-        earlier, arrived = waiting.read(before=batch_id), waiting.changes.read([batch_id])
-        too_late.append(arrived.where(time < retained_from), batch_id)
-        pending = earlier.where(undecided).union(arrived.where(time >= retained_from))
-        publish(pending.where(time < instant(horizon(before=batch_id + 1))), batch_id)
-
-    def conclude() -> None:
-        publish(waiting.read().where(time >= instant(horizon(CLOSING_BATCH))), CLOSING_BATCH)
+    history = MergedTable(spark, f"{progress}/context", context_schema, key=rule.key)
+    clock = JobClock(spark, progress, topics=2)
+
+    def is_due(after_pass: int) -> Column:
+        horizon = instant(clock.time(after_pass) - millis(grace + rule.reach))
+        return (F.col("batch_id") < after_pass) & (F.col("msg_ts") < horizon)
+
+    def publish(chosen: Callable[[], Column], number: int) -> None:
+        if not output.batch(number).exists():
+            due = waiting.read().where(chosen())
+            output.append(rule.decide(due, history.look_up(due)), number)
+
+    def publish_last_pass() -> None:
+        for previous, last in pairwise(clock.passes()[-2:]):
+            publish(lambda: is_due(last) & ~is_due(previous), last)
+
+    def is_undecided() -> Column:
+        return ~is_due(clock.passes()[-1])
+
+    def receive(records: DataFrame, batch_id: int) -> None:
+        # The job may have died between moving its clock and publishing.
+        publish_last_pass()
+        arrived = rule.read_facts(one_topic(records, "facts"))
+        numbered = arrived.withColumn("batch_id", F.lit(batch_id))
+        waiting.apply(numbered, batch_id, retain=lambda rows: rows.where(is_undecided()))
+        history.apply(rule.read_context(one_topic(records, "context")), batch_id)
+        clock.note(records, batch_id)
+
+    def settle() -> None:
+        clock.advance()
+        publish_last_pass()
 
     inputs = union_topics({"facts": facts, "context": context})
-    return StreamJob(spark, progress, {"join": inputs.writeStream.foreachBatch(process)}, conclude)
+    stages = {"join": inputs.writeStream.foreachBatch(receive)}
+    return StreamJob(spark, progress, stages, settle, lambda: publish(is_undecided, CLOSING_BATCH))

@@ -12,17 +12,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicworks.envelope import DEFAULT_PARTITIONS, ENVELOPE_SCHEMA, POSITION
-from topicworks.functions.clock import instant, millis
+from topicworks.envelope import DEFAULT_PARTITIONS, POSITION
+from topicworks.functions.clock import GRACE, millis
 from topicworks.operators.lateness import with_lateness
 from topicworks.operators.lookup import lookup_join
-from topicworks.plans.orders.matching import PAYMENT_WINDOW, pair_up
 from topicworks.plans.orders.records import valid_orders, valid_payments
 from topicworks.sources.scratch import cached
-from topicworks.sources.stored import BatchLog, MergedTable
-from topicworks.sources.topics import keyed, one_topic, stream_topic, union_topics
-from topicworks.streaming.clocks import CLOCK_SCHEMA, clock_table, slowest_clock
-from topicworks.streaming.job import GRACE, StreamJob
+from topicworks.sources.stored import BatchLog
+from topicworks.sources.topics import keyed, one_topic, stream_topics
+from topicworks.streaming.clocks import JobClock
+from topicworks.streaming.job import StreamJob
+from topicworks.streaming.sinks import too_late_log
+from topicworks.streaming.waiting import WaitingRecords
 
 PAIRS = "order-payment-pairs"
 PAIR_SCHEMA = (
@@ -30,9 +31,6 @@ PAIR_SCHEMA = (
     "order_id string, status string, joined_ts timestamp"
 )
 TOO_LATE = "too-late"
-TOO_LATE_SCHEMA = f"topic string, {ENVELOPE_SCHEMA}"
-
-_WAITING_SCHEMA = f"{CLOCK_SCHEMA}, order_id string, status string"
 
 
 def stream_grace_join(
@@ -48,32 +46,28 @@ def stream_grace_join(
     """Append matches to `<output>/order-payment-pairs` and late records to `<output>/too-late`.
 
     Each partition must arrive in offset order. `partitions` is the number that each topic has:
-    nothing is forgotten until all of them have been heard from.
+    nothing is forgotten until all of them have been heard from, or count as idle.
     """
     pairs = BatchLog(spark, f"{output}/{PAIRS}", PAIR_SCHEMA)
-    too_late = BatchLog(spark, f"{output}/{TOO_LATE}", TOO_LATE_SCHEMA)
-    clocks = clock_table(spark, progress)
-    waiting = MergedTable(spark, f"{progress}/waiting", _WAITING_SCHEMA)
+    too_late = too_late_log(spark, f"{output}/{TOO_LATE}")
+    clock = JobClock(spark, progress, topics=2, partitions=partitions)
+    waiting = WaitingRecords(spark, progress)
 
     def match(records: DataFrame, batch_id: int) -> None:
-        known = clocks.read(before=batch_id)
+        known = clock.partitions(before=batch_id)
         with cached(records), cached(_late_positions(records, known, grace)) as late:
             judged = lookup_join(records, late, ["topic", *POSITION], "left")
             too_late.append(judged.where("is_late"), batch_id)
-            waiting.apply(
-                _typed(judged.where(F.isnull("is_late"))),
-                batch_id,
-                retain=lambda rows: _matchable(rows, known, grace, 2 * partitions),
-            )
-            clocks.apply(records, batch_id)
-        earlier, arrived = waiting.read(before=batch_id), waiting.changes.read([batch_id])
-        found = _pairs(arrived, earlier.union(arrived)).union(_pairs(earlier, arrived))
+            on_time = judged.where(F.isnull("is_late"))
+            placed = valid_orders(one_topic(on_time, "orders"))
+            reports = valid_payments(keyed(one_topic(on_time, "payments")))
+            found = waiting.match(placed, reports, batch_id, clock.time() - millis(grace))
+            clock.note(records, batch_id)
         pairs.append(found, batch_id)
 
-    inputs = union_topics(
-        {"orders": stream_topic(spark, orders), "payments": stream_topic(spark, payments)}
-    )
-    return StreamJob(spark, progress, {"match": inputs.writeStream.foreachBatch(match)})
+    inputs = stream_topics(spark, orders=orders, payments=payments)
+    stages = {"match": inputs.writeStream.foreachBatch(match)}
+    return StreamJob(spark, progress, stages, settle=clock.advance)
 
 
 def _late_positions(records: DataFrame, clocks: DataFrame, grace: timedelta) -> DataFrame:
@@ -81,22 +75,3 @@ def _late_positions(records: DataFrame, clocks: DataFrame, grace: timedelta) ->
     times = records.select(*clocks.columns).union(clocks)
     late = with_lateness(times).where(F.col("lateness_ms") > millis(grace))
     return late.select("topic", *POSITION, F.lit(True).alias("is_late"))
-
-
-def _typed(records: DataFrame) -> DataFrame:
-    orders = valid_orders(one_topic(records, "orders")).withColumn("status", F.lit(None))
-    payments = valid_payments(keyed(one_topic(records, "payments")))
-    return union_topics({"payments": payments, "orders": orders.select(*payments.columns)})
-
-
-def _pairs(with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:
-    orders = one_topic(with_orders, "orders").drop("status")
-    return pair_up(orders, one_topic(with_payments, "payments"))
-
-
-def _matchable(
-    waiting: DataFrame, clocks: DataFrame, grace: timedelta, partitions: int
-) -> DataFrame:
-    """The records that even the slowest partition could still send a partner for."""
-    slowest = slowest_clock(clocks, partitions, "topic", "msg_partition")
-    return waiting.where(F.col("msg_ts") >= instant(slowest - millis(grace + PAYMENT_WINDOW)))

@@ -3,7 +3,7 @@
 import logging
 import threading
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,8 +16,6 @@ from topicworks.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
-# How far behind the newest record another may arrive and still count.
-GRACE = timedelta(hours=24)
 TRIGGER_INTERVAL = timedelta(minutes=1)
 # How long a shutdown waits for the micro-batches under way.
 SHUTDOWN_WAIT = timedelta(seconds=10)
@@ -27,12 +25,15 @@ SHUTDOWN_WAIT = timedelta(seconds=10)
 class StreamJob:
     """Named queries, upstream first, each with its checkpoint at `<progress>/<name>`.
 
+    A job with `settle` works in passes. Each pass consumes all the input that is there when it
+    begins, in however many micro-batches, and then settles, which is when the job's time moves on.
     `conclude` decides the records that are still waiting when the input ends for good.
     """
 
     spark: SparkSession
     progress: str
     stages: Mapping[str, DataStreamWriter]
+    settle: Callable[[], None] | None = None
     conclude: Callable[[], None] | None = None
 
     def catch_up(self) -> dict[str, StreamingQuery]:
@@ -44,6 +45,8 @@ class StreamJob:
                 query.awaitTermination()
             finally:
                 query.stop()
+        if self.settle:
+            self.settle()
         return ended
 
     def finish(self) -> None:
@@ -56,10 +59,20 @@ class StreamJob:
 
     def run(self, shutdown: threading.Event, every: timedelta = TRIGGER_INTERVAL) -> None:
         """Run until `shutdown` is set. If one query fails, stop the others and raise its error."""
+        if not self.settle:
+            return self._run_together(self.stages, shutdown, processingTime=interval_text(every))
+        while not shutdown.is_set():
+            for name in self.stages:
+                self._run_together([name], shutdown, availableNow=True)
+            if not shutdown.is_set():
+                self.settle()
+                shutdown.wait(every.total_seconds())
+
+    def _run_together(self, names: Iterable[str], shutdown: threading.Event, **trigger) -> None:
         queries = []
         try:
-            for name in self.stages:
-                queries.append(self._start(name, processingTime=interval_text(every)))
+            for name in names:
+                queries.append(self._start(name, **trigger))
             while all(query.isActive for query in queries) and not shutdown.wait(0.5):
                 continue
         finally:

@@ -1,7 +1,7 @@
 """Counting the keys of a changelog by their current value, one micro-batch at a time.
 
 Streaming aggregations cannot retract, so each key's last record is kept in a stored table, where
-a micro-batch can see the value that it replaces.
+a micro-batch looks up just the values that it replaces.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import ENVELOPE_SCHEMA
-from topicworks.operators.records import text_updates
+from topicworks.operators.records import as_updates, text_record
 from topicworks.operators.tables import latest_by_key, sum_by, without_deletes
 from topicworks.sources.stored import BatchLog, MergedTable
 
@@ -27,22 +27,23 @@ def member_counter(
     from its first mention, even if no key holds it by the end of that batch.
     """
     last_records = partial(latest_by_key, key="msg_key", order=order)
-    table = MergedTable(spark, f"{progress}/members", ENVELOPE_SCHEMA, last_records)
-    counts = MergedTable(spark, f"{progress}/counts", _COUNT_SCHEMA, sum_by("value"))
+    table = MergedTable(spark, f"{progress}/members", ENVELOPE_SCHEMA, last_records, key="msg_key")
+    counts = MergedTable(spark, f"{progress}/counts", _COUNT_SCHEMA, sum_by("value"), key="value")
     changelog = BatchLog(spark, topic, ENVELOPE_SCHEMA)
 
     def count(records: DataFrame, batch_id: int) -> None:
         table.apply(records, batch_id)
         arrived = table.changes.read([batch_id])
-        before = table.read(before=batch_id).join(arrived, "msg_key", "left_semi")
+        before = table.look_up(arrived, before=batch_id).join(arrived, "msg_key", "left_semi")
         # A record older than the one held wins nothing; its retraction and addition cancel.
         after = last_records(before.unionByName(arrived))
         counts.apply(_each(before, -1).union(_each(after, 1)).union(_each(records, 0)), batch_id)
 
-        touched = counts.read().join(counts.changes.read([batch_id]), "value", "left_semi")
-        as_of = arrived.agg(F.max("msg_ts")).scalar()
-        updates = text_updates("value", "members", offset=F.lit(batch_id), time=as_of)
-        changelog.append(touched.select(updates), batch_id)
+        changed = counts.changes.read([batch_id])
+        touched = counts.look_up(changed).join(changed, "value", "left_semi")
+        as_of = arrived.agg(F.max("msg_ts")).scalar().alias("msg_ts")
+        updates = touched.select(*text_record("value", "members"), as_of)
+        changelog.append(as_updates(updates, batch_id), batch_id)
 
     return count
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import ENVELOPE_SCHEMA
-from topicworks.functions.clock import HOUR, interval_text, period_start
-from topicworks.operators.as_of import changes_since
+from topicworks.functions.clock import GRACE, HOUR, interval_text, period_start
+from topicworks.operators.records import with_positions
 from topicworks.operators.tables import sum_by
 from topicworks.payloads import ORDER
 from topicworks.plans.orders.pricing import with_profile
@@ -15,8 +15,8 @@ from topicworks.plans.orders.records import expensive, product_lists, single_pro
 from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import keyed, stream_topic
-from topicworks.streaming.deferred import RETENTION, JoinRule, deferred_join
-from topicworks.streaming.job import GRACE, StreamJob
+from topicworks.streaming.deferred import JoinRule, deferred_join
+from topicworks.streaming.job import StreamJob
 from topicworks.streaming.sinks import to_table
 
 PROFILED_ORDERS = "orders-with-profile"
@@ -24,6 +24,7 @@ PROFILED_ORDER_SCHEMA = (
     "msg_partition int, msg_offset bigint, msg_key string, msg_ts timestamp, order_id string, "
     "amount double, profile string"
 )
+PRODUCT_SCHEMA = f"{ENVELOPE_SCHEMA}, source_offset bigint, product_index int"
 DEMAND_SCHEMA = "period_start timestamp, product string, units bigint, order_records bigint"
 DEMAND_PERIOD = HOUR
 DEMAND_STEP = timedelta(minutes=15)
@@ -32,17 +33,23 @@ DEMAND_STEP = timedelta(minutes=15)
 def stream_order_fanout(
     spark: SparkSession, *, orders: str, output: str, progress: str
 ) -> StreamJob:
-    """Feed the topics `expensive`, `lists` and `products` under `output` from one read."""
+    """Feed the topics `expensive`, `lists` and `products` under `output` from one read.
+
+    A record keeps its order's position. Products keep the partition and get offsets of their own.
+    """
     expensive_topic = BatchLog(spark, f"{output}/expensive", ENVELOPE_SCHEMA)
     lists_topic = BatchLog(spark, f"{output}/lists", ENVELOPE_SCHEMA)
-    products_topic = BatchLog(spark, f"{output}/products", f"{ENVELOPE_SCHEMA}, product_index int")
+    products_topic = BatchLog(spark, f"{output}/products", PRODUCT_SCHEMA)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            units = single_products(batch).withColumnRenamed("msg_offset", "source_offset")
+            in_order = ["source_offset", "product_index"]
+            products = with_positions(units, in_order, batch_id, partition=F.col("msg_partition"))
             for topic, rows, value in (
                 (expensive_topic, expensive(batch), ORDER.encode()),
                 (lists_topic, product_lists(batch), F.to_json("products")),
-                (products_topic, single_products(batch), F.col("product")),
+                (products_topic, products, F.col("product")),
             ):
                 topic.append(rows.withColumn("msg_value", value), batch_id)
 
@@ -58,7 +65,6 @@ def stream_orders_with_profile(
     output: str,
     progress: str,
     grace: timedelta = GRACE,
-    retention: timedelta = RETENTION,
 ) -> StreamJob:
     """Append each order, with the profile in force at its time, to `<output>/orders-with-profile`.
 
@@ -69,7 +75,6 @@ def stream_orders_with_profile(
         read_facts=lambda records: valid_orders(keyed(records)).drop("user_id", "products"),
         read_context=keyed,
         reach=timedelta(0),
-        needed_from=lambda changes, time: changes_since(changes, "msg_key", time),
         decide=with_profile,
     )
     return deferred_join(
@@ -79,7 +84,6 @@ def stream_orders_with_profile(
         output=BatchLog(spark, f"{output}/{PROFILED_ORDERS}", PROFILED_ORDER_SCHEMA),
         progress=progress,
         grace=grace,
-        retention=retention,
     )
 
 

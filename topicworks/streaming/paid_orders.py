@@ -1,30 +1,29 @@
 """Publishing discounted orders as their payments arrive.
 
-The first query prices each micro-batch of orders and writes it, re-keyed by order id, to an
-intermediate topic. The second joins that topic with the payments in Spark's state store, which
-forgets a record once the payment window and the grace have passed.
+Each micro-batch first brings the job's own tables of profiles and discounts up to date, and reads
+only its buyers' part of them. Its priced orders and PAID reports then meet those that still wait.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from topicworks.envelope import ENVELOPE_SCHEMA
-from topicworks.functions.clock import interval
-from topicworks.operators.as_of import changes_since
-from topicworks.operators.lookup import narrow_to_keys
-from topicworks.operators.tables import last_records
+from topicworks.envelope import ENVELOPE_SCHEMA, LOG_ORDER
+from topicworks.functions.clock import GRACE, instant, millis
+from topicworks.operators.tables import last_records, latest
 from topicworks.plans.orders.jobs import PAID_ORDERS_TOPIC
-from topicworks.plans.orders.matching import paid_order_records, with_payload
+from topicworks.plans.orders.matching import PAID_ORDER_SCHEMA, in_pair_order, paid_order_records
 from topicworks.plans.orders.pricing import priced
 from topicworks.plans.orders.records import paid_reports, valid_orders
-from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog, MergedTable
-from topicworks.sources.topics import keyed, one_topic, read_topic, stream_topic, union_topics
-from topicworks.streaming.job import GRACE, StreamJob
-from topicworks.streaming.sinks import to_folder
+from topicworks.sources.topics import keyed, one_topic, stream_topic, stream_topics
+from topicworks.streaming.clocks import JobClock
+from topicworks.streaming.job import StreamJob
+from topicworks.streaming.sinks import to_table, too_late_log
+from topicworks.streaming.waiting import WAITING_SCHEMA, WaitingRecords
+
+_WAITING_SCHEMA = f"{WAITING_SCHEMA}, user_id string, products array<string>, amount double"
 
 
 def stream_paid_orders(
@@ -40,76 +39,70 @@ def stream_paid_orders(
 ) -> StreamJob:
     """Append discounted orders that are paid within five minutes to `<output>/paid-orders`.
 
-    Profiles and discounts are read as stored, afresh for every micro-batch of orders.
+    An order is priced once, by all the profile and discount changes that have arrived by then;
+    these never expire. An order or report that is more than `grace` behind the slowest partition
+    when it arrives goes to `<output>/paid-orders-too-late`.
     """
-    discounted = _discounted_topic(spark, progress)
+    published = BatchLog(spark, f"{output}/{PAID_ORDERS_TOPIC}", PAID_ORDER_SCHEMA)
+    too_late = too_late_log(spark, f"{output}/{PAID_ORDERS_TOPIC}-too-late")
+    prices = _Prices(spark, stream_topics(spark, profiles=profiles, discounts=discounts), progress)
+    waiting = WaitingRecords(spark, progress, _WAITING_SCHEMA)
+    clock = JobClock(spark, progress, topics=2)
 
-    def price(records: DataFrame, batch_id: int) -> None:
-        changelogs = read_topic(spark, profiles), read_topic(spark, discounts)
-        discounted.append(_discounted_records(records, *changelogs), batch_id)
+    def match(records: DataFrame, batch_id: int) -> None:
+        oldest = clock.time() - millis(grace)
+        is_late = F.col("msg_ts") < instant(oldest)
+        too_late.append(records.where(is_late), batch_id)
+        clock.note(records, batch_id)
+        placed, reports = (one_topic(records.where(~is_late), t) for t in ("orders", "payments"))
+        pairs = waiting.match(prices.apply_to(placed), paid_reports(reports), batch_id, oldest)
+        published.append(in_pair_order(paid_order_records(pairs), batch_id), batch_id)
 
-    stages = {
-        "price": stream_topic(spark, orders).writeStream.foreachBatch(price),
-        "match": _match(discounted, payments, output, grace),
-    }
-    return StreamJob(spark, progress, stages)
+    inputs = stream_topics(spark, orders=orders, payments=payments)
+    stages = {"match": inputs.writeStream.foreachBatch(match)}
+    return StreamJob(spark, progress, stages, settle=clock.advance)
 
 
-def stream_paid_orders_live(
-    spark: SparkSession,
-    *,
-    orders: str,
-    profiles: str,
-    discounts: str,
-    payments: str,
-    output: str,
-    progress: str,
-    grace: timedelta = GRACE,
+def paid_order_table(spark: SparkSession, output: str) -> MergedTable:
+    """The table that `stream_paid_order_table` keeps."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        last = latest(["msg_partition", "msg_offset", "msg_ts", "msg_value"], LOG_ORDER)
+        merged = rows.groupBy("msg_key").agg(last.alias("last"), F.sum("records").alias("records"))
+        return merged.select("msg_key", "last.*", "records")
+
+    schema = f"{ENVELOPE_SCHEMA}, records bigint"
+    return MergedTable(spark, f"{output}/paid-order-table", schema, merge)
+
+
+def stream_paid_order_table(
+    spark: SparkSession, *, paid_orders: str, output: str, progress: str
 ) -> StreamJob:
-    """Append paid orders to `<output>/paid-orders` while profiles and discounts stream in too.
+    """Keep each order's last record of the paid-orders topic in `<output>/paid-order-table`.
 
-    An order is priced once, by the changes that have arrived up to and with its own micro-batch.
-    The job keeps both tables itself, so their topics need not be kept or read again.
+    The highest offset wins, and `records` counts how many the order has had.
     """
-    discounted = _discounted_topic(spark, progress)
-    profile_history = MergedTable(spark, f"{progress}/profiles", ENVELOPE_SCHEMA, keyed)
-    discount_table = MergedTable(spark, f"{progress}/discounts", ENVELOPE_SCHEMA, last_records)
-
-    def price(records: DataFrame, batch_id: int) -> None:
-        with cached(records):
-            placed = one_topic(records, "orders")
-            horizon = placed.agg(F.min("msg_ts") - interval(grace)).scalar()
-            profile_history.apply(
-                one_topic(records, "profiles"),
-                batch_id,
-                retain=lambda changes: changes_since(changes, "msg_key", horizon),
-            )
-            discount_table.apply(one_topic(records, "discounts"), batch_id)
-            tables = profile_history.read(), discount_table.read()
-            discounted.append(_discounted_records(placed, *tables), batch_id)
-
-    locations = {"orders": orders, "profiles": profiles, "discounts": discounts}
-    inputs = union_topics({name: stream_topic(spark, path) for name, path in locations.items()})
-    stages = {
-        "price": inputs.writeStream.foreachBatch(price),
-        "match": _match(discounted, payments, output, grace),
-    }
-    return StreamJob(spark, progress, stages)
-
-
-def _discounted_topic(spark: SparkSession, progress: str) -> BatchLog:
-    return BatchLog(spark, f"{progress}/discounted-orders", ENVELOPE_SCHEMA)
-
-
-def _discounted_records(records: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
-    of_buyers = narrow_to_keys(profiles, records, "msg_key")
-    orders = with_payload(priced(valid_orders(records), of_buyers, discounts))
-    return orders.withColumnRenamed("order_id", "msg_key")
-
-
-def _match(discounted: BatchLog, payments: str, output: str, grace: timedelta) -> DataStreamWriter:
-    spark = discounted.folder.spark
-    by_order_id = stream_topic(spark, discounted.folder.location)
-    orders = by_order_id.withColumnRenamed("msg_key", "order_id")
-    records = paid_order_records(orders, paid_reports(stream_topic(spark, payments)), grace)
-    return to_folder(records, f"{output}/{PAID_ORDERS_TOPIC}")
+    records = stream_topic(spark, paid_orders).withColumn("records", F.lit(1))
+    writer = to_table(records, paid_order_table(spark, output))
+    return StreamJob(spark, progress, {"upsert": writer})
+
+
+class _Prices:
+    """Every profile change, stored by user, and the current discounts."""
+
+    def __init__(self, spark: SparkSession, changelogs: DataFrame, progress: str):
+        location = f"{progress}/profiles"
+        self._profiles = MergedTable(spark, location, ENVELOPE_SCHEMA, keyed, key="msg_key")
+        self._discounts = MergedTable(spark, f"{progress}/discounts", ENVELOPE_SCHEMA, last_records)
+        writer = changelogs.writeStream.foreachBatch(self._store)
+        self._loader = StreamJob(spark, progress, {"prices": writer})
+
+    def apply_to(self, records: DataFrame) -> DataFrame:
+        """The priced orders among raw records. No change that came before them is missed."""
+        self._loader.catch_up()
+        of_buyers = self._profiles.look_up(records)
+        return priced(valid_orders(records), of_buyers, self._discounts.read())
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        self._profiles.apply(one_topic(changes, "profiles"), batch_id)
+        self._discounts.apply(one_topic(changes, "discounts"), batch_id)

@@ -2,20 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicworks.envelope import ENVELOPE, LOG_ORDER
-from topicworks.functions.clock import instant, interval, watermark_delay
+from topicworks.envelope import ENVELOPE_SCHEMA, LOG_ORDER
+from topicworks.functions.clock import GRACE, instant, interval, millis
 from topicworks.operators.decode import decode_valid
 from topicworks.payloads import PAYMENT
-from topicworks.plans.orders.matching import PAYMENT_WINDOW, mark_paid
+from topicworks.plans.orders.matching import PAYMENT_WINDOW, in_reach_of, mark_paid
 from topicworks.plans.orders.records import paid_reports, valid_orders
-from topicworks.sources.stored import BatchLog
-from topicworks.sources.topics import keyed, stream_topic
-from topicworks.streaming.deferred import RETENTION, JoinRule, deferred_join
-from topicworks.streaming.job import GRACE, StreamJob
-from topicworks.streaming.sinks import updates_to_log
+from topicworks.sources.stored import BatchLog, MergedTable
+from topicworks.sources.topics import keyed, stream_topic, stream_topics
+from topicworks.streaming.clocks import JobClock
+from topicworks.streaming.deferred import JoinRule, deferred_join
+from topicworks.streaming.job import StreamJob
+from topicworks.streaming.sinks import too_late_log
 
 CLEAN_PAYMENTS = "clean-payments"
 TIMEOUTS = "payment-timeouts"
@@ -24,27 +25,35 @@ TIMEOUT_SCHEMA = (
     "deadline_ts timestamp"
 )
 
+# Records that agree in these are the same report.
+_REPORT = ["msg_key", "msg_ts", "status"]
+_SEEN_SCHEMA = f"{ENVELOPE_SCHEMA}, status string"
+
 
 def stream_clean_payments(
     spark: SparkSession, *, payments: str, output: str, progress: str, grace: timedelta = GRACE
 ) -> StreamJob:
     """Append each distinct report, by key, time and status, once to `<output>/clean-payments`.
 
-    `dropDuplicates` would send all copies of a report to one task. An aggregation reduces them
-    where they are read. It notes the first and the last micro-batch to bring the report, and the
-    report is new while the two are the same.
+    A report is forgotten once it is more than `grace` behind the slowest partition. A record that
+    arrives as late as that may be a copy or not, and goes to `<output>/clean-payments-too-late`.
     """
-    first_copy = F.min(F.struct(*LOG_ORDER, "msg_value")).alias("first_copy")
-    reports = (
-        decode_valid(keyed(stream_topic(spark, payments)), PAYMENT)
-        .withWatermark("msg_ts", watermark_delay(grace))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("msg_key", "msg_ts", "status")
-        .agg(first_copy, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    records = reports.where("is_new").select("*", "first_copy.*").select(*ENVELOPE)
-    writer = updates_to_log(records, f"{output}/{CLEAN_PAYMENTS}")
-    return StreamJob(spark, progress, {"deduplicate": writer})
+    clean = BatchLog(spark, f"{output}/{CLEAN_PAYMENTS}", ENVELOPE_SCHEMA)
+    too_late = too_late_log(spark, f"{output}/{CLEAN_PAYMENTS}-too-late")
+    seen = MergedTable(spark, f"{progress}/seen", _SEEN_SCHEMA, key="msg_key")
+    clock = JobClock(spark, progress, topics=1)
+
+    def deduplicate(records: DataFrame, batch_id: int) -> None:
+        in_grace = F.col("msg_ts") >= instant(clock.time() - millis(grace))
+        too_late.append(records.where(~in_grace), batch_id)
+        clock.note(records, batch_id)
+        earlier = seen.look_up(records, before=batch_id)
+        fresh = _first_copies(records.where(in_grace)).join(earlier, _REPORT, "left_anti")
+        seen.apply(fresh, batch_id, retain=lambda reports: reports.where(in_grace))
+        clean.append(seen.changes.read([batch_id]), batch_id)
+
+    writer = stream_topics(spark, payments=payments).writeStream.foreachBatch(deduplicate)
+    return StreamJob(spark, progress, {"deduplicate": writer}, settle=clock.advance)
 
 
 def stream_payment_timeouts(
@@ -55,7 +64,6 @@ def stream_payment_timeouts(
     output: str,
     progress: str,
     grace: timedelta = GRACE,
-    retention: timedelta = RETENTION,
 ) -> StreamJob:
     """Append each order with no PAID report within five minutes to `<output>/payment-timeouts`.
 
@@ -67,7 +75,6 @@ def stream_payment_timeouts(
         read_facts=lambda records: valid_orders(records).drop("msg_key", "products"),
         read_context=lambda records: paid_reports(keyed(records)).drop("status"),
         reach=PAYMENT_WINDOW,
-        needed_from=_could_settle,
         decide=_timeouts,
     )
     return deferred_join(
@@ -77,17 +84,17 @@ def stream_payment_timeouts(
         output=BatchLog(spark, f"{output}/{TIMEOUTS}", TIMEOUT_SCHEMA),
         progress=progress,
         grace=grace,
-        retention=retention,
     )
 
 
-def _timeouts(orders: DataFrame, paid: DataFrame) -> DataFrame:
-    # A literal bound lets the scan skip the files of older reports.
-    first_order = orders.agg(F.min(F.unix_millis("msg_ts"))).first()[0]
-    recent = _could_settle(paid, instant(first_order))
-    deadline = F.col("msg_ts") + interval(PAYMENT_WINDOW)
-    return mark_paid(orders, recent).where(~F.col("paid")).withColumn("deadline_ts", deadline)
+def _first_copies(records: DataFrame) -> DataFrame:
+    """An aggregation, so that the copies of a report are reduced where they are read."""
+    first = F.min(F.struct(*LOG_ORDER, "msg_value")).alias("first")
+    reports = decode_valid(keyed(records), PAYMENT)
+    return reports.groupBy(_REPORT).agg(first).select(*_REPORT, "first.*")
 
 
-def _could_settle(paid: DataFrame, first_order: Column) -> DataFrame:
-    return paid.where(F.col("msg_ts") >= first_order - interval(PAYMENT_WINDOW))
+def _timeouts(orders: DataFrame, paid: DataFrame) -> DataFrame:
+    judged = mark_paid(orders, paid.where(in_reach_of(orders)))
+    deadline = F.col("msg_ts") + interval(PAYMENT_WINDOW)
+    return judged.where(~F.col("paid")).withColumn("deadline_ts", deadline)

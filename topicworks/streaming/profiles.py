@@ -1,16 +1,23 @@
 """Streaming jobs over the profile changelog. The record later in log order wins; null deletes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicworks.envelope import LOG_ORDER
+from topicworks.envelope import ENVELOPE_SCHEMA, LOG_ORDER
+from topicworks.operators.lookup import narrow_to_keys
+from topicworks.operators.records import with_positions
+from topicworks.operators.tables import last_records
+from topicworks.plans.profiles.discounts import discount_changes
 from topicworks.plans.profiles.jobs import profile_snapshot
-from topicworks.sources.stored import MergedTable
-from topicworks.sources.topics import keyed, stream_topic
+from topicworks.sources.stored import BatchLog, MergedTable
+from topicworks.sources.topics import keyed, one_topic, stream_table, stream_topic, union_topics
 from topicworks.streaming.job import StreamJob
 from topicworks.streaming.members import member_counter
 from topicworks.streaming.sinks import to_table
 
 PROFILE_COUNTS = "profile-counts"
+DISCOUNT_CHANGES = "discount-changes"
+DISCOUNT_CHANGE_VALUE = "profile string, old_discount double, new_discount double"
 
 
 def profile_table(spark: SparkSession, output: str) -> MergedTable:
@@ -36,3 +43,44 @@ def stream_profile_counts(
     count = member_counter(spark, f"{output}/{PROFILE_COUNTS}", progress, LOG_ORDER)
     changes = keyed(stream_topic(spark, profiles))
     return StreamJob(spark, progress, {"count": changes.writeStream.foreachBatch(count)})
+
+
+def stream_discount_changes(
+    spark: SparkSession, *, profiles: str, discounts: str, output: str, progress: str
+) -> StreamJob:
+    """Append every change of a user's discount to `<output>/discount-changes`, keyed by user.
+
+    A user may move, or a profile's discount may change for all its members. The two topic folders
+    must be filled in order of their records' `arrived_ts`, which is `msg_ts` where they have none.
+    """
+    published = BatchLog(spark, f"{output}/{DISCOUNT_CHANGES}", ENVELOPE_SCHEMA)
+    users = MergedTable(spark, f"{progress}/profiles", ENVELOPE_SCHEMA, last_records, key="msg_key")
+    prices = MergedTable(spark, f"{progress}/discounts", ENVELOPE_SCHEMA, last_records)
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        moves, repricings = one_topic(records, "profiles"), one_topic(records, "discounts")
+        users.apply(moves, batch_id)
+        prices.apply(repricings, batch_id)
+        affected = users.look_up(moves, before=batch_id)
+        if not repricings.isEmpty():
+            repriced = repricings.select(F.col("msg_key").alias("msg_value"))
+            members = narrow_to_keys(users.read(before=batch_id), repriced, "msg_value")
+            affected = affected.unionByName(members)
+        changes = discount_changes(
+            affected.unionByName(moves, allowMissingColumns=True),
+            prices.read(before=batch_id).unionByName(repricings, allowMissingColumns=True),
+        )
+        value = F.struct("profile", "old_discount", "new_discount")
+        changed = changes.select(
+            F.col("user_id").alias("msg_key"),
+            F.col("changed_at").alias("msg_ts"),
+            F.to_json(value, {"ignoreNullFields": "false"}).alias("msg_value"),
+        )
+        published.append(with_positions(changed, ["msg_ts", "msg_key"], batch_id), batch_id)
+
+    schema = f"{ENVELOPE_SCHEMA}, arrived_ts timestamp"
+    locations = {"profiles": profiles, "discounts": discounts}
+    topics = {name: stream_table(spark, path, schema) for name, path in locations.items()}
+    arrival = F.coalesce("arrived_ts", "msg_ts")
+    arrivals = keyed(union_topics(topics)).withColumn("arrived_ts", arrival)
+    return StreamJob(spark, progress, {"publish": arrivals.writeStream.foreachBatch(publish)})

@@ -12,17 +12,18 @@ from topicworks.payloads import ORDER, PAYMENT
 from topicworks.plans.bank import publishing
 from topicworks.plans.bank.jobs import BALANCES_TOPIC, read_balances
 from topicworks.plans.colours.jobs import COUNTS_TOPIC, read_counts
-from topicworks.plans.orders.jobs import PAID_ORDERS_TOPIC
+from topicworks.plans.orders.jobs import PAID_ORDERS_TOPIC, publish_paid_orders
 from topicworks.plans.orders.matching import PAID_ORDER_SCHEMA, read_paid_orders
 from topicworks.plans.profiles.tables import live_profiles
 from topicworks.sources.replay import Replay, split_by_offset, split_by_time
 from topicworks.sources.scratch import scratch_folder
 from topicworks.sources.stored import read_table
-from topicworks.sources.topics import read_topic, table_in, union_topics
+from topicworks.sources.topics import read_topic, table_in, union_topics, with_arrival
 from topicworks.streaming import (
     bank,
     colours,
     grace_join,
+    holdings,
     orders,
     paid_orders,
     payments,
@@ -40,6 +41,12 @@ INPUT_TABLES = {
     "discounts": "discount_topic",
     "lines": "colour_topic",
 }
+ARRIVAL_TABLES = {
+    "orders": "order_arrivals",
+    "payments": "payment_arrivals",
+    "profiles": "profile_arrivals",
+    "discounts": "discount_arrivals",
+}
 PAID_ORDER_INPUTS = ("orders", "profiles", "discounts", "payments")
 
 
@@ -50,13 +57,33 @@ def paid_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_orders_live_tables(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Paid orders when all four topics arrive over time, in equal periods of the orders' span.
+    """Paid orders when all four topics are delivered as they arrived, in equal periods.
 
-    Each order gets the discount that was known when its period was processed.
+    Each order gets the profile and discount that were known when its period was processed.
     """
-    stored = _stored(spark, data_dir, *PAID_ORDER_INPUTS)
-    parts = split_by_time(stored, stored["orders"], deliveries)
-    return _published_orders(spark, _replay(spark, paid_orders.stream_paid_orders_live, parts))
+    parts = _by_arrival(spark, data_dir, deliveries, *PAID_ORDER_INPUTS)
+    return _published_orders(spark, _replay(spark, paid_orders.stream_paid_orders, parts))
+
+
+def paid_orders_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's latest paid version, as a consumer of the published topic keeps it."""
+    output = scratch_folder(spark, "stream")
+    publish_paid_orders(spark, **_locations(data_dir, *PAID_ORDER_INPUTS), output=output)
+    paid_orders.stream_paid_order_table(
+        spark,
+        paid_orders=f"{output}/{PAID_ORDERS_TOPIC}",
+        output=output,
+        progress=f"{output}/progress",
+    ).catch_up()
+    return decode_strict(paid_orders.paid_order_table(spark, output).read(), ORDER).select(
+        "order_id",
+        "records",
+        *POSITION,
+        "user_id",
+        "products",
+        "amount",
+        F.col("msg_ts").alias("paid_ts"),
+    )
 
 
 def bank_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +215,40 @@ def users_per_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def balance_by_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts and money under each profile, from two chained jobs restarted halfway."""
+    output = scratch_folder(spark, "stream")
+    replay = Replay(spark, f"{output}/input", _halves(spark, data_dir, "movements", "profiles"))
+    for _ in replay.deliveries():
+        bank.stream_balances(
+            spark,
+            movements=replay.locations["movements"],
+            output=output,
+            progress=f"{output}/progress/balances",
+        ).catch_up()
+        holdings.stream_balance_by_profile(
+            spark,
+            balances=f"{output}/{BALANCES_TOPIC}",
+            profiles=replay.locations["profiles"],
+            output=output,
+            progress=f"{output}/progress/holdings",
+        ).catch_up()
+    return holdings.balance_by_profile(spark, output)
+
+
+def user_discount_changes_stream(
+    spark: SparkSession, data_dir: str, deliveries: int = 2
+) -> DataFrame:
+    """Every change of a user's discount, with both changelogs delivered as they arrived."""
+    parts = _by_arrival(spark, data_dir, deliveries, "profiles", "discounts")
+    output = _replay(spark, profiles.stream_discount_changes, parts)
+    return read_topic(spark, f"{output}/{profiles.DISCOUNT_CHANGES}").select(
+        F.col("msg_key").alias("user_id"),
+        F.col("msg_ts").alias("changed_at"),
+        F.inline(F.array(F.from_json("msg_value", profiles.DISCOUNT_CHANGE_VALUE))),
+    )
+
+
 def _locations(data_dir: str, *inputs: str) -> dict[str, str]:
     return {name: table_in(data_dir, INPUT_TABLES[name]) for name in inputs}
 
@@ -201,6 +262,17 @@ def _halves(spark: SparkSession, data_dir: str, *inputs: str) -> dict[str, list[
     return {name: split_by_offset(records, 2) for name, records in stored.items()}
 
 
+def _by_arrival(
+    spark: SparkSession, data_dir: str, count: int, *inputs: str
+) -> dict[str, list[DataFrame]]:
+    """Topics in parts that cover equal periods of the first one's arrivals."""
+    arrived = {
+        name: with_arrival(records, table_in(data_dir, ARRIVAL_TABLES[name]))
+        for name, records in _stored(spark, data_dir, *inputs).items()
+    }
+    return split_by_time(arrived, arrived[inputs[0]], count, by="arrived_ts")
+
+
 def _run(spark: SparkSession, data_dir: str, define: Callable[..., StreamJob], *inputs: str) -> str:
     """Run a job over stored topics to their end, and return its output folder."""
     output = scratch_folder(spark, "stream")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicworks.operators.records import text_updates
+from topicworks.envelope import ENVELOPE_SCHEMA
+from topicworks.operators.records import as_updates, text_record
 from topicworks.sources.stored import BatchLog, MergedTable, Transform, appendable
 
 
@@ -26,26 +27,23 @@ def to_table(
     return rows.writeStream.foreachBatch(lambda batch, n: table.apply(summarise(batch), n))
 
 
-def updates_to_log(updates: DataFrame, location: str) -> DataStreamWriter:
-    """Append the rows that each micro-batch changes in a streaming aggregation."""
-    log = BatchLog(updates.sparkSession, location, updates.schema)
-    return updates.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: append_stateful(log, batch, batch_id)
-    )
+def too_late_log(spark: SparkSession, location: str) -> BatchLog:
+    """Where a job sets aside raw records, with their `topic`, that came after their grace."""
+    return BatchLog(spark, location, f"topic string, {ENVELOPE_SCHEMA}")
 
 
 def to_changelog(
     totals: DataFrame, location: str, *, key: str, value: str, time: str
 ) -> DataStreamWriter:
-    """Publish each changed total as text, with the micro-batch's number as its offset.
+    """Publish each changed total as text, once per micro-batch.
 
     Further columns of `totals` are kept beside the envelope.
     """
     extras = [name for name in totals.columns if name not in (key, value, time)]
 
     def as_records(batch: DataFrame, batch_id: int) -> DataFrame:
-        envelope = text_updates(key, value, offset=F.lit(batch_id), time=F.col(time))
-        return batch.select(*envelope, *extras)
+        records = batch.select(*text_record(key, value), F.col(time).alias("msg_ts"), *extras)
+        return as_updates(records, batch_id)
 
     log = BatchLog(totals.sparkSession, location, as_records(totals, 0).schema)
     return totals.writeStream.outputMode("update").foreachBatch(

@@ -25,12 +25,25 @@ def stream_archive(
     return StreamJob(spark, progress, {"copy": writer})
 
 
-def stream_to_kafka(spark: SparkSession, *, topic: str, target: str, progress: str) -> StreamJob:
-    """Forward a topic folder to `kafka://host:port/topic`, each record at least once."""
+def stream_to_kafka(
+    spark: SparkSession,
+    *,
+    topic: str,
+    target: str,
+    progress: str,
+    changelog: bool = False,
+    ordered: bool = True,
+) -> StreamJob:
+    """Forward a topic folder to `kafka://host:port/topic`, each record at least once.
+
+    Keeping a key's records in order takes one task per key. To spread a busy key, say that the
+    topic is a changelog, whose last value per micro-batch is enough, or that it is not ordered.
+    """
     options = kafka.writer_options(target)
 
     def forward(records: DataFrame, _batch_id: int) -> None:
-        kafka.to_kafka(records).write.format("kafka").options(**options).save()
+        sent = kafka.to_kafka(records, changelog=changelog, ordered=ordered)
+        sent.write.format("kafka").options(**options).save()
 
     writer = stream_topic(spark, topic).writeStream.foreachBatch(forward)
     return StreamJob(spark, progress, {"forward": writer})

@@ -124,6 +124,27 @@ paid_pairs AS (
     FROM priced_orders o
     JOIN paid_reports p ON p.order_id = o.order_id AND abs(p.ms - o.ms) <= 300000
 ),
+arrivals AS (
+    SELECT topic, msg_partition, msg_offset, msg_ts, coalesce(arrived_ts, msg_ts) AS arrived_ts
+    FROM all_records LEFT JOIN (
+        SELECT 'order_topic' AS topic, * FROM order_arrivals
+        UNION ALL BY NAME SELECT 'payment_topic' AS topic, * FROM payment_arrivals
+        UNION ALL BY NAME SELECT 'profile_topic' AS topic, * FROM profile_arrivals
+        UNION ALL BY NAME SELECT 'discount_topic' AS topic, * FROM discount_arrivals
+    ) USING (topic, msg_partition, msg_offset)
+),
+arrived_orders AS (
+    SELECT * FROM valid_orders NATURAL JOIN arrivals WHERE topic = 'order_topic'
+),
+arrived_reports AS (
+    SELECT * FROM paid_reports NATURAL JOIN arrivals WHERE topic = 'payment_topic'
+),
+arrived_profiles AS (
+    SELECT * FROM profile_topic NATURAL JOIN arrivals WHERE topic = 'profile_topic'
+),
+arrived_discounts AS (
+    SELECT * FROM discount_changes NATURAL JOIN arrivals WHERE topic = 'discount_topic'
+),
 colour_choices AS (
     SELECT msg_partition, msg_offset, msg_ts, ms, utc_day,
            split_part(msg_value, ',', 2) AS as_written,
