@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicworks.llm.frames import let
 
 # After so many probes, the sequence goes on through all bins in a hashed order, so it always ends.
-_DIRECT_PROBES = 24
+DIRECT_PROBES = 24
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,9 @@ class MinHash:
             return F.array_append(empty, value)
 
         def value_of(bins: Column, number: Column) -> Column:
-            probes = [self._bin(F.xxhash64(number, F.lit(-n - 1))) for n in range(_DIRECT_PROBES)]
+            probes = [self._bin(F.xxhash64(number, F.lit(-n - 1))) for n in range(DIRECT_PROBES)]
             ranked = F.transform(
-                minima, lambda value: F.struct(F.xxhash64(number, self._bin(value)), value.alias("v"))
+                minima, lambda v: F.struct(F.xxhash64(number, self._bin(v)), v.alias("v"))
             )
             donor = F.coalesce(*[F.get(bins, probe) for probe in probes], F.array_min(ranked)["v"])
             # Hashed again, or all the bins that copy one value would agree by chance together.
