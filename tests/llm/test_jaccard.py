@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingles_of
 from tests.support import assert_same_rows, rows
-from topicworks.llm.jaccard import drop_near_duplicates, jaccard_components
+from topicworks.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from topicworks.llm.parity_sketch import BandVisits, ShingleSets, Similarity
 
 
@@ -74,6 +74,17 @@ def test_components_are_exact_in_whole_and_in_split_neighbourhoods(spark, simila
     assert rows(found) == components(texts, similarity)
 
 
+def test_every_link_between_different_sets_is_listed_and_copies_only_once(spark):
+    texts = [*families(Random(3)), *ODD_TEXTS] * 2
+    sets = [shingles_of(text, 5) for text in texts]
+    expected = [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in links(sets, 80)
+        if sets.index(sets[one]) == one and sets.index(sets[other]) in (one, other)
+    ]
+    assert rows(jaccard_links(documents(spark, enumerate(texts)), block_sets=4)) == expected
+
+
 def test_one_document_of_each_group_stays(spark):
     random = Random(1)
     text, other = prose(random, 200), prose(random, 200)

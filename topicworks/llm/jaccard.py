@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as connected components.
+"""An exact Jaccard self-join on word shingles, reported as links or as connected components.
 
 1. Each text is sketched in its size bands (see `parity_sketch`). If a partner's sketch may differ
    in `t` segments, then by the pigeonhole principle the two agree in one of their `t + 1` rarest.
@@ -6,8 +6,8 @@
    end there. Equal sets collapse to one.
 3. The other sets join on their rarest segments. All segments whose first text, the pivot, is the
    same form one neighbourhood, so a set is sent there once however many of them it shares.
-4. Bounded blocks of a neighbourhood are filtered by Hamming distance and verified. A block returns
-   a spanning forest, never all its links.
+4. Bounded blocks of a neighbourhood are filtered by Hamming distance and verified. For components,
+   a block returns a spanning forest, not all its links.
 5. If a neighbourhood has several blocks, the sets still outside its largest component are then
    compared with all its others. That finds every remaining link that could change a component.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from topicworks.llm.arrays import offsets_of, to_binary, to_lists
 from topicworks.llm.frames import ROW, carry, text_or_empty, unpack
-from topicworks.llm.parity_sketch import BandVisits, ShingleSets, Similarity, merge_linked
+from topicworks.llm.parity_sketch import BandVisits, Block, ShingleSets, Similarity
 from topicworks.llm.tasks import map_texts
 from topicworks.operators.components import connected_components
 from topicworks.operators.lookup import lookup_join, splittable_join
@@ -51,30 +51,43 @@ def jaccard_components(
     with nothing. Rows that share an id are judged each by its own text. A row with a null id links
     with nothing and has a null component. Other columns are ignored; no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty())
-    texts = texts.withColumn("owner", F.xxhash64("text"))
-    private, shared = _count_segments(texts, similarity)
-    describe = partial(_describe_sets, similarity=similarity)
-    sets = map_texts(splittable_join(texts, private, "owner", "left"), describe, _SET_SCHEMA)
-    sets = materialize(sets)
-
-    node = F.struct(F.min("doc_id").alias("id"), "digest").alias("node")
-    linkable = sets.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    candidates = materialize(
-        linkable.where(F.size("probes") > 0)
-        .groupBy("digest")
-        .agg(node, *[F.first(name).alias(name) for name in ("n_shingles", "shingles", "probes")])
-    )
-    members = _neighbourhoods(candidates, shared, block_sets)
-    components = _components(members, candidates.select("digest", "shingles"), similarity)
-
-    by_digest = _relabel(linkable.groupBy("digest").agg(node), components)
+    sets, members, shingles = _gather(docs, similarity, block_sets)
+    by_digest = _relabel(_distinct_sets(sets), _components(members, shingles, similarity))
     component = F.when(F.isnotnull("doc_id"), F.coalesce("node.id", "doc_id"))
     return splittable_join(sets, by_digest, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id")
     )
 
 
+def jaccard_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """Every link between two different sets: `doc_id`, a higher `other_id`, and their `jaccard`.
+
+    A set goes by the least id that has it, and each of its other documents links to that one alone,
+    with 1.0. Odd rows are treated as in `jaccard_components`, which is the one to use for a corpus
+    with large groups of near copies, since those have very many links.
+    """
+
+    def verified(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("id", "ascending"), ("digest", "ascending")])
+        links = Block(ShingleSets.of_bytes(block["shingles"].to_pylist()), similarity).links()
+        found = np.fromiter(links, [("one", int), ("other", int), ("jaccard", float)])
+        columns = [block["id"].take(found["one"]), block["id"].take(found["other"])]
+        return pa.table([*columns, found["jaccard"]], names=["doc_id", "other_id", "jaccard"])
+
+    sets, members, shingles = _gather(docs, similarity, block_sets)
+    between_sets = (
+        _with_partners(members, _dealt(F.col("blocks")), F.col("blocks"))
+        .join(shingles, "digest")
+        .select("pivot", "block", "node.*", "shingles")
+        .groupBy("pivot", "block")
+        .applyInArrow(verified, "doc_id bigint, other_id bigint, jaccard double")
+    )
+    copies = splittable_join(sets, _distinct_sets(sets), "digest").where("doc_id != node.id")
+    return between_sets.union(copies.select("node.id", "doc_id", F.lit(1.0))).distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each component.
 
@@ -93,6 +106,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpack(judged.where(F.isnull("stays")).select(ROW).union(repeated.select(ROW)))
 
 
+def _gather(docs: DataFrame, similarity: Similarity, block_sets: int) -> tuple[DataFrame, ...]:
+    """Each row's set, the members of all neighbourhoods, and their shingles by digest."""
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty())
+    texts = texts.withColumn("owner", F.xxhash64("text"))
+    private, shared = _count_segments(texts, similarity)
+    counted = splittable_join(texts, private, "owner", "left")
+    sets = materialize(map_texts(counted, partial(_describe_sets, similarity), _SET_SCHEMA))
+    hopeful = sets.where(F.size("probes") > 0)
+    candidates = materialize(_distinct_sets(hopeful, "n_shingles", "shingles", "probes"))
+    members = _neighbourhoods(candidates, shared, block_sets)
+    return sets, members, candidates.select("digest", "shingles")
+
+
+def _distinct_sets(sets: DataFrame, *columns: str) -> DataFrame:
+    """The `digest` and `node` of each set that can link, with columns that its rows agree in."""
+    node = F.struct(F.min("doc_id").alias("id"), "digest").alias("node")
+    linkable = sets.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
+    return linkable.groupBy("digest").agg(node, *[F.first(name).alias(name) for name in columns])
+
+
 def _count_segments(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Per text, how many segments of each band it alone has; and the segments that are shared."""
 
@@ -120,7 +153,7 @@ def _count_segments(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame
     return private, tally.where(F.isnotnull("key")).drop("segments")
 
 
-def _describe_sets(batch: pa.RecordBatch, similarity: Similarity) -> dict:
+def _describe_sets(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     """Size and digest of every set, with shingles and keys for those that may have a partner."""
     sets = ShingleSets.of_texts(batch["text"], similarity.shingle_words)
     visits = BandVisits.of(sets.sizes, similarity)
@@ -188,13 +221,15 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     inner, outer = (F.ceil(F.col("blocks") * share) for share in (inner_share, 1 - inner_share))
     is_inner = F.col("node") == F.col("largest.node")
     own = F.when(is_inner, outer + _dealt(inner)).otherwise(_dealt(outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    return (
-        splittable_join(members, largest, "pivot")
-        .where(inner_share < 1)
-        .withColumn("partner", F.explode(partners))
-        .withColumn("block", F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner"))
-    )
+    undecided = splittable_join(members, largest, "pivot").where(inner_share < 1)
+    return _with_partners(undecided, own, F.when(is_inner, outer).otherwise(outer + inner))
+
+
+def _with_partners(members: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """Copy each member into a `block` for its own block with each of the first `partners` ones."""
+    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    lower, higher = F.least(own, "partner"), F.greatest(own, "partner")
+    return paired.withColumn("block", F.shiftleft(lower, 32) + higher)
 
 
 def _verify(blocks: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -207,7 +242,7 @@ def _verify(blocks: DataFrame, shingles: DataFrame, similarity: Similarity) -> D
         numbers = {name: number for number, name in enumerate(distinct)}
         before = np.array([numbers[name] for name in names])
         sets = ShingleSets.of_bytes(block["shingles"].to_pylist())
-        after = merge_linked(sets, before, similarity)
+        after = Block(sets, similarity).merge(before)
         least = pa.array(distinct, nodes.type).take(after)
         return pa.table({"node": nodes, "least": least}).filter(after != before)
 

@@ -5,7 +5,7 @@ sets share cancel, so their sketches differ in no more bits, and so in no more s
 sets differ in shingles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import pairwise
@@ -135,23 +135,45 @@ class ShingleSets:
         return offsets_of(np.bincount(np.repeat(firsts[:-1], sizes) + within, minlength=firsts[-1]))
 
 
-def merge_linked(sets: ShingleSets, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Give all the sets that links or equal labels connect the least of their labels.
+class Block:
+    """Sets that one task compares: by Hamming distance first, then on the sets themselves."""
 
-    Hamming distance rules out most pairs. A pair that passes is verified on the sets themselves,
-    unless it is connected by then.
-    """
-    sizes, labels = sets.sizes, labels.copy()
-    sketches = sets.sketches(similarity.most_differences(sizes.max()) // 4 + 1)
-    for one in range(1, len(labels)):
-        others = np.flatnonzero(labels[:one] != labels[one])
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        others = others[similarity.allows(distances, sizes[others] + sizes[one])]
-        while len(others):
-            other, others = others[0], others[1:]
-            differences = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
-            if similarity.allows(differences, sizes[one] + sizes[other]):
-                least, greatest = sorted(labels[[one, other]])
-                labels[labels == greatest] = least
-                others = others[labels[others] != least]
-    return labels
+    def __init__(self, sets: ShingleSets, similarity: Similarity):
+        self._sets, self._sizes, self._similarity = sets, sets.sizes, similarity
+        self._sketches = sets.sketches(similarity.most_differences(self._sizes.max()) // 4 + 1)
+
+    def links(self) -> Iterator[tuple[int, int, float]]:
+        """The numbers of every two sets that link, the lower first, and their similarity."""
+        for one in range(1, len(self._sizes)):
+            for other in self._near(one, np.arange(one)):
+                if jaccard := self._verified(one, other):
+                    yield other, one, jaccard
+
+    def merge(self, labels: np.ndarray) -> np.ndarray:
+        """Give all the sets that links or equal labels connect the least of their labels.
+
+        Sets that are connected already are not compared.
+        """
+        labels = labels.copy()
+        for one in range(1, len(labels)):
+            others = self._near(one, np.flatnonzero(labels[:one] != labels[one]))
+            while len(others):
+                other, others = others[0], others[1:]
+                if self._verified(one, other):
+                    least, greatest = sorted(labels[[one, other]])
+                    labels[labels == greatest] = least
+                    others = others[labels[others] != least]
+        return labels
+
+    def _near(self, one: int, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(self._sketches[others] ^ self._sketches[one])
+        both_sizes = self._sizes[others] + self._sizes[one]
+        return others[self._similarity.allows(differing.sum(axis=1, dtype=np.int64), both_sizes)]
+
+    def _verified(self, one: int, other: int) -> float:
+        """The Jaccard similarity of two sets if they link, or else 0."""
+        differences = len(np.setxor1d(self._sets[one], self._sets[other], assume_unique=True))
+        both_sizes = self._sizes[one] + self._sizes[other]
+        if not self._similarity.allows(differences, both_sizes):
+            return 0.0
+        return (both_sizes - differences) / (both_sizes + differences)
