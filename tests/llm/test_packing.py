@@ -1,5 +1,6 @@
 """Best-fit packing, against a plain list of bins and by reassembling the documents."""
 
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -47,7 +48,8 @@ def test_sequences_hold_every_document_cut_only_where_it_must_be(spark):
     docs = [*enumerate(texts), (None, "no id"), (3, texts[3])]
     docs += [(doc_id, prose(random, random.randrange(20))) for doc_id in range(100, 300)]
     pieces = cut_pieces(documents(spark, docs), path, end_id=0, capacity=capacity)
-    packed = pack_pieces(with_clashes(pieces), capacity=capacity, open_bins=8, shard_pieces=900)
+    sizes = {"capacity": capacity, "documents": len(docs), "open_bins": 8, "shard_documents": 80}
+    packed = pack_pieces(with_clashes(pieces), **sizes)
     packed = materialize(packed.select(*pieces.columns, "sequence_id", "offset"))
 
     tokenizer, expected = Tokenizer.from_file(path), []
@@ -69,12 +71,13 @@ def test_packing_wastes_little_and_does_not_depend_on_partitions(spark):
     lengths = np.random.default_rng(1).lognormal(6.5, 1, 20_000).astype(int) % 2048 + 1
     given = [(doc_id, 0, length) for doc_id, length in enumerate(lengths.tolist())]
     pieces = frame(spark, "doc_id bigint, piece int, length bigint", [*given, (None, None, None)])
-    once, again = (rows(pack_pieces(p, capacity=2048)) for p in (pieces, pieces.repartition(3)))
-    assert once == again
+    pack = partial(pack_pieces, capacity=2048, documents=len(given))
+    once = rows(pack(pieces))
+    assert once == rows(pack(pieces.repartition(3)))
     assert len({row[3] for row in once}) < 1.005 * lengths.sum() / 2048
 
 
 def test_an_empty_table_gives_no_sequences(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     pieces = cut_pieces(documents(spark, []), path, end_id=0, capacity=8)
-    assert rows(pack_pieces(pieces, capacity=8)) == []
+    assert rows(pack_pieces(pieces, capacity=8, documents=0)) == []

@@ -19,7 +19,6 @@ from topicworks.llm.arrays import offsets_of, owners, ranges, to_binary
 from topicworks.llm.frames import ROW, carry, unpack
 from topicworks.llm.tasks import Batches, map_batches, map_texts
 from topicworks.llm.tokenizing import ENCODE_BYTES, TextEncoder
-from topicworks.sources.scratch import materialize
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -89,20 +88,25 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: i
 
 
 def pack_pieces(
-    pieces: DataFrame, *, capacity: int, open_bins: int = 2048, shard_pieces: int = 1 << 14
+    pieces: DataFrame,
+    *,
+    capacity: int,
+    documents: int,
+    open_bins: int = 2048,
+    shard_documents: int = 1 << 14,
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and `length`.
 
-    A shard's pieces arrive in waves, each small enough for the open sequences and each with its
-    longest pieces first, so that short pieces find gaps to fill. The result depends on the rows
-    alone, not on their partitioning. Repeated rows each get a place, a null length counts as 0,
-    and no rows give no rows. Columns named like the two results are replaced.
+    `documents` says about how many the pieces come from; it sizes the shards without encoding the
+    texts twice. A shard's pieces arrive in waves, each small enough for the open sequences and each
+    with its longest pieces first, so that short pieces find gaps to fill. The result does not
+    depend on how the rows are partitioned. Repeated rows each get a place, a null length counts as
+    0, and no rows give no rows. Columns named like the two results are replaced.
     """
-    draw = F.abs(F.shiftright(F.xxhash64("doc_id", "piece", "length"), 1))
-    rows = materialize(carry(pieces, F.zeroifnull("length").alias("length"), draw.alias("draw")))
-    count = rows.count()
-    shards = max(1, math.ceil(count / shard_pieces))
-    waves = max(1, math.ceil(count / shards / (2 * open_bins)))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece", "length"), 1)
+    rows = carry(pieces, F.zeroifnull("length").alias("length"), draw.alias("draw"))
+    shards = max(1, math.ceil(documents / shard_documents))
+    waves = max(1, math.ceil(documents / shards / (2 * open_bins)))
 
     def pack(batches: Batches) -> Batches:
         packer = BestFit(capacity, open_bins)

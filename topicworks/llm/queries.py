@@ -34,7 +34,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2048 tokens."""
-    return packing_plan(_read(spark, data_dir, "documents"))
+    return training_sequences(_read(spark, data_dir, "documents"), keep_ids=False)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{scratch_folder(spark, 'tokens')}/store"
     docs = _read(spark, data_dir, "documents")
     write_token_store(docs, location, _tokenizer("word_bpe_49k.json"), end_id=1)
-    return _with_checksum(read_documents(spark, location))
+    return _with_checksum(read_documents(spark, location)).drop("ids")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +99,12 @@ def training_mix(sized: DataFrame) -> DataFrame:
     return mix_sources(sized, repeating(3, 1, 2), scale=1.5, max_repeats=2)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack documents, with a checksum in place of the ids of each piece."""
+def training_sequences(docs: DataFrame, *, keep_ids: bool) -> DataFrame:
+    """Each piece of each document with its place in a sequence, and the checksum of its ids."""
     tokenizer = _tokenizer("byte_bpe_50k.json")
-    pieces = cut_pieces(docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(_with_checksum(pieces), capacity=SEQUENCE_TOKENS)
+    pieces = _with_checksum(cut_pieces(docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS))
+    kept = pieces if keep_ids else pieces.drop("ids")
+    return pack_pieces(kept, capacity=SEQUENCE_TOKENS, documents=docs.count())
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,7 +116,7 @@ def _tokenizer(name: str) -> str:
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return rows.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _held_out(folds: int, fold: int) -> Column:
