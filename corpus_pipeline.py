@@ -12,7 +12,7 @@ from topicworks.llm.line_dedup import drop_repeated_lines
 from topicworks.llm.mixing import whole_copies
 from topicworks.llm.parity_sketch import Similarity
 from topicworks.llm.quality import keep_quality
-from topicworks.llm.queries import packing_plan, quality_model, training_mix
+from topicworks.llm.queries import quality_model, training_mix, training_sequences
 from topicworks.sources.scratch import materialize
 from topicworks.sources.topics import table_in
 
@@ -38,8 +38,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a sequence of 2048 tokens."""
-    return packing_plan(docs)
+    """Give the token ids of every piece of every copy a place in a sequence of 2048 tokens."""
+    return training_sequences(docs, keep_ids=True)
 
 
 STAGES = [
