@@ -50,6 +50,8 @@ def at_any_size(request, spark):
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
