@@ -25,13 +25,14 @@ def carry(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     """The carried columns and the results. A result takes the place of a column of its name."""
-    carried = {name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names}
+    names = rows.schema[ROW].dataType.names
+    carried = {name.lower(): F.col(ROW)[name].alias(name) for name in names}
     named = {name: result.alias(name) for name, result in results.items()}
     return rows.select(*(carried | named).values())
 
 
 def with_total_before(
-    rows: DataFrame, value: str, *, keys: Sequence[str], order: str, stripe: Column
+    rows: DataFrame, value: str, *, keys: Sequence[str], order: Sequence[str], stripe: Column
 ) -> DataFrame:
     """Add `before`: the sum of `value` over the rows of the same keys that are earlier in order.
 
@@ -46,7 +47,7 @@ def with_total_before(
         .withColumn(value, F.sum(value).over(earlier.partitionBy(*keys).orderBy("_stripe")))
         .withColumn("_opens", F.lit(True))
     )
-    within = earlier.partitionBy(*keys, "_stripe").orderBy(F.desc_nulls_last("_opens"), order)
+    within = earlier.partitionBy(*keys, "_stripe").orderBy(F.desc_nulls_last("_opens"), *order)
     return (
         striped.unionByName(openings, allowMissingColumns=True)
         .withColumn("before", F.zeroifnull(F.sum(value).over(within)))

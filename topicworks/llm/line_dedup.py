@@ -9,20 +9,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.llm.frames import ROW, carry, let, unpack
-from topicworks.llm.suffix_array import suffix_array
+from topicworks.llm.suffix_array import SEQUENCE, SYMBOL, suffix_array
 from topicworks.operators.lookup import splittable_join
 from topicworks.sources.scratch import materialize
 
 MIN_LINES = 2
-MIN_CHARS = 40
+MIN_BYTES = 40
 
 
 def dedup_lines(
-    docs: DataFrame, *, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame, *, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES
 ) -> DataFrame:
     """Delete each run of lines that has occurred before, by `doc_id` and then line number.
 
-    A run counts if it has `min_lines` lines or `min_chars` characters, so a lone short line that
+    A run counts if it has `min_lines` lines or `min_bytes` of UTF-8, so a lone short line that
     recurs by chance stays. Lines end at line feeds and compare exactly. Blank lines are skipped
     when comparing, and go only from inside a deleted run.
 
@@ -33,7 +33,7 @@ def dedup_lines(
     the same id and text are one document, and different texts of one id are ordered by a hash.
     """
     return unpack(
-        _shortened(docs, min_lines, min_chars),
+        _shortened(docs, min_lines, min_bytes),
         text=F.col("text"),
         removed_lines=F.zeroifnull("lines"),
         removed_runs=F.coalesce("runs", F.array()),
@@ -41,7 +41,7 @@ def dedup_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, *, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame, *, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES
 ) -> DataFrame:
     """Like `dedup_lines`, but with just the given columns, and any `n_chars` counted again.
 
@@ -50,70 +50,72 @@ def drop_repeated_lines(
     has_rest = F.isnull("runs") | _is_filled(F.col("text"))
     results = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     given = {name: result for name, result in results.items() if name in docs.columns}
-    return unpack(_shortened(docs, min_lines, min_chars).where(has_rest), **given)
+    return unpack(_shortened(docs, min_lines, min_bytes).where(has_rest), **given)
 
 
-def _shortened(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _shortened(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """The carried rows with their `runs`, null if they have none, and the `text` without these."""
     lines = materialize(_lines(docs))
-    runs = _maximal_runs(suffix_array(lines, exact_to=min_lines), min_lines, min_chars)
+    runs = _maximal_runs(suffix_array(lines, exact_to=min_lines), min_lines, min_bytes)
     text = F.col(f"{ROW}.text")
     rest = F.when(F.isnull("runs"), text).otherwise(_without_runs(text, F.col("runs")))
-    marked = splittable_join(carry(docs, _document()), runs, "sequence", "left")
-    return marked.withColumn("text", rest)
+    rows = carry(docs, "doc_id", _version()).toDF(ROW, "row_id", "row_version")
+    own = (F.col("row_version") == F.col("version")) & F.col("row_id").eqNullSafe(F.col("doc_id"))
+    return splittable_join(rows, runs, own, "left").withColumn("text", rest)
 
 
-def _document() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("sequence")
+def _version() -> Column:
+    return F.xxhash64("text").alias("version")
 
 
 def _is_filled(text: Column) -> Column:
-    return text.rlike(r"\S")
+    # Most texts show it in their first character, which spares decoding them for the pattern.
+    return (text >= "!") | text.rlike(r"\S")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank, with a 128-bit hash as its id."""
+    """Each line that is not blank, with two hashes, 96 bits in all, as its id."""
     numbered = F.transform(
         F.split("text", "\n"), lambda line, n: F.struct(n.alias("number"), line.alias("text"))
     )
-    filled = F.filter(numbered, lambda line: _is_filled(line["text"]))
+    filled, line = F.filter(numbered, lambda line: _is_filled(line["text"])), F.col("line.text")
+    hashes = F.xxhash64(line), F.crc32(line.cast("binary"))
     return (
-        docs.select(_document(), "text")
-        .select("sequence", F.posexplode(filled).alias("position", "line"))
+        docs.select("doc_id", _version(), "text")
+        .select(*SEQUENCE, F.posexplode(filled).alias("position", "line"))
         .select(
-            "sequence",
+            *SEQUENCE,
             "position",
             F.col("line.number").alias("line_number"),
-            F.length("line.text").alias("chars"),
-            F.unhex(F.md5("line.text")).alias("symbol"),
+            F.octet_length(line).alias("bytes"),
+            *[value.alias(name) for value, name in zip(hashes, SYMBOL, strict=True)],
         )
-        .distinct()
     )
 
 
-def _maximal_runs(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _maximal_runs(suffixes: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """Per document with anything to delete: its `runs` in order, and their `lines` in all."""
     position, copied = F.col("position"), F.col("copied")
-    in_order = Window.partitionBy("sequence").orderBy(position)
-    chars = sum(
-        F.when(copied > ahead, F.lead("chars", ahead).over(in_order)).otherwise(0)
+    in_order = Window.partitionBy(*SEQUENCE).orderBy(position)
+    copied_bytes = sum(
+        F.when(copied > ahead, F.lead("bytes", ahead).over(in_order)).otherwise(0)
         for ahead in range(min_lines)
     )
-    counts = (copied >= min_lines) | (chars >= min_chars)
+    counts = (copied >= min_lines) | (copied_bytes >= min_bytes)
     run = F.struct(
         F.min("line_number").alias("first_line"),
         F.max("line_number").alias("last_line"),
         F.count("*").alias("lines"),
-        F.max_by("origin.sequence.doc_id", F.struct(copied, -position)).alias("source_doc_id"),
+        F.max_by("origin", F.struct(copied, -position)).alias("source_doc_id"),
     )
     return (
         suffixes.withColumn("copy_end", F.when(counts, position + copied))
         .withColumn("covered_to", F.max("copy_end").over(in_order))
         .where(position < F.col("covered_to"))
         .withColumn("kept_before", position - F.row_number().over(in_order))
-        .groupBy("sequence", "kept_before")
+        .groupBy(*SEQUENCE, "kept_before")
         .agg(run.alias("run"))
-        .groupBy("sequence")
+        .groupBy(*SEQUENCE)
         .agg(F.sort_array(F.collect_list("run")).alias("runs"), F.sum("run.lines").alias("lines"))
     )
 

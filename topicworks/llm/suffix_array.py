@@ -2,102 +2,141 @@
 
 A suffix's rank is the number of suffixes that sort before it by their first `depth` symbols. The
 suffixes of one rank are thus an interval of the array whose common prefix is at least that long,
-an LCP interval. Pairing each rank with the rank `depth` places on doubles the depth (Manber and
+an LCP interval. Sorting each interval by the ranks `depth` places on doubles the depth (Manber and
 Myers, 1993). A symbol that occurs once is in no repeat, so it is dropped and ends the stretch
 before it; a stretch leaves the loop when the depth passes its length (Dementiev et al., 2008).
 
-Ranks are counted from the distinct pairs, so an interval of any size is never held by one task.
+A small interval is sorted by a window. A large one is counted by its distinct continuations
+instead, so that no task ever holds it.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from topicworks.llm.frames import with_total_before
-from topicworks.operators.lookup import splittable_join
 from topicworks.sources.scratch import materialize
 
+# The columns that name a sequence, in the order that says which is earlier, and a symbol.
+SEQUENCE = ("doc_id", "version")
+SYMBOL = ("symbol_hash", "symbol_check")
+# An interval with more suffixes than this is large.
+WINDOW_ROWS = 1024
+
 # The rank that stands for the end of a stretch, before all others.
 _END = -1
 
 
-def suffix_array(symbols: DataFrame, *, exact_to: int = 1) -> DataFrame:
-    """Sort the suffixes of rows with a `sequence`, a `position` and a binary hash as `symbol`.
+def suffix_array(
+    symbols: DataFrame, *, exact_to: int = 1, window_rows: int = WINDOW_ROWS
+) -> DataFrame:
+    """Sort the suffixes of rows with a `SEQUENCE`, a `position` and two hashes as `SYMBOL`.
 
     Returns the rows whose symbol recurs, without it, and with:
 
     * `length`: the symbols from here to the end of the stretch of recurring symbols;
     * `rank`: the suffix's place in the array, the first place for equal suffixes;
     * `copied`, `origin`: the prefix length of the deepest LCP interval in which the suffix is not
-      the earliest, and that earliest one; 0 and null if there is none. The depth grows by one up
-      to `exact_to` and then doubles, so beyond that the match may be up to twice as long.
+      the earliest, and the `doc_id` of that earliest one; 0 and null if there is none. The depth
+      grows by one up to `exact_to` and then doubles, so beyond that a match may be up to twice
+      as long as it says.
+
+    A repeated row is returned once, and leaves a place in the array unused.
     """
-    depth, finished = 1, []
-    suffixes = materialize(_paired(_first_ranks(symbols), 1))
+
+    def step(depth: int) -> int:
+        return 1 if depth < exact_to else depth
+
+    depth, finished, ranked = 1, [], _first_ranks(symbols)
     while True:
-        deeper = depth + _step(depth, exact_to)
-        finished.append(suffixes.where(F.col("stretch") < depth))
-        refined = _refined(suffixes.where(F.col("stretch") >= depth), depth, deeper)
-        suffixes, depth = materialize(_paired(refined, _step(deeper, exact_to))), deeper
-        if suffixes.where("moved").isEmpty():
+        is_large = (F.col("size") > window_rows) & (F.col("length") >= depth)
+        suffixes, moved, large = _stored(_paired(ranked, step(depth)), F.col("moved"), is_large)
+        if not moved:
             break
+        finished.append(suffixes.where(F.col("stretch") < depth))
+        remaining = suffixes.where(F.col("stretch") >= depth)
+        split = _split_by_sorting(remaining.where(~is_large & (F.col("length") >= depth)))
+        if large:
+            split = split.unionByName(_split_by_counting(remaining.where(is_large)))
+        in_place = remaining.where(F.col("length") < depth).withColumn("moved", F.lit(False))
+        depth += step(depth)
+        ranked = _moved(split, depth).unionByName(in_place)
     # No interval was split, so none ever will be: their suffixes agree to the end.
     to_the_end = F.when(F.col("copied") == depth, F.col("length")).otherwise(F.col("copied"))
     finished.append(suffixes.withColumn("copied", to_the_end))
-    return reduce(DataFrame.unionByName, finished).drop("stretch", "next", "moved")
+    return reduce(DataFrame.unionByName, finished).drop("stretch", "size", "next", "moved")
 
 
-def _step(depth: int, exact_to: int) -> int:
-    return 1 if depth < exact_to else depth
+def _stored(suffixes: DataFrame, *conditions: Column) -> tuple[DataFrame | int, ...]:
+    """The suffixes as a written table, and how many of them meet each condition."""
+    counts = Observation()
+    named = [F.count_if(condition).alias(f"n{n}") for n, condition in enumerate(conditions)]
+    return materialize(suffixes.observe(counts, *named)), *counts.get.values()
 
 
 def _first_ranks(symbols: DataFrame) -> DataFrame:
-    recurring = _intervals(symbols, "symbol").where(F.col("size") > 1)
-    stripe = F.substring(F.hex("symbol"), 1, 3)
-    ranks = with_total_before(materialize(recurring), "size", keys=[], order="symbol", stripe=stripe)
-    in_order = Window.partitionBy("sequence").orderBy("position")
-    stretch = Window.partitionBy("sequence", "dropped")
-    return (
-        splittable_join(symbols, ranks, "symbol")
-        .withColumn("dropped", F.col("position") - F.row_number().over(in_order))
-        .select(
-            *[name for name in symbols.columns if name != "symbol"],
-            F.count("*").over(stretch).alias("stretch"),
-            (F.max("position").over(stretch) - F.col("position") + 1).alias("length"),
-            F.col("before").alias("rank"),
-            _is_later().cast("int").alias("copied"),
-            F.when(_is_later(), F.col("earliest")).alias("origin"),
-            F.lit(True).alias("moved"),
-        )
+    recurring = materialize(_intervals(symbols, *SYMBOL).where(F.col("size") > 1))
+    stripe = F.shiftright(SYMBOL[0], 52)
+    ranks = with_total_before(recurring, "size", keys=[], order=SYMBOL, stripe=stripe)
+    position, in_order = F.col("position"), Window.partitionBy(*SEQUENCE).orderBy("position")
+    stretch = Window.partitionBy(*SEQUENCE, "dropped")
+    unranked = {"rank": F.lit(0), "copied": F.lit(0), "origin": F.lit(None)}
+    stretches = (
+        symbols.join(ranks, list(SYMBOL))
+        .withColumn("is_repeat", F.lag(position).over(in_order).eqNullSafe(position))
+        .where(~F.col("is_repeat"))
+        .withColumn("dropped", position - F.row_number().over(in_order))
+        .withColumn("stretch", F.count("*").over(stretch))
+        .withColumn("length", F.max(position).over(stretch) - position + 1)
+        .drop(*SYMBOL, "is_repeat", "dropped")
     )
+    return _moved(stretches.withColumns(unranked), 1).withColumn("moved", F.lit(True))
 
 
 def _paired(suffixes: DataFrame, step: int) -> DataFrame:
-    further = F.lead("rank", step).over(Window.partitionBy("sequence").orderBy("position"))
+    further = F.lead("rank", step).over(Window.partitionBy(*SEQUENCE).orderBy("position"))
     return suffixes.withColumn("next", F.when(F.col("length") > step, further).otherwise(_END))
 
 
-def _refined(suffixes: DataFrame, depth: int, deeper: int) -> DataFrame:
-    """Split the intervals of one depth into those of the next. Shorter suffixes are in place."""
-    intervals = _intervals(suffixes.where(F.col("length") >= depth), "rank", "next")
-    stripe = F.shiftright("next", 16)
-    placed = with_total_before(intervals, "size", keys=["rank"], order="next", stripe=stripe)
-    shared = F.least("length", F.lit(deeper))
-    changes = {
-        "rank": F.col("rank") + F.zeroifnull("before"),
-        "moved": F.zeroifnull("before") > 0,
-        "copied": F.when(_is_later(), shared).otherwise(F.col("copied")),
-        "origin": F.when(_is_later(), F.col("earliest")).otherwise(F.col("origin")),
-    }
-    return suffixes.join(placed, ["rank", "next"], "left").withColumns(changes)[suffixes.columns]
+def _split_by_sorting(suffixes: DataFrame) -> DataFrame:
+    """Add the new interval's `size`, its `earliest` suffix, and the old one's suffixes `before`."""
+    old = Window.partitionBy("rank").orderBy("next", *SEQUENCE, "position")
+    new = Window.partitionBy("rank", "next").orderBy(*SEQUENCE, "position")
+    whole = new.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return suffixes.withColumn("before", F.row_number().over(old)).withColumns(
+        {
+            "before": F.col("before") - F.row_number().over(new),
+            "size": F.count("*").over(whole),
+            "earliest": F.first(_place()).over(whole),
+        }
+    )
+
+
+def _split_by_counting(suffixes: DataFrame) -> DataFrame:
+    """The same columns from an aggregation, and a join that adaptive execution can split."""
+    intervals, stripe = _intervals(suffixes, "rank", "next"), F.shiftright("next", 16)
+    placed = with_total_before(intervals, "size", keys=["rank"], order=["next"], stripe=stripe)
+    return suffixes.drop("size").join(placed, ["rank", "next"])
 
 
 def _intervals(suffixes: DataFrame, *prefix: str) -> DataFrame:
     return suffixes.groupBy(*prefix).agg(
-        F.count("*").alias("size"), F.min(F.struct("sequence", "position")).alias("earliest")
+        F.count("*").alias("size"), F.min(_place()).alias("earliest")
     )
 
 
-def _is_later() -> Column:
-    return F.struct("sequence", "position") != F.col("earliest")
+def _moved(split: DataFrame, depth: int) -> DataFrame:
+    """Put suffixes into the intervals of a new depth. All but the earliest of each are copies."""
+    is_copy = _place() != F.col("earliest")
+    changes = {
+        "rank": F.col("rank") + F.col("before"),
+        "moved": F.col("before") > 0,
+        "copied": F.when(is_copy, F.least("length", F.lit(depth))).otherwise(F.col("copied")),
+        "origin": F.when(is_copy, F.col("earliest.doc_id")).otherwise(F.col("origin")),
+    }
+    return split.withColumns(changes).drop("before", "earliest")
+
+
+def _place() -> Column:
+    return F.struct(*SEQUENCE, "position")

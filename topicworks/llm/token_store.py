@@ -76,7 +76,7 @@ def write_token_store(docs: DataFrame, location: str, tokenizer_file: str, *, en
 
     sizes = _shards(spark, location).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     parts = with_total_before(
-        sizes, "part_tokens", keys=[], order="part", stripe=F.shiftright("part", 10)
+        sizes, "part_tokens", keys=[], order=["part"], stripe=F.shiftright("part", 10)
     )
     parts.withColumnRenamed("before", "part_start").write.parquet(f"{location}/parts")
 
