@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import rows
-from topicworks.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from topicworks.sources.folder import Folder
+from topicworks.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 
 
 def test_intermediate_rows_are_read_from_the_shared_folder(spark):
@@ -13,6 +14,16 @@ def test_intermediate_rows_are_read_from_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in name for name in stored.inputFiles())
 
 
+def test_a_scope_removes_just_the_folders_made_within_it(spark):
+    lasting = Folder(spark, scratch_folder(spark, "test"))
+    with scratch_scope():
+        outer = Folder(spark, scratch_folder(spark, "test"))
+        with scratch_scope():
+            inner = Folder(spark, scratch_folder(spark, "test"))
+        assert outer.exists() and not inner.exists()
+    assert lasting.exists() and not outer.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

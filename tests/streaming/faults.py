@@ -22,7 +22,7 @@ def crash_after_every_write(catch_up):
         while True:
             try:
                 return catch_up()
-            except StreamingQueryException as failure:
+            except (StreamingQueryException, OSError) as failure:
                 if "staged crash" not in str(failure):
                     raise
 

@@ -41,7 +41,8 @@ def matches_by_window(orders: DataFrame, paid: DataFrame, seconds: Sequence[int]
 def matches_by_grace(orders: DataFrame, payments: DataFrame, seconds: Sequence[int]) -> DataFrame:
     """For each candidate grace, the pairs of raw orders and PAID reports that it keeps and loses.
 
-    A pair is lost if either record lags its partition by more than the grace.
+    A pair is lost if either record lags its partition by more than the grace, as in the grace join.
+    The paid-orders stream goes by the slowest partition, and sets aside no more than that.
     """
     timed = _matchable_with_lateness(orders, payments)
     in_grace = {length: F.col("lateness_ms") <= length * 1000 for length in seconds}

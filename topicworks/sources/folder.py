@@ -47,12 +47,6 @@ class Folder:
         listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(map(int, re.findall(rf"/{label}=(\d+)[,}}]", listing)))
 
-    def temporary(self, purpose: str) -> "Folder":
-        """Make a subfolder with a new name, which goes away when the application ends."""
-        made = (self / f"{purpose}-{uuid.uuid4().hex}").create()
-        self._files.deleteOnExit(made._path)
-        return made
-
     def commit(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Write rows as a subfolder that appears whole or not at all. False if it exists already.
 
@@ -76,3 +70,16 @@ class Folder:
             self._files.delete(staging._path, True)
         log.info("Committed %s", target.location)
         return True
+
+
+class TemporaryFolder(Folder):
+    """A subfolder made under a new name. It goes away when the application ends, at the latest."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{parent.location}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -3,17 +3,20 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicworks.settings import CACHE_DEFAULTS, PARQUET_DEFAULTS, by_default, is_local
-from topicworks.sources.folder import Folder
+from topicworks.sources.folder import Folder, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the cluster's `spark.checkpoint.dir`, kept until the application ends."""
+    """A new folder under the cluster's `spark.checkpoint.dir`, kept until its scope ends."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not shared:
@@ -21,7 +24,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="topicworks-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).temporary(purpose).location
+    folder = TemporaryFolder(Folder(spark, shared), purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes. Any others last as long as the application."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

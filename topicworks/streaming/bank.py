@@ -23,7 +23,7 @@ from topicworks.plans.bank.movements import as_movements, receipts, valid_moveme
 from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import stream_table, stream_topic
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.sinks import to_changelog, to_folder, to_table
 
 RECEIPTS = "receipts"
@@ -74,7 +74,7 @@ def stream_balances(
     totals = account_balances(accepted.where(F.col("account").isNotNull()), as_of=F.max("msg_ts"))
     receive = receive_or_quarantine if quarantine else receive_or_fail
     stages = {
-        "receive": stream_topic(spark, movements).writeStream.foreachBatch(receive),
+        "receive": each_batch(stream_topic(spark, movements), receive),
         "total": to_changelog(
             totals, f"{output}/{BALANCES_TOPIC}", key="account", value="balance", time="as_of"
         ),
@@ -111,7 +111,7 @@ def stream_overdraft_alerts(
                 alerts.append(overdraft_alerts(balances), batch_id)
                 closings.apply(balances.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    writer = stream_topic(spark, movements).writeStream.foreachBatch(raise_alerts)
+    writer = each_batch(stream_topic(spark, movements), raise_alerts)
     return StreamJob(spark, progress, {"alert": writer})
 
 

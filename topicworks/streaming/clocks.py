@@ -66,7 +66,7 @@ class JobClock:
         recently = max(row.last_heard for row in heard) - self._patience
         topics = {row.topic for row in heard}
         some_unheard = len(topics) < self._topics or len(heard) < self._partitions
-        if some_unheard and min(row.first_heard for row in heard) >= recently:
+        if some_unheard and min(row.first_heard for row in heard) > recently:
             return NOT_STARTED
         return min(row.msg_ts for row in heard if row.last_heard >= recently)
 

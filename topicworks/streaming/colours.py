@@ -14,7 +14,7 @@ from topicworks.plans.colours.lines import (
 )
 from topicworks.sources.stored import BatchLog
 from topicworks.sources.topics import stream_topic
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.members import member_counter
 
 
@@ -39,4 +39,4 @@ def stream_colour_counts(
         parsed.append(choices_to_records(batch), batch_id)
         count(parsed.read([batch_id]), batch_id)
 
-    return StreamJob(spark, progress, {"count": choices.writeStream.foreachBatch(process)})
+    return StreamJob(spark, progress, {"count": each_batch(choices, process)})

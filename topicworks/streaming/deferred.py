@@ -18,7 +18,7 @@ from topicworks.functions.clock import instant, millis
 from topicworks.sources.stored import BatchLog, MergedTable, Transform
 from topicworks.sources.topics import one_topic, union_topics
 from topicworks.streaming.clocks import JobClock
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 
 # The batch number of the facts that are decided when the input ends.
 CLOSING_BATCH = 2**31 - 1
@@ -87,5 +87,5 @@ def deferred_join(
         publish_last_pass()
 
     inputs = union_topics({"facts": facts, "context": context})
-    stages = {"join": inputs.writeStream.foreachBatch(receive)}
+    stages = {"join": each_batch(inputs, receive)}
     return StreamJob(spark, progress, stages, settle, lambda: publish(is_undecided, CLOSING_BATCH))

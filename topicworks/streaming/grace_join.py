@@ -21,7 +21,7 @@ from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog
 from topicworks.sources.topics import keyed, one_topic, stream_topics
 from topicworks.streaming.clocks import JobClock
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.sinks import too_late_log
 from topicworks.streaming.waiting import WaitingRecords
 
@@ -66,7 +66,7 @@ def stream_grace_join(
         pairs.append(found, batch_id)
 
     inputs = stream_topics(spark, orders=orders, payments=payments)
-    stages = {"match": inputs.writeStream.foreachBatch(match)}
+    stages = {"match": each_batch(inputs, match)}
     return StreamJob(spark, progress, stages, settle=clock.advance)
 
 

@@ -7,7 +7,7 @@ from topicworks.envelope import ENVELOPE_SCHEMA, LOG_ORDER, POSITION
 from topicworks.operators.tables import latest, sum_by
 from topicworks.sources.stored import MergedTable
 from topicworks.sources.topics import keyed, stream_topics
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 
 # Balances are added as decimals, so that taking one out again leaves no rounding behind. Those
 # too large for that have a sum of their own, where they cannot swamp the others.
@@ -36,7 +36,7 @@ def stream_balance_by_profile(
         totals.apply(_holdings(before, -1).union(_holdings(after, 1)), batch_id)
 
     changes = keyed(stream_topics(spark, balances=balances, profiles=profiles))
-    return StreamJob(spark, progress, {"join": changes.writeStream.foreachBatch(update)})
+    return StreamJob(spark, progress, {"join": each_batch(changes, update)})
 
 
 def balance_by_profile(spark: SparkSession, output: str) -> DataFrame:

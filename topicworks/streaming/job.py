@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicworks.functions.clock import interval_text
 from topicworks.settings import PARQUET_DEFAULTS, STATE_DEFAULTS, by_default, is_local
 from topicworks.sources.folder import Folder
+from topicworks.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +46,7 @@ class StreamJob:
                 query.awaitTermination()
             finally:
                 query.stop()
-        if self.settle:
-            self.settle()
+        self._end_pass()
         return ended
 
     def finish(self) -> None:
@@ -65,9 +65,14 @@ class StreamJob:
             for name in self.stages:
                 self._run_together([name], shutdown, availableNow=True)
             if not shutdown.is_set():
-                self.settle()
+                self._end_pass()
                 shutdown.wait(every.total_seconds())
 
+    def _end_pass(self) -> None:
+        if self.settle:
+            with scratch_scope():
+                self.settle()
+
     def _run_together(self, names: Iterable[str], shutdown: threading.Event, **trigger) -> None:
         queries = []
         try:
@@ -97,6 +102,11 @@ class StreamJob:
             return writer.trigger(**trigger).start()
 
 
+def each_batch(rows: DataFrame, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Hand each micro-batch and its number to a function, and free its scratch tables after it."""
+    return rows.writeStream.foreachBatch(scratch_scope()(process))
+
+
 def _stop_between_batches(queries: list[StreamingQuery]) -> None:
     """A batch that is cut short does no harm, but it has to be done again after the restart."""
     deadline = time.monotonic() + SHUTDOWN_WAIT.total_seconds()

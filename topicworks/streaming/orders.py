@@ -16,7 +16,7 @@ from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import keyed, stream_topic
 from topicworks.streaming.deferred import JoinRule, deferred_join
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.sinks import to_table
 
 PROFILED_ORDERS = "orders-with-profile"
@@ -54,7 +54,7 @@ def stream_order_fanout(
                 topic.append(rows.withColumn("msg_value", value), batch_id)
 
     typed = valid_orders(stream_topic(spark, orders))
-    return StreamJob(spark, progress, {"fan-out": typed.writeStream.foreachBatch(fan_out)})
+    return StreamJob(spark, progress, {"fan-out": each_batch(typed, fan_out)})
 
 
 def stream_orders_with_profile(

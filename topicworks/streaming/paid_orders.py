@@ -19,7 +19,7 @@ from topicworks.plans.orders.records import paid_reports, valid_orders
 from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import keyed, one_topic, stream_topic, stream_topics
 from topicworks.streaming.clocks import JobClock
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.sinks import to_table, too_late_log
 from topicworks.streaming.waiting import WAITING_SCHEMA, WaitingRecords
 
@@ -59,7 +59,7 @@ def stream_paid_orders(
         published.append(in_pair_order(paid_order_records(pairs), batch_id), batch_id)
 
     inputs = stream_topics(spark, orders=orders, payments=payments)
-    stages = {"match": inputs.writeStream.foreachBatch(match)}
+    stages = {"match": each_batch(inputs, match)}
     return StreamJob(spark, progress, stages, settle=clock.advance)
 
 
@@ -94,7 +94,7 @@ class _Prices:
         location = f"{progress}/profiles"
         self._profiles = MergedTable(spark, location, ENVELOPE_SCHEMA, keyed, key="msg_key")
         self._discounts = MergedTable(spark, f"{progress}/discounts", ENVELOPE_SCHEMA, last_records)
-        writer = changelogs.writeStream.foreachBatch(self._store)
+        writer = each_batch(changelogs, self._store)
         self._loader = StreamJob(spark, progress, {"prices": writer})
 
     def apply_to(self, records: DataFrame) -> DataFrame:

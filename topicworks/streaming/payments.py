@@ -15,7 +15,7 @@ from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import keyed, stream_topic, stream_topics
 from topicworks.streaming.clocks import JobClock
 from topicworks.streaming.deferred import JoinRule, deferred_join
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.sinks import too_late_log
 
 CLEAN_PAYMENTS = "clean-payments"
@@ -52,7 +52,7 @@ def stream_clean_payments(
         seen.apply(fresh, batch_id, retain=lambda reports: reports.where(in_grace))
         clean.append(seen.changes.read([batch_id]), batch_id)
 
-    writer = stream_topics(spark, payments=payments).writeStream.foreachBatch(deduplicate)
+    writer = each_batch(stream_topics(spark, payments=payments), deduplicate)
     return StreamJob(spark, progress, {"deduplicate": writer}, settle=clock.advance)
 
 

@@ -11,7 +11,7 @@ from topicworks.plans.profiles.discounts import discount_changes
 from topicworks.plans.profiles.jobs import profile_snapshot
 from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import keyed, one_topic, stream_table, stream_topic, union_topics
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.members import member_counter
 from topicworks.streaming.sinks import to_table
 
@@ -42,7 +42,7 @@ def stream_profile_counts(
     """
     count = member_counter(spark, f"{output}/{PROFILE_COUNTS}", progress, LOG_ORDER)
     changes = keyed(stream_topic(spark, profiles))
-    return StreamJob(spark, progress, {"count": changes.writeStream.foreachBatch(count)})
+    return StreamJob(spark, progress, {"count": each_batch(changes, count)})
 
 
 def stream_discount_changes(
@@ -83,4 +83,4 @@ def stream_discount_changes(
     topics = {name: stream_table(spark, path, schema) for name, path in locations.items()}
     arrival = F.coalesce("arrived_ts", "msg_ts")
     arrivals = keyed(union_topics(topics)).withColumn("arrived_ts", arrival)
-    return StreamJob(spark, progress, {"publish": arrivals.writeStream.foreachBatch(publish)})
+    return StreamJob(spark, progress, {"publish": each_batch(arrivals, publish)})

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicworks.envelope import ENVELOPE_SCHEMA
 from topicworks.operators.records import as_updates, text_record
 from topicworks.sources.stored import BatchLog, MergedTable, Transform, appendable
+from topicworks.streaming.job import each_batch
 
 
 def to_folder(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
@@ -24,7 +25,7 @@ def to_table(
 
     The table is the only state, so no record is ever too late for it.
     """
-    return rows.writeStream.foreachBatch(lambda batch, n: table.apply(summarise(batch), n))
+    return each_batch(rows, lambda batch, n: table.apply(summarise(batch), n))
 
 
 def too_late_log(spark: SparkSession, location: str) -> BatchLog:

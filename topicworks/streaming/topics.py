@@ -6,7 +6,7 @@ from topicworks.envelope import ENVELOPE_SCHEMA
 from topicworks.functions.clock import utc_day
 from topicworks.sources import kafka
 from topicworks.sources.topics import stream_topic, union_topics
-from topicworks.streaming.job import StreamJob
+from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.sinks import to_folder
 
 ARCHIVE = "archive"
@@ -45,5 +45,5 @@ def stream_to_kafka(
         sent = kafka.to_kafka(records, changelog=changelog, ordered=ordered)
         sent.write.format("kafka").options(**options).save()
 
-    writer = stream_topic(spark, topic).writeStream.foreachBatch(forward)
+    writer = each_batch(stream_topic(spark, topic), forward)
     return StreamJob(spark, progress, {"forward": writer})
