@@ -13,7 +13,7 @@ from topicworks.llm.mixing import whole_copies
 from topicworks.llm.parity_sketch import Similarity
 from topicworks.llm.quality import keep_quality
 from topicworks.llm.queries import quality_model, training_mix, training_sequences
-from topicworks.sources.scratch import materialize
+from topicworks.sources.scratch import scratch_folder, scratch_scope
 from topicworks.sources.topics import table_in
 
 
@@ -51,9 +51,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, and return the packed pieces.
+
+    Each result is written to `<output>/<stage>`, or to a scratch folder, and read back.
+    """
+    folder = output or scratch_folder(spark, "pipeline")
     docs = spark.read.parquet(table_in(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
