@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable
 from random import Random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,4 +66,6 @@ def with_clashes(table: DataFrame) -> DataFrame:
 
 
 def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of tokenizer files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

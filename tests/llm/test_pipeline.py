@@ -3,14 +3,21 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import edited, junk, prose, with_clashes
+from tests.llm.corpus import edited, junk, prose, tokenizer_file, with_clashes
 from tests.support import frame, rows
 from topicworks.sources.scratch import materialize
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
+@pytest.fixture(autouse=True)
+def needs_a_tokenizer():
+    tokenizer_file("byte_bpe_50k.json")
+
+
 def write_tables(spark, folder, texts, labels):
     docs = [(n, text, None, "ab"[n % 2], text and len(text) or 0) for n, text in texts.items()]
     with_clashes(frame(spark, SCHEMA, docs)).write.parquet(f"{folder}/documents.parquet")

@@ -47,8 +47,11 @@ def test_stored_tokens_are_those_of_the_library(spark, sample_data):
 
 
 def test_packed_sequences_are_nearly_full(spark, sample_data):
+    texts = pq.read_table(f"{sample_data}/documents.parquet")["text"].to_pylist()
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     packed = queries.packed_sequences(spark, sample_data)
     tokens, sequences = packed.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert tokens == sum(len(tokenizer.encode(text)) + 1 for text in texts)
     assert 0.99 < tokens / sequences / queries.SEQUENCE_TOKENS <= 1
 
 
