@@ -13,6 +13,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
+def uniform_draw(column: str) -> Column:
+    """A number from 0 to 1 that depends on the value alone, so a retried task draws the same."""
+    return F.xxhash64(column) / 2.0**64 + 0.5
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Name a value, so that it is computed once and not for each element of a lambda."""
     return F.transform(F.array(value), lambda named: body(named))[0]

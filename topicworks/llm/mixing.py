@@ -28,6 +28,8 @@ Weigh = Callable[[Sequence[str | None]], Sequence[float]]
 
 # Targets are worked out in one place, from one number per source.
 MAX_SOURCES = 1 << 20
+# One task apportions a source's blocks, so its shards grow once there would be more than this.
+MAX_SHARDS = 1 << 16
 # Blocks are made smaller than asked if a source's target would have fewer than this.
 MIN_BLOCKS = 1000
 
@@ -72,7 +74,8 @@ def mix_sources(
         F.zeroifnull("size").cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
     )
-    spread = materialize(rows.groupBy("group").agg(F.ceil(F.count("*") / shard_docs).alias("n")))
+    shard_count = F.least(F.ceil(F.count("*") / shard_docs), F.lit(MAX_SHARDS))
+    spread = materialize(rows.groupBy("group").agg(shard_count.alias("n")))
     rows = lookup_join(rows, spread, "group").withColumn("shard", F.pmod("draw", "n"))
     shards = materialize(rows.groupBy("group", "shard").agg(F.sum("size").alias("shard_size")))
     sources, block_size = _plan_sources(shards, weigh, scale, max_repeats, block_size)

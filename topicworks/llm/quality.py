@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.llm.arrays import fold, mix, owners
+from topicworks.llm.frames import uniform_draw
 from topicworks.llm.tasks import Batches, map_batches, slices, text_function
 from topicworks.llm.texts import Spans, Texts, ngrams
 
@@ -105,15 +106,15 @@ def train_quality(
     An id with several labels takes their mean, and one with several texts the least. Without any
     example all weights are zero, and every text scores 0.5.
     """
-    chosen = (
+    labelled = (
         labels.join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .dropna()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
-    sample = chosen.toArrow()
+    # Thinning comes first, or every partition would send its own `max_examples` to be sorted.
+    thinned = labelled.where(uniform_draw("doc_id") * labelled.count() < 2 * max_examples)
+    sample = thinned.orderBy(uniform_draw("doc_id"), "doc_id").limit(max_examples).toArrow()
     weights = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
     if sample:
         passes = min(math.ceil(MIN_UPDATES / len(sample)), MAX_PASSES)
