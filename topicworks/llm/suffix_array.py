@@ -12,7 +12,7 @@ instead, so that no task ever holds it.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicworks.llm.frames import with_total_before
@@ -51,7 +51,8 @@ def suffix_array(
     depth, finished, ranked = 1, [], _first_ranks(symbols)
     while True:
         is_large = (F.col("size") > window_rows) & (F.col("length") >= depth)
-        suffixes, moved, large = _stored(_paired(ranked, step(depth)), F.col("moved"), is_large)
+        suffixes = materialize(_paired(ranked, step(depth)))
+        moved, large = suffixes.agg(F.count_if("moved"), F.count_if(is_large)).first()
         if not moved:
             break
         finished.append(suffixes.where(F.col("stretch") < depth))
@@ -68,13 +69,6 @@ def suffix_array(
     return reduce(DataFrame.unionByName, finished).drop("stretch", "size", "next", "moved")
 
 
-def _stored(suffixes: DataFrame, *conditions: Column) -> tuple[DataFrame | int, ...]:
-    """The suffixes as a written table, and how many of them meet each condition."""
-    counts = Observation()
-    named = [F.count_if(condition).alias(f"n{n}") for n, condition in enumerate(conditions)]
-    return materialize(suffixes.observe(counts, *named)), *counts.get.values()
-
-
 def _first_ranks(symbols: DataFrame) -> DataFrame:
     recurring = materialize(_intervals(symbols, *SYMBOL).where(F.col("size") > 1))
     stripe = F.shiftright(SYMBOL[0], 52)
