@@ -16,6 +16,11 @@ AS_IF_LARGE = {
     BROADCAST_BYTES.name: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+# On tiny tables, checksum files and notes of call sites would take much of the time.
+LESS_OVERHEAD = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +28,7 @@ def spark():
     """A session far from UTC, so that any result that depends on the time zone is wrong."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config(map=SESSION_DEFAULTS)
+        .config(map=SESSION_DEFAULTS | LESS_OVERHEAD)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/St_Johns")
