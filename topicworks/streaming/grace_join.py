@@ -55,7 +55,7 @@ def stream_grace_join(
 
     def match(records: DataFrame, batch_id: int) -> None:
         known = clock.partitions(before=batch_id)
-        with cached(records), cached(_late_positions(records, known, grace)) as late:
+        with cached(_late_positions(records, known, grace)) as late:
             judged = lookup_join(records, late, ["topic", *POSITION], "left")
             too_late.append(judged.where("is_late"), batch_id)
             on_time = judged.where(F.isnull("is_late"))
@@ -66,7 +66,7 @@ def stream_grace_join(
         pairs.append(found, batch_id)
 
     inputs = stream_topics(spark, orders=orders, payments=payments)
-    stages = {"match": each_batch(inputs, match)}
+    stages = {"match": each_batch(inputs, match, cache=True)}
     return StreamJob(spark, progress, stages, settle=clock.advance)
 
 

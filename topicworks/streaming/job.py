@@ -4,6 +4,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from topicworks.functions.clock import interval_text
 from topicworks.settings import PARQUET_DEFAULTS, STATE_DEFAULTS, by_default, is_local
 from topicworks.sources.folder import Folder
-from topicworks.sources.scratch import scratch_scope
+from topicworks.sources.scratch import cached, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -102,9 +103,19 @@ class StreamJob:
             return writer.trigger(**trigger).start()
 
 
-def each_batch(rows: DataFrame, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """Hand each micro-batch and its number to a function, and free its scratch tables after it."""
-    return rows.writeStream.foreachBatch(scratch_scope()(process))
+def each_batch(
+    rows: DataFrame, process: Callable[[DataFrame, int], object], *, cache: bool = False
+) -> DataStreamWriter:
+    """Hand each micro-batch and its number to a function, and free its scratch tables after it.
+
+    Every action on a micro-batch reads all its columns from the source again, unless it is cached.
+    """
+
+    def in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(), cached(batch) if cache else nullcontext():
+            process(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(in_scope)
 
 
 def _stop_between_batches(queries: list[StreamingQuery]) -> None:

@@ -59,7 +59,7 @@ def stream_paid_orders(
         published.append(in_pair_order(paid_order_records(pairs), batch_id), batch_id)
 
     inputs = stream_topics(spark, orders=orders, payments=payments)
-    stages = {"match": each_batch(inputs, match)}
+    stages = {"match": each_batch(inputs, match, cache=True)}
     return StreamJob(spark, progress, stages, settle=clock.advance)
 
 

@@ -52,7 +52,7 @@ def stream_clean_payments(
         seen.apply(fresh, batch_id, retain=lambda reports: reports.where(in_grace))
         clean.append(seen.changes.read([batch_id]), batch_id)
 
-    writer = each_batch(stream_topics(spark, payments=payments), deduplicate)
+    writer = each_batch(stream_topics(spark, payments=payments), deduplicate, cache=True)
     return StreamJob(spark, progress, {"deduplicate": writer}, settle=clock.advance)
 
 

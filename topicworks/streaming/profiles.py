@@ -83,4 +83,4 @@ def stream_discount_changes(
     topics = {name: stream_table(spark, path, schema) for name, path in locations.items()}
     arrival = F.coalesce("arrived_ts", "msg_ts")
     arrivals = keyed(union_topics(topics)).withColumn("arrived_ts", arrival)
-    return StreamJob(spark, progress, {"publish": each_batch(arrivals, publish)})
+    return StreamJob(spark, progress, {"publish": each_batch(arrivals, publish, cache=True)})
