@@ -120,4 +120,4 @@ def _taken_for_real(scores: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
