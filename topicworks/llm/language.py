@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from topicworks.llm.arrays import fold, offsets_of
 from topicworks.llm.automaton import SuffixAutomaton
+from topicworks.llm.frames import uniform_draw
 from topicworks.llm.tasks import text_function
 from topicworks.llm.texts import Texts
 
@@ -86,18 +87,10 @@ def train_languages(
     """
     labelled = docs.select("lang", F.make_valid_utf8("text").alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    cutoffs = (
-        labelled.select("lang", "draw")
-        .distinct()
-        .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= sample_docs)
-        .groupBy("lang")
-        .agg(F.max("draw").alias("cutoff"))
-        .limit(MAX_LANGUAGES + 1)
-        .toArrow()
-    )
+    labelled = labelled.withColumn("draw", uniform_draw("text"))
+    cutoff = F.greatest(sample_docs / F.approx_count_distinct("draw"), F.min("draw"))
+    per_language = labelled.groupBy("lang").agg(cutoff.alias("cutoff"))
+    cutoffs = per_language.limit(MAX_LANGUAGES + 1).toArrow()
     if len(cutoffs) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     if not cutoffs:
