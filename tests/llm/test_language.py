@@ -16,20 +16,20 @@ from topicworks.llm.language import LanguageModel, train_languages
 SCHEMA = "lang string, text string"
 
 
-def greedy_starts(text, reference):
+def greedy_starts(text, exemplar):
     start = 0
     while start < len(text):
         yield start
-        matches = [end for end in range(start + 1, len(text) + 1) if text[start:end] in reference]
+        matches = [end for end in range(start + 1, len(text) + 1) if text[start:end] in exemplar]
         start = max(matches, default=start + 1)
 
 
 @settings(deadline=None, database=None)
 @given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=40))
-def test_the_automaton_finds_the_longest_matches(reference, text):
+def test_the_automaton_finds_the_longest_matches(exemplar, text):
     column = np.frombuffer(text.encode(), np.uint8)[:, None]
-    starts = SuffixAutomaton(reference.encode()).phrase_starts(column)
-    assert np.flatnonzero(starts).tolist() == list(greedy_starts(text, reference))
+    starts = SuffixAutomaton(exemplar.encode()).phrase_starts(column)
+    assert np.flatnonzero(starts).tolist() == list(greedy_starts(text, exemplar))
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_unseen_texts_get_their_language_whatever_its_share_of_the_labels(spark,
     # The start of this one is in another language than its bulk.
     texts.append(("south", prose(random, 5_000) + prose(random, 300_000, "south")))
     found = frame(spark, SCHEMA, texts).select("lang", model.identify(spark).alias("found"))
-    assert sorted(model.references) == sorted(SYLLABLES)
+    assert sorted(model.exemplars) == sorted(SYLLABLES)
     for lang, predicted, score in found.select("lang", "found.*").collect():
         assert predicted == lang and 0.5 < score <= 1
 

@@ -4,15 +4,15 @@ import numpy as np
 
 
 class SuffixAutomaton:
-    """Accepts exactly the substrings of a reference, as a table of states by symbols."""
+    """Accepts exactly the substrings of an exemplar, as a table of states by symbols."""
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
-        # All the bytes that the reference lacks share the last symbol.
+    def __init__(self, exemplar: bytes):
+        alphabet = sorted(set(exemplar))
+        # All the bytes that the exemplar lacks share the last symbol.
         self._symbols = np.full(256, len(alphabet), np.int32)
         self._symbols[alphabet] = np.arange(len(alphabet))
         width = len(alphabet) + 1
-        edges = _edges(self._symbols.take(np.frombuffer(reference, np.uint8)).tolist(), width)
+        edges = _edges(self._symbols.take(np.frombuffer(exemplar, np.uint8)).tolist(), width)
         # An entry is the start of the next state's row, doubled, plus 1 if the match cannot grow.
         # The next phrase then begins with this symbol, so the next state is that of the root.
         lacking = edges == 0
@@ -22,9 +22,9 @@ class SuffixAutomaton:
         self._table = edges.ravel()
 
     def phrase_starts(self, columns: np.ndarray) -> np.ndarray:
-        """Parse each column of bytes greedily into substrings of the reference; mark their starts.
+        """Parse each column of bytes greedily into substrings of the exemplar; mark their starts.
 
-        A byte that the reference lacks is a phrase of its own.
+        A byte that the exemplar lacks is a phrase of its own.
         """
         starts = np.empty(columns.shape, np.uint8)
         rows = np.zeros(columns.shape[1], np.int32)

@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. Pointing
-to a phrase costs the logarithm of the reference's length, so the phrases times that cost estimate
+A text is cut greedily into the longest phrases that occur in a language's exemplar text. Pointing
+to a phrase costs the logarithm of the exemplar's length, so the phrases times that cost estimate
 the text's cross entropy with the language. The cheapest language wins.
 """
 
@@ -22,7 +22,7 @@ from topicworks.llm.tasks import text_function
 from topicworks.llm.texts import Texts
 
 UNDETERMINED = "und"
-# The most reference text of all languages together, which bounds a worker's automata.
+# The most exemplar text of all languages together, which bounds a worker's automata.
 MODEL_BYTES = 1 << 19
 MAX_LANGUAGES = 512
 # All of a text is parsed, in stretches of this many bytes that run side by side.
@@ -35,9 +35,9 @@ _PADDING = b"\xff"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The reference text of each language. Every worker builds the automata from them once."""
+    """The exemplar text of each language. Every worker builds the automata from them once."""
 
-    references: dict[str, bytes]
+    exemplars: dict[str, bytes]
 
     def identify(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of the likeliest `lang` and its `score`, a probability among the languages.
@@ -49,11 +49,11 @@ class LanguageModel:
         return identified(F.make_valid_utf8(text))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        names = pa.array([*self.references, UNDETERMINED])
-        choices, scores = np.full(len(texts), len(self.references)), np.zeros(len(texts))
+        names = pa.array([*self.exemplars, UNDETERMINED])
+        choices, scores = np.full(len(texts), len(self.exemplars)), np.zeros(len(texts))
         lettered = np.flatnonzero(pc.match_substring_regex(texts, _LETTER).fill_null(False))
-        if self.references and len(lettered):
-            pointer_bits = np.log2([len(text) + 1 for text in self.references.values()])
+        if self.exemplars and len(lettered):
+            pointer_bits = np.log2([len(text) + 1 for text in self.exemplars.values()])
             costs = self.count_phrases(texts.take(lettered)) * (pointer_bits / pointer_bits.mean())
             choices[lettered] = costs.argmin(axis=1)
             scores[lettered] = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
@@ -73,15 +73,15 @@ class LanguageModel:
 
     @cached_property
     def _automata(self) -> list[SuffixAutomaton]:
-        return list(map(SuffixAutomaton, self.references.values()))
+        return list(map(SuffixAutomaton, self.exemplars.values()))
 
 
 def train_languages(
-    docs: DataFrame, *, sample_docs: int = 256, reference_bytes: int = 1 << 16
+    docs: DataFrame, *, sample_docs: int = 256, exemplar_bytes: int = 1 << 16
 ) -> LanguageModel:
-    """Build a reference for each `lang` from about `sample_docs` of its texts, chosen by a hash.
+    """Build an exemplar for each `lang` from about `sample_docs` of its texts, chosen by a hash.
 
-    A reference has at most `reference_bytes`, and less if there are so many languages that they
+    An exemplar has at most `exemplar_bytes`, and less if there are so many languages that they
     would pass `MODEL_BYTES`. Rows with a null language or without letters are skipped, and equal
     texts count once.
     """
@@ -96,9 +96,9 @@ def train_languages(
     if not cutoffs:
         return LanguageModel({})
 
-    budget = min(reference_bytes, MODEL_BYTES // len(cutoffs))
+    budget = min(exemplar_bytes, MODEL_BYTES // len(cutoffs))
     size = F.octet_length("text")
-    # Very long texts go last, so that a reference is drawn from many documents.
+    # Very long texts go last, so that an exemplar is drawn from many documents.
     place = F.struct(size > budget // 16, "draw").alias("place")
     sample = (
         labelled.join(F.broadcast(docs.sparkSession.createDataFrame(cutoffs)), "lang")
@@ -113,8 +113,8 @@ def train_languages(
         .toArrow()
         .sort_by("lang")
     )
-    references = [_without_repeats(text)[:budget] for text in _letters(sample["text"])]
-    return LanguageModel(dict(zip(sample["lang"].to_pylist(), references, strict=True)))
+    exemplars = [_without_repeats(text)[:budget] for text in _letters(sample["text"])]
+    return LanguageModel(dict(zip(sample["lang"].to_pylist(), exemplars, strict=True)))
 
 
 def _letters(column: pa.Array) -> list[bytes]:
@@ -128,5 +128,5 @@ def _letters(column: pa.Array) -> list[bytes]:
 
 
 def _without_repeats(text: bytes) -> bytes:
-    """Drop each word that repeats the one before it, which would fill a reference for nothing."""
+    """Drop each word that repeats the one before it, which would fill an exemplar for nothing."""
     return b" ".join(word for word, _ in groupby(text.split(b" ")))

@@ -56,7 +56,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by references that leave out a third of the documents."""
+    """Each document's language, by exemplars that leave out a third of the documents."""
     docs, held_out = _read(spark, data_dir, "documents"), _held_out(folds=3, fold=1)
     found = train_languages(docs.where(~held_out)).identify(spark).alias("found")
     return docs.select("doc_id", held_out, found).select(
