@@ -55,3 +55,16 @@ def test_small_batches_give_the_defined_result(
     monkeypatch.setattr(queries, "_run", run_from_files)
     with configured(spark, {FILES_PER_BATCH.name: files_per_batch, COMPACT_EVERY.name: 2}):
         assert assert_matches_definition(spark, query, sample_data) > 0
+
+
+@pytest.mark.parametrize(
+    "query", [queries.paid_orders_live_tables, queries.user_discount_changes_stream]
+)
+def test_deliveries_of_several_files_give_the_defined_result(spark, awkward_data, query):
+    one_file_per_partition = {
+        "spark.sql.shuffle.partitions": FILES,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with configured(spark, one_file_per_partition | {FILES_PER_BATCH.name: 1}):
+        assert assert_matches_definition(spark, query, awkward_data) > 0

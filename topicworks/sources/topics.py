@@ -36,10 +36,15 @@ def stream_topics(spark: SparkSession, **locations: str) -> DataFrame:
     return union_topics({name: stream_topic(spark, path) for name, path in locations.items()})
 
 
-def stream_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """The rows of a Parquet file, or of the files that appear anywhere below a folder."""
+def stream_table(
+    spark: SparkSession, location: str, schema: Schema, *, divisible: bool = True
+) -> DataFrame:
+    """The rows of a Parquet file, or of the files that appear anywhere below a folder.
+
+    Unless the input is `divisible`, a micro-batch takes all new files, whatever the batch cap.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if limit := FILES_PER_BATCH.get(spark):
+    if divisible and (limit := FILES_PER_BATCH.get(spark)):
         reader = reader.option("maxFilesPerTrigger", limit)
     if Folder(spark, location).is_file():
         # The file source takes a folder or a pattern, so one file is a pattern of one choice.

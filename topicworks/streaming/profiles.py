@@ -79,8 +79,11 @@ def stream_discount_changes(
         published.append(with_positions(changed, ["msg_ts", "msg_key"], batch_id), batch_id)
 
     schema = f"{ENVELOPE_SCHEMA}, arrived_ts timestamp"
-    locations = {"profiles": profiles, "discounts": discounts}
-    topics = {name: stream_table(spark, path, schema) for name, path in locations.items()}
+    # Cut by files, a delivery would no longer end at the same instant for both topics.
+    topics = {
+        name: stream_table(spark, location, schema, divisible=False)
+        for name, location in {"profiles": profiles, "discounts": discounts}.items()
+    }
     arrival = F.coalesce("arrived_ts", "msg_ts")
     arrivals = keyed(union_topics(topics)).withColumn("arrived_ts", arrival)
     return StreamJob(spark, progress, {"publish": each_batch(arrivals, publish, cache=True)})
