@@ -16,10 +16,12 @@ AS_IF_LARGE = {
     BROADCAST_BYTES.name: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
-# On tiny tables, checksum files and notes of call sites would take much of the time.
+# On tiny tables, checksum files and notes of call sites and plans would take much of the time.
 LESS_OVERHEAD = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
 }
 
 
