@@ -25,13 +25,28 @@ def greedy_starts(text, exemplar):
 
 
 @settings(deadline=None, database=None)
-@given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=40))
-def test_the_automaton_finds_the_longest_matches(exemplar, text):
-    column = np.frombuffer(text.encode(), np.uint8)[:, None]
-    starts = SuffixAutomaton(exemplar.encode()).phrase_starts(column)
+@given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=40), st.integers(1, 50))
+def test_the_automaton_finds_the_longest_matches_across_stretches(exemplar, text, stretch):
+    starts = SuffixAutomaton(exemplar.encode()).phrase_starts(text.encode(), stretch)
     assert np.flatnonzero(starts).tolist() == list(greedy_starts(text, exemplar))
 
 
+def test_a_periodic_text_is_parsed_exactly_though_its_stretches_stay_out_of_step():
+    starts = SuffixAutomaton(b"aaaaaaa").phrase_starts(b"a" * 300_000)
+    assert np.flatnonzero(starts).tolist() == list(range(0, 300_000, 7))
+
+
+def test_the_phrases_of_a_text_do_not_depend_on_its_neighbours():
+    random = Random(3)
+    exemplars = {lang: f" {prose(random, 150, lang)} ".encode() for lang in SYLLABLES}
+    texts = [prose(random, words, lang) for lang in SYLLABLES for words in (1, 30, 120)]
+    texts.append(exemplars["east"].decode().strip())
+    assert LanguageModel(exemplars).count_phrases(pa.array(texts)).tolist() == [
+        [len(list(greedy_starts(f" {text} ".encode(), known))) for known in exemplars.values()]
+        for text in texts
+    ]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     random, sizes = Random(1), {"north": 400, "south": 12, "east": 40}

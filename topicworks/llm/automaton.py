@@ -1,7 +1,10 @@
-"""A suffix automaton (Blumer et al., 1985) that parses many texts at once into longest matches."""
+"""A suffix automaton (Blumer et al., 1985) that parses a text into longest matches."""
 
 import numpy as np
 
+# A text is first parsed in stretches of this many bytes that run side by side.
+STRETCH_BYTES = 500
+
 
 class SuffixAutomaton:
     """Accepts exactly the substrings of an exemplar, as a table of states by symbols."""
@@ -21,18 +24,38 @@ class SuffixAutomaton:
         edges[0] |= 1
         self._table = edges.ravel()
 
-    def phrase_starts(self, columns: np.ndarray) -> np.ndarray:
-        """Parse each column of bytes greedily into substrings of the exemplar; mark their starts.
+    def phrase_starts(self, text: bytes, stretch: int = STRETCH_BYTES) -> np.ndarray:
+        """Parse a text greedily into substrings of the exemplar, and mark the bytes that start one.
 
-        A byte that the exemplar lacks is a phrase of its own.
+        A byte that the exemplar lacks is a phrase of its own. `stretch` changes only the speed.
         """
-        starts = np.empty(columns.shape, np.uint8)
-        rows = np.zeros(columns.shape[1], np.int32)
-        for step, symbols in enumerate(self._symbols.take(columns)):
-            rows = self._table.take(rows + symbols)
-            starts[step] = rows & 1
+        padded = np.frombuffer(text + bytes(-len(text) % stretch), np.uint8)
+        symbols = self._symbols.take(padded)
+        entries = self._from_the_root(symbols.reshape(-1, stretch)).ravel()
+        self._join_stretches(symbols, entries, stretch)
+        return entries[: len(text)] & 1
+
+    def _from_the_root(self, stretches: np.ndarray) -> np.ndarray:
+        """The table's entry for each symbol, as if a phrase began with every stretch."""
+        entries, rows = np.empty_like(stretches), np.zeros(len(stretches), np.int32)
+        for step, symbols in enumerate(stretches.T):
+            entries[:, step] = rows = self._table.take(rows + symbols)
             rows >>= 1
-        return starts
+        return entries
+
+    def _join_stretches(self, symbols: np.ndarray, entries: np.ndarray, stretch: int) -> None:
+        """Carry the parse on into each stretch, in place, until it meets the stretch's own parse.
+
+        That mostly takes a phrase or two, and no entry is corrected twice.
+        """
+        table, symbols, entries = map(memoryview, (self._table, symbols, entries))
+        for seam in range(stretch, len(symbols), stretch):
+            entry = entries[seam - 1]
+            for place in range(seam, len(symbols)):
+                entry = table[(entry >> 1) + symbols[place]]
+                if entry == entries[place]:
+                    break
+                entries[place] = entry
 
 
 def _edges(symbols: list[int], width: int) -> np.ndarray:

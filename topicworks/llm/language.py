@@ -25,12 +25,10 @@ UNDETERMINED = "und"
 # The most exemplar text of all languages together, which bounds a worker's automata.
 MODEL_BYTES = 1 << 19
 MAX_LANGUAGES = 512
-# All of a text is parsed, in stretches of this many bytes that run side by side.
-STRETCH_BYTES = 256
 
 _LETTER = r"\p{L}"
-# Stands for nothing after the end of a text; UTF-8 never uses this byte.
-_PADDING = b"\xff"
+# Follows each text as a phrase of its own, since UTF-8 never uses this byte.
+_END = b"\xff"
 
 
 @dataclass(frozen=True)
@@ -61,15 +59,10 @@ class LanguageModel:
 
     def count_phrases(self, texts: pa.Array) -> np.ndarray:
         """How many phrases each text, a row, takes in each language, a column."""
-        padded = [text + _PADDING * (-len(text) % STRETCH_BYTES) for text in _letters(texts)]
-        offsets = offsets_of(np.array([len(text) // STRETCH_BYTES for text in padded]))
-        columns = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, STRETCH_BYTES).T.copy()
-        is_text = columns != ord(_PADDING)
-        counts = [
-            (automaton.phrase_starts(columns) & is_text).sum(axis=0, dtype=np.int32)
-            for automaton in self._automata
-        ]
-        return np.column_stack([fold(per_stretch, offsets) for per_stretch in counts])
+        ended = [text + _END for text in _letters(texts)]
+        joined, offsets = b"".join(ended), offsets_of(np.array([len(text) for text in ended]))
+        counts = [fold(automaton.phrase_starts(joined), offsets) for automaton in self._automata]
+        return np.column_stack(counts) - 1
 
     @cached_property
     def _automata(self) -> list[SuffixAutomaton]:
