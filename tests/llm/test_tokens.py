@@ -3,6 +3,7 @@
 from itertools import accumulate
 from pathlib import Path
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ def plain_ids(tokenizer, text, end_id):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
 
+def by_checksum(texts):
+    return sorted(texts, key=lambda text: crc32(text.encode()))
+
+
 def assert_like_the_library(encoder, tokenizer, texts):
     ids, offsets = encoder.encode(pa.array(texts))
     encoded = [part.tolist() for part in np.split(ids, offsets[1:-1])]
@@ -77,7 +82,8 @@ def test_repeats_become_rules_also_beyond_sixteen_bit_symbols(alphabet):
 def test_the_store_returns_documents_in_order_and_any_range(spark, output):
     random, path = Random(2), tokenizer_file("word_bpe_49k.json")
     tokenizer, passage = Tokenizer.from_file(path), prose(random, 400) + " "
-    docs = [(None, "no id"), (-5, "again"), (-5, "again"), (-5, "but other"), *enumerate(ODD_TEXTS)]
+    versions = by_checksum(["again", "again", "but other"])
+    docs = [(None, "no id"), *[(-5, text) for text in versions], *enumerate(ODD_TEXTS)]
     docs += [(doc_id, prose(random, 50)) for doc_id in range(20, 60)]
     ids = [plain_ids(tokenizer, text, 1) for _, text in docs]
     # Longer than a shard.
@@ -98,6 +104,17 @@ def test_the_store_returns_documents_in_order_and_any_range(spark, output):
         assert b"".join(part for _, part in parts) == everything[start:stop].tobytes()
 
 
+def test_the_texts_of_one_id_spread_over_the_parts_in_order(spark, output):
+    random, path = Random(3), tokenizer_file("word_bpe_49k.json")
+    tokenizer, texts = Tokenizer.from_file(path), [prose(random, 9) for _ in range(90)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_token_store(documents(spark, [(7, text) for text in texts]), output, path, end_id=1)
+    assert spark.read.parquet(f"{output}/parts").count() == 3
+    assert [ids for _, ids in rows(read_documents(spark, output), "start", "ids")] == [
+        np.array(plain_ids(tokenizer, text, 1), ID_TYPE).tobytes() for text in by_checksum(texts)
+    ]
+
+
 def test_an_empty_table_gives_an_empty_store(spark, output):
     write_token_store(documents(spark, []), output, tokenizer_file("word_bpe_49k.json"), end_id=1)
     assert rows(read_documents(spark, output)) == []

@@ -68,12 +68,11 @@ def mix_sources(
     of these names are replaced. A null source is a source, a null size is 0, repeated rows each
     count, and no rows give no rows. The same rows and seed give the same result.
     """
-    rows = carry(
-        docs,
-        F.struct("source").alias("group"),
-        F.zeroifnull("size").cast("bigint").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+    sized = carry(
+        docs, F.struct("source").alias("group"), F.zeroifnull("size").cast("bigint").alias("size")
     )
+    # With the size in the draw, rows that lack an id or share one also spread over the shards.
+    rows = sized.withColumn("draw", F.xxhash64(F.lit(seed), f"{ROW}.doc_id", "size"))
     shard_count = F.least(F.ceil(F.count("*") / shard_docs), F.lit(MAX_SHARDS))
     spread = materialize(rows.groupBy("group").agg(shard_count.alias("n")))
     rows = lookup_join(rows, spread, "group").withColumn("shard", F.pmod("draw", "n"))

@@ -43,8 +43,8 @@ def write_token_store(docs: DataFrame, location: str, tokenizer_file: str, *, en
     """Encode each text, add `end_id`, and store the ids by ascending `doc_id` in a new folder.
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids first, and
-    rows of one id in the order of their texts. Other columns are ignored, and no rows give an
-    empty store.
+    rows of one id by the CRC-32 of their texts, so that very many of them fill several parts.
+    Other columns are ignored, and no rows give an empty store.
     """
     spark = docs.sparkSession
     encoder = TextEncoder.shared(spark, tokenizer_file, end_id)
@@ -68,8 +68,9 @@ def write_token_store(docs: DataFrame, location: str, tokenizer_file: str, *, en
 
     ordered = (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .withColumn("version", F.crc32(F.col("text").cast("binary")))
+        .repartitionByRange("doc_id", "version")
+        .sortWithinPartitions("doc_id", "version", "text")
     )
     shards = map_batches(ordered, compress, SHARD_SCHEMA)
     shards.write.options(**_ENVELOPE).parquet(f"{location}/shards")
