@@ -4,7 +4,13 @@ import pytest
 
 from tests.support import rows
 from topicworks.sources.folder import Folder
-from topicworks.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
+from topicworks.sources.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    passes,
+    scratch_folder,
+    scratch_scope,
+)
 
 
 def test_intermediate_rows_are_read_from_the_shared_folder(spark):
@@ -24,6 +30,14 @@ def test_a_scope_removes_just_the_folders_made_within_it(spark):
     assert lasting.exists() and not outer.exists()
 
 
+def test_each_pass_of_a_loop_frees_the_table_before_it(spark):
+    doubling = passes(spark.range(1, 3), lambda numbers: numbers.selectExpr("id * 2 AS id"))
+    first = [Folder(spark, name) for name in next(doubling).inputFiles()]
+    assert first and all(file.exists() for file in first)
+    assert rows(next(doubling)) == [(4,), (8,)]
+    assert not any(file.exists() for file in first)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -9,22 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicworks.operators.lookup import splittable_join
-from topicworks.sources.scratch import materialize
+from topicworks.sources.scratch import passes
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each `node` with the least node of its `component`, which itself has no row."""
-    edges = materialize(
+    given = (
         links.where(F.col(one_end) != F.col(other_end))
         .select(
             F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
         )
         .distinct()
     )
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    stars = passes(given, lambda edges: _small_star(_large_star(edges)))
+    settled = next(edges for edges in stars if edges.where("moved").isEmpty())
+    return settled.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

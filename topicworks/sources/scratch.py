@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,16 +17,7 @@ _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the cluster's `spark.checkpoint.dir`, kept until its scope ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="topicworks-"))
-        shared = context.getCheckpointDir()
-    folder = TemporaryFolder(Folder(spark, shared), purpose)
-    _made_in_scope.get([]).append(folder)
-    return folder.location
+    return _new_folder(spark, purpose).location
 
 
 @contextmanager
@@ -44,10 +35,21 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them from there, which cuts their lineage."""
-    location = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    with by_default(rows.sparkSession, PARQUET_DEFAULTS):
-        rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _stored(rows, _new_folder(rows.sparkSession, "table"))
+
+
+def passes(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """Apply a step again and again, and yield each result as a scratch table.
+
+    Asking for the next result removes the one before it, so a loop holds two tables at most.
+    """
+    folder = _new_folder(start.sparkSession, "pass")
+    rows = _stored(start, folder)
+    while True:
+        superseded, folder = folder, _new_folder(start.sparkSession, "pass")
+        rows = _stored(step(rows), folder)
+        superseded.discard()
+        yield rows
 
 
 @contextmanager
@@ -59,3 +61,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             yield rows
         finally:
             rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="topicworks-"))
+        shared = context.getCheckpointDir()
+    folder = TemporaryFolder(Folder(spark, shared), purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def _stored(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    location = f"{folder.location}/rows"
+    with by_default(rows.sparkSession, PARQUET_DEFAULTS):
+        rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
