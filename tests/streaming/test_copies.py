@@ -2,7 +2,10 @@
 
 from pathlib import Path
 
+import pytest
+
 from tests.support import Record, at, by_offset, order, rows
+from topicworks.settings import configured
 from topicworks.sources.topics import read_topic
 from topicworks.streaming.orders import stream_order_fanout
 from topicworks.streaming.topics import stream_archive
@@ -39,3 +42,21 @@ def test_the_archive_is_split_by_topic_and_utc_day(spark, topic, output, progres
         "topic=payment_topic/record_day=2025-03-08",
     ]
     assert rows(read_topic(spark, str(archive)), "msg_key", "msg_value") == [(None, ""), ("", None)]
+
+
+@pytest.mark.parametrize(("file_bytes", "is_split"), [("64m", False), ("1k", True)])
+def test_a_day_gets_files_by_its_size_not_by_the_tasks_that_read_it(
+    spark, topic, output, progress, file_bytes, is_split
+):
+    orders = topic("orders")
+    for _ in range(6):
+        orders.send(*(order("ann", f"o{number}") for number in range(300)))
+    inputs = {"orders": orders.location, "payments": topic("payments").location}
+    sizes = {
+        "spark.sql.files.minPartitionNum": 6,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
+    }
+    with configured(spark, sizes):
+        stream_archive(spark, **inputs, output=output, progress=progress).catch_up()
+    assert (len(list(Path(output, "archive").rglob("*.parquet"))) > 1) == is_split
+    assert read_topic(spark, f"{output}/archive").count() == 1800

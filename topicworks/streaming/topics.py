@@ -10,6 +10,7 @@ from topicworks.streaming.job import StreamJob, each_batch
 from topicworks.streaming.sinks import to_folder
 
 ARCHIVE = "archive"
+ARCHIVE_FOLDERS = ("topic", "record_day")
 ARCHIVE_SCHEMA = f"topic string, record_day date, {ENVELOPE_SCHEMA}"
 
 
@@ -21,7 +22,9 @@ def stream_archive(
         {"order_topic": stream_topic(spark, orders), "payment_topic": stream_topic(spark, payments)}
     )
     dated = records.withColumn("record_day", utc_day("msg_ts"))
-    writer = to_folder(dated, f"{output}/{ARCHIVE}", partition_by=["topic", "record_day"])
+    # A micro-batch adds one file to a day, not one per task, and a busy day gets several tasks.
+    by_day = dated.hint("rebalance", *ARCHIVE_FOLDERS)
+    writer = to_folder(by_day, f"{output}/{ARCHIVE}", partition_by=ARCHIVE_FOLDERS)
     return StreamJob(spark, progress, {"copy": writer})
 
 
