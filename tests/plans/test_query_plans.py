@@ -46,6 +46,10 @@ def test_discounts_are_broadcast_only_if_they_measure_small(spark, plan_of):
         assert "Broadcast" not in plan_of(discounted_orders)
 
 
+def test_pricing_does_not_decode_the_measured_discounts_again(plan_of):
+    assert plan_of(discounted_orders).count("parseJson") == 1
+
+
 @pytest.mark.parametrize("query", [current_profiles, daily_account_statements])
 def test_busy_keys_are_reduced_before_the_first_shuffle(plan_of, query):
     before_shuffle = plan_of(query).rpartition("Exchange")[2]

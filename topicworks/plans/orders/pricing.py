@@ -9,6 +9,7 @@ from topicworks.operators.decode import decode_lenient, decode_valid
 from topicworks.operators.lookup import lookup_join
 from topicworks.operators.tables import changelog_table
 from topicworks.payloads import DISCOUNT
+from topicworks.sources.scratch import materialize
 from topicworks.sources.topics import keyed
 
 
@@ -27,7 +28,8 @@ def look_up_profile(orders: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def look_up_discount(orders: DataFrame, discounts: DataFrame) -> DataFrame:
     """Add the current `discount` of each order's profile, if it has one."""
-    current = discount_table(discounts).select("profile", "discount")
+    # Stored, so that the table that is measured is the one that is joined, even on a live topic.
+    current = materialize(discount_table(discounts).select("profile", "discount"))
     return lookup_join(orders, current, "profile", "left")
 
 
