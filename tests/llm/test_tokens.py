@@ -23,6 +23,7 @@ from topicworks.settings import configured
 # Fragments that meet at the places where a text could be cut wrongly.
 FRAGMENTS = [
     *"aZéßµªİΣ森😀7.,'!- \n\t\r\x00\x1c\x85\xa0́ 　",
+    *'É×÷#$?"(=@`{~_|>',
     *["  ", "\n\n", "the", " The", "'s", "'LL", "क", "<|endoftext|>"],
 ]
 

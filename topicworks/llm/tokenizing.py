@@ -5,6 +5,7 @@ end of a word, and only the parts that a worker has not met before go to the lib
 """
 
 import re
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -27,8 +28,14 @@ CACHE_IDS = 1 << 23
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+# The ASCII marks that end a word: all but those used inside words or special tokens.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "'-_<|>[/]")
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 # A made-up text on which a tokenizer shows whether it treats each word on its own.
-_PROBE = f"It's  one.\n\nOf the 12 345.5 cafés, ,\n  x\t camelCase {_LATIN_LETTERS}.com,y \n"
+_PROBE = (
+    f"It's  one.\n\nOf the\nnext 12 345.5 cafés, ,\n  x\t camelCase a{'B'.join(_MARKS)} "
+    f"{_LATIN_LETTERS}.com,y \n"
+)
 
 
 class TextEncoder:
@@ -132,16 +139,23 @@ class TextEncoder:
 
 
 def _cut(texts: Texts) -> Spans:
-    """Cut before a blank or line feed that ends a word, and before `.` or `,` after a letter."""
+    """Cut before a blank or line feed that ends a word, and before a mark after a letter.
+
+    A lone line feed is also cut from a letter after it, which leaves that word plain.
+    """
     data = texts.data
     current, last, second_last, third_last = data[3:], data[2:-1], data[1:-2], data[:-3]
     # In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
     after_word = ((last > 0x20) & (last < 0x7F)) | (second_last > 0xC2)
     after_word |= (third_last == 0xE0) | (third_last > 0xE3)
-    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # All the characters that start with C3 are letters, except the signs for times and division.
+    after_letter = is_letter[2:-1] | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
     opens = np.zeros(len(data), bool)
     opens[3:] = after_word & ((current == ord(" ")) | (current == ord("\n")))
-    opens[3:] |= after_letter & ((current == ord(".")) | (current == ord(",")))
+    opens[3:] |= opens[2:-1] & (last == ord("\n")) & is_letter[3:]
+    word_ends = 3 + np.flatnonzero(after_letter & ~is_letter[3:] & ~opens[3:])
+    opens[word_ends] = _IS_MARK[data[word_ends]]
     opens[texts.ends] = False
     opens[texts.starts] = True
     starts = np.flatnonzero(opens[: texts.ends[-1] + 1])
