@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import write_awkward_tables
 from tests.support import TopicFolder
 from topicworks.settings import BROADCAST_BYTES, SEGMENT_ROWS, SESSION_DEFAULTS, configured
+from topicworks.sources.folder import Folder
 
 # Settings under which a few dozen rows take the paths meant for busy keys and large tables.
 AS_IF_LARGE = {
@@ -83,3 +84,16 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def progress(tmp_path) -> str:
     return str(tmp_path / "progress")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan behind each folder that a test commits, by the folder's location."""
+    plans, commit = {}, Folder.commit
+
+    def note_and_commit(folder, name, rows, *options):
+        plans[f"{folder.location}/{name}"] = rows._jdf.queryExecution().executedPlan().toString()
+        return commit(folder, name, rows, *options)
+
+    monkeypatch.setattr(Folder, "commit", note_and_commit)
+    return plans

@@ -1,5 +1,7 @@
 """Counts, totals and discounts that follow updates and deletes."""
 
+import pytest
+
 from tests import examples
 from tests.streaming.faults import crash_after_every_write
 from tests.support import Record, at, by_offset, discount, rows
@@ -52,6 +54,40 @@ def test_money_follows_its_account_from_profile_to_profile(spark, topic, output,
     assert crash_after_every_write(totals) == [("", 1, -2.5), ("gold", 1, 0.1)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_stored_accounts_are_read_and_shuffled_once(spark, topic, output, progress, written_plans):
+    balances, profiles = topic("balances"), topic("profiles", Record("ann", "gold"))
+    inputs = {"balances": balances.location, "profiles": profiles.location}
+    for balance in ("1.0", "3.0"):
+        balances.send(Record("ann", balance))
+        stream_balance_by_profile(spark, **inputs, output=output, progress=progress).catch_up()
+
+    assert rows(balance_by_profile(spark, output)) == [("gold", 1, 3.0)]
+    plan = written_plans[f"{output}/balance-by-profile/changes/batch=1"]
+    # One scan for the table and one for the batch; one shuffle by account and one by profile.
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_stale_repeated_and_unkeyed_records_move_no_money(spark, topic, output, progress):
+    held = {"ann": "1.0", "bob": "2.0", "": "4.0", "untouched": "8.0", None: "16.0"}
+    balances = topic("balances", *(Record(key, text, msg_offset=9) for key, text in held.items()))
+    profiles = topic("profiles", *(Record(key, "gold", msg_offset=9) for key in held))
+
+    def totals():
+        inputs = {"balances": balances.location, "profiles": profiles.location}
+        stream_balance_by_profile(spark, **inputs, output=output, progress=progress).catch_up()
+        return rows(balance_by_profile(spark, output))
+
+    assert totals() == [("gold", 4, 15.0)]
+    moved = Record("", "silver", msg_partition=1, msg_offset=9)
+    profiles.send(Record("ann", None, msg_offset=8), moved, moved, Record("no balance", "gold"))
+    balances.send(Record("ann", "99.0", msg_offset=8), Record("bob", None, msg_offset=10))
+    assert totals() == [("gold", 2, 9.0), ("silver", 1, 4.0)]
+    balances.send(Record(None, "32.0"))
+    assert totals() == [("gold", 2, 9.0), ("silver", 1, 4.0)]
+
+
 def test_a_new_discount_reaches_members_from_earlier_batches(spark, topic, output, progress):
     profiles = topic("profiles", Record("ann", "gold"), Record("bob", "gold"))
     discounts = topic("discounts", discount("gold", 5), discount("twin", 5))

@@ -1,6 +1,6 @@
 """The money held under each discount profile: a join of two tables that both keep changing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicworks.envelope import ENVELOPE_SCHEMA, LOG_ORDER, POSITION
@@ -31,9 +31,8 @@ def stream_balance_by_profile(
     def update(records: DataFrame, batch_id: int) -> None:
         sides.apply(records, batch_id)
         arrived = sides.changes.read([batch_id])
-        before = sides.look_up(arrived, before=batch_id).join(arrived, "msg_key", "left_semi")
-        after = _last_of_each(before.unionByName(arrived))
-        totals.apply(_holdings(before, -1).union(_holdings(after, 1)), batch_id)
+        earlier = sides.look_up(arrived, before=batch_id)
+        totals.apply(_holdings(earlier, arrived), batch_id)
 
     changes = keyed(stream_topics(spark, balances=balances, profiles=profiles))
     return StreamJob(spark, progress, {"join": each_batch(changes, update)})
@@ -55,21 +54,37 @@ def _last_of_each(records: DataFrame) -> DataFrame:
     return records.groupBy("topic", "msg_key").agg(last).select("topic", "msg_key", "last.*")
 
 
-def _holdings(sides: DataFrame, sign: int) -> DataFrame:
-    profile, text = (
-        F.max(F.when(F.col("topic") == name, F.col("msg_value")))
-        for name in ("profiles", "balances")
+def _holdings(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each account of a batch: minus what it counted for, and plus what it counts for now."""
+    sides = earlier.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
     )
-    balance = F.col("balance") * sign
+    before, after = _holding(~F.col("is_new"), -1), _holding(F.lit(True), 1)
+    balance = F.col("balance") * F.col("sign")
     is_huge = F.abs(balance) >= _EXACT_BELOW
+    # Both inputs are merged, so a key has four rows at most and is not worth reducing in advance.
     return (
-        sides.groupBy("msg_key")
-        .agg(profile.alias("profile"), text.cast("double").alias("balance"))
+        sides.repartition("msg_key")
+        .groupBy("msg_key")
+        .agg(before.alias("before"), after.alias("after"), F.bool_or("is_new").alias("in_batch"))
+        .where("in_batch")
+        .select(F.inline(F.array("before", "after")))
         .dropna()
         .select(
             "profile",
-            F.lit(sign).alias("accounts"),
+            F.col("sign").alias("accounts"),
             F.when(is_huge, 0.0).otherwise(balance).cast(_EXACT).alias("ordinary"),
             F.when(is_huge, balance).otherwise(0.0).alias("huge"),
         )
     )
+
+
+def _holding(among: Column, sign: int) -> Column:
+    """An aggregate: an account's last profile and last balance among some of its records."""
+    record = F.struct(*LOG_ORDER, "msg_value")
+    profile, text = (
+        F.max(F.when(among & (F.col("topic") == name), record))["msg_value"]
+        for name in ("profiles", "balances")
+    )
+    balance = text.cast("double").alias("balance")
+    return F.struct(profile.alias("profile"), balance, F.lit(sign).alias("sign"))
