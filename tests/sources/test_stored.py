@@ -1,14 +1,17 @@
 """Stored results take each batch once and survive a failed write."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
+from tests.support import frame, rows, rows_scanned
 from topicworks.operators.tables import sum_by
 from topicworks.settings import COMPACT_EVERY, configured
 from topicworks.sources import stored
+from topicworks.sources.buckets import BUCKET
 from topicworks.sources.stored import BatchLog, MergedTable, read_table, write_version
 
 SCHEMA = "key string, total bigint"
@@ -24,13 +27,6 @@ def failing(spark):
     return spark.range(4, numPartitions=2).select(F.lit("a").alias("key"), total.alias("total"))
 
 
-def rows_scanned(executed):
-    """The rows that the sources of a finished query handed to it."""
-    leaves = executed._jdf.queryExecution().executedPlan().collectLeaves()
-    counters = [leaves.apply(n).metrics().get("numOutputRows") for n in range(leaves.size())]
-    return sum(counter.get().value() for counter in counters if counter.isDefined())
-
-
 def test_the_newest_whole_version_counts(spark, output):
     write_version(totals(spark, a=1), output)
     write_version(totals(spark, b=2), output)
@@ -117,3 +113,13 @@ def test_a_look_up_reads_a_small_share_of_a_large_table(spark, output, keys):
         found = table.look_up(wanted)
         assert dict(found.collect()) == {str(number): number + 1 for number in range(keys)}
     assert keys < rows_scanned(found) < size / 8
+
+
+def test_the_files_of_a_divided_batch_stay_in_bucket_order(spark, output):
+    table = MergedTable(spark, output, SCHEMA, key="key", files_by=["total"])
+    changes = spark.range(300).selectExpr("string(id) AS key", "nullif(id % 3, 0) AS total")
+    table.apply(changes, 0)
+    assert rows(table.read()) == rows(changes)
+    for path in Path(output).rglob("*.parquet"):
+        file = pq.ParquetFile(path).read().to_pydict()
+        assert len(set(file["total"])) == 1 and file[BUCKET] == sorted(file[BUCKET])

@@ -4,6 +4,8 @@ Rows are sorted by bucket into small row groups. A reader names the buckets of t
 and Parquet skips every row group whose statistics or dictionary hold none of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,19 @@ BUCKETS = 1 << 16
 MAX_NAMED_BUCKETS = BUCKETS // 16
 
 
-def commit_by_bucket(folder: Folder, name: str, rows: DataFrame, key: str) -> bool:
-    """`Folder.commit`, with each bucket's rows together. A very large bucket is split."""
+def commit_by_bucket(
+    folder: Folder, name: str, rows: DataFrame, key: str, files_by: Sequence[str] = ()
+) -> bool:
+    """`Folder.commit`, with each bucket's rows together. A very large bucket is split.
+
+    Rows that differ in `files_by` go to different subfolders. Those are named after copies of the
+    columns, so that every file holds whole rows and can be read along with undivided ones.
+    """
+    copies = {f"_{column}": F.col(column) for column in files_by}
     bucketed = rows.withColumn(BUCKET, _bucket(key)).hint("rebalance", BUCKET)
+    in_order = bucketed.sortWithinPartitions(BUCKET).withColumns(copies)
     with by_default(rows.sparkSession, KEYED_TABLE_DEFAULTS):
-        return folder.commit(name, bucketed.sortWithinPartitions(BUCKET))
+        return folder.commit(name, in_order, list(copies))
 
 
 def in_buckets_of(wanted: DataFrame, key: str) -> Column:

@@ -57,9 +57,6 @@ class Folder:
         if target.exists():
             log.info("Kept %s, which was written before", target.location)
             return False
-        if partition_by:
-            # Gives each partition value a few large files, and a large value several tasks.
-            rows = rows.hint("rebalance", *partition_by)
         staging = self / f"_staging-{uuid.uuid4().hex}"
         try:
             with by_default(rows.sparkSession, PARQUET_DEFAULTS):

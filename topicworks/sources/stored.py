@@ -81,6 +81,9 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Write a batch. False, and nothing computed, if that number was written before."""
         columns = rows.select(*self.schema.names)
+        if self.partition_by:
+            # Gives each partition value a few large files, and a large value several tasks.
+            columns = columns.hint("rebalance", *self.partition_by)
         return self.folder.commit(f"batch={batch_id}", columns, self.partition_by)
 
     def append_unseen(self, rows: DataFrame, identity: Sequence[str]) -> bool:
@@ -117,7 +120,9 @@ class MergedTable:
     accept its own output, because it is applied to each batch and again when batches are read
     together. Without it the table is simply all its rows. Version N of the table holds every
     batch below N; a read opens the newest version and the batches since. A table with a `key` is
-    stored by that column's hash, so that `look_up` reads little more than it is asked for.
+    stored by that column's hash, so that `look_up` reads little more than it is asked for. Its
+    batches can also be divided by the columns `files_by`, which should have two or three values: a
+    reader that filters on one value then skips the files of the others.
     """
 
     def __init__(
@@ -128,8 +133,9 @@ class MergedTable:
         merge: Transform | None = None,
         *,
         key: str | None = None,
+        files_by: Sequence[str] = (),
     ):
-        self._key = key
+        self._key, self._files_by = key, files_by
         self.changes = BatchLog(spark, f"{location}/changes", schema)
         self._versions = Folder(spark, f"{location}/table")
         self._merge = merge or _unchanged
@@ -147,7 +153,8 @@ class MergedTable:
             raise ValueError(f"{self.changes.folder.location} is already past batch {batch_id}")
         if self._is_worth_rewriting(version, pending):
             self.compact(retain)
-        return self._commit(self.changes.folder, f"batch={batch_id}", self._merge(changes))
+        merged = self._merge(changes)
+        return self._commit(self.changes.folder, f"batch={batch_id}", merged, self._files_by)
 
     def compact(self, retain: Transform | None = None) -> None:
         """Write the table as a new version. Reads no longer need the folders numbered below it."""
@@ -171,7 +178,8 @@ class MergedTable:
         self, before: int | None, buckets: Column | None = None, narrow: Transform | None = None
     ) -> DataFrame:
         (version, pending), schema = self._parts(before), self.changes.schema
-        rows = _read(self.changes.folder, [f"batch={n}" for n in pending], schema, buckets)
+        batches = [f"batch={n}" for n in pending]
+        rows = _read(self.changes.folder, batches, schema, buckets, recursive=bool(self._files_by))
         if version:
             rows = rows.union(_read(self._versions, [f"version={version}"], schema, buckets))
         rows = (narrow or _unchanged)(rows)
@@ -179,10 +187,12 @@ class MergedTable:
             rows = self._merge(rows)
         return rows.select(*schema.names)
 
-    def _commit(self, folder: Folder, name: str, rows: DataFrame) -> bool:
+    def _commit(
+        self, folder: Folder, name: str, rows: DataFrame, files_by: Sequence[str] = ()
+    ) -> bool:
         rows = rows.select(*self.changes.schema.names)
         if self._key:
-            return commit_by_bucket(folder, name, rows, self._key)
+            return commit_by_bucket(folder, name, rows, self._key, files_by)
         return folder.commit(name, rows)
 
     def _is_worth_rewriting(self, version: int, pending: Sequence[int]) -> bool:
@@ -200,14 +210,18 @@ class MergedTable:
 
 
 def _read(
-    folder: Folder, names: Sequence[str], schema: StructType, buckets: Column | None = None
+    folder: Folder,
+    names: Sequence[str],
+    schema: StructType,
+    buckets: Column | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     if not names:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return folder.spark.range(0).select(*nulls).where(F.lit(False))
     stored = schema if buckets is None else StructType([*schema]).add(BUCKET, "integer")
-    reader = folder.spark.read.schema(stored).option("basePath", folder.location)
-    rows = reader.parquet(*[f"{folder.location}/{name}" for name in names])
+    reader = folder.spark.read.options(basePath=folder.location, recursiveFileLookup=recursive)
+    rows = reader.schema(stored).parquet(*[f"{folder.location}/{name}" for name in names])
     return (rows if buckets is None else rows.where(buckets)).select(*schema.names)
 
 

@@ -22,7 +22,9 @@ class WaitingRecords:
     """The records that may still find a partner. `schema` may add columns that orders keep."""
 
     def __init__(self, spark: SparkSession, progress: str, schema: str = WAITING_SCHEMA):
-        self._table = MergedTable(spark, f"{progress}/waiting", schema, key="order_id")
+        # A batch is read back by both sides of the join, and each needs only its own topic.
+        location = f"{progress}/waiting"
+        self._table = MergedTable(spark, location, schema, key="order_id", files_by=["topic"])
 
     def match(
         self, orders: DataFrame, payments: DataFrame, batch_id: int, oldest_admitted: int
