@@ -1,3 +1,4 @@
+import re
 from functools import partial
 
 import pytest
@@ -10,6 +11,7 @@ from topicworks.plans.orders.jobs import publish_paid_orders
 from topicworks.settings import COMPACT_EVERY, configured
 from topicworks.sources.stored import read_table
 from topicworks.sources.topics import read_topic
+from topicworks.streaming.job import StreamJob
 from topicworks.streaming.paid_orders import (
     paid_order_table,
     stream_paid_order_table,
@@ -44,6 +46,39 @@ def test_the_stream_publishes_what_the_backfill_does(spark, topic, output, progr
     assert shop.paid_orders() == examples.PAID_ORDERS
 
 
+def test_each_topic_is_read_once(spark, topic, output, progress, monkeypatch):
+    batches, catch_up = [], StreamJob.catch_up
+
+    def note_batches(job):
+        for query in catch_up(job).values():
+            batches.extend(query.recentProgress)
+
+    monkeypatch.setattr(StreamJob, "catch_up", note_batches)
+    Shop(spark, topic, output, progress).receive(**examples.PAID_ORDER_INPUTS)
+    sent = sum(map(len, examples.PAID_ORDER_INPUTS.values()))
+    assert sum(batch.numInputRows for batch in batches) == sent
+
+
+def test_pricing_reuses_the_buyers_it_has_found(spark, topic, output, progress, written_plans):
+    Shop(spark, topic, output, progress).receive(**examples.PAID_ORDER_INPUTS)
+    plan = written_plans[f"{progress}/waiting/changes/batch=0"]
+    # Up to its first scan, the plan of the broadcast keys has no shuffle or aggregation left.
+    (buyers,) = re.findall(r"BroadcastExchange.*\n(.*msg_key[\s\S]*?Scan)", plan)
+    assert "Exchange" not in buyers and "Aggregate" not in buyers
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_unkeyed_orders_are_dropped_and_resent_ones_count(spark, topic, output, progress):
+    shop = Shop(spark, topic, output, progress)
+    shop.receive(
+        profiles=[Record(None, "gold"), Record("", "gold"), Record("", "gold")],
+        discounts=[discount("gold", 10), discount(None, 50)],
+        orders=[order(None, "unkeyed"), order("", "resent"), order("", "resent"), Record("", None)],
+    )
+    shop.receive(payments=[payment("unkeyed"), payment("resent"), payment(None)])
+    assert shop.paid_orders() == [examples.paid_order("resent", "", 90.0, at())] * 2
+
+
 def test_orders_wait_for_the_grace_and_are_then_forgotten(spark, topic, output, progress):
     shop = Shop(spark, topic, output, progress)
     times = {"old": at(hours=23), "in grace": at(hours=24), "new": at(hours=48)}

@@ -4,6 +4,8 @@ Each micro-batch first brings the job's own tables of profiles and discounts up
 only its buyers' part of them. Its priced orders and PAID reports then meet those that still wait.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from topicworks.plans.orders.jobs import PAID_ORDERS_TOPIC
 from topicworks.plans.orders.matching import PAID_ORDER_SCHEMA, in_pair_order, paid_order_records
 from topicworks.plans.orders.pricing import priced
 from topicworks.plans.orders.records import paid_reports, valid_orders
+from topicworks.sources.scratch import cached
 from topicworks.sources.stored import BatchLog, MergedTable
 from topicworks.sources.topics import keyed, one_topic, stream_topic, stream_topics
 from topicworks.streaming.clocks import JobClock
@@ -55,7 +58,8 @@ def stream_paid_orders(
         too_late.append(records.where(is_late), batch_id)
         clock.note(records, batch_id)
         placed, reports = (one_topic(records.where(~is_late), t) for t in ("orders", "payments"))
-        pairs = waiting.match(prices.apply_to(placed), paid_reports(reports), batch_id, oldest)
+        with prices.apply_to(placed) as discounted:
+            pairs = waiting.match(discounted, paid_reports(reports), batch_id, oldest)
         published.append(in_pair_order(paid_order_records(pairs), batch_id), batch_id)
 
     inputs = stream_topics(spark, orders=orders, payments=payments)
@@ -94,14 +98,17 @@ class _Prices:
         location = f"{progress}/profiles"
         self._profiles = MergedTable(spark, location, ENVELOPE_SCHEMA, keyed, key="msg_key")
         self._discounts = MergedTable(spark, f"{progress}/discounts", ENVELOPE_SCHEMA, last_records)
-        writer = each_batch(changelogs, self._store)
+        writer = each_batch(changelogs, self._store, cache=True)
         self._loader = StreamJob(spark, progress, {"prices": writer})
 
-    def apply_to(self, records: DataFrame) -> DataFrame:
+    @contextmanager
+    def apply_to(self, records: DataFrame) -> Iterator[DataFrame]:
         """The priced orders among raw records. No change that came before them is missed."""
         self._loader.catch_up()
-        of_buyers = self._profiles.look_up(records)
-        return priced(valid_orders(records), of_buyers, self._discounts.read())
+        # The look-up measures these keys, and joins them in every action that reads the profiles.
+        with cached(records.select("msg_key").distinct()):
+            of_buyers = self._profiles.look_up(records)
+            yield priced(valid_orders(records), of_buyers, self._discounts.read())
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         self._profiles.apply(one_topic(changes, "profiles"), batch_id)
